@@ -1,0 +1,62 @@
+"""Reading and writing relational tables over JDBC, in parallel."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database that every executor can reach.
+
+    `options` are Spark JDBC options such as `user` and `password`. `connections` bounds how many tasks talk
+    to the database at once.
+    """
+
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
+    batch_rows: int = 10_000
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create the table anew and load `rows`. A failed write raises; running it again starts afresh."""
+        self._write(table, rows, "overwrite")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows`, creating the table if it is absent. Each task commits by itself; a failure raises."""
+        self._write(table, rows, "append")
+
+    def read_table(self, spark: SparkSession, table: str, split_column: str) -> DataFrame:
+        """Scan a table in equal ranges of an integer column. Rows with a null there are read too."""
+        quote = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
+        column = quote + split_column.replace(quote, 2 * quote) + quote
+        low, high = self._ask(spark, f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}")
+        reader = self._reader(spark).option("dbtable", table)
+        if low is not None:
+            reader = reader.options(
+                partitionColumn=split_column, lowerBound=low, upperBound=high, numPartitions=self.connections
+            )
+        return reader.load()
+
+    def read_query(self, spark: SparkSession, query: str, split_column: str) -> DataFrame:
+        """Scan the result of a query, written in the database's own dialect, like a table."""
+        return self.read_table(spark, f"({query}) query_result", split_column)
+
+    def row_count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        return int(self._ask(spark, f"SELECT COUNT(*) AS row_total FROM {table}")[0])
+
+    def _ask(self, spark: SparkSession, query: str):
+        return self._reader(spark).option("query", query).load().first()
+
+    def _reader(self, spark: SparkSession):
+        return spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows).options(**self.options)
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.repartition(self.connections).write.format("jdbc").mode(mode)
+        writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows).options(**self.options).save()
