@@ -19,18 +19,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether `rows` measure no more than the limit, in a session that has not turned broadcasts off."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit_bytes
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute and measure a join side, and mark it for broadcast only if it fits the limit.
+    """Compute and measure a join side, and mark it for broadcast only if it fits.
 
     Spark takes a summary of a large table to be large too, and shuffles the other side before it learns
-    otherwise. Beyond the limit, or where the session turns broadcasts off, the rows come back unmarked and
-    the join shuffles, with adaptive execution splitting its hot keys.
+    otherwise. Rows that do not fit come back unmarked; their join shuffles, and adaptive execution splits
+    its hot keys.
     """
     rows = checkpoint(rows)
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
