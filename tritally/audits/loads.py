@@ -15,6 +15,7 @@ from tritally.presets import KHIS
 from tritally.schemas import FACILITY_UNIT, FACT_KEY, UNIT
 from tritally.sources.data_values import read_data_values
 from tritally.sources.extracts import read_extracts
+from tritally.sources.responses import PAGE, screen, unanswered
 from tritally.sources.tables import Tables
 
 _LEDGER_FINDING = f"""
@@ -88,6 +89,13 @@ def analytics_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page of any feed that never got a usable response, with how its last call ended."""
+    missing = unanswered(screen(Tables(spark, data_dir)["api_responses"]), PAGE)
+    request = ("source_system", "feed", "subject", "area_unit", "period_code")
+    return missing.select(*PAGE, *request, "calls", "fetched_at", "http_status", "reason")
+
+
 def ndw_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the warehouse table would add, remove or change per site, indicator and month."""
     tables = Tables(spark, data_dir)

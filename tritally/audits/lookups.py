@@ -76,6 +76,13 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metadata_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lookup entries that a refresh would refuse, and why, for their owners to correct."""
+    entries = read_metadata(list_calls(Tables(spark, data_dir)["api_responses"]))
+    refused = check_entries(checkpoint(entries)).where("violations IS NOT NULL")
+    return refused.select(*entries.columns, "violations")
+
+
 def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each element, how many of its facts no row of `indicator_rules` takes, and how many several take."""
     tables = Tables(spark, data_dir)

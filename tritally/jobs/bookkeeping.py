@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tritally.operators.numbering import greatest_id, number_rows
+from tritally.operators.numbering import Numbered, greatest_id
 from tritally.session import run_together
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
@@ -47,9 +47,6 @@ def last_id(table: Table, id_column: str) -> int:
     return greatest_id(table.read(), id_column) if table.exists() else 0
 
 
-def append_numbered(table: Table, rows: DataFrame, id_column: str, order: Sequence[str]) -> int:
-    """Append `rows` under new ids that rise with `order`. Gives the number that all the new ids exceed."""
-    after = last_id(table, id_column)
-    numbered = number_rows(rows, order, id_column, after).select(id_column, *rows.columns)
-    table.append(numbered, {LAST_ID: after + numbered.count()})
-    return after
+def append_numbered(table: Table, numbered: Numbered) -> None:
+    """Append rows that were numbered on from the table's `last_id`, and note how far they got."""
+    table.append(numbered.rows, {LAST_ID: numbered.last})

@@ -41,10 +41,9 @@ def land_answers(
     The answers go from the calling task straight to the files, unparsed. A task that is lost calls its pages
     again, but only one attempt's files are kept, so every page is landed once.
     """
-    after = last_id(landing, "response_id")
-    numbered = number_rows(pages, PAGE, "response_id", after)
-    landing.append(fetch_responses(numbered, transport, policy), {LAST_ID: after + numbered.count()})
-    return landing.read().where(F.col("response_id") > after)
+    numbered = number_rows(pages, PAGE, "response_id", last_id(landing, "response_id"))
+    landing.append(fetch_responses(numbered.rows, transport, policy), {LAST_ID: numbered.last})
+    return landing.read().where(F.col("response_id") > numbered.after)
 
 
 def planned_requests(
@@ -73,7 +72,7 @@ def fetch_feeds(
     landing = store.table("api_responses")
     last_before = last_id(landing, "response_id")
     # A request is known by the id of the response to its first page.
-    pages = number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id", last_before)
+    pages = number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id", last_before).rows
     for _ in range(runaway_page):
         extracts = of_feed(land_answers(pages, landing, transport, policy), EXTRACT)
         pages = checkpoint(

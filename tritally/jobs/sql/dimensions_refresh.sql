@@ -1,19 +1,6 @@
-WITH calls AS (SELECT * FROM {{landed_lists}} WHERE refreshed),
-answers AS (
-    SELECT *, json_extract(json_extract(document, kind), '$[*]') AS items FROM calls WHERE usable
-    QUALIFY row_number() OVER (PARTITION BY source_system, kind, request_id ORDER BY response_id DESC) = 1
-), entries AS (
-    SELECT source_system, kind, entry ->> 'id' AS entry_id, entry ->> 'name' AS entry_name,
-           entry ->> 'shortName' AS short_name,
-           CASE WHEN kind = 'organisationUnits' THEN entry ->> 'code' END AS unit_code, response_id, entry_no
-    FROM (SELECT source_system, kind, response_id, unnest(items) AS entry, generate_subscripts(items, 1) AS entry_no
-          FROM answers)
-), kept AS (
-    SELECT * EXCLUDE (response_id, entry_no) FROM entries
-    WHERE entry_id IS NOT NULL AND entry_name IS NOT NULL
-      AND greatest(length(entry_id), length(entry_name), length(short_name), length(unit_code)) <= 255
-    QUALIFY row_number() OVER (PARTITION BY source_system, kind, entry_id ORDER BY response_id, entry_no) = 1
-)
-SELECT *, true AS refreshed FROM kept
+WITH complete AS (SELECT DISTINCT source_system, kind FROM {{landed_lists}} WHERE refreshed)
+SELECT source_system, kind, entry_id, entry_name, short_name, unit_code, true AS refreshed
+FROM {{checked_list_entries}} SEMI JOIN complete USING (source_system, kind)
+WHERE violations IS NULL
 UNION ALL
-SELECT *, false FROM {{stored_entries}} ANTI JOIN calls USING (source_system, kind)
+SELECT *, false FROM {{stored_entries}} ANTI JOIN complete USING (source_system, kind)

@@ -14,22 +14,27 @@ from tritally.sources.tables import Tables
 DATABASE_SETTINGS = "spark.tritally.database."
 
 
-def database_of(spark: SparkSession) -> Database:
-    """The database that the session's settings name.
-
-    A session that runs in a single process may name none. It then gets the in-memory Derby that ships with
-    Spark, which only that process can see and which ends with it.
-    """
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name."""
     options = {
         name.removeprefix(DATABASE_SETTINGS): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(DATABASE_SETTINGS)
     }
-    if "url" in options:
-        return Database(options.pop("url"), options)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"Set {DATABASE_SETTINGS}url to a database that all executors can reach.")
-    return Database(f"jdbc:derby:memory:tritally{uuid.uuid4().hex};create=true")
+    if "url" not in options:
+        raise ValueError(f"Set {DATABASE_SETTINGS}url to a database that all executors can reach.")
+    return Database(options.pop("url"), options)
+
+
+def trial_database(spark: SparkSession) -> Database:
+    """The configured database; failing that, in a single-process session, a new in-memory one.
+
+    That is the Derby which ships with Spark. Only this process can see it, and it ends with the process.
+    """
+    is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if is_one_process and spark.conf.get(f"{DATABASE_SETTINGS}url", None) is None:
+        return Database(f"jdbc:derby:memory:tritally{uuid.uuid4().hex};create=true", connections=4)
+    return configured_database(spark)
 
 
 def transfer_table(rows: DataFrame, database: Database, table: str, id_column: str) -> DataFrame:
@@ -48,4 +53,4 @@ def transfer_table(rows: DataFrame, database: Database, table: str, id_column: s
 
 def database_table_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse facts, as read back from the table `ndw_facts` of the session's database."""
-    return transfer_table(Tables(spark, data_dir)["ndw_facts"], database_of(spark), "ndw_facts", "ndw_id")
+    return transfer_table(Tables(spark, data_dir)["ndw_facts"], trial_database(spark), "ndw_facts", "ndw_id")

@@ -43,7 +43,7 @@ def load_warehouse(tables: Tables, store: Store, scope: ExtractScope = ExtractSc
     target = store.table("ndw_facts")
     run_together(
         store.spark,
-        lambda: target.replace(number_rows(checkpoint(read_extracts(calls)), ARRIVAL_ORDER, "ndw_id")),
+        lambda: target.replace(number_rows(checkpoint(read_extracts(calls)), ARRIVAL_ORDER, "ndw_id").rows),
         lambda: record_failures(checkpoint(screen(calls)), store, EXTRACT, PAGE),
     )
     return target.read()

@@ -28,7 +28,7 @@ def sample_sites(report: DataFrame, seed: int) -> DataFrame:
         .otherwise("agreeing")
     )
     sites = checkpoint(report.select("site_code", stratum.alias("stratum")))
-    lined_up = number_rows(sites, ["stratum", F.xxhash64(F.lit(seed), "site_code"), "site_code"], "place")
+    lined_up = number_rows(sites, ["stratum", F.xxhash64(F.lit(seed), "site_code"), "site_code"], "place").rows
     # There are three strata.
     strata = F.broadcast(
         lined_up.groupBy("stratum").agg(F.min("place").alias("first_place"), F.count("*").alias("stratum_sites"))

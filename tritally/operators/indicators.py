@@ -33,10 +33,13 @@ def _is_one_of(column: str, *texts: str) -> Column:
     return F.lower(column).isin([text.lower() for text in texts])
 
 
+def _in_scope(source_system: str, periods: Sequence[str] | None) -> Column:
+    of_system = F.col("source_system") == source_system
+    return of_system if periods is None else of_system & F.col("period_code").isin(list(periods))
+
+
 def _fact_conditions(rule: IndicatorRule) -> list[Column]:
-    conditions = [F.col("source_system") == rule.source_system]
-    if rule.periods is not None:
-        conditions.append(F.col("period_code").isin(list(rule.periods)))
+    conditions = [_in_scope(rule.source_system, rule.periods)]
     if rule.element_like is not None:
         conditions.append(matches_pattern("data_element", F.lit(rule.element_like)))
     return conditions
@@ -82,7 +85,9 @@ def select_raw_facts(facts: DataFrame, tables: Tables, rules: Rules) -> DataFram
     """
     rules = rules_of(rules, *RAW_SOURCES)
     conditions = [_fact_conditions(rule) for rule in rules]
-    flagged = facts
+    # Stated by itself, the filter on systems and periods reaches the scan instead of waiting for the joins.
+    scopes = dict.fromkeys((rule.source_system, rule.periods) for rule in rules)
+    flagged = facts.where(any_of(_in_scope(*scope) for scope in scopes))
     for lookup, key, conditions_of in (
         (labelled_elements, ELEMENT_KEY, _element_conditions),
         (labelled_combos, COMBO_KEY, _combo_conditions),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ BLOCK = "_block"
 _POSITION = "_position"
 
 
+class Numbered(NamedTuple):
+    """Rows that carry the numbers from `after + 1` to `last`."""
+
+    rows: DataFrame
+    after: int
+    last: int
+
+
 def in_ordered_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut `rows` into consecutive ranges of `order`, one per task, and give each row its `BLOCK`.
 
@@ -26,18 +35,19 @@ def in_ordered_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
-    """Add the column `name`, counting up without gaps from `after + 1` in the given order.
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> Numbered:
+    """Put the column `name` first, counting up without gaps from `after + 1` in the given order.
 
     Each task numbers its own block; only one line of sizes per block is gathered. Choosing the cuts reads
     `rows` an extra time, so checkpoint them first if they are costly.
     """
     blocks = in_ordered_blocks(rows, order)
     sizes = sorted(blocks.groupBy(BLOCK).agg(F.min(_POSITION), F.count("*")).collect())
-    first_numbers = accumulate((size for _, _, size in sizes), initial=after + 1)
+    first_numbers = list(accumulate((size for _, _, size in sizes), initial=after + 1))
     shifts = {block: number - position for (block, position, _), number in zip(sizes, first_numbers)}
     by_block = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
-    return blocks.withColumn(name, F.expr(f"{_POSITION} + array({by_block})[{BLOCK}]")).drop(BLOCK, _POSITION)
+    numbered = blocks.selectExpr(f"{_POSITION} + array({by_block})[{BLOCK}] AS {name}", "*")
+    return Numbered(numbered.drop(BLOCK, _POSITION), after, first_numbers[-1] - 1)
 
 
 def greatest_id(rows: DataFrame, name: str) -> int:

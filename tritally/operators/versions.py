@@ -85,7 +85,7 @@ def _versions_across_blocks(deliveries: DataFrame) -> DataFrame:
         F.bool_or("is_current").alias("is_current"),
     )
     offsets = edges.where("local_no = 1").selectExpr(*block, "version_no - 1 AS versions_before")
-    inner = join_null_safe(local.where(~at_edge), offsets, block).selectExpr(
+    inner = join_null_safe(local.where(~at_edge), broadcast_if_small(offsets), block).selectExpr(
         "*", "versions_before + local_no AS version_no", "false AS is_current"
     )
     return union_all(part.select(*VERSION_COLUMNS) for part in (merged, inner))

@@ -42,7 +42,7 @@ RETIRED_AFTER = "202402"
 class IndicatorRule:
     """Which facts of one system add up to an indicator.
 
-    A fact must pass every condition that is not None. Case never matters and spaces always do. In a
+    A fact must pass every condition that is not None. Spaces always matter, and case only in periods. In a
     pattern, `%` is any run of characters and `_` is one; there is no escape character.
     """
 
@@ -58,6 +58,7 @@ class IndicatorRule:
 
 # The published report's definitions, for April to June 2024. Three KHIS rules have no period limit, so
 # they add up every loaded month; `rules_for_quarter` gives the like-for-like version.
+REPORT_MONTHS = ("202404", "202405", "202406")
 REPORT_RULES = (
     IndicatorRule(KHIS, HTS_TST_POS, form_codes=tuple(f"HV01-{line}" for line in range(17, 26))),
     IndicatorRule(
@@ -68,7 +69,7 @@ REPORT_RULES = (
     IndicatorRule(DATIM, HTS_TST_POS, program_area="HTS_TST ", hiv_status=" Positive", periods=("2024Q2",)),
     IndicatorRule(DATIM, TX_CURR, element_like="%Hyvw9VnZ2ch%", periods=("2024Q2",)),
     IndicatorRule(DATIM, MAT_HAART, program_like="%PMTCT_ART%", periods=("2024Q2",)),
-    IndicatorRule(NDW, HTS_TST_POS, element_like="HTSTSTPOS", periods=("202404", "202405", "202406")),
+    IndicatorRule(NDW, HTS_TST_POS, element_like="HTSTSTPOS", periods=REPORT_MONTHS),
     IndicatorRule(NDW, TX_CURR, element_like="TXCURR", periods=("202406",)),
 )
 

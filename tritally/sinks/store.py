@@ -43,11 +43,16 @@ _PARTITIONS: dict[str, Callable[[], Column]] = {
 
 
 class Store:
-    """A root folder of published tables. `Tables` can read it, so one job's output feeds the next."""
+    """A root folder of published tables. `Tables` can read it, so one job's output feeds the next.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Writing adds no shuffle. Set `rebalance` where one write covers so many periods that its files would
+    be small, as in the first load of years of history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rebalance: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._rebalance = rebalance
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -57,7 +62,7 @@ class Store:
     def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
         """The table called `name`, whether or not it exists yet."""
         partition = _PARTITIONS[name]() if name in _PARTITIONS else None
-        return Table(self.spark, f"{self.root}/{name}", partition, file_format)
+        return Table(self.spark, f"{self.root}/{name}", partition, file_format, self._rebalance)
 
     def master(self, source_system: str) -> Table:
         """The master table of KHIS or DATIM."""

@@ -45,7 +45,9 @@ class Table:
     """A published table at `path`.
 
     `partition` names the partition of a row; it must give non-empty text that is safe in a folder name.
-    Each write can leave `notes`, such as the last id handed out, that are published along with its rows.
+    A task writes one file for each partition that it has rows of; `rebalance` spends a shuffle on making
+    the files fewer and larger. Each write can leave `notes`, such as the last id handed out, that are
+    published along with its rows.
     """
 
     def __init__(
@@ -54,11 +56,13 @@ class Table:
         path: str,
         partition: Column | None = None,
         file_format: FileFormat = PARQUET,
+        rebalance: bool = False,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition = partition
         self._format = file_format
+        self._rebalance = rebalance
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -150,11 +154,10 @@ class Table:
         if self._partition is None:
             rows.write.save(path, self._format.name, **self._format.write_options)
             return {_WHOLE_TABLE: write}
-        # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-        clustered = rows.withColumn(_PARTITION_COLUMN, self._partition).hint("rebalance", _PARTITION_COLUMN)
-        clustered.write.partitionBy(_PARTITION_COLUMN).save(
-            path, self._format.name, **self._format.write_options
-        )
+        placed = rows.withColumn(_PARTITION_COLUMN, self._partition)
+        if self._rebalance:
+            placed = placed.hint("rebalance", _PARTITION_COLUMN)
+        placed.write.save(path, self._format.name, partitionBy=_PARTITION_COLUMN, **self._format.write_options)
         prefix = f"{_PARTITION_COLUMN}="
         names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}

@@ -17,6 +17,7 @@ SHEET_HEADERS = {
     "Dataset": "dataset",
 }
 _ORDER_COLUMN = "row_no"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_catalog(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -32,7 +33,7 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",") -> DataFr
         return spark.read.options(sep=separator, escape='"', multiLine=True, mode="FAILFAST")
 
     header_line = reader().csv(path).first() or ()
-    headers = [(cell or "").strip() for cell in header_line]
+    headers = [(cell or "").removeprefix(_BYTE_ORDER_MARK).strip() for cell in header_line]
     if wrong := [header for header in SHEET_HEADERS if headers.count(header) != 1]:
         raise ValueError(f"The catalog at {path} needs exactly one column for each of {wrong}.")
 
@@ -47,4 +48,4 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",") -> DataFr
     )
     texts = [name for name in SHEET_HEADERS.values() if name != _ORDER_COLUMN]
     rows = lines.select(row_no.alias(_ORDER_COLUMN), *texts)
-    return number_rows(rows, [_ORDER_COLUMN], "ordinal").select(_ORDER_COLUMN, "ordinal", *texts)
+    return number_rows(rows, [_ORDER_COLUMN], "ordinal").rows.select(_ORDER_COLUMN, "ordinal", *texts)

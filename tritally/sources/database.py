@@ -55,8 +55,9 @@ class Database:
         return self._reader(spark).option("query", query).load().first()
 
     def _reader(self, spark: SparkSession):
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=self.batch_rows).options(**self.options)
+        defaults = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True}
+        return spark.read.format("jdbc").options(**defaults | dict(self.options))
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.repartition(self.connections).write.format("jdbc").mode(mode)
-        writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows).options(**self.options).save()
+        defaults = {"url": self.url, "dbtable": table, "batchsize": self.batch_rows}
+        rows.repartition(self.connections).write.save(format="jdbc", mode=mode, **defaults | dict(self.options))

@@ -79,7 +79,7 @@ def read_landed_files(spark: SparkSession, path: str, **request: object) -> Data
         """TIMESTAMP_NTZ '1970-01-01 00:00:00'
            + unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND AS fetched_at""",
     )
-    calls = number_rows(files, ["fetched_at", "file_path"], "response_id").selectExpr(
+    calls = number_rows(files, ["fetched_at", "file_path"], "response_id").rows.selectExpr(
         "*", "response_id AS request_id", "1 AS page_no", "200 AS http_status"
     )
     described = calls.withColumns({name: F.lit(value) for name, value in request.items()})
