@@ -38,9 +38,13 @@ def reporting_units(store: Store) -> DataFrame:
     """The org units that report each element, per period and overall, merged from the written summaries."""
     per_period = [*ELEMENT_KEY, "period_code"]
     summaries = store.table("reporting_unit_summaries").read()
-    return summaries.groupingSets([per_period, ELEMENT_KEY], *per_period).agg(
-        F.sum("fact_rows").alias("fact_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("units")
+    merged = summaries.groupingSets([per_period, ELEMENT_KEY], *per_period).agg(
+        F.sum("fact_rows").alias("fact_rows"), F.hll_union_agg("sketch").alias("sketch")
     )
+    # A sketch that was never merged estimates from the order of its input. Merged with itself it holds the
+    # same units, and gives the same estimate however the rows were ordered, repeated or divided.
+    units = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return merged.select(*per_period, "fact_rows", units.alias("units"))
 
 
 def approx_reporting_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tritally.jobs.analytics import load_analytics
 from tritally.jobs.compaction import compact_analytics
@@ -251,10 +252,9 @@ def _from_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Copy a table of the session's database to a new Parquet folder, which other commands can start from."""
     columns = columns_of(arguments.table)
     query = arguments.query or f"SELECT * FROM {arguments.table}"
-    rows = configured_database(store.spark).read_query(store.spark, query, columns[0])
-    rows.to(Tables(store.spark).or_empty(arguments.table).schema).write.parquet(
-        f"{store.root}/{arguments.table}.parquet"
-    )
+    rows = configured_database(store.spark).read_query(store.spark, query, columns[0]).select(*columns)
+    typed = rows.to(StructType.fromDDL(SCHEMAS[arguments.table]))
+    typed.write.parquet(f"{store.root}/{arguments.table}.parquet")
 
 
 @_command(

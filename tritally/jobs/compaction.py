@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tritally.jobs.analytics import working_facts
 from tritally.operators.relations import latest_rows
 from tritally.schemas import FACILITY_UNIT
 from tritally.sinks.store import Store
@@ -17,8 +18,7 @@ def compact_analytics(tables: Tables, store: Store) -> DataFrame:
     An absent table starts from the one in `tables`. The result tells how many `copies` each survivor had,
     and whether their counts were `conflicting`, a null differing from any number.
     """
-    table = store.table("analytics_facts")
-    before = table.read() if table.exists() else tables["analytics_facts"]
+    table, before = store.table("analytics_facts"), working_facts(tables, store)
     table.replace(latest_rows(before, FACILITY_UNIT, "fact_id").select(*before.columns))
 
     repeated = (
