@@ -10,9 +10,10 @@ import pytest
 
 from tests.builders import entry, fact, frame, stopped_before_publishing, tables_of, value_set
 from tests.compare import rows_of
-from tritally import Tables
+from tritally import Store, Tables
 from tritally.jobs.bookkeeping import unanswered_requests, unusable_responses
 from tritally.jobs.data_values import load_data_values, load_on_short_key
+from tritally.jobs.history import write_value_history
 from tritally.jobs.masters import build_master, build_wide_master, refresh_master
 from tritally.operators.master import master_rows
 from tritally.presets import fiscal_year_quarters
@@ -95,6 +96,21 @@ def test_the_short_key_pairs_the_first_combo_with_the_last_value(tables, store):
     assert rows_of(load_on_short_key(boys, store), "data_id", "value_text", "breakdowns")[0] == (10, "8", 3)
 
 
+def test_a_history_that_is_extended_load_by_load_equals_one_written_at_once(tables, store):
+    first, second = value_set(1, entry("2"), entry("5")), value_set(2, entry("5"), entry("2"), entry(period="202407"))
+    for landed in ([first], [second], [first, second]):
+        extended = write_value_history(landing(tables, *landed), store)
+    june = extended.where("period_code = '202406'")
+    assert rows_of(june, "version_no", "value_text", "deliveries", "known_until", "is_current") == [
+        (1, "1", 1, None, False),
+        (2, "2", 2, first["fetched_at"], False),
+        (3, "5", 2, second["fetched_at"], False),
+        (4, "2", 1, None, True),
+    ]
+    at_once = write_value_history(landing(tables, first, second), Store.scratch(tables.spark))
+    assert rows_of(extended) == rows_of(at_once)
+
+
 def test_bodies_can_be_read_from_a_folder_of_files(spark, tmp_path):
     bodies = {"b.json": {"dataValues": [entry("1")]}, "a.json": {"dataValues": [entry("2"), entry("3")]}}
     for day, (name, body) in enumerate(bodies.items(), start=1):

@@ -131,7 +131,8 @@ def test_each_page_is_called_once_by_a_bounded_number_of_tasks(spark, store, tmp
         return Answer(200, request["_reply"])
 
     pages = frame(spark, "request_id bigint, page_no int, _reply string", [(n, 1, f"é{n}") for n in range(20)])
-    landed = land_answers(pages, store.table("answers"), noting_calls, NO_WAITING)
+    landed = land_answers(pages, store.table("answers"), noting_calls, replace(NO_WAITING, pages_per_task=5))
+    assert store.table("answers").version() == 2
     for _ in range(2):
         assert rows_of(landed, "response_id", "body") == [(n + 1, f"é{n}") for n in range(20)]
     assert "_reply" not in landed.columns

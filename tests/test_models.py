@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tests.builders import fact, frame, session_settings, tables_of, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.hostile import hostile_rows
-from tritally import Tables
 from tritally.models import forecast, imputation, raking, risk, sampling, segments, sources, suspicion
 from tritally.specs import sql_spec
 
@@ -98,7 +97,7 @@ def test_forecasts_ignore_the_future_and_survive_odd_histories(spark):
     history += [("ancient", month, 9) for month in range(6)] + [("new", JANUARY + month, 9) for month in range(1, 9)]
     for future in (0, 10**6):
         found = forecast.forecast_sites(frame(spark, SERIES, [*history, ("steady", JANUARY + 6, future)]), "202406", 1)
-        assert rows_of(found, "site_code", "forecast") == [("ancient", 9), ("negative", 0), ("silent", 0), ("steady", 40)]
+        assert dict(rows_of(found, "site_code", "forecast")) == {"ancient": 9, "negative": 0, "silent": 0, "steady": 40}
 
 
 def test_imputation_recovers_a_hidden_month(spark, large_data):
@@ -206,7 +205,10 @@ def test_planted_reports_score_highest(spark):
         for number, ((unit, month), (counts, begun, pace)) in enumerate(reports.items())
         for line, count in enumerate(counts)
     ]
-    odd = [fact(-1, "1e999", source_system="DATIM", period_code="2024Q2", attribute_combo=None), fact(-2, period_code="")]
+    odd = [
+        fact(-1, "1e999", source_system="DATIM", period_code="2024Q2", attribute_combo=None),
+        fact(-2, period_code=""),
+    ]
     warehouse = {"period_code": "202406", "indicator_name": "TXCURR", "reported": sum(usual)}
     tables = tables_of(
         spark,

@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -65,7 +66,7 @@ def test_a_hot_key_split_over_tasks_has_the_same_versions(spark):
     for unit, values in histories.items():
         times = [None, None, *(datetime(2025, 1, 1) - timedelta(hours=n) for n in range(2, len(values))), None]
         rows += [
-            {"org_unit": unit, "value_text": value, "fetched_at": times[n]}
+            {"org_unit": unit, "value_text": value, "fetched_at": times[n], "copies": 1}
             | {"is_arrival": n >= 2, "sequence_no": n // 7 if n >= 2 else 900 + n, "entry_no": n % 7}
             for n, value in enumerate(values)
         ]
@@ -76,7 +77,8 @@ def test_a_hot_key_split_over_tasks_has_the_same_versions(spark):
             start = end
     dice.shuffle(rows)
     schema = "".join(f"{name} string, " for name in (*FACT_KEY, "value_text"))
-    delivered = frame(spark, schema + "fetched_at timestamp_ntz, is_arrival boolean, sequence_no long, entry_no int", rows)
+    schema += "fetched_at timestamp_ntz, is_arrival boolean, sequence_no bigint, entry_no int, copies int"
+    delivered = frame(spark, schema, rows)
     columns = ("org_unit", "version_no", "value_text", "deliveries", "known_from", "known_until", "is_current")
     with session_settings(spark, MANY_TASKS):
         split, whole = value_versions(delivered, hot_key_deliveries=10), value_versions(delivered)
@@ -111,7 +113,8 @@ def edit_distance(one: str, other: str) -> int:
     return previous[-1]
 
 
-def test_near_pairs_are_exactly_those_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_near_pairs_are_exactly_those_within_two_edits(spark, crowd):
     dice = random.Random(4)
 
     def edited(text: str) -> str:
@@ -121,6 +124,7 @@ def test_near_pairs_are_exactly_those_within_two_edits(spark):
         return text
 
     targets = ["".join(dice.choices("ab", k=length)) for length in [*range(1, 34), *range(1, 14), 80]]
+    targets += [f"outreachhubmobileteam{dice.randrange(3000):05}" for _ in range(20)]
     probes = [edited(target) for target in targets * 6]
     expected = {
         (probe, target, distance)
@@ -128,5 +132,5 @@ def test_near_pairs_are_exactly_those_within_two_edits(spark):
         for target in targets
         if abs(len(probe) - len(target)) <= 2 and (distance := edit_distance(probe, target)) <= 2
     }
-    found = near_pairs(*(frame(spark, "text string", [(text,) for text in side]) for side in (probes, targets)))
-    assert rows_of(found) == sorted(expected)
+    sides = [frame(spark, "text string", [(text,) for text in side]) for side in (probes, targets)]
+    assert rows_of(near_pairs(*sides, crowd=crowd)) == sorted(expected)

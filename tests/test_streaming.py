@@ -36,7 +36,9 @@ JOBS = {
         ("api_responses",), lambda calls, _, store: start_data_values_upsert(calls, store), "streamed_values"
     ),
     "khis_master_build": Job(
-        ("data_values",), lambda facts, lookups, store: start_master_append(facts, lookups, store, "KHIS"), "khis_master"
+        ("data_values",),
+        lambda facts, lookups, store: start_master_append(facts, lookups, store, "KHIS"),
+        "khis_master",
     ),
     "stream_concordance": Job(("data_values", "ndw_facts"), start_concordance, "concordance_report"),
     "stream_county_totals": Job(
@@ -45,7 +47,9 @@ JOBS = {
     "stream_ledger_status": Job(
         ("load_ledger",), lambda ledger, _, store: start_ledger_status(ledger, store), "ledger_status"
     ),
-    "stream_feed_health": Job(("api_responses",), lambda calls, _, store: start_feed_health(calls, store), "feed_health"),
+    "stream_feed_health": Job(
+        ("api_responses",), lambda calls, _, store: start_feed_health(calls, store), "feed_health"
+    ),
 }
 
 

@@ -98,6 +98,13 @@ def test_inputs_come_from_the_first_folder_that_has_them(spark, store, tmp_path)
         Tables(spark, store.root)["ndw_facts"]
 
 
+def test_a_lookup_that_is_published_for_one_system_keeps_the_others_stored_rows(spark, store, tmp_path):
+    inputs = write_tables(tmp_path / "inputs", data_elements=[("old", "KHIS"), ("old", "DATIM")])
+    store.lookup_list("data_elements", "KHIS").replace(frame(spark, "data_elements", [("new", "KHIS")]))
+    elements = Tables(spark, store.root, inputs)["data_elements"]
+    assert rows_of(elements, "data_element", "source_system") == [("new", "KHIS"), ("old", "DATIM")]
+
+
 def session_like(master: str, **settings: str) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

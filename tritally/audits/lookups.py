@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.values import leading_number
-from tritally.operators.relations import union_all
+from tritally.operators.master import ELEMENT_KEY
+from tritally.operators.relations import join_null_safe, union_all
 from tritally.operators.rule_table import KIND, facts_of_all_sources, match_rules
 from tritally.session import checkpoint
 from tritally.sources.metadata import (
@@ -86,17 +87,18 @@ def metadata_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each element, how many of its facts no row of `indicator_rules` takes, and how many several take."""
     tables = Tables(spark, data_dir)
-    element = ["source_system", "data_element"]
-    kinds = facts_of_all_sources(tables).groupBy(*KIND).agg(F.count("*").alias("facts"))
-    # One pass gives a row per kind, with its number of rules, and a row per element and rule.
-    tallies = (
-        match_rules(kinds, tables)
-        .groupingSets([[*KIND, "facts"], [*element, "rule_id"]], *KIND, "facts", "rule_id")
-        .agg(F.count("indicator_label").alias("rules"))
-    )
-    return tallies.groupBy(*element).agg(
-        F.expr("sum(facts) AS fact_rows"),
-        F.expr("coalesce(sum(facts) FILTER (WHERE rules = 0), 0) AS unmatched_rows"),
-        F.expr("coalesce(sum(facts) FILTER (WHERE rules > 1), 0) AS overlapping_rows"),
-        F.expr("count(rule_id) AS rule_count"),
+    kinds = checkpoint(facts_of_all_sources(tables).groupBy(*KIND).agg(F.count("*").alias("facts")))
+    matches = checkpoint(match_rules(kinds, tables).drop("indicator_label"))
+    coverage = (
+        kinds.unionByName(matches, allowMissingColumns=True)
+        .groupBy(*KIND, "facts")
+        .agg(F.expr("count(rule_id) AS rules"))
+        .groupBy(*ELEMENT_KEY)
+        .agg(
+            F.expr("sum(facts) AS fact_rows"),
+            F.expr("sum(if(rules = 0, facts, 0)) AS unmatched_rows"),
+            F.expr("sum(if(rules > 1, facts, 0)) AS overlapping_rows"),
+        )
     )
+    rule_counts = matches.groupBy(*ELEMENT_KEY).agg(F.expr("count(DISTINCT rule_id) AS rule_count"))
+    return join_null_safe(coverage, rule_counts, ELEMENT_KEY, "left").fillna(0, ["rule_count"])

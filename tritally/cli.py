@@ -215,7 +215,7 @@ def _refresh_masters(tables: Tables, store: Store, arguments: Arguments) -> None
 
 @_command("history")
 def _history(tables: Tables, store: Store, arguments: Arguments) -> None:
-    """Write every version of every raw fact. Run it before the responses are loaded."""
+    """Add the landed data values to the history of every raw fact. Run it before they are loaded."""
     write_value_history(tables, store)
 
 

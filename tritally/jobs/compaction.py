@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.jobs.analytics import working_facts
-from tritally.operators.relations import latest_rows
+from tritally.operators.relations import broadcast_if_small, latest_rows
 from tritally.schemas import FACILITY_UNIT
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
@@ -15,12 +15,11 @@ from tritally.sources.tables import Tables
 def compact_analytics(tables: Tables, store: Store) -> DataFrame:
     """Keep each facility's last loaded row per element and month, and read the table back.
 
-    An absent table starts from the one in `tables`. The result tells how many `copies` each survivor had,
-    and whether their counts were `conflicting`, a null differing from any number.
+    Only the months that hold repeats are rewritten; an absent table starts from the one in `tables`. The result
+    tells how many `copies` each survivor had, and whether their counts were `conflicting`, a null differing
+    from any number.
     """
     table, before = store.table("analytics_facts"), working_facts(tables, store)
-    table.replace(latest_rows(before, FACILITY_UNIT, "fact_id").select(*before.columns))
-
     repeated = (
         before.groupBy(*FACILITY_UNIT)
         .agg(
@@ -29,9 +28,14 @@ def compact_analytics(tables: Tables, store: Store) -> DataFrame:
             F.expr("min(reported) < max(reported) OR count(reported) NOT IN (0, count(*)) AS conflicting"),
         )
         .where("copies > 1")
-        .drop(*FACILITY_UNIT)
+        .select("period_code", "fact_id", "copies", "conflicting")
     )
-    return table.read().join(repeated, "fact_id", "left").fillna({"copies": 1, "conflicting": False})
+    repeated = broadcast_if_small(repeated)
+    months = table.partitions_of(repeated) if table.exists() else []
+    rows = table.read(months) if table.exists() else before
+    table.replace_partitions(latest_rows(rows, FACILITY_UNIT, "fact_id").select(*rows.columns), months)
+    survivors = table.read().join(repeated.drop("period_code"), "fact_id", "left")
+    return survivors.fillna({"copies": 1, "conflicting": False})
 
 
 def analytics_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,11 @@ def land_answers(
     again, but only one attempt's files are kept, so every page is landed once.
     """
     numbered = number_rows(pages, PAGE, "response_id", last_id(landing, "response_id"))
-    landing.append(fetch_responses(numbered.rows, transport, policy), {LAST_ID: numbered.last})
+    wave_size = policy.concurrent_calls * policy.pages_per_task
+    # Even without pages there is one wave, so that the table exists afterwards.
+    for first in range(numbered.after + 1, numbered.last + 1, wave_size) or [numbered.after + 1]:
+        wave = numbered.rows.where(F.col("response_id").between(first, first + wave_size - 1))
+        landing.append(fetch_responses(wave, transport, policy), {LAST_ID: numbered.last})
     return landing.read().where(F.col("response_id") > numbered.after)
 
 

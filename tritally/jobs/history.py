@@ -3,20 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tritally.operators.upsert import deliveries
+from tritally.operators.upsert import arriving_deliveries, deliveries
 from tritally.operators.versions import value_versions
+from tritally.schemas import FACT_KEY
 from tritally.session import checkpoint
 from tritally.sinks.store import Store
 from tritally.sources.data_values import read_data_values
 from tritally.sources.tables import Tables
 
+_FETCHED_UNTIL = "fetched_until"
+
+
+def _as_deliveries(versions: DataFrame) -> DataFrame:
+    order = ("false AS is_arrival", "version_no AS sequence_no", "0 AS entry_no")
+    return versions.selectExpr(*FACT_KEY, *order, "value_text", "known_from AS fetched_at", "deliveries AS copies")
+
 
 def write_value_history(tables: Tables, store: Store) -> DataFrame:
-    """Replace `value_history` with the versions in the stored facts and the responses not yet loaded."""
-    arrivals = checkpoint(read_data_values(tables["api_responses"]))
-    history = store.table("value_history")
-    history.replace(value_versions(deliveries(tables.or_empty("data_values"), arrivals)))
+    """Extend `value_history` by the responses that were fetched since its last run, and read it back.
+
+    An absent history starts from the stored facts, so write it before the responses are first loaded. Only the
+    periods that the responses touch are rewritten.
+    """
+    history, calls = store.table("value_history"), tables["api_responses"]
+    if fetched_until := history.note(_FETCHED_UNTIL):
+        calls = calls.where(calls.fetched_at > F.lit(fetched_until).cast("timestamp_ntz"))
+    arrivals = checkpoint(read_data_values(calls))
+
+    if history.exists():
+        touched = history.partitions_of(arrivals)
+        known = _as_deliveries(history.read(touched))
+        delivered = known.union(arriving_deliveries(arrivals).withColumn("copies", F.lit(1)).select(*known.columns))
+    else:
+        touched = []
+        delivered = deliveries(tables.or_empty("data_values"), arrivals).withColumn("copies", F.lit(1))
+    latest_fetch = arrivals.selectExpr("CAST(max(fetched_at) AS string)").first()[0] or fetched_until
+    history.replace_partitions(value_versions(delivered), touched, {_FETCHED_UNTIL: latest_fetch})
     return history.read()
 
 

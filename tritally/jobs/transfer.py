@@ -33,6 +33,8 @@ def trial_database(spark: SparkSession) -> Database:
     """
     is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
     if is_one_process and spark.conf.get(f"{DATABASE_SETTINGS}url", None) is None:
+        # Derby's errors are raised anyway; it need not also leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return Database(f"jdbc:derby:memory:tritally{uuid.uuid4().hex};create=true", connections=4)
     return configured_database(spark)
 

@@ -2,11 +2,12 @@
 
 Cut a target text into equal segments. Two edits can spoil at most two of them, so for some choice of two
 segments the rest of the target appears unchanged in the other text, shifted by what the edits added or took
-away. Both sides emit a hash for each such choice, and only texts that share a hash are compared. This is the
+away. Both sides emit a signature for each such choice, and only texts that share one are compared. This is the
 partition filter of Li et al., "Pass-Join" (2011), with many segments kept rather than one: a signature then
 covers most of a name, and a common ending such as "dispensary" cannot make candidates by itself.
 
-The number of signatures per text is fixed, however long the text is.
+Names that differ only in a serial number still crowd under one signature. They are not paired there. The two
+segments in which they differ are cut up in the same way, until the crowd is small or only two characters are left.
 """
 
 from __future__ import annotations
@@ -14,40 +15,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally.operators.relations import broadcast_if_small, union_all
+from tritally.session import checkpoint
+
 MAX_EDITS = 2
 SEGMENTS = 10
+CROWD = 200
+
 
+def _signatures(texts: DataFrame, max_growth: int) -> DataFrame:
+    """Extend each `signature` by all of its `rest` but two segments, which become the new `rest`.
 
-def _signatures(texts: DataFrame, max_growth: int, segments: int) -> DataFrame:
-    """Hash each `text` without two segments, supposing that those grew or shrank by up to `max_growth`."""
+    Every way is tried in which those two could together have grown or shrunk by up to `max_growth`.
+    """
 
     def cut(segment: str) -> str:
-        return f"CAST(({segment}) * target_length DIV {segments} AS int)"
+        return f"CAST(({segment}) * CAST(target_length AS bigint) DIV segments AS int)"
 
-    head = f"left(text, {cut('first')})"
-    middle = f"substring(text, {cut('first + 1')} + first_growth + 1, {cut('second')} - {cut('first + 1')})"
-    tail = f"right(text, {cut(segments)} - {cut('second + 1')})"
+    def piece(start: str, end: str) -> str:
+        return f"substring(rest, {start} + 1, {end} - {start})"
+
+    kept = [piece("0", "first_start"), piece("first_end", "second_start"), piece("second_end", "length")]
+    left_over = [piece("first_start", "first_end"), piece("second_start", "second_end")]
+    spare = f"({max_growth} - abs(first_growth))"
     return (
-        texts.selectExpr("text", "CAST(char_length(text) AS bigint) AS length")
-        .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS first")
-        .selectExpr("*", f"explode(sequence(first + 1, {segments - 1})) AS second")
+        texts.selectExpr("*", "char_length(rest) AS length")
         .selectExpr("*", f"explode(sequence(-{max_growth}, {max_growth})) AS first_growth")
-        .selectExpr("*", f"{max_growth} - abs(first_growth) AS spare")
-        .selectExpr("*", "explode(sequence(-spare, spare)) AS second_growth")
-        .selectExpr("*", "length - first_growth - second_growth AS target_length")
-        .where("target_length >= 0")
-        .selectExpr("text", f"xxhash64(target_length, first, second, {head}, {middle}, {tail}) AS signature")
+        .selectExpr("*", f"explode(sequence(first_growth - {spare}, first_growth + {spare})) AS growth")
+        .selectExpr("*", "length - growth AS target_length")
+        .selectExpr("*", f"least(greatest(target_length, 2), {SEGMENTS}) AS segments")
+        .selectExpr("*", "explode(sequence(0, segments - 2)) AS first")
+        .selectExpr("*", "explode(sequence(first + 1, segments - 1)) AS second")
+        .selectExpr(
+            "*",
+            f"{cut('first')} AS first_start",
+            f"{cut('first + 1')} + first_growth AS first_end",
+            f"{cut('second')} + first_growth AS second_start",
+            f"{cut('second + 1')} + growth AS second_end",
+        )
+        .where("target_length >= 0 AND first_end >= first_start AND second_end >= second_start")
+        .selectExpr(
+            "text",
+            f"xxhash64(signature, target_length, first, second, {', '.join(kept)}) AS signature",
+            f"concat({', '.join(left_over)}) AS rest",
+        )
     )
 
 
-def near_pairs(probes: DataFrame, targets: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def near_pairs(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every `probe` and `target` within two edits of each other, with their exact `distance`.
 
     Both inputs have one text column. Repeated texts are compared once. A probe costs thirteen times what a
-    target does, so the smaller side should probe.
+    target does, so the smaller side should probe. A signature with more than `crowd` targets is split further;
+    that changes the work, never the result.
     """
-    probing = _signatures(probes.toDF("text").distinct(), MAX_EDITS, segments).toDF("probe", "signature")
-    indexed = _signatures(targets.toDF("text").distinct(), 0, segments).toDF("target", "signature")
-    # The planner does not see how far the signatures multiply the rows, and might broadcast them.
-    candidates = probing.hint("merge").join(indexed, "signature").select("probe", "target").distinct()
-    return candidates.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS)).where("distance >= 0")
+    probes, targets = (
+        side.toDF("text").distinct().selectExpr("text", "0L AS signature", "text AS rest") for side in (probes, targets)
+    )
+    candidates = []
+    while True:
+        probes, targets = _signatures(probes, MAX_EDITS), _signatures(targets, 0)
+        splittable = targets.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
+        crowded = broadcast_if_small(splittable.where(F.col("count") > crowd).select("signature"))
+        sparse = targets.join(crowded, "signature", "anti").selectExpr("signature", "text AS target")
+        # The planner does not see how far the signatures multiply the rows, and might broadcast them.
+        candidates.append(probes.selectExpr("signature", "text AS probe").hint("merge").join(sparse, "signature"))
+        if crowded.isEmpty():
+            break
+        probes, targets = (checkpoint(side.join(crowded, "signature", "semi").distinct()) for side in (probes, targets))
+
+    pairs = union_all(candidates).select("probe", "target").distinct()
+    return pairs.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS)).where("distance >= 0")

@@ -2,7 +2,7 @@
 
 Whether a fact matches a rule depends only on its system, element, combo and period. Rules are therefore
 matched against the distinct combinations of those four, called kinds here, whose number does not grow with
-the sites. No fact is ever paired with a rule that it fails.
+the sites. Form codes find their elements by an equi-join, and a pattern is tried once per element.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tritally.functions.columns import all_of
 from tritally.functions.labels import matches_pattern
 from tritally.functions.values import leading_number
 from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, labelled_combos, labelled_elements
+from tritally.operators.relations import join_null_safe
 from tritally.presets import NDW, RAW_SOURCES
 from tritally.sources.tables import Tables
 
@@ -40,25 +41,36 @@ def facts_of_all_sources(tables: Tables) -> DataFrame:
     return raw.unionByName(warehouse, allowMissingColumns=True)
 
 
-def _is_listed(text: str, entries: str) -> Column:
-    return F.exists(entries, lambda entry: F.lower(entry) == F.lower(text))
+def _passes(tests: dict[str, Column]) -> Column:
+    """Whether each test holds whose condition, the column that it is keyed by, is in use."""
+    return all_of(F.isnull(condition) | test for condition, test in tests.items())
 
 
-def match_rules(kinds: DataFrame, tables: Tables) -> DataFrame:
-    """Each row of `kinds` once per rule that it matches, or once with a null `rule_id` if none does."""
-    labelled = kinds.join(of_raw_sources(labelled_elements(tables)), ELEMENT_KEY, "left").join(
-        of_raw_sources(labelled_combos(tables)), COMBO_KEY, "left"
-    )
-    rules = tables["indicator_rules"].withColumnsRenamed(
-        {"source_system": "rule_system", "hiv_status": "rule_status"}
-    )
-    tests = {
-        "form_codes": _is_listed("numerdom", "form_codes"),
-        "periods": _is_listed("period_code", "periods"),
-        "rule_status": F.lower("hiv_status") == F.lower("rule_status"),
+def _rules_of_elements(elements: DataFrame, tables: Tables) -> DataFrame:
+    """Each element with the rules whose form codes and patterns it passes.
+
+    A rule is filed under each of its codes, or under null if it has no list. An element looks under its own
+    code and under null.
+    """
+    listed_codes = "array_distinct(array_compact(transform(form_codes, code -> lower(code))))"
+    rules = tables["indicator_rules"].selectExpr("*", f"explode(coalesce({listed_codes}, array(NULL))) AS code")
+    labelled = elements.join(of_raw_sources(labelled_elements(tables)), ELEMENT_KEY, "left")
+    coded = labelled.withColumn("code", F.expr("explode(array_distinct(array(NULL, lower(numerdom))))"))
+    patterns = {
         "element_like": matches_pattern("data_element", F.col("element_like")),
         "program_like": matches_pattern("program_area", F.col("program_like")),
     }
-    passes = all_of(F.isnull(condition) | test for condition, test in tests.items())
-    matched = labelled.join(rules, F.expr("source_system = rule_system") & passes, "left")
+    matched = join_null_safe(coded, rules, ["source_system", "code"]).where(_passes(patterns))
+    return matched.selectExpr(*ELEMENT_KEY, "rule_id", "indicator_label", "periods", "hiv_status AS rule_status")
+
+
+def match_rules(kinds: DataFrame, tables: Tables) -> DataFrame:
+    """Each row of `kinds`, which are read twice, with the `rule_id` and label of every rule that it matches."""
+    candidates = _rules_of_elements(kinds.select(*ELEMENT_KEY).distinct(), tables)
+    remaining = {
+        "periods": F.expr("exists(periods, period -> lower(period) = lower(period_code))"),
+        "rule_status": F.expr("lower(hiv_status) = lower(rule_status)"),
+    }
+    labelled = kinds.join(of_raw_sources(labelled_combos(tables)), COMBO_KEY, "left")
+    matched = join_null_safe(labelled, candidates, ELEMENT_KEY).where(_passes(remaining))
     return matched.select(*kinds.columns, "rule_id", "indicator_label")

@@ -10,13 +10,16 @@ WITH facts AS (
     FROM ndw_facts
 )
 SELECT *, 'HTS_TST_POS' AS indicator, true AS in_report FROM facts
-WHERE source_system = 'KHIS' AND regexp_full_match(code, 'HV01-(1[7-9]|2[0-5])')
+WHERE source_system = 'KHIS'
+  AND code IN ('HV01-17', 'HV01-18', 'HV01-19', 'HV01-20', 'HV01-21', 'HV01-22', 'HV01-23', 'HV01-24', 'HV01-25')
 UNION ALL SELECT *, 'TX_CURR', period_code = '202406' FROM facts
-WHERE source_system = 'KHIS' AND regexp_full_match(code, 'HV03-0(2[89]|3[0-7])')
+WHERE source_system = 'KHIS'
+  AND code IN ('HV03-028', 'HV03-029', 'HV03-030', 'HV03-031', 'HV03-032', 'HV03-033', 'HV03-034', 'HV03-035',
+               'HV03-036', 'HV03-037')
 UNION ALL SELECT *, 'MAT_HAART', true FROM facts
-WHERE source_system = 'KHIS' AND regexp_full_match(code, 'HV02-(1[6-9]|21)')
+WHERE source_system = 'KHIS' AND code IN ('HV02-16', 'HV02-17', 'HV02-18', 'HV02-19', 'HV02-21')
 UNION ALL SELECT *, 'Infant Profilaxis', true FROM facts
-WHERE source_system = 'KHIS' AND regexp_full_match(code, 'HV02-(39|4[01])')
+WHERE source_system = 'KHIS' AND code IN ('HV02-39', 'HV02-40', 'HV02-41')
 UNION ALL SELECT *, 'HTS_TST_POS', period_code = '2024Q2' FROM facts
 WHERE source_system = 'DATIM' AND programme = 'hts_tst ' AND status = ' positive'
 UNION ALL SELECT *, 'TX_CURR', period_code = '2024Q2' FROM facts

@@ -25,13 +25,14 @@ _HASHED_KEY = ("key_hash", *FACT_KEY)
 def _versions_within(deliveries: DataFrame, group: Sequence[str]) -> DataFrame:
     """The versions of each group, taken by itself. One shuffle serves all three steps."""
     in_order = Window.partitionBy(*group).orderBy(*DELIVERY_ORDER)
+    so_far, whole = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     openings = deliveries.withColumns(
         {
-            "place": F.row_number().over(in_order),
-            "places": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "place": F.sum("copies").over(so_far) - F.col("copies"),
+            "places": F.sum("copies").over(whole),
             "previous": F.lag("value_text").over(in_order),
         }
-    ).where("place = 1 OR value_text IS DISTINCT FROM previous")
+    ).where("place = 0 OR value_text IS DISTINCT FROM previous")
     return openings.withColumns(
         {
             "version_no": F.row_number().over(in_order),
@@ -42,7 +43,7 @@ def _versions_within(deliveries: DataFrame, group: Sequence[str]) -> DataFrame:
         *group,
         "version_no",
         "value_text",
-        "coalesce(next_place, places + 1) - place AS deliveries",
+        "coalesce(next_place, places) - place AS deliveries",
         "fetched_at AS known_from",
         "known_until",
         "next_place IS NULL AS is_current",
@@ -94,11 +95,12 @@ def _versions_across_blocks(deliveries: DataFrame) -> DataFrame:
 def value_versions(deliveries: DataFrame, hot_key_deliveries: int = HOT_KEY_DELIVERIES) -> DataFrame:
     """One row per key and version of `deliveries`, which are read more than once.
 
-    A delivery opens a version if its value differs from the one before, so a value that comes back is a new
-    version. The result is the same for any `hot_key_deliveries`; that only decides which keys are split.
+    A row stands for `copies` deliveries of its value. It opens a version if that value differs from the one
+    before, so a value that comes back is a new version. The result is the same for any `hot_key_deliveries`;
+    that only decides which keys are split.
     """
     hashed = deliveries.select(
-        F.xxhash64(*FACT_KEY).alias("key_hash"), *FACT_KEY, *DELIVERY_ORDER, "value_text", "fetched_at"
+        F.xxhash64(*FACT_KEY).alias("key_hash"), *FACT_KEY, *DELIVERY_ORDER, "value_text", "fetched_at", "copies"
     )
     counted = hashed.groupBy("key_hash").count()
     hot = broadcast_if_small(counted.where(F.col("count") > hot_key_deliveries).select("key_hash"))

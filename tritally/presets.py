@@ -56,16 +56,33 @@ class IndicatorRule:
     periods: tuple[str, ...] | None = None
 
 
+# The lines of the KHIS monthly form that add up to each indicator.
+FORM_CODES = {
+    HTS_TST_POS: ("HV01-17", "HV01-18", "HV01-19", "HV01-20", "HV01-21", "HV01-22", "HV01-23", "HV01-24", "HV01-25"),
+    TX_CURR: (
+        "HV03-028",
+        "HV03-029",
+        "HV03-030",
+        "HV03-031",
+        "HV03-032",
+        "HV03-033",
+        "HV03-034",
+        "HV03-035",
+        "HV03-036",
+        "HV03-037",
+    ),
+    MAT_HAART: ("HV02-16", "HV02-17", "HV02-18", "HV02-19", "HV02-21"),
+    INFANT_PROPHYLAXIS: ("HV02-39", "HV02-40", "HV02-41"),
+}
+
 # The published report's definitions, for April to June 2024. Three KHIS rules have no period limit, so
 # they add up every loaded month; `rules_for_quarter` gives the like-for-like version.
 REPORT_MONTHS = ("202404", "202405", "202406")
 REPORT_RULES = (
-    IndicatorRule(KHIS, HTS_TST_POS, form_codes=tuple(f"HV01-{line}" for line in range(17, 26))),
-    IndicatorRule(
-        KHIS, TX_CURR, form_codes=tuple(f"HV03-{line:03}" for line in range(28, 38)), periods=("202406",)
-    ),
-    IndicatorRule(KHIS, MAT_HAART, form_codes=("HV02-16", "HV02-17", "HV02-18", "HV02-19", "HV02-21")),
-    IndicatorRule(KHIS, INFANT_PROPHYLAXIS, form_codes=("HV02-39", "HV02-40", "HV02-41")),
+    IndicatorRule(KHIS, HTS_TST_POS, form_codes=FORM_CODES[HTS_TST_POS]),
+    IndicatorRule(KHIS, TX_CURR, form_codes=FORM_CODES[TX_CURR], periods=("202406",)),
+    IndicatorRule(KHIS, MAT_HAART, form_codes=FORM_CODES[MAT_HAART]),
+    IndicatorRule(KHIS, INFANT_PROPHYLAXIS, form_codes=FORM_CODES[INFANT_PROPHYLAXIS]),
     IndicatorRule(DATIM, HTS_TST_POS, program_area="HTS_TST ", hiv_status=" Positive", periods=("2024Q2",)),
     IndicatorRule(DATIM, TX_CURR, element_like="%Hyvw9VnZ2ch%", periods=("2024Q2",)),
     IndicatorRule(DATIM, MAT_HAART, program_like="%PMTCT_ART%", periods=("2024Q2",)),

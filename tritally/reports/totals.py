@@ -11,6 +11,7 @@ from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
 from tritally.operators.relations import broadcast_if_small, join_null_safe
 from tritally.operators.rule_table import KIND, facts_of_all_sources, match_rules
 from tritally.presets import DATIM, KHIS, NDW, REPORT_RULES, rules_of
+from tritally.session import checkpoint
 from tritally.sources.tables import Tables
 
 
@@ -35,7 +36,7 @@ def rule_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and total of the facts that each row of `indicator_rules` matches, per site and period."""
     tables = Tables(spark, data_dir)
     facts = facts_of_all_sources(tables)
-    matches = match_rules(facts.select(*KIND).distinct(), tables).where("rule_id IS NOT NULL")
+    matches = match_rules(checkpoint(facts.select(*KIND).distinct()), tables)
     rule = ["rule_id", "source_system", "indicator_label"]
     return (
         join_null_safe(facts, broadcast_if_small(matches), KIND)

@@ -33,6 +33,7 @@ _PARTITIONS: dict[str, Callable[[], Column]] = {
     "short_key_values": _by_system_and_period,
     "short_key_breakdowns": _by_system_and_period,
     "streamed_values": _by_system_and_period,
+    "value_history": _by_system_and_period,
     "khis_master": _by_period,
     "datim_master": _by_period,
     "ndw_facts": _by_period,

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,8 +73,13 @@ class Table:
 
     def version(self) -> int:
         """The number of writes that have been published."""
-        names = self._folder.names_in("versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+        # Versions have no gaps, so a stream's thousands of them can be bisected instead of listed.
+        def is_absent(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        absent = next(filter(is_absent, (2**power for power in count())))
+        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1
 
     def note(self, name: str, default: Any = None) -> Any:
         """The latest note of that name."""

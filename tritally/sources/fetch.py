@@ -44,9 +44,14 @@ Transport = Callable[[Mapping[str, Any], int], Answer]
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the remote systems are pressed. The wait doubles with each retry."""
+    """How hard the remote systems are pressed.
+
+    The wait doubles with each retry. Answers are landed after about `pages_per_task` pages per caller, which
+    is therefore the most that a lost executor has to call again.
+    """
 
     concurrent_calls: int = 8
+    pages_per_task: int = 20_000
     retries: int = 5
     first_wait_seconds: float = 1.0
     sleep: Callable[[float], None] = time.sleep

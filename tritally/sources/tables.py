@@ -46,15 +46,23 @@ class Tables:
         return Tables(self.spark, *self._folders, **{**self._frames, **frames})
 
     def _open(self, name: str) -> DataFrame | None:
+        """Find a table. Lookups are published system by system, and each part is looked for by itself."""
+        parts: dict[str, DataFrame] = {}
         for path in self._folders:
             folder = Folder(self.spark, path)
-            if folder.has(name) and (published := self._published(f"{folder.path}/{name}")):
-                return reduce(DataFrame.union, (table.read().select(*columns_of(name)) for table in published))
+            if folder.has(name):
+                if (whole := self._published(name, f"{folder.path}/{name}")) is not None:
+                    return whole
+                found = {system: self._published(name, f"{folder.path}/{name}/{system}") for system in RAW_SOURCES}
+                parts = {system: rows for system, rows in found.items() if rows is not None} | parts
+                if len(parts) == len(RAW_SOURCES):
+                    break
             if folder.has(f"{name}.parquet"):
-                return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
-        return None
+                plain = self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
+                rest = plain.where(~plain.source_system.isin(*parts)) if parts else plain
+                return reduce(DataFrame.union, parts.values(), rest)
+        return reduce(DataFrame.union, parts.values()) if parts else None
 
-    def _published(self, path: str) -> list[Table]:
-        """The table at `path`, or its parts where it is published system by system, as lookups are."""
-        candidates = [Table(self.spark, place) for place in (path, *(f"{path}/{s}" for s in RAW_SOURCES))]
-        return [table for table in candidates if table.exists()]
+    def _published(self, name: str, path: str) -> DataFrame | None:
+        table = Table(self.spark, path)
+        return table.read().select(*columns_of(name)) if table.exists() else None

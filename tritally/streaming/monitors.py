@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tritally.operators.ledger import COMPLETED, FAILED
-from tritally.operators.relations import latest_rows
+from tritally.operators.relations import broadcast_if_small, latest_rows
 from tritally.schemas import UNIT
 from tritally.sinks.store import Store
 from tritally.sources.responses import screen
@@ -20,7 +20,7 @@ def _attempts_that_matter(attempts: DataFrame) -> DataFrame:
     """Each unit's latest attempt, its last success, and its failures since; each of them once."""
     marks = attempts.groupBy(*UNIT).agg(F.expr("max(attempt_id) AS latest_id"), F.expr(_LAST_COMPLETED_ID))
     open_failure = f"load_status = '{FAILED}' AND (last_completed_id IS NULL OR attempt_id > last_completed_id)"
-    marked = attempts.join(marks, list(UNIT))
+    marked = attempts.join(broadcast_if_small(marks), list(UNIT))
     kept = marked.where(f"attempt_id IN (latest_id, last_completed_id) OR ({open_failure})")
     return kept.select(*attempts.columns).distinct()
 
