@@ -16,13 +16,11 @@ from tests.compare import assert_matches_sql
 from tests.hostile import hostile_rows
 from tritally.specs import sql_spec
 
-# These are estimates or iterative fits. Their own tests check them by brute force or on held-out data.
+# These are estimates or samples. Their own tests check them by brute force or on held-out data.
 WITHOUT_SQL = {
-    "age_sex_raking",
     "approx_heavy_reporters",
     "approx_reporting_units",
     "approx_value_quantiles",
-    "consensus_site_estimates",
     "discordance_risk_model",
     "missing_report_imputation",
     "site_quality_segments",

@@ -23,6 +23,12 @@ SEGMENTS = 10
 CROWD = 200
 
 
+def _unsigned(texts: DataFrame) -> DataFrame:
+    """The distinct texts, spread over all tasks: they look small, but each is about to become many rows."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.toDF("text").distinct().repartition(tasks).selectExpr("text", "0L AS signature", "text AS rest")
+
+
 def _signatures(texts: DataFrame, max_growth: int) -> DataFrame:
     """Extend each `signature` by all of its `rest` but two segments, which become the new `rest`.
 
@@ -69,9 +75,7 @@ def near_pairs(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> Dat
     target does, so the smaller side should probe. A signature with more than `crowd` targets is split further;
     that changes the work, never the result.
     """
-    probes, targets = (
-        side.toDF("text").distinct().selectExpr("text", "0L AS signature", "text AS rest") for side in (probes, targets)
-    )
+    probes, targets = _unsigned(probes), _unsigned(targets)
     candidates = []
     while True:
         probes, targets = _signatures(probes, MAX_EDITS), _signatures(targets, 0)

@@ -59,7 +59,8 @@ def _versions_across_blocks(deliveries: DataFrame) -> DataFrame:
     """
     block = [*_HASHED_KEY, BLOCK]
     blocks = in_ordered_blocks(deliveries, [*_HASHED_KEY, *DELIVERY_ORDER])
-    local = checkpoint(_versions_within(blocks, block)).withColumnsRenamed(
+    one_per_task = blocks.repartitionById(blocks.rdd.getNumPartitions(), BLOCK)
+    local = checkpoint(_versions_within(one_per_task, block)).withColumnsRenamed(
         {"version_no": "local_no", "is_current": "ends_block"}
     )
     at_edge = F.expr("local_no = 1 OR ends_block")
