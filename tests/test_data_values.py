@@ -98,6 +98,8 @@ def test_the_short_key_pairs_the_first_combo_with_the_last_value(tables, store):
 
 def test_a_history_that_is_extended_load_by_load_equals_one_written_at_once(tables, store):
     first, second = value_set(1, entry("2"), entry("5")), value_set(2, entry("5"), entry("2"), entry(period="202407"))
+    with stopped_before_publishing("value_history"):
+        write_value_history(landing(tables, first, second), store)
     for landed in ([first], [second], [first, second]):
         extended = write_value_history(landing(tables, *landed), store)
     june = extended.where("period_code = '202406'")

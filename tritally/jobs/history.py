@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tritally.operators.relations import union_all
 from tritally.operators.upsert import arriving_deliveries, deliveries
 from tritally.operators.versions import value_versions
 from tritally.schemas import FACT_KEY
@@ -13,7 +14,8 @@ from tritally.sinks.store import Store
 from tritally.sources.data_values import read_data_values
 from tritally.sources.tables import Tables
 
-_FETCHED_UNTIL = "fetched_until"
+# Ids start again in each landing folder, so a response is known by its id and its time together.
+_RESPONSE = ["response_id", "fetched_at"]
 
 
 def _as_deliveries(versions: DataFrame) -> DataFrame:
@@ -21,17 +23,29 @@ def _as_deliveries(versions: DataFrame) -> DataFrame:
     return versions.selectExpr(*FACT_KEY, *order, "value_text", "known_from AS fetched_at", "deliveries AS copies")
 
 
+def _claim_new_arrivals(arrivals: DataFrame, store: Store, history_version: int) -> DataFrame:
+    """The arrivals that the history does not hold yet, whose responses are now recorded for its next version.
+
+    A record counts only once that version is published, so a stopped run's claims lapse by themselves.
+    """
+    recorded, kept = store.table("value_history_responses"), []
+    if recorded.exists():
+        kept = [recorded.read().where(F.col("history_version") <= history_version)]
+        arrivals = arrivals.join(kept[0], _RESPONSE, "anti")
+    arrivals = checkpoint(arrivals)
+    claims = arrivals.select(*_RESPONSE).distinct().withColumn("history_version", F.lit(history_version + 1))
+    recorded.replace(union_all([*kept, claims]))
+    return arrivals
+
+
 def write_value_history(tables: Tables, store: Store) -> DataFrame:
-    """Extend `value_history` by the responses that were fetched since its last run, and read it back.
+    """Extend `value_history` by the responses that it has not seen, and read it back.
 
     An absent history starts from the stored facts, so write it before the responses are first loaded. Only the
     periods that the responses touch are rewritten.
     """
-    history, calls = store.table("value_history"), tables["api_responses"]
-    if fetched_until := history.note(_FETCHED_UNTIL):
-        calls = calls.where(calls.fetched_at > F.lit(fetched_until).cast("timestamp_ntz"))
-    arrivals = checkpoint(read_data_values(calls))
-
+    history = store.table("value_history")
+    arrivals = _claim_new_arrivals(read_data_values(tables["api_responses"]), store, history.version())
     if history.exists():
         touched = history.partitions_of(arrivals)
         known = _as_deliveries(history.read(touched))
@@ -39,8 +53,7 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
     else:
         touched = []
         delivered = deliveries(tables.or_empty("data_values"), arrivals).withColumn("copies", F.lit(1))
-    latest_fetch = arrivals.selectExpr("CAST(max(fetched_at) AS string)").first()[0] or fetched_until
-    history.replace_partitions(value_versions(delivered), touched, {_FETCHED_UNTIL: latest_fetch})
+    history.replace_partitions(value_versions(delivered), touched)
     return history.read()
 
 

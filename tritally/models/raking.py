@@ -48,7 +48,8 @@ def fit_margins(cells: DataFrame, passes: int = 20) -> DataFrame:
     """
     cells = checkpoint(cells)
     of_site, of_quarter = Window.partitionBy(*_SITE), Window.partitionBy("fiscal_quarter")
-    by_site = cells.repartition(max(cells.rdd.getNumPartitions(), 1), *_SITE).sortWithinPartitions(*_SITE).persist()
+    tasks = max(cells.rdd.getNumPartitions(), cells.sparkSession.sparkContext.defaultParallelism)
+    by_site = cells.repartition(tasks, *_SITE).sortWithinPartitions(*_SITE).persist()
     scaled = F.expr("seed * factor")
     fitted = scaled * F.col("site_target") / F.sum(scaled).over(of_site)
     try:

@@ -68,6 +68,12 @@ def _signatures(texts: DataFrame, max_growth: int) -> DataFrame:
     )
 
 
+def _sharing_a_signature(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    # The planner does not see how far the signatures multiply the rows, and might broadcast them.
+    probing = probes.selectExpr("signature", "text AS probe").hint("merge")
+    return probing.join(targets.selectExpr("signature", "text AS target"), "signature").drop("signature")
+
+
 def near_pairs(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every `probe` and `target` within two edits of each other, with their exact `distance`.
 
@@ -80,13 +86,12 @@ def near_pairs(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> Dat
     while True:
         probes, targets = _signatures(probes, MAX_EDITS), _signatures(targets, 0)
         splittable = targets.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
-        crowded = broadcast_if_small(splittable.where(F.col("count") > crowd).select("signature"))
-        sparse = targets.join(crowded, "signature", "anti").selectExpr("signature", "text AS target")
-        # The planner does not see how far the signatures multiply the rows, and might broadcast them.
-        candidates.append(probes.selectExpr("signature", "text AS probe").hint("merge").join(sparse, "signature"))
+        crowded = checkpoint(splittable.where(F.col("count") > crowd).select("signature"))
         if crowded.isEmpty():
             break
+        crowded = broadcast_if_small(crowded)
+        candidates.append(_sharing_a_signature(probes, targets.join(crowded, "signature", "anti")))
         probes, targets = (checkpoint(side.join(crowded, "signature", "semi").distinct()) for side in (probes, targets))
 
-    pairs = union_all(candidates).select("probe", "target").distinct()
+    pairs = union_all([*candidates, _sharing_a_signature(probes, targets)]).distinct()
     return pairs.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS)).where("distance >= 0")

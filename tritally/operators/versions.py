@@ -104,8 +104,9 @@ def value_versions(deliveries: DataFrame, hot_key_deliveries: int = HOT_KEY_DELI
         F.xxhash64(*FACT_KEY).alias("key_hash"), *FACT_KEY, *DELIVERY_ORDER, "value_text", "fetched_at", "copies"
     )
     counted = hashed.groupBy("key_hash").count()
-    hot = broadcast_if_small(counted.where(F.col("count") > hot_key_deliveries).select("key_hash"))
+    hot = checkpoint(counted.where(F.col("count") > hot_key_deliveries).select("key_hash"))
     if hot.isEmpty():
         return _versions_within(hashed, _HASHED_KEY).select(*VERSION_COLUMNS)
+    hot = broadcast_if_small(hot)
     ordinary = _versions_within(hashed.join(hot, "key_hash", "anti"), _HASHED_KEY).select(*VERSION_COLUMNS)
     return ordinary.unionByName(_versions_across_blocks(hashed.join(hot, "key_hash", "semi")))
