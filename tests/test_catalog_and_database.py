@@ -30,6 +30,14 @@ def test_a_sheet_saved_by_a_spreadsheet_program_is_imported(spark, tmp_path):
     ]
 
 
+def test_a_sheet_without_row_numbers_can_be_taken_in_line_order(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text(HEADER.removeprefix("Row,") + 'z,"two\nlines",,,\n,Heading,,,\na,,,,\n')
+    imported = read_catalog(spark, str(tmp_path), in_line_order=True)
+    assert rows_of(imported, "row_no", "ordinal", "data_element") == [(1, 1, "z"), (2, 2, None), (3, 3, "a")]
+    with pytest.raises(ValueError, match="Row"):
+        read_catalog(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("text", ["", HEADER.replace("Dataset", "dataset"), HEADER.replace("Row", "Row, Dataset")])
 def test_a_sheet_without_each_header_once_is_refused(spark, tmp_path, text):
     (tmp_path / "sheet.csv").write_text(text)

@@ -11,7 +11,7 @@ from tests.builders import frame, session_settings
 from tritally import Tables
 from tritally.operators.concordance import concordance
 from tritally.operators.master import master_rows
-from tritally.operators.relations import broadcast_if_small
+from tritally.operators.relations import broadcast_if_small, broadcast_if_small_on_disk
 from tritally.operators.upsert import upsert_facts
 from tritally.reports.agreement import top_discordant_sites
 from tritally.sources.responses import latest_usable
@@ -56,6 +56,7 @@ def test_a_hub_is_split_once_the_org_units_are_too_large_to_broadcast(tables):
     with session_settings(tables.spark, scaled_down):
         plan = final_plan(master_rows(hubbed, tables, "KHIS"))
     assert re.search(r"SortMergeJoin\(skew=true\) \[source_system#\d+, org_unit", plan)
+    assert plan.count("BroadcastHashJoin") == 2
 
 
 def test_repeated_keys_are_reduced_before_they_are_shuffled(tables):
@@ -75,3 +76,11 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, limit_bytes, is_br
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         joined = spark.range(5).join(broadcast_if_small(side, limit_bytes), "id")
         assert ("BroadcastHashJoin" in final_plan(joined), joined.count()) == (is_broadcast, 1)
+
+
+@pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(1_000_000, True), (100, False)])
+def test_a_lookup_is_broadcast_only_if_its_files_are_small(tables, limit_bytes, is_broadcast):
+    lookup = broadcast_if_small_on_disk(tables["data_elements"], limit_bytes)
+    with session_settings(tables.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(tables["data_values"].join(lookup, "data_element"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast

@@ -29,7 +29,7 @@ WITHOUT_SQL = {
     "verification_site_sample",
 }
 
-# The hostile tables are read in a time zone with daylight saving, and with every join shuffled.
+# The hostile tables are read in a time zone with daylight saving, and without automatic broadcasts.
 HOSTILE_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 

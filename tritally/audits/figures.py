@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import percent
+from tritally.functions.labels import is_placeholder_code
 from tritally.functions.values import leading_number
 from tritally.operators.concordance import REPORT_KEY
 from tritally.operators.indicators import select_raw_facts, site_values
@@ -14,12 +15,6 @@ from tritally.presets import KHIS, REPORT_MONTHS, REPORT_RULES, rules_of
 from tritally.schemas import FACT_KEY
 from tritally.sources.tables import Tables
 
-_LINK = """
-    CASE WHEN site_code IS NULL THEN 'no_code'
-         WHEN site_code NOT RLIKE '[^0]' THEN 'placeholder_code'
-         WHEN systems = 1 THEN 'unmatched'
-         ELSE 'matched' END"""
-
 
 def khis_figure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published KHIS figure split into its `like_for_like` part and the two things that inflate it.
@@ -57,12 +52,18 @@ def unlinked_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     or all zeros. An `unmatched` code has that indicator in this one system only.
     """
     figure = ["source_system", "indicator"]
+    link = (
+        F.when(F.isnull("site_code"), "no_code")
+        .when(is_placeholder_code("site_code"), "placeholder_code")
+        .when(F.col("systems") == 1, "unmatched")
+        .otherwise("matched")
+    )
     return (
         site_values(Tables(spark, data_dir), REPORT_RULES)
         .groupBy(*figure, "site_code")
         .agg(F.sum("value").alias("value"))
         .withColumn("systems", F.count("*").over(Window.partitionBy(*REPORT_KEY)))
-        .groupBy(*figure, F.expr(_LINK).alias("link"))
+        .groupBy(*figure, link.alias("link"))
         .agg(F.expr("count(site_code) AS site_codes"), F.expr("coalesce(sum(value), 0) AS total"))
         .withColumn("share_pct", percent("total", F.sum("total").over(Window.partitionBy(*figure))))
     )

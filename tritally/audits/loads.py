@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.values import leading_number
-from tritally.jobs.warehouse import ExtractScope
 from tritally.operators.ledger import COMPLETED, current_status
 from tritally.operators.master import facts_of
 from tritally.operators.relations import broadcast_if_small, group_wide_rows, union_all
@@ -14,7 +13,7 @@ from tritally.operators.upsert import DELIVERY_ORDER, deliveries
 from tritally.presets import KHIS
 from tritally.schemas import FACILITY_UNIT, FACT_KEY, UNIT
 from tritally.sources.data_values import read_data_values
-from tritally.sources.extracts import read_extracts
+from tritally.sources.extracts import ExtractScope, read_extracts
 from tritally.sources.responses import PAGE, screen, unanswered
 from tritally.sources.tables import Tables
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.functions.labels import plain_name
+from tritally.functions.labels import is_placeholder_code, plain_name
 from tritally.operators.components import component_roots
 from tritally.operators.master import facts_of, labelled_org_units
 from tritally.operators.near_names import near_pairs
@@ -56,8 +56,8 @@ def site_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     as_loaded = tables["analytics_facts"].selectExpr("org_unit", "trim(site_code) AS site_code")
     units_and_codes = checkpoint(coded.unionByName(as_loaded).distinct())
 
-    # A code that is empty or all zeros is a placeholder. Any other ties its units to the least of them.
-    ties = units_and_codes.where("site_code RLIKE '[^0]'")
+    # A code ties each of its units to the least of them, never to all the others.
+    ties = units_and_codes.where(~is_placeholder_code("site_code"))
     codes = ties.groupBy("site_code").agg(F.min("org_unit").alias("least_unit"))
     roots = component_roots(ties.join(codes, "site_code").select("org_unit", "least_unit"))
 

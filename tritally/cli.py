@@ -31,7 +31,7 @@ from tritally.jobs.history import write_value_history
 from tritally.jobs.masters import build_master, build_wide_master, refresh_masters
 from tritally.jobs.report import publish_report, report_table
 from tritally.jobs.transfer import configured_database, transfer_table
-from tritally.jobs.warehouse import ExtractScope, load_warehouse
+from tritally.jobs.warehouse import load_warehouse
 from tritally.plans.options import LoadOptions
 from tritally.plans.requests import FeedSettings
 from tritally.presets import (
@@ -46,6 +46,7 @@ from tritally.session import build_session, run_together
 from tritally.sinks.formats import FORMATS
 from tritally.sinks.store import Store
 from tritally.sources.catalog import read_catalog
+from tritally.sources.extracts import ExtractScope
 from tritally.sources.fetch import CallPolicy, call_outcome
 from tritally.sources.responses import DATA_VALUES, read_landed_files
 from tritally.sources.tables import Tables
@@ -145,10 +146,16 @@ def _fetch(tables: Tables, store: Store, arguments: Arguments) -> None:
     landed.groupBy("source_system", "feed", call_outcome().alias("outcome")).count().show(truncate=False)
 
 
-@_command("import-catalog", _option("sheet", "the CSV file"), _option("--separator", "between cells", default=","))
+@_command(
+    "import-catalog",
+    _option("sheet", "the CSV file"),
+    _option("--separator", "the character between cells", default=","),
+    _option("--in-line-order", "the sheet has no Row column; take its lines as they come", action="store_true"),
+)
 def _import_catalog(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Replace the element catalog with the hand-kept sheet."""
-    store.table("element_catalog").replace(read_catalog(store.spark, arguments.sheet, arguments.separator))
+    catalog = read_catalog(store.spark, arguments.sheet, arguments.separator, arguments.in_line_order)
+    store.table("element_catalog").replace(catalog)
 
 
 @_command(
@@ -240,11 +247,14 @@ def _refresh_all(tables: Tables, store: Store, arguments: Arguments) -> None:
     print(*report_table(store).folders())
 
 
-@_command("to-database", _ID_TABLE)
+@_command("to-database", _ID_TABLE, _option("--append", "add to the table instead", action="store_true"))
 def _to_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Replace a table of the session's database with ours."""
-    rows = tables[arguments.table]
-    transfer_table(rows, configured_database(store.spark), arguments.table, rows.columns[0])
+    rows, database = tables[arguments.table], configured_database(store.spark)
+    if arguments.append:
+        database.append(arguments.table, rows)
+    else:
+        transfer_table(rows, database, arguments.table, rows.columns[0])
 
 
 @_command("from-database", _ID_TABLE, _option("--query", "SQL that gives the table's columns under our names"))

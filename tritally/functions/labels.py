@@ -59,6 +59,11 @@ def site_code(unit_code: ColumnOrName, prefix: str = SITE_CODE_PREFIX) -> Column
     return F.trim(F.replace(unit_code, F.lit(prefix), F.lit("")))
 
 
+def is_placeholder_code(code: ColumnOrName) -> Column:
+    """Whether a site code is empty or all zeros, and so says nothing about the site."""
+    return ~as_column(code).rlike("[^0]")
+
+
 def area_name(name: ColumnOrName, level_word: str) -> Column:
     """An area's name without its level, such as `' County'`, wherever that occurs in it."""
     return F.replace(name, F.lit(level_word), F.lit(""))

@@ -12,12 +12,13 @@ from tritally.jobs.data_values import load_data_values
 from tritally.jobs.dimensions import refresh_dimensions
 from tritally.jobs.masters import build_master
 from tritally.jobs.report import publish_report_from_masters, report_table
-from tritally.jobs.warehouse import ExtractScope, load_warehouse
+from tritally.jobs.warehouse import load_warehouse
 from tritally.operators.indicators import Rules
 from tritally.presets import DATIM, KHIS, REPORT_RULES
 from tritally.session import run_together
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
+from tritally.sources.extracts import ExtractScope
 from tritally.sources.tables import Tables
 
 

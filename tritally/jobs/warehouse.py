@@ -2,37 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tritally.functions.periods import is_month
 from tritally.jobs.bookkeeping import record_failures
 from tritally.operators.numbering import number_rows
-from tritally.plans.requests import WAREHOUSE_INDICATORS
 from tritally.session import checkpoint, run_together
 from tritally.sinks.store import Store
-from tritally.sources.extracts import read_extracts
-from tritally.sources.responses import ARRIVAL_ORDER, EXTRACT, PAGE, of_feed, screen
+from tritally.sources.extracts import ExtractScope, read_extracts
+from tritally.sources.responses import ARRIVAL_ORDER, EXTRACT, PAGE, screen
 from tritally.sources.tables import Tables
 
 
-@dataclass(frozen=True)
-class ExtractScope:
-    """The indicators that the warehouse table holds, in every calendar month that the dates touch."""
-
-    start_date: date = date(2024, 1, 1)
-    end_date: date = date(2024, 12, 31)
-    indicators: tuple[str, ...] = WAREHOUSE_INDICATORS
-
-    def calls_in(self, responses: DataFrame) -> DataFrame:
-        """The extract calls that asked for one of these indicators and months."""
-        first, last = (f"{day.year:04}{day.month:02}" for day in (self.start_date, self.end_date))
-        in_range = responses.period_code.between(first, last) & is_month("period_code")
-        return of_feed(responses, EXTRACT).where(responses.subject.isin(list(self.indicators)) & in_range)
-
-
 def load_warehouse(tables: Tables, store: Store, scope: ExtractScope = ExtractScope()) -> DataFrame:
     """Replace `ndw_facts` with the extracts in scope, and read it back.
 

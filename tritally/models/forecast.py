@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.periods import month_code, month_number_of
-from tritally.operators.series import TESTED, site_series
+from tritally.operators.series import site_series
+from tritally.presets import TESTED
 from tritally.session import checkpoint
 from tritally.sources.tables import Tables
 

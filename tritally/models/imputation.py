@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.periods import month_code, month_number_of
-from tritally.operators.series import ON_TREATMENT, site_series
+from tritally.operators.series import site_series
+from tritally.presets import ON_TREATMENT
 from tritally.sources.tables import Tables
 
 _NEIGHBOURS_EACH_SIDE = 3

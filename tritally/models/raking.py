@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tritally.functions.periods import fiscal_quarter_code, quarter_number
 from tritally.operators.concordance import quarterly_sums
 from tritally.operators.indicators import site_values
-from tritally.operators.master import COMBO_KEY
+from tritally.operators.master import COMBO_KEY, labelled_combos
 from tritally.operators.relations import fits_broadcast
 from tritally.presets import ALL_PERIOD_RULES, DATIM, KHIS, TX_CURR, rules_of
 from tritally.session import checkpoint
@@ -30,7 +30,7 @@ def seed_cells(tables: Tables) -> DataFrame:
     grain = {"period_code": F.col("period_code"), "category_combo": F.col("category_combo")}
     return (
         site_values(tables, rules_of(rules, DATIM), **grain)
-        .join(tables["category_combos"].where("combo_name IS NOT NULL"), COMBO_KEY)
+        .join(labelled_combos(tables).where("combo_name IS NOT NULL"), COMBO_KEY)
         .withColumn("fiscal_quarter", fiscal_quarter_code(quarter_number("period_code")))
         .groupBy(*_SITE, "combo_name")
         .agg(F.sum("value").alias("seed"))

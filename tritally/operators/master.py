@@ -1,8 +1,11 @@
 """Raw facts joined to their three lookups.
 
-Labels are parsed on the lookups, once per entry rather than once per fact. No join forces a broadcast:
-Spark broadcasts a lookup while its files are under the session's threshold, and beyond that it shuffles and
-splits the hot org unit adaptively. A fact whose id is null or unknown stays, with null labels.
+Labels are parsed on the lookups, once per entry rather than once per fact. A fact whose id is null or unknown
+stays, with null labels.
+
+Most facts share a few elements and one combo, so those two lists are broadcast whenever their files are small.
+The org units grow with the sites and get no hint: Spark broadcasts them while they are under its threshold, and
+beyond it shuffles, with adaptive execution splitting the hub over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tritally.functions.labels import combo_fields, element_fields, site_code
 from tritally.functions.periods import listed_fiscal_quarter
+from tritally.operators.relations import broadcast_if_small_on_disk
 from tritally.presets import FISCAL_QUARTERS
 from tritally.sources.tables import Tables
 
@@ -33,13 +37,14 @@ WIDE_MASTER_COLUMNS = """
 
 def labelled_elements(tables: Tables) -> DataFrame:
     """The elements with programme area, support type, form code or N/D flag, breakdown and modality."""
-    elements = tables["data_elements"].drop("short_name")
+    elements = broadcast_if_small_on_disk(tables["data_elements"]).drop("short_name")
     return elements.withColumns(element_fields("element_name", "source_system"))
 
 
 def labelled_combos(tables: Tables) -> DataFrame:
     """The category combos with age group, sex and HIV status."""
-    return tables["category_combos"].drop("short_name").withColumns(combo_fields("combo_name"))
+    combos = broadcast_if_small_on_disk(tables["category_combos"]).drop("short_name")
+    return combos.withColumns(combo_fields("combo_name"))
 
 
 def labelled_org_units(tables: Tables) -> DataFrame:
@@ -74,13 +79,13 @@ def master_rows(
 def wide_master_rows(facts: DataFrame, tables: Tables, source_system: str) -> DataFrame:
     """Every column of the system's facts beside the names and short names of its lookups, unparsed."""
 
-    def named(lookup: str, prefix: str) -> DataFrame:
-        return tables[lookup].withColumnRenamed("short_name", f"{prefix}_short_name")
+    def named(lookup: DataFrame, prefix: str) -> DataFrame:
+        return lookup.withColumnRenamed("short_name", f"{prefix}_short_name")
 
     return (
         facts_of(facts, source_system)
-        .join(named("org_units", "unit"), ORG_UNIT_KEY, "left")
-        .join(named("data_elements", "element"), ELEMENT_KEY, "left")
-        .join(named("category_combos", "combo"), COMBO_KEY, "left")
+        .join(named(tables["org_units"], "unit"), ORG_UNIT_KEY, "left")
+        .join(named(broadcast_if_small_on_disk(tables["data_elements"]), "element"), ELEMENT_KEY, "left")
+        .join(named(broadcast_if_small_on_disk(tables["category_combos"]), "combo"), COMBO_KEY, "left")
         .select(*WIDE_MASTER_COLUMNS)
     )

@@ -12,6 +12,7 @@ from tritally.functions.columns import ColumnOrName
 from tritally.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_FILE_BYTES = 8 * 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +38,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
 
 
+def broadcast_if_small_on_disk(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_FILE_BYTES) -> DataFrame:
+    """Mark a stored table, or part of one, for broadcast if its files fit. An unknown size does not fit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= limit_bytes else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key matches a null key."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -12,12 +12,6 @@ from tritally.functions.periods import is_month, month_number
 from tritally.operators.master import facts_of
 from tritally.presets import KHIS
 
-# The warehouse's names for people tested, found positive, started on treatment and on treatment.
-TESTED = "HTSTST"
-POSITIVE = "HTSTSTPOS"
-STARTED = "TXNEW"
-ON_TREATMENT = "TXCURR"
-
 
 def warehouse_series(ndw_facts: DataFrame, by: ColumnOrName, indicators: Mapping[str, str]) -> DataFrame:
     """Per `by` and valid month, one column of summed counts for each of `indicators`; null without a count."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tritally.operators.relations import join_null_safe
 from tritally.plans.windows import accepted_runs, calendar_months, stepped_months
 from tritally.plans.work import FETCH, RUN_CHOICES, work_grid
-from tritally.presets import DATIM, KHIS, NDW, RAW_SOURCES
+from tritally.presets import DATIM, KHIS, NDW, RAW_SOURCES, WAREHOUSE_INDICATORS
 from tritally.sources.analytics import ELEMENT_SEPARATOR
 from tritally.sources.metadata import LOOKUPS
 from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA
@@ -35,9 +35,8 @@ EXTRACT_PATH = (
     "&indicatorName={subject}&period={period_code}"
 )
 
-# The data sets of each system, and the warehouse's names for the indicators that are pulled from it.
+# The data sets of each system.
 DATA_SETS = {KHIS: ("CT", "PMTCT", "HIV_TB"), DATIM: ("facility", "community")}
-WAREHOUSE_INDICATORS = ("HTSTSTPOS", "PrEPNEW", "TXCURR", "HTSTST", "TXNEW")
 
 # What describes a request, whichever run asked for it.
 REQUEST_COLUMNS = """

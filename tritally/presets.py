@@ -23,6 +23,14 @@ INFANT_PROPHYLAXIS = "Infant Profilaxis"
 # The row-level export spells one of them differently.
 EXPORT_LABELS = {MAT_HAART: "PMTCT_ART(MAT HAART)"}
 
+# The warehouse's names for the people tested, found positive, started on prevention or treatment, and on treatment.
+TESTED = "HTSTST"
+POSITIVE = "HTSTSTPOS"
+STARTED_PREVENTION = "PrEPNEW"
+STARTED = "TXNEW"
+ON_TREATMENT = "TXCURR"
+WAREHOUSE_INDICATORS = (TESTED, POSITIVE, STARTED_PREVENTION, STARTED, ON_TREATMENT)
+
 # A stock counts people at the end of a period, so its months must not be added up.
 STOCK_INDICATORS = (TX_CURR,)
 
@@ -86,8 +94,8 @@ REPORT_RULES = (
     IndicatorRule(DATIM, HTS_TST_POS, program_area="HTS_TST ", hiv_status=" Positive", periods=("2024Q2",)),
     IndicatorRule(DATIM, TX_CURR, element_like="%Hyvw9VnZ2ch%", periods=("2024Q2",)),
     IndicatorRule(DATIM, MAT_HAART, program_like="%PMTCT_ART%", periods=("2024Q2",)),
-    IndicatorRule(NDW, HTS_TST_POS, element_like="HTSTSTPOS", periods=REPORT_MONTHS),
-    IndicatorRule(NDW, TX_CURR, element_like="TXCURR", periods=("202406",)),
+    IndicatorRule(NDW, HTS_TST_POS, element_like=POSITIVE, periods=REPORT_MONTHS),
+    IndicatorRule(NDW, TX_CURR, element_like=ON_TREATMENT, periods=("202406",)),
 )
 
 ALL_PERIOD_RULES = tuple(replace(rule, periods=None) for rule in REPORT_RULES)

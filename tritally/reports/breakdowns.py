@@ -20,6 +20,7 @@ from tritally.operators.master import (
     labelled_elements,
     labelled_org_units,
 )
+from tritally.operators.relations import broadcast_if_small
 from tritally.presets import ALL_PERIOD_RULES, DATIM, rules_of
 from tritally.sources.tables import Tables
 
@@ -99,12 +100,10 @@ def numerator_denominator_rates(spark: SparkSession, data_dir: str) -> DataFrame
         .where("numerdom IN ('N', 'D')")
         .select(*ELEMENT_KEY, "numerdom", F.trim("program_area").alias("program_area"))
     )
-    facts = _datim_values(tables)
-    used_elements = facts.select(*ELEMENT_KEY).distinct()
-    with_denominators = flagged.where("numerdom = 'D'").join(used_elements, ELEMENT_KEY, "semi")
-    paired = flagged.join(with_denominators.select("program_area"), "program_area", "semi")
+    facts = _datim_values(tables).join(flagged, ELEMENT_KEY)
+    with_denominators = facts.where("numerdom = 'D'").select("program_area").distinct()
     return (
-        facts.join(paired, ELEMENT_KEY)
+        facts.join(broadcast_if_small(with_denominators), "program_area", "semi")
         .groupBy(*ORG_UNIT_KEY, "program_area", "period_code")
         .agg(
             F.expr("sum(if(numerdom = 'N', value, NULL)) AS numerator"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tritally.functions.columns import percent
 from tritally.functions.periods import fiscal_year
-from tritally.operators.series import ON_TREATMENT, POSITIVE, STARTED, TESTED, warehouse_series
+from tritally.operators.series import warehouse_series
+from tritally.presets import ON_TREATMENT, POSITIVE, STARTED, TESTED
 from tritally.sources.tables import Tables
 
 

@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +63,7 @@ class Table:
         self._partition = partition
         self._format = file_format
         self._rebalance = rebalance
+        self._seen_version = 0
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -72,14 +71,13 @@ class Table:
         return self.version() > 0
 
     def version(self) -> int:
-        """The number of writes that have been published."""
-
-        # Versions have no gaps, so a stream's thousands of them can be bisected instead of listed.
-        def is_absent(number: int) -> bool:
-            return not self._folder.has(_version_file(number))
-
-        absent = next(filter(is_absent, (2**power for power in count())))
-        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1
+        """The number of writes that have been published. A stream has thousands, so they are listed only once."""
+        if not self._seen_version:
+            names = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
+            self._seen_version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._folder.has(_version_file(self._seen_version + 1)):
+            self._seen_version += 1
+        return self._seen_version
 
     def note(self, name: str, default: Any = None) -> Any:
         """The latest note of that name."""
@@ -143,7 +141,7 @@ class Table:
             raise ValueError(f"The columns of {self.path} differ from {rows.schema.simpleString()}.")
         self._write(version, rows, {**version.folders, **{name: [] for name in partitions}}, notes)
 
-    def _write(self, base: _Version, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None):
+    def _write(self, base: _Version, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
         added = {name: [*kept.get(name, []), folder] for name, folder in self._write_files(rows).items()}
         version = _Version(
             number=base.number + 1,

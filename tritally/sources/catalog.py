@@ -9,43 +9,41 @@ from tritally.operators.numbering import number_rows
 
 # The sheet's headers, and the catalog columns that they become.
 SHEET_HEADERS = {
-    "Row": "row_no",
     "KHIS UID": "data_element",
     "Data Element Name": "element_name",
     "Data Element Code": "element_code",
     "Program Area": "program_area",
     "Dataset": "dataset",
 }
-_ORDER_COLUMN = "row_no"
+ORDER_HEADER = "Row"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_catalog(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_order: bool = False) -> DataFrame:
     """Import the sheet at `path`, a file or a folder of files with the same header line.
 
     Headers may come in any order and with stray white space; other columns are ignored. Empty cells become
-    null and all others stay as typed. `ordinal` counts the rows in sheet order, which `Row` gives.
+    null and all others stay as typed. `ordinal` counts the rows in sheet order. That is given by the column
+    `Row`, or with `in_line_order` by the order of the lines, for a sheet that has no such column.
 
     Raises `ValueError` unless each required header occurs once. A line that does not fit fails the import.
     """
-
-    def reader():
-        return spark.read.options(sep=separator, escape='"', multiLine=True, mode="FAILFAST")
-
-    header_line = reader().csv(path).first() or ()
+    dialect = {"sep": separator, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    header_line = spark.read.options(**dialect).csv(path).first() or ()
     headers = [(cell or "").removeprefix(_BYTE_ORDER_MARK).strip() for cell in header_line]
-    if wrong := [header for header in SHEET_HEADERS if headers.count(header) != 1]:
+    required = SHEET_HEADERS if in_line_order else {ORDER_HEADER: "row_no"} | SHEET_HEADERS
+    if wrong := [header for header in required if headers.count(header) != 1]:
         raise ValueError(f"The catalog at {path} needs exactly one column for each of {wrong}.")
 
-    names = [SHEET_HEADERS.get(header, f"ignored_{place}") for place, header in enumerate(headers)]
-    cells = reader().schema(", ".join(f"{name} string" for name in names)).csv(path)
-    # Every file starts with the header line. Where one has its columns in another order, that line stays
-    # in and fails the import for want of a row number.
+    names = [required.get(header, f"ignored_{place}") for place, header in enumerate(headers)]
+    cells = spark.read.options(**dialect).schema(", ".join(f"{name} string" for name in names)).csv(path)
     lines = cells.where(~F.array(*names).eqNullSafe(F.array(*map(F.lit, header_line))))
-    row_no = F.coalesce(
-        F.col(_ORDER_COLUMN).try_cast("bigint"),
-        F.raise_error(F.concat_ws(" ", F.lit("A catalog line has no whole number under 'Row':"), *names)),
-    )
-    texts = [name for name in SHEET_HEADERS.values() if name != _ORDER_COLUMN]
-    rows = lines.select(row_no.alias(_ORDER_COLUMN), *texts)
-    return number_rows(rows, [_ORDER_COLUMN], "ordinal").rows.select(_ORDER_COLUMN, "ordinal", *texts)
+    if in_line_order:
+        # A file with cells that span lines is never split, so its rows are read by one task and in order.
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+    else:
+        unnumbered = F.concat_ws(" ", F.lit(f"A catalog line has no whole number under {ORDER_HEADER!r}:"), *names)
+        place = F.coalesce(F.col("row_no").try_cast("bigint"), F.raise_error(unnumbered))
+    numbered = number_rows(lines.withColumn("place", place), ["place"], "ordinal").rows
+    row_no = F.col("ordinal" if in_line_order else "place").alias("row_no")
+    return numbered.select(row_no, "ordinal", *SHEET_HEADERS.values())

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ ANSWER_SCHEMA = """
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
 
 # Bodies can run to megabytes, so answers are handed back to Spark by size as well as by count.
+_BATCH_ANSWERS = 1000
 _BATCH_CHARACTERS = 16 * 1024 * 1024
 
 
@@ -98,14 +100,15 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
     arrow_schema = to_arrow_schema(schema)
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answered, characters = [], 0
-            for left, request in zip(range(batch.num_rows, 0, -1), batch.to_pylist()):
-                answered.append(request | call_with_retries(request, transport, policy))
-                characters += len(answered[-1]["body"] or "")
-                if left == 1 or characters >= _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(answered, arrow_schema)
-                    answered, characters = [], 0
+        answered, characters = [], 0
+        for request in chain.from_iterable(batch.to_pylist() for batch in batches):
+            answered.append(request | call_with_retries(request, transport, policy))
+            characters += len(answered[-1]["body"] or "")
+            if len(answered) == _BATCH_ANSWERS or characters >= _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(answered, arrow_schema)
+                answered, characters = [], 0
+        if answered:
+            yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 
     return requests.repartition(policy.concurrent_calls).mapInArrow(answer_batches, schema)
 
