@@ -57,6 +57,10 @@ def test_files_can_be_loaded_into_an_empty_store(run, store, tmp_path):
     run("load-data-values", "--source", "DATIM", "--files", str(tmp_path / "bodies"), with_input=False)
     assert rows_of(store.table("data_values").read(), "data_id", "source_system", "value_text") == [(1, "DATIM", "4")]
 
+    run("query", "rule_coverage_audit")
+    raw_elements = store.table("queries/rule_coverage_audit").read().where("source_system != 'NDW'")
+    assert rows_of(raw_elements, "data_element", "fact_rows") == [("positives", 1)]
+
 
 def test_a_table_survives_the_trip_through_a_database(run, spark, store, small_data):
     with session_settings(spark, {"spark.tritally.database.url": trial_database(spark).url}):
@@ -84,8 +88,10 @@ def test_a_system_without_an_endpoint_gives_failed_calls(run, store, tmp_path):
     assert rows_of(landed, "subject", "calls", "error_text") == [("TXNEW", 1, "no endpoint for NDW")] * 2
 
 
-def test_mistakes_end_with_a_plain_message(run):
+def test_mistakes_end_with_a_plain_message(run, tmp_path):
     with pytest.raises(SystemExit, match="No table 'data_values'"):
         run("report", with_input=False)
+    with pytest.raises(SystemExit, match="No load_ledger.parquet"):
+        run("stream", "ledger", "--landing", str(tmp_path))
     with pytest.raises(SystemExit, match="both a start and an end date"):
         run("load-analytics", "--start-date", "2024-01-01")

@@ -88,6 +88,13 @@ def test_awkward_cells_come_back_unchanged(spark, store, file_format):
     assert rows_of(store.table("cells").read()) == rows_of(rows)
 
 
+def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path):
+    root = write_tables(tmp_path / "copy [1] {a,b}*", data_values=[fact(1)])
+    table = Store(spark, root).table("khis_master")
+    table.replace(Tables(spark, root)["data_values"])
+    assert rows_of(table.read(), "data_id") == [(1,)]
+
+
 def test_inputs_come_from_the_first_folder_that_has_them(spark, store, tmp_path):
     inputs = write_tables(tmp_path / "inputs", data_values=[fact(1)], load_ledger=[{"attempt_id": 7}])
     store.table("data_values").replace(frame(spark, "data_values", [fact(2)]))

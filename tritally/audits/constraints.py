@@ -12,7 +12,7 @@ from tritally.operators.ledger import COMPLETED, FAILED
 from tritally.operators.relations import union_all
 from tritally.schemas import FACILITY_UNIT, FACT_KEY, SHORT_FACT_KEY, UNIT
 from tritally.sources.analytics import LENGTH_LIMITS, REQUIRED_COLUMNS
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 
 def _broken(rows: DataFrame, id_column: str, breaches: Mapping[str, Column]) -> DataFrame:
@@ -35,7 +35,7 @@ def _repeated(rows: DataFrame, id_column: str, key: Sequence[str]) -> DataFrame:
     )
 
 
-def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_constraint_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per table and broken constraint, how many rows would be refused, and the id of the latest of them."""
     tables = Tables(spark, data_dir)
     long_period = any_too_long({"period_code": LENGTH_LIMITS["period_code"]})

@@ -13,10 +13,10 @@ from tritally.operators.indicators import select_raw_facts, site_values
 from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
 from tritally.presets import KHIS, REPORT_MONTHS, REPORT_RULES, rules_of
 from tritally.schemas import FACT_KEY
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 
-def khis_figure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def khis_figure_bridge(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each published KHIS figure split into its `like_for_like` part and the two things that inflate it.
 
     `other_periods` comes from rules that add up every loaded month although the other systems give one
@@ -45,7 +45,7 @@ def khis_figure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unlinked_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlinked_volume_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each system's indicator total the report can really compare.
 
     The report drops what has `no_code`, and lumps together the sites that share a `placeholder_code`, empty

@@ -15,7 +15,7 @@ from tritally.schemas import FACILITY_UNIT, FACT_KEY, UNIT
 from tritally.sources.data_values import read_data_values
 from tritally.sources.extracts import ExtractScope, read_extracts
 from tritally.sources.responses import PAGE, screen, unanswered
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _LEDGER_FINDING = f"""
     CASE WHEN fact_rows = 0 AND load_status = '{COMPLETED}' THEN 'completed_empty'
@@ -32,12 +32,12 @@ _ROUTE_FINDING = """
          ELSE 'different' END"""
 
 
-def ledger_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_current_status(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The append-only ledger reduced to each unit's current status. A later failure undoes a success."""
     return current_status(Tables(spark, data_dir)["load_ledger"])
 
 
-def latest_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_load_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How fresh each unit of the stored analytics facts is, and which row is its newest."""
     return (
         Tables(spark, data_dir)["analytics_facts"]
@@ -55,7 +55,7 @@ def latest_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ledger_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_fact_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ledger against the stored facts: units loaded twice, unrecorded, or marked done without data."""
     tables = Tables(spark, data_dir)
     stored = tables["analytics_facts"].groupBy(*UNIT).agg(
@@ -70,7 +70,7 @@ def ledger_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def analytics_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_raw_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The two routes out of KHIS side by side, per facility, in the units that analytics were loaded for."""
     tables = Tables(spark, data_dir)
     analytics = tables["analytics_facts"].select(*FACILITY_UNIT, "fact_id", "reported")
@@ -88,14 +88,14 @@ def analytics_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_list(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each page of any feed that never got a usable response, with how its last call ended."""
     missing = unanswered(screen(Tables(spark, data_dir)["api_responses"]), PAGE)
     request = ("source_system", "feed", "subject", "area_unit", "period_code")
     return missing.select(*PAGE, *request, "calls", "fetched_at", "http_status", "reason")
 
 
-def ndw_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndw_reload_diff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What replacing the warehouse table would add, remove or change per site, indicator and month."""
     tables = Tables(spark, data_dir)
     key = ["site_code", "indicator_name", "period_code"]
@@ -112,7 +112,7 @@ def ndw_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_overwrite_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Facts whose last arrival overwrites a different value that the source had edited more recently."""
     tables = Tables(spark, data_dir)
     delivered = deliveries(tables["data_values"], read_data_values(tables["api_responses"]))

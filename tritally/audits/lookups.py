@@ -21,7 +21,7 @@ from tritally.sources.metadata import (
     stored_entries,
 )
 from tritally.sources.responses import screen
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _CHANGE_KIND = """
     CASE WHEN in_old IS NULL THEN 'added'
@@ -30,7 +30,7 @@ _CHANGE_KIND = """
          WHEN old_name IS DISTINCT FROM new_name THEN 'renamed' END"""
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ids in raw facts that no lookup row explains, null included, and the volume behind each."""
     tables = Tables(spark, data_dir)
     key = ["source_system", "field_name", "missing_id"]
@@ -51,7 +51,7 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What the landed metadata would add, remove, recode or rename, and how many facts each change touches."""
     tables = Tables(spark, data_dir)
     calls = list_calls(tables["api_responses"])
@@ -77,14 +77,14 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metadata_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_rejections(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The landed lookup entries that a refresh would refuse, and why, for their owners to correct."""
     entries = read_metadata(list_calls(Tables(spark, data_dir)["api_responses"]))
     refused = check_entries(checkpoint(entries)).where("violations IS NOT NULL")
     return refused.select(*entries.columns, "violations")
 
 
-def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_coverage_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each element, how many of its facts no row of `indicator_rules` takes, and how many several take."""
     tables = Tables(spark, data_dir)
     kinds = checkpoint(facts_of_all_sources(tables).groupBy(*KIND).agg(F.count("*").alias("facts")))

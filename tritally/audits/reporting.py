@@ -9,10 +9,10 @@ from tritally.functions.columns import percent
 from tritally.functions.periods import month_code, period_end
 from tritally.operators.series import monthly_khis_facts
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 
-def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of expected KHIS reports that each facility filed, and its longest silence.
 
     A facility is expected every month from its own first report up to the latest report of any facility.
@@ -44,7 +44,7 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_timeliness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many days after each period's end its reports were begun, which tells when to load and reload.
 
     The exact median is taken from the number of reports per day of delay, not from the reports themselves.

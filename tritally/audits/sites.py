@@ -12,7 +12,7 @@ from tritally.operators.near_names import near_pairs
 from tritally.operators.relations import latest_rows
 from tritally.presets import DATIM, KHIS, RAW_SOURCES
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _LINK_STATUS = """
     CASE WHEN greatest(khis_units, datim_units) > 1 THEN 'ambiguous'
@@ -20,7 +20,7 @@ _LINK_STATUS = """
               WHEN 3 THEN 'all_three' WHEN 2 THEN 'two' ELSE 'one' END END"""
 
 
-def site_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_code_crosswalk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every site code with the systems that know it, exposing codes that are missing or shared."""
     tables = Tables(spark, data_dir)
     own_unit = {system.lower(): f"if(source_system = '{system}', org_unit, NULL)" for system in RAW_SOURCES}
@@ -49,7 +49,7 @@ def site_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def site_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Org units that are tied together, through chains of any length, by shared ids and site codes."""
     tables = Tables(spark, data_dir)
     coded = labelled_org_units(tables).select("org_unit", "site_code")
@@ -76,7 +76,7 @@ def site_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(sizes, "cluster_id").select("org_unit", "cluster_id", "cluster_units", "cluster_codes")
 
 
-def site_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_name_matching(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each DATIM unit whose code links to nothing, all KHIS units with a name at most two edits away."""
     units = labelled_org_units(Tables(spark, data_dir))
     khis = facts_of(units, KHIS)

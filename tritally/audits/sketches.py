@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tritally.functions.values import leading_number
 from tritally.operators.master import ELEMENT_KEY
 from tritally.sinks.store import Store
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -47,14 +47,14 @@ def reporting_units(store: Store) -> DataFrame:
     return merged.select(*per_period, "fact_rows", units.alias("units"))
 
 
-def approx_reporting_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_units(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """About how many facilities report each element, per period and, under a null period, overall."""
     store = Store.scratch(spark)
     summarise_reporting_units(Tables(spark, data_dir)["data_values"], store)
     return reporting_units(store)
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The range, median and upper percentiles of each element's values, as limits for new loads."""
     return (
         Tables(spark, data_dir)["data_values"]
@@ -72,7 +72,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_reporters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The org units and accounts that supply about 1% or more of a system's facts: hubs and bulk imports."""
     most_possible = int(1 / _HEAVY_SHARE * 1.5)
     return (

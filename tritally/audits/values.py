@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tritally.functions.periods import month_code
 from tritally.functions.values import leading_number, value_class
 from tritally.operators.series import monthly_khis_facts
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _SERIES = ["org_unit", "data_element"]
 _REPORTER = ["org_unit", "attribute_combo"]
 
 
-def value_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_text_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How each element's typed values are read, exposing text that sums cut short or take for zero."""
     texts = Tables(spark, data_dir)["data_values"].groupBy("source_system", "data_element", "value_text").count()
     return texts.groupBy("source_system", "data_element", value_class("value_text").alias("value_class")).agg(
@@ -25,7 +25,7 @@ def value_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_value_outliers(
-    spark: SparkSession, data_dir: str, least_months: int = 6, deviations: float = 5
+    spark: SparkSession, data_dir: DataDir, least_months: int = 6, deviations: float = 5
 ) -> DataFrame:
     """Likely typing errors: monthly KHIS values far from the facility's own median for that element.
 
@@ -80,6 +80,6 @@ def copied_reports(data_values: DataFrame, least_entries: int = 5) -> DataFrame:
     )
 
 
-def copied_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def copied_monthly_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """KHIS reports that repeat the previous month value for value, with the month they were copied from."""
     return copied_reports(Tables(spark, data_dir)["data_values"])

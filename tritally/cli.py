@@ -296,11 +296,9 @@ def _stream(tables: Tables, store: Store, arguments: Arguments) -> None:
 
 @_command("query", _option("name", "one of: %(choices)s", choices=sorted(read_only_queries()), metavar="NAME"), _FORMAT)
 def _query(tables: Tables, store: Store, arguments: Arguments) -> None:
-    """Run a report, audit, model or plan on one --input folder, or on the store, and print where it is."""
-    if len(arguments.input) > 1:
-        raise ValueError("A query reads a single folder.")
+    """Run a report, audit, model or plan, and print where its result is."""
     result = store.table(f"queries/{arguments.name}", FORMATS[arguments.format])
-    result.replace(read_only_queries()[arguments.name](store.spark, [*arguments.input, store.root][0]))
+    result.replace(read_only_queries()[arguments.name](store.spark, [store.root, *arguments.input]))
     print(*result.folders())
 
 

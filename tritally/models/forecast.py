@@ -14,7 +14,7 @@ from tritally.functions.periods import month_code, month_number_of
 from tritally.operators.series import site_series
 from tritally.presets import TESTED
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _LEAST_MONTHS = 6
 _BAND = 0.5
@@ -66,6 +66,6 @@ def forecast_sites(series: DataFrame, last_known: str, months_ahead: int) -> Dat
     )
 
 
-def testing_volume_forecast(spark: SparkSession, data_dir: str, last_known: str = "202406") -> DataFrame:
+def testing_volume_forecast(spark: SparkSession, data_dir: DataDir, last_known: str = "202406") -> DataFrame:
     """Each site's expected tests in the three months after `last_known`, from its warehouse history."""
     return forecast_sites(site_series(Tables(spark, data_dir)["ndw_facts"], TESTED), last_known, months_ahead=3)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tritally.functions.periods import month_code, month_number_of
 from tritally.operators.series import site_series
 from tritally.presets import ON_TREATMENT
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _NEIGHBOURS_EACH_SIDE = 3
 _OUTLIER_DISTANCE = 0.2
@@ -60,7 +60,7 @@ def fill_gaps(series: DataFrame) -> DataFrame:
     )
 
 
-def missing_report_imputation(spark: SparkSession, data_dir: str, hidden_period: str = "202403") -> DataFrame:
+def missing_report_imputation(spark: SparkSession, data_dir: DataDir, hidden_period: str = "202403") -> DataFrame:
     """Estimated treatment counts for missing months. One month is hidden first, to show the method's error."""
     series = site_series(Tables(spark, data_dir)["ndw_facts"], ON_TREATMENT)
     is_hidden = F.col("month") == month_number_of(hidden_period)

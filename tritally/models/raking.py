@@ -16,7 +16,7 @@ from tritally.operators.master import COMBO_KEY, labelled_combos
 from tritally.operators.relations import fits_broadcast
 from tritally.presets import ALL_PERIOD_RULES, DATIM, KHIS, TX_CURR, rules_of
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _SITE = ["fiscal_quarter", "site_code"]
 _COMBO = ["fiscal_quarter", "combo_name"]
@@ -77,6 +77,6 @@ def fit_margins(cells: DataFrame, passes: int = 20) -> DataFrame:
     return cells.join(as_join_side(combos), _COMBO).select(*_SITE, "combo_name", "seed", fitted.alias("fitted"))
 
 
-def age_sex_raking(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_sex_raking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each site's KHIS treatment total spread over DATIM's age and sex groups, keeping DATIM's overall mix."""
     return fit_margins(seed_cells(Tables(spark, data_dir)))

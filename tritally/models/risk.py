@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tritally.operators.concordance import monthly_sums
 from tritally.presets import TX_CURR
 from tritally.session import checkpoint, scratch_folder
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _HISTORY_MONTHS = 12
 # A gap of twice the threshold says all there is to say; a tenfold typing error should not say more.
@@ -63,7 +63,7 @@ def score_risk(examples: DataFrame, path: str) -> DataFrame:
     return LogisticRegressionModel.load(path).transform(examples).select(*examples.drop("features").columns, risk)
 
 
-def discordance_risk_model(spark: SparkSession, data_dir: str, trained_until: str = "202406") -> DataFrame:
+def discordance_risk_model(spark: SparkSession, data_dir: DataDir, trained_until: str = "202406") -> DataFrame:
     """The predicted risk of each site and month after `trained_until`, beside what really happened."""
     examples = checkpoint(risk_examples(monthly_sums(Tables(spark, data_dir), [TX_CURR])))
     is_past = F.col("period_code") <= trained_until

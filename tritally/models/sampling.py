@@ -9,7 +9,7 @@ from tritally.operators.concordance import concordance, is_discordant
 from tritally.operators.numbering import number_rows
 from tritally.presets import REPORT_RULES, TX_CURR
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # One site in this many is drawn.
 _AGREEING_ONE_IN = 10
@@ -48,7 +48,7 @@ def sample_sites(report: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def verification_site_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def verification_site_sample(spark: SparkSession, data_dir: DataDir, seed: int = 1) -> DataFrame:
     """A repeatable sample of sites for record checks, favouring those whose treatment counts disagree."""
     rules = [rule for rule in REPORT_RULES if rule.indicator == TX_CURR]
     return sample_sites(concordance(Tables(spark, data_dir), rules), seed)

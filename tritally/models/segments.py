@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tritally.operators.concordance import monthly_sums
 from tritally.presets import TX_CURR
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # All three lie between 0 and 1, so they need no scaling.
 _FEATURES = {
@@ -38,6 +38,6 @@ def segment_sites(months: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     return model.transform(points).select(*sites.columns, segment.alias("segment"))
 
 
-def site_quality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_quality_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sites in at most five segments, by missing KHIS months, missing warehouse months and disagreement."""
     return segment_sites(monthly_sums(Tables(spark, data_dir), [TX_CURR]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tritally.operators.concordance import REPORT_KEY, against_khis, quarterly_sums
 from tritally.operators.relations import broadcast_if_small
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # Keeps the weight of a source finite when it agrees with the consensus exactly.
 _LEAST_ERROR = 1e-6
@@ -59,12 +59,12 @@ def consensus(sums: DataFrame, passes: int = 10) -> DataFrame:
     )
 
 
-def consensus_site_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def consensus_site_estimates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One best figure per indicator, site and quarter, with the weight that each system earned."""
     return consensus(quarterly_sums(Tables(spark, data_dir)))
 
 
-def source_bias_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_bias_regression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How DATIM and warehouse counts scale with KHIS counts: a log-log line per indicator and quarter.
 
     The line is fitted to the log ratio and shifted back. It is the same line, but its small residual is not

@@ -21,7 +21,7 @@ from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
 from tritally.operators.relations import broadcast_if_small
 from tritally.presets import DATIM, KHIS
 from tritally.session import checkpoint, run_together
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _REPORTER = [*ORG_UNIT_KEY, "attribute_combo"]
 _PERIOD = ["source_system", "period_code"]
@@ -145,6 +145,6 @@ def score_reports(tables: Tables) -> DataFrame:
     )
 
 
-def suspicious_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_report_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every KHIS and DATIM report, scored for signs of invention or careless entry."""
     return score_reports(Tables(spark, data_dir))

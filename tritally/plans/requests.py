@@ -16,7 +16,7 @@ from tritally.presets import DATIM, KHIS, NDW, RAW_SOURCES, WAREHOUSE_INDICATORS
 from tritally.sources.analytics import ELEMENT_SEPARATOR
 from tritally.sources.metadata import LOOKUPS
 from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # The paths that the remote systems serve. Braces name the columns that fill them in.
 DATA_VALUES_PATH = (
@@ -129,14 +129,14 @@ def analytics_requests(runs: DataFrame, tables: Tables, settings: FeedSettings =
     return _as_requests(batches.withColumns({"source_system": F.lit(KHIS), "feed": F.lit(ANALYTICS)}))
 
 
-def feed_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_request_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The data value, metadata and warehouse extract requests of every accepted load."""
     runs = Tables(spark, data_dir)["load_runs"]
     requests = raw_feed_requests(runs).unionByName(extract_requests(runs))
     return requests.select("run_id", "source_system", "feed", "subject", "period_code", "request_path")
 
 
-def analytics_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_request_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The analytics requests of every accepted load: its outstanding elements in fives, month by month."""
     tables = Tables(spark, data_dir)
     return element_batches(tables["load_runs"], tables).select(

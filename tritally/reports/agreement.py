@@ -14,7 +14,7 @@ from tritally.presets import REPORT_RULES
 from tritally.schemas import FACT_KEY
 from tritally.session import checkpoint
 from tritally.sources.data_values import read_data_values
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _QUARTER = ["indicator", "fiscal_quarter"]
 
@@ -32,13 +32,13 @@ _BAND = """
 _SUM_TOLERANCE = 1e-6
 
 
-def quarterly_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_concordance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The three systems like for like in every fiscal quarter. A missing report is null, never 0."""
     sums = quarterly_sums(Tables(spark, data_dir))
     return sums.withColumns({f"{other}_pct": percent(other, "khis") for other in ("datim", "ndw")})
 
 
-def monthly_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_concordance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """KHIS against the warehouse month by month, and over the last three months in which both reported."""
     three_months = Window.partitionBy(*REPORT_KEY).orderBy("month").rangeBetween(-2, 0)
     khis, ndw = (
@@ -55,7 +55,7 @@ def monthly_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def concordance_agreement_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def concordance_agreement_bands(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A scorecard of how many sites agree with KHIS, fall short, exceed it or are missing."""
     all_bands = Window.partitionBy(*_QUARTER, "compared")
     return (
@@ -66,7 +66,7 @@ def concordance_agreement_bands(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def top_discordant_sites(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+def top_discordant_sites(spark: SparkSession, data_dir: DataDir, places: int = 20) -> DataFrame:
     """The sites with the widest gap between systems per indicator and quarter, and their share of all gaps."""
     gaps = checkpoint(
         quarterly_sums(Tables(spark, data_dir))
@@ -84,7 +84,7 @@ def top_discordant_sites(spark: SparkSession, data_dir: str, places: int = 20) -
     )
 
 
-def discordance_streaks(spark: SparkSession, data_dir: str, least_months: int = 3) -> DataFrame:
+def discordance_streaks(spark: SparkSession, data_dir: DataDir, least_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which KHIS and the warehouse are more than a tenth apart."""
     by_month = Window.partitionBy(*REPORT_KEY).orderBy("month")
     direction = "CASE WHEN every(ndw < khis) THEN 'under' WHEN every(ndw > khis) THEN 'over' ELSE 'mixed' END"
@@ -106,7 +106,7 @@ def discordance_streaks(spark: SparkSession, data_dir: str, least_months: int =
     )
 
 
-def concordance_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def concordance_restatement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The published figures that will change once the landed data values are loaded."""
     tables = Tables(spark, data_dir)
     delivered = deliveries(tables["data_values"], read_data_values(tables["api_responses"]))

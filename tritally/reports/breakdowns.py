@@ -22,7 +22,7 @@ from tritally.operators.master import (
 )
 from tritally.operators.relations import broadcast_if_small
 from tritally.presets import ALL_PERIOD_RULES, DATIM, rules_of
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _RATE_FINDING = """
     CASE WHEN coalesce(denominator, 0) <= 0 THEN 'no_denominator'
@@ -35,7 +35,7 @@ def _datim_values(tables: Tables) -> DataFrame:
     return facts_of(tables["data_values"], DATIM).withColumn("value", leading_number("value_text"))
 
 
-def testing_yield_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+def testing_yield_by_modality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tests, positives and positivity of each testing modality, and its share of the period's positives."""
     tables = Tables(spark, data_dir)
     modalities = labelled_elements(tables).where("modality IS NOT NULL AND lower(trim(program_area)) = 'hts_tst'")
@@ -70,7 +70,7 @@ def testing_yield_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def age_sex_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_sex_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each DATIM indicator per period by age group and sex, by either alone, and overall."""
     tables = Tables(spark, data_dir)
     always = ["indicator", "period_code"]
@@ -92,7 +92,7 @@ def age_sex_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def numerator_denominator_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def numerator_denominator_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Numerator over denominator per site and period, for the programmes that report denominators at all."""
     tables = Tables(spark, data_dir)
     flagged = (

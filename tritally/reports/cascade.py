@@ -9,10 +9,10 @@ from tritally.functions.columns import percent
 from tritally.functions.periods import fiscal_year
 from tritally.operators.series import warehouse_series
 from tritally.presets import ON_TREATMENT, POSITIVE, STARTED, TESTED
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 
-def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def care_cascade(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """People tested, found positive and started on treatment per county and month, with starts to date."""
     steps = {"tested": TESTED, "positive": POSITIVE, "started": STARTED}
     county = F.expr("coalesce(nullif(upper(trim(county_name)), ''), 'UNKNOWN') AS county")
@@ -33,7 +33,7 @@ def care_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def treatment_cohort_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_cohort_losses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each site's monthly losses from treatment: last month's stock plus new starts, less this month's."""
     facts = Tables(spark, data_dir)["ndw_facts"].where("site_code IS NOT NULL")
     month_before = Window.partitionBy("site_code").orderBy("month").rangeBetween(-1, -1)

@@ -9,7 +9,7 @@ from tritally.operators.areas import roll_up_areas
 from tritally.operators.concordance import concordance, percent_of_baseline
 from tritally.operators.relations import latest_rows
 from tritally.schemas import AREA, FACILITY_UNIT, UNIT
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 _UNKNOWN_AREA = "Unknown"
 
@@ -24,7 +24,7 @@ def site_areas(analytics_facts: DataFrame) -> DataFrame:
     return latest_rows(places, ["site_code"], "fact_id").drop("fact_id")
 
 
-def concordance_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def concordance_area_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The concordance report summed up the hierarchy, with the ratios taken anew from each area's sums."""
     tables = Tables(spark, data_dir)
     wards = (
@@ -38,7 +38,7 @@ def concordance_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_areas(wards, ["indicator"]).withColumns(ratios)
 
 
-def analytics_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_area_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each analytics element per month at every level. A facility that was loaded twice counts once."""
     facts = Tables(spark, data_dir)["analytics_facts"].select(*FACILITY_UNIT, "fact_id", *AREA, "reported")
     wards = (

@@ -12,27 +12,27 @@ from tritally.operators.relations import broadcast_if_small, join_null_safe
 from tritally.operators.rule_table import KIND, facts_of_all_sources, match_rules
 from tritally.presets import DATIM, KHIS, NDW, REPORT_RULES, rules_of
 from tritally.session import checkpoint
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 
-def khis_indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def khis_indicator_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The four KHIS indicators per site and month, picked by the form code that ends an element's name."""
     return indicator_totals(Tables(spark, data_dir), rules_of(REPORT_RULES, KHIS))
 
 
-def datim_indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def datim_indicator_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The three DATIM indicators per site for April to June 2024, which is fiscal quarter 2024Q3."""
     totals = indicator_totals(Tables(spark, data_dir), rules_of(REPORT_RULES, DATIM))
     relabelled = totals.withColumn("period_code", listed_fiscal_quarter("period_code"))
     return relabelled.withColumnRenamed("period_code", "fiscal_quarter")
 
 
-def ndw_indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndw_indicator_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The two warehouse indicators per site and month for April to June 2024."""
     return indicator_totals(Tables(spark, data_dir), rules_of(REPORT_RULES, NDW))
 
 
-def rule_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_table_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The count and total of the facts that each row of `indicator_rules` matches, per site and period."""
     tables = Tables(spark, data_dir)
     facts = facts_of_all_sources(tables)

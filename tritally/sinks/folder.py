@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def for_reading(self, name: str) -> str:
+        """The path to give a Spark reader, which would take brackets and the like for a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.path}/{name}")
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._files.exists(self._locate(name))

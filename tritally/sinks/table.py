@@ -40,6 +40,10 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def subfolders(self, partitions: Collection[str] | None) -> list[str]:
+        wanted = sorted(self.folders if partitions is None else set(partitions))
+        return [f"data/{folder}" for name in wanted for folder in self.folders.get(name, [])]
+
 
 class Table:
     """A published table at `path`.
@@ -98,7 +102,7 @@ class Table:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files lie, for readers outside this library."""
-        return self._paths(self._current(), partitions)
+        return [f"{self.path}/{folder}" for folder in self._current().subfolders(partitions)]
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer needs, or that were never published."""
@@ -111,7 +115,7 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         schema = StructType.fromJson(version.schema)
-        paths = self._paths(version, partitions)
+        paths = [self._folder.for_reading(folder) for folder in version.subfolders(partitions)]
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)
         file_format = FORMATS[version.file_format]
@@ -167,10 +171,6 @@ class Table:
         names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _paths(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
-        wanted = sorted(version.folders if partitions is None else set(partitions))
-        return [f"{self.path}/data/{folder}" for name in wanted for folder in version.folders.get(name, [])]
-
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
 

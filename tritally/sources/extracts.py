@@ -14,7 +14,7 @@ from tritally.functions.values import strip_white_space, whole_count
 from tritally.presets import WAREHOUSE_INDICATORS
 from tritally.session import checkpoint
 from tritally.sources.responses import EXTRACT, PAGE, is_usable, latest_usable, of_feed
-from tritally.sources.tables import Tables
+from tritally.sources.tables import DataDir, Tables
 
 # The place is read as variants, because a code that was sent as a number has lost its leading zeros and
 # must not pass for text.
@@ -95,6 +95,6 @@ def walk_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def extract_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_paging(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which landed extracts are complete, and how many entries a single call each would have lost."""
     return walk_pages(Tables(spark, data_dir)["api_responses"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tritally.schemas import SCHEMAS, columns_of
 from tritally.sinks.folder import Folder
 from tritally.sinks.table import Table
 
+# One folder of tables, or several in order of precedence.
+DataDir = str | Sequence[str]
+
 
 class Tables:
     """The input tables by name, as in `tables["data_values"]`. A table is opened when first asked for.
@@ -19,15 +23,15 @@ class Tables:
     Parquet in `<name>.parquet`. A DataFrame passed by name, say from a database, takes precedence.
     """
 
-    def __init__(self, spark: SparkSession, *folders: str, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, *folders: DataDir, **frames: DataFrame):
         self.spark = spark
-        self._folders = folders
+        self._folders = [path for given in folders for path in ([given] if isinstance(given, str) else given)]
         self._frames = frames
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.get(name)
         if table is None:
-            raise FileNotFoundError(f"No table {name!r} in {list(self._folders)}.")
+            raise FileNotFoundError(f"No table {name!r} in {self._folders}.")
         return table
 
     def get(self, name: str) -> DataFrame | None:
@@ -58,7 +62,7 @@ class Tables:
                 if len(parts) == len(RAW_SOURCES):
                     break
             if folder.has(f"{name}.parquet"):
-                plain = self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder.path}/{name}.parquet")
+                plain = self.spark.read.schema(SCHEMAS[name]).parquet(folder.for_reading(f"{name}.parquet"))
                 rest = plain.where(~plain.source_system.isin(*parts)) if parts else plain
                 return reduce(DataFrame.union, parts.values(), rest)
         return reduce(DataFrame.union, parts.values()) if parts else None

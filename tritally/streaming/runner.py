@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tritally.schemas import SCHEMAS
+from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land in `<folder>/<table>.parquet`, or that one file, with a declared schema."""
+    landing = Folder(spark, folder)
+    if not landing.has(f"{table}.parquet"):
+        raise FileNotFoundError(f"No {table}.parquet in {folder}.")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Spark accepts a single file as a stream only when a pattern names it.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(landing.for_reading("") + f"{{{table}.parquet}}")
 
 
 def start_batches(
