@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import frame, session_settings
+from tests.compare import assert_same_rows, rows_of
 from tritally import Tables
 from tritally.operators.concordance import concordance
 from tritally.operators.master import master_rows
@@ -38,6 +40,16 @@ def test_the_report_scans_the_facts_once_and_only_what_it_needs(tables):
     assert read == ["source_system", "data_element", "org_unit", "period_code", "category_combo", "value_text"]
 
 
+def test_the_report_opens_only_the_stored_partitions_that_its_rules_need(tables, store):
+    facts = store.table("data_values")
+    facts.replace(tables["data_values"])
+    expected = rows_of(concordance(tables))
+    # The files of a quarter that no rule asks for are corrupted on purpose.
+    for file in Path(facts.folders(["DATIM-2024Q1"])[0]).glob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert_same_rows(rows_of(concordance(tables.replacing(data_values=facts.read()))), expected)
+
+
 def test_a_master_needs_no_shuffle_while_the_lookups_are_small(tables):
     plan = final_plan(master_rows(tables["data_values"], tables, "KHIS"))
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan

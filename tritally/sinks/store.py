@@ -2,44 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from pyspark.sql import SparkSession
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from tritally.functions.periods import is_month, is_quarter
-from tritally.presets import SOURCES
 from tritally.session import scratch_folder
 from tritally.sinks.formats import PARQUET, FileFormat
+from tritally.sinks.partitioning import BY_PERIOD, BY_SYSTEM_AND_PERIOD
 from tritally.sinks.table import Table
 
-# Rows with an odd period or system share one partition, so that dirt cannot multiply folders. The columns
-# themselves stay in the files, where null and empty text remain distinct.
-_OTHER = "other"
-
-
-def _by_period() -> Column:
-    period = F.col("period_code")
-    return F.when(is_month(period) | is_quarter(period), period).otherwise(_OTHER)
-
-
-def _by_system_and_period() -> Column:
-    system = F.col("source_system")
-    return F.concat_ws("-", F.when(system.isin(*SOURCES), system).otherwise(_OTHER), _by_period())
-
-
-_PARTITIONS: dict[str, Callable[[], Column]] = {
-    "data_values": _by_system_and_period,
-    "short_key_values": _by_system_and_period,
-    "short_key_breakdowns": _by_system_and_period,
-    "streamed_values": _by_system_and_period,
-    "value_history": _by_system_and_period,
-    "khis_master": _by_period,
-    "datim_master": _by_period,
-    "ndw_facts": _by_period,
-    "analytics_facts": _by_period,
-    "current_analytics_facts": _by_period,
-    "county_totals": _by_period,
+_PARTITIONING = {
+    "data_values": BY_SYSTEM_AND_PERIOD,
+    "short_key_values": BY_SYSTEM_AND_PERIOD,
+    "short_key_breakdowns": BY_SYSTEM_AND_PERIOD,
+    "streamed_values": BY_SYSTEM_AND_PERIOD,
+    "value_history": BY_SYSTEM_AND_PERIOD,
+    "khis_master": BY_PERIOD,
+    "datim_master": BY_PERIOD,
+    "ndw_facts": BY_PERIOD,
+    "analytics_facts": BY_PERIOD,
+    "current_analytics_facts": BY_PERIOD,
+    "county_totals": BY_PERIOD,
 }
 
 
@@ -62,8 +43,7 @@ class Store:
 
     def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
         """The table called `name`, whether or not it exists yet."""
-        partition = _PARTITIONS[name]() if name in _PARTITIONS else None
-        return Table(self.spark, f"{self.root}/{name}", partition, file_format, self._rebalance)
+        return Table(self.spark, f"{self.root}/{name}", _PARTITIONING.get(name), file_format, self._rebalance)
 
     def master(self, source_system: str) -> Table:
         """The master table of KHIS or DATIM."""

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes the old files before it writes the new ones, and
 part of its rows behind. So every write here goes to a fresh folder, and counts only once a small version
 file names it:
 
-    <table>/data/<write>/[part=<partition>/]part-*    written by Spark, never changed afterwards
-    <table>/versions/0000000007.json                  the schema and the folders that make up the table
+    <table>/data/write=<id>/[part=<partition>/]    written by Spark, never changed afterwards
+    <table>/versions/0000000007.json               the schema and the folders that make up the table
 
 Nothing is ever deleted. A job can therefore read a table while it rewrites it, and a stopped job leaves the
 previous version readable. `Table.unused_folders` tells a retention policy what it may clear away.
@@ -18,15 +18,18 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tritally.sinks.folder import Folder
 from tritally.sinks.formats import FORMATS, PARQUET, FileFormat
+from tritally.sinks.partitioning import Partitioning
 
-_PARTITION_COLUMN = "part"
+_WRITE = "write"
+_PART = "part"
 _WHOLE_TABLE = ""
 
 Notes = Mapping[str, Any]
@@ -37,18 +40,18 @@ class _Version:
     number: int = 0
     file_format: str = PARQUET.name
     schema: dict[str, Any] = field(default_factory=dict)
+    partitioned_by: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def subfolders(self, partitions: Collection[str] | None) -> list[str]:
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
         wanted = sorted(self.folders if partitions is None else set(partitions))
         return [f"data/{folder}" for name in wanted for folder in self.folders.get(name, [])]
 
 
 class Table:
-    """A published table at `path`.
+    """A published table at `path`. Reading it needs nothing but the path.
 
-    `partition` names the partition of a row; it must give non-empty text that is safe in a folder name.
     A task writes one file for each partition that it has rows of; `rebalance` spends a shuffle on making
     the files fewer and larger. Each write can leave `notes`, such as the last id handed out, that are
     published along with its rows.
@@ -58,13 +61,13 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
         file_format: FileFormat = PARQUET,
         rebalance: bool = False,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition = partition
+        self._partitioning = partitioning
         self._format = file_format
         self._rebalance = rebalance
         self._seen_version = 0
@@ -87,39 +90,48 @@ class Table:
         """The latest note of that name."""
         return self._current().notes.get(name, default)
 
-    def partitions(self) -> list[str]:
-        """The partitions that have been published, emptied ones included."""
-        return sorted(self._current().folders)
-
     def partitions_changed_since(self, version: int) -> list[str]:
         """The partitions that were written to after the given version."""
         earlier = self._load(version).folders
         return sorted(name for name, now in self._current().folders.items() if now != earlier.get(name))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall in."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        """The partitions that `rows` fall in. There is at most one for each system and calendar period."""
+        return sorted(row[0] for row in rows.select(self._partitioning.name_of_row()).distinct().collect())
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files lie, for readers outside this library."""
-        return [f"{self.path}/{folder}" for folder in self._current().subfolders(partitions)]
+        return [f"{self.path}/{folder}" for folder in self._current().folders_of(partitions)]
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer needs, or that were never published."""
-        used = {folder.split("/")[0] for folders in self._current().folders.values() for folder in folders}
+        used = {folder.split("/")[1] for folder in self._current().folders_of()}
         return [f"{self.path}/data/{write}" for write in self._folder.names_in("data") if write not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
+        """The current rows, or those of some partitions. Later writes do not affect the result.
+
+        Regular partitions take their values from the folder names, so that any filter on them prunes folders.
+        """
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        schema = StructType.fromJson(version.schema)
-        paths = [self._folder.for_reading(folder) for folder in version.subfolders(partitions)]
-        if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
-        file_format = FORMATS[version.file_format]
-        return self._spark.read.load(paths, file_format.name, schema, **file_format.read_options)
+        schema, layout = StructType.fromJson(version.schema), Partitioning(tuple(version.partitioned_by))
+        wanted = set(version.folders if partitions is None else partitions)
+        regular = set(filter(layout.is_regular, wanted - {_WHOLE_TABLE}))
+
+        def scan(folders: list[str], columns: StructType, **options: str) -> DataFrame:
+            file_format, paths = FORMATS[version.file_format], list(map(self._folder.for_reading, folders))
+            return self._spark.read.load(paths, file_format.name, columns, **file_format.read_options, **options)
+
+        scans = []
+        if folders := version.folders_of(regular):
+            with_folder_names = StructType([*schema]).add(_WRITE, "string").add(_PART, "string")
+            rows = scan(folders, with_folder_names, basePath=f"{self.path}/data")
+            scans.append(rows.withColumns(layout.values_in(_PART)).drop(_WRITE, _PART))
+        if folders := version.folders_of(wanted - regular):
+            scans.append(scan(folders, schema))
+        return reduce(DataFrame.union, scans) if scans else self._spark.createDataFrame([], schema).limit(0)
 
     def create(self, rows: DataFrame, notes: Notes | None = None) -> bool:
         """Write the table only if it is absent, and tell whether it was."""
@@ -136,14 +148,12 @@ class Table:
         """Add all of `rows`, leaving the stored files untouched."""
         self.replace_partitions(rows, [], notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None) -> None:
         """Empty the given partitions and add `rows`, in one step. Other partitions keep their files."""
         version = self._current()
         if version.number and _types(StructType.fromJson(version.schema)) != _types(rows.schema):
             raise ValueError(f"The columns of {self.path} differ from {rows.schema.simpleString()}.")
-        self._write(version, rows, {**version.folders, **{name: [] for name in partitions}}, notes)
+        self._write(version, rows, version.folders | {name: [] for name in partitions}, notes)
 
     def _write(self, base: _Version, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
         added = {name: [*kept.get(name, []), folder] for name, folder in self._write_files(rows).items()}
@@ -151,25 +161,25 @@ class Table:
             number=base.number + 1,
             file_format=self._format.name,
             schema=rows.schema.toNullable().jsonValue(),
-            folders={**kept, **added},
+            partitioned_by=list(self._partitioning.columns) if self._partitioning else [],
+            folders=kept | added,
             notes={**base.notes, **(notes or {})},
         )
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         """Write `rows` to a fresh folder, and give the subfolder of each partition that got any."""
-        write = uuid.uuid4().hex
+        write = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self.path}/data/{write}"
-        if self._partition is None:
+        if self._partitioning is None:
             rows.write.save(path, self._format.name, **self._format.write_options)
             return {_WHOLE_TABLE: write}
-        placed = rows.withColumn(_PARTITION_COLUMN, self._partition)
+        placed = rows.withColumn(_PART, self._partitioning.name_of_row())
         if self._rebalance:
-            placed = placed.hint("rebalance", _PARTITION_COLUMN)
-        placed.write.save(path, self._format.name, partitionBy=_PARTITION_COLUMN, **self._format.write_options)
-        prefix = f"{_PARTITION_COLUMN}="
-        names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
+            placed = placed.hint("rebalance", _PART)
+        placed.write.save(path, self._format.name, partitionBy=_PART, **self._format.write_options)
+        names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(f"{_PART}=")]
+        return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
