@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.operators.relations import union_all
+from tritally.operators.relations import split_by_keys, union_all
 from tritally.operators.upsert import arriving_deliveries, deliveries
 from tritally.operators.versions import value_versions
 from tritally.schemas import FACT_KEY
@@ -48,12 +48,13 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
     arrivals = _claim_new_arrivals(read_data_values(tables["api_responses"]), store, history.version())
     if history.exists():
         touched = history.partitions_of(arrivals)
-        known = _as_deliveries(history.read(touched))
+        unaffected, affected = split_by_keys(history.read(touched), arrivals, FACT_KEY)
+        known = _as_deliveries(affected)
         delivered = known.union(arriving_deliveries(arrivals).withColumn("copies", F.lit(1)).select(*known.columns))
+        history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched)
     else:
-        touched = []
         delivered = deliveries(tables.or_empty("data_values"), arrivals).withColumn("copies", F.lit(1))
-    history.replace_partitions(value_versions(delivered), touched)
+        history.replace(value_versions(delivered))
     return history.read()
 
 

@@ -51,6 +51,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that `arrivals` cannot affect, and those that they may. Reads `stored` twice.
+
+    A few late corrections touch every period. While the hashes of their keys fit a broadcast, the bulk of the
+    table can so pass by the merge without a shuffle. Beyond that, all rows count as affected.
+    """
+    hashes = checkpoint(arrivals.select(F.xxhash64(*key).alias("_hash")).distinct())
+    if not fits_broadcast(hashes, 4 * BROADCAST_LIMIT_BYTES):
+        return stored.limit(0), stored
+    same_hash = F.xxhash64(*key) == F.col("_hash")
+    return stored.join(F.broadcast(hashes), same_hash, "anti"), stored.join(F.broadcast(hashes), same_hash, "semi")
+
+
 def group_wide_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Group by a key of several text columns, for aggregates that carry text or structs.
 
@@ -68,3 +81,9 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: ColumnOrName, *summa
     others = [name for name in rows.columns if name not in key]
     grouped = group_wide_rows(rows, key, F.max_by(F.struct(*others), order).alias("_latest"), *summaries)
     return grouped.select(*key, "_latest.*", *grouped.columns[len(key) + 1 :])
+
+
+def merge_latest(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
+    """`latest_rows` of both together, given that `stored` already has one row per key."""
+    unaffected, affected = split_by_keys(stored, arrivals, key)
+    return unaffected.unionByName(latest_rows(affected.unionByName(arrivals), key, order))

@@ -7,24 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tritally.operators.master import facts_of, master_rows
-from tritally.operators.relations import latest_rows, union_all
+from tritally.operators.relations import union_all
 from tritally.presets import RAW_SOURCES
 from tritally.schemas import FACT_KEY, FACT_PAYLOAD
-from tritally.session import checkpoint, run_together
+from tritally.session import run_together
 from tritally.sinks.store import Store
-from tritally.sinks.table import Table
 from tritally.sources.data_values import read_data_values
 from tritally.sources.responses import ARRIVAL_ORDER, DATA_VALUES, of_feed, screen
 from tritally.sources.tables import Tables
-from tritally.streaming.runner import read_stream, start_batches
-
-_LAST_BATCH = "last_batch"
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless it is there already. Its number is published in the same step as its rows."""
-    if batch_id != table.note(_LAST_BATCH):
-        table.append(rows, {_LAST_BATCH: batch_id})
+from tritally.streaming.runner import append_once, keep_latest, read_stream, start_batches
 
 
 def start_data_values_upsert(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -35,10 +26,8 @@ def start_data_values_upsert(responses: DataFrame, store: Store, interval: str |
     facts, unusable = store.table("streamed_values"), store.table("unusable_responses/streamed_values")
 
     def upsert(calls: DataFrame) -> None:
-        arrivals = checkpoint(read_data_values(calls).select(*FACT_KEY, *FACT_PAYLOAD, *ARRIVAL_ORDER))
-        touched = facts.partitions_of(arrivals)
-        rows = facts.read(touched).unionByName(arrivals) if facts.exists() else arrivals
-        facts.replace_partitions(latest_rows(rows, FACT_KEY, F.struct(*ARRIVAL_ORDER)), touched)
+        arrivals = read_data_values(calls).select(*FACT_KEY, *FACT_PAYLOAD, *ARRIVAL_ORDER)
+        keep_latest(facts, arrivals, FACT_KEY, F.struct(*ARRIVAL_ORDER))
 
     def handle(calls: DataFrame, batch_id: int) -> None:
         set_aside = screen(calls).where("reason IS NOT NULL")

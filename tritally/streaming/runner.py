@@ -7,14 +7,20 @@ over again, so every handler either ignores a batch that it has seen or gives th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tritally.functions.columns import ColumnOrName
+from tritally.operators.relations import latest_rows, merge_latest
 from tritally.schemas import SCHEMAS
+from tritally.session import checkpoint
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
+from tritally.sinks.table import Table
+
+_LAST_BATCH = "last_batch"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -39,3 +45,18 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/progress/{name}").start()
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch unless it is there already. Its number is published in the same step as its rows."""
+    if batch_id != table.note(_LAST_BATCH):
+        table.append(rows, {_LAST_BATCH: batch_id})
+
+
+def keep_latest(table: Table, rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> list[str]:
+    """Merge a batch into a table of each key's latest row, and give the partitions that it touched."""
+    rows = checkpoint(rows)
+    touched = table.partitions_of(rows)
+    merged = merge_latest(table.read(touched), rows, key, order) if table.exists() else latest_rows(rows, key, order)
+    table.replace_partitions(merged, touched)
+    return touched

@@ -11,12 +11,11 @@ from tritally.jobs.report import report_table, write_report
 from tritally.operators.concordance import compare_sites
 from tritally.operators.indicators import Rules, select_raw_facts, select_warehouse_facts
 from tritally.operators.master import labelled_org_units
-from tritally.operators.relations import latest_rows
 from tritally.presets import NDW, REPORT_RULES
 from tritally.schemas import FACILITY_UNIT, UNIT
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
-from tritally.streaming.runner import read_stream, start_batches
+from tritally.streaming.runner import keep_latest, read_stream, start_batches
 
 
 def start_concordance(
@@ -60,9 +59,7 @@ def start_county_totals(analytics_facts: DataFrame, store: Store, interval: str
     current, totals = store.table("current_analytics_facts"), store.table("county_totals")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        touched = current.partitions_of(batch)
-        rows = current.read(touched).unionByName(batch) if current.exists() else batch
-        current.replace_partitions(latest_rows(rows, FACILITY_UNIT, "fact_id"), touched)
+        touched = keep_latest(current, batch, FACILITY_UNIT, "fact_id")
         counties = current.read(touched).groupBy("county_name", *UNIT)
         recounted = counties.agg(F.expr("count(*) AS facilities"), F.expr("sum(reported) AS total"))
         totals.replace_partitions(recounted, touched)
