@@ -167,3 +167,11 @@ def test_a_refreshed_master_equals_a_rebuilt_one(tables, store):
     load_data_values(landing(tables, value_set(1, entry("4", period="202405"))), store)
     assert rows_of(refresh_master(tables, store, "KHIS"), "data_id", "change_kind") == [(30, "update")]
     assert rows_of(master.read()) == rows_of(master_rows(facts.read(), tables, "KHIS", quarters))
+
+
+def test_a_refresh_drops_the_repeats_that_the_first_load_collapsed(tables, store):
+    build_master(tables, store, "KHIS")
+    loaded = load_data_values(tables, store)
+    changes = refresh_master(tables, store, "KHIS")
+    assert rows_of(changes, "data_id", "change_kind") == [(10, "update"), (20, "delete"), (32, "insert")]
+    assert rows_of(store.master("KHIS").read()) == rows_of(master_rows(loaded, tables, "KHIS"))

@@ -166,6 +166,21 @@ def test_extracts_are_paged_to_their_end_and_can_be_loaded(spark, store, extract
     assert rows_of(loaded.where("indicator_name = 'TXCURR'"), "reported") == [(count,) for count in range(5)]
 
 
+def second_pages_fail(request, call_no):
+    return Answer(503) if request["page_no"] == 2 else paged_extracts(request, call_no)
+
+
+def test_a_second_run_calls_only_what_is_missing(store, extract_plan):
+    first = fetch_feeds(extract_plan.where("subject != 'HTSTST'"), store, second_pages_fail, NO_WAITING)
+    assert rows_of(walk_pages(first), "outcome") == [("broken",)] * 2
+
+    second = fetch_feeds(extract_plan, store, paged_extracts, NO_WAITING)
+    assert rows_of(second, "subject", "page_no") == [("HTSTST", 1), ("TXCURR", 2), ("TXCURR", 3), ("TXNEW", 2)]
+    walked = walk_pages(store.table("api_responses").read())
+    assert rows_of(walked, "outcome", "entries") == [("complete", 1), ("complete", 2), ("complete", 5)]
+    assert fetch_feeds(extract_plan, store, paged_extracts, NO_WAITING).isEmpty()
+
+
 def test_endless_pages_raise_instead_of_being_cut_short(store, extract_plan):
     with pytest.raises(RuntimeError, match="2 extracts still had full pages"):
         fetch_feeds(extract_plan, store, paged_extracts, NO_WAITING, runaway_page=1)

@@ -121,7 +121,7 @@ _QUARTER = _option(
     default=REPORT_RULES,
 )
 _FORMAT = _option("--format", "the file format to write", choices=FORMATS, default="parquet")
-_ID_TABLE = _option("table", "the table to copy", choices=[name for name in SCHEMAS if "bigint" in SCHEMAS[name]])
+_ID_TABLE = _option("table", "what to copy", choices=["data_values", "ndw_facts", "analytics_facts", "load_ledger"])
 
 
 @_command(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.jobs.bookkeeping import LAST_ID, last_id
-from tritally.operators.numbering import number_rows
-from tritally.operators.relations import union_all
+from tritally.operators.numbering import greatest_id, number_rows
+from tritally.operators.relations import join_null_safe, union_all
 from tritally.plans.requests import (
     EXTRACT_PATH,
     REQUEST_COLUMNS,
@@ -24,7 +24,7 @@ from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 from tritally.sources.extracts import page_entries
 from tritally.sources.fetch import CallPolicy, Transport, fetch_responses
-from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA, PAGE, of_feed
+from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA, PAGE, is_usable, of_feed
 from tritally.sources.tables import Tables
 
 FEEDS = (DATA_VALUES, METADATA, ANALYTICS, EXTRACT)
@@ -61,6 +61,28 @@ def planned_requests(
     return wanted.groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("runs"))
 
 
+def _with_request_ids(requests: DataFrame, landing: Table) -> DataFrame:
+    """A request that was landed before keeps its id, so that calling it again counts as a retry."""
+    if not landing.exists():
+        return number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id").rows
+    known = landing.read().where("page_no = 1").select("request_id", *REQUEST_COLUMNS).distinct()
+    matched = checkpoint(join_null_safe(requests, known, REQUEST_COLUMNS, "left"))
+    new = matched.where("request_id IS NULL").drop("request_id")
+    numbered = number_rows(new, REQUEST_COLUMNS, "request_id", greatest_id(known, "request_id"))
+    return numbered.rows.unionByName(matched.where("request_id IS NOT NULL"))
+
+
+def _next_pages(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The page after each extract page that came back full."""
+    return (
+        of_feed(landed, EXTRACT)
+        .where(page_entries() >= F.col("page_size"))
+        .select(*columns)
+        .withColumn("page_no", F.col("page_no") + 1)
+        .withColumn("request_path", request_path(EXTRACT_PATH))
+    )
+
+
 def fetch_feeds(
     requests: DataFrame,
     store: Store,
@@ -72,19 +94,21 @@ def fetch_feeds(
 
     All first pages are fetched together. Then every extract whose page came back full is asked for its next
     page, until none is left. Raises rather than cut an extract short at `runaway_page`.
+
+    A page that already has a usable answer in the store is not called again. So a second run finishes a stopped
+    one and retries what failed, while fresh figures need a fresh store.
     """
     landing = store.table("api_responses")
     last_before = last_id(landing, "response_id")
-    # A request is known by the id of the response to its first page.
-    pages = number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id", last_before).rows
+    pages = _with_request_ids(requests, landing)
+    columns = pages.columns
+    if landing.exists():
+        earlier = landing.read()
+        further = _next_pages(earlier, columns).join(pages.select("request_id"), "request_id", "semi")
+        answered = earlier.where(is_usable()).select(*PAGE)
+        pages = checkpoint(pages.unionByName(further).join(answered, list(PAGE), "anti").select(*columns))
     for _ in range(runaway_page):
-        extracts = of_feed(land_answers(pages, landing, transport, policy), EXTRACT)
-        pages = checkpoint(
-            extracts.where(page_entries() >= F.col("page_size"))
-            .select(*pages.columns)
-            .withColumn("page_no", F.col("page_no") + 1)
-            .withColumn("request_path", request_path(EXTRACT_PATH))
-        )
+        pages = checkpoint(_next_pages(land_answers(pages, landing, transport, policy), columns))
         if pages.isEmpty():
             return landing.read().where(F.col("response_id") > last_before)
-    raise RuntimeError(f"{pages.count()} extracts still had full pages at page {runaway_page}.")
+    raise RuntimeError(f"{pages.count()} extracts still had full pages after {runaway_page} of them.")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tritally.jobs.data_values import load_data_values
 from tritally.operators.master import MASTER_COLUMNS, facts_of, label_facts, master_rows, wide_master_rows
@@ -21,6 +22,12 @@ from tritally.sources.tables import Tables
 _FACTS_VERSION = "facts_version"
 _FISCAL_QUARTERS = "fiscal_quarters"
 
+# A load deletes no key. But a master that was built before the first load holds the repeats that the load collapsed.
+_CHANGE_KIND = """
+    CASE WHEN is_held IS NULL THEN 'insert'
+         WHEN is_loaded IS NULL THEN 'delete'
+         WHEN value_text IS DISTINCT FROM old_value_text THEN 'update' END"""
+
 
 def build_master(
     tables: Tables, store: Store, source_system: str, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
@@ -53,19 +60,23 @@ def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFram
         return change_set.read()
 
     loaded = facts_of(facts.read(facts.partitions_changed_since(reflected)), source_system)
-    held = master.read(master.partitions_of(loaded))
+    held = master.read(master.partitions_of(loaded)).selectExpr(
+        "data_id", "period_code AS held_period", "value_text AS old_value_text", "true AS is_held"
+    )
     changed = (
-        loaded.select("data_id", *FACT_KEY, "value_text")
-        .join(held.selectExpr("data_id", "value_text AS old_value_text", "true AS is_held"), "data_id", "left")
-        .where("is_held IS NULL OR value_text IS DISTINCT FROM old_value_text")
-        .selectExpr("* EXCEPT (is_held)", "if(is_held, 'update', 'insert') AS change_kind")
+        loaded.selectExpr("data_id", *FACT_KEY, "value_text", "true AS is_loaded")
+        .join(held, "data_id", "full")
+        .withColumn("change_kind", F.expr(_CHANGE_KIND))
+        .where("change_kind IS NOT NULL")
+        .withColumns({"source_system": F.lit(source_system), "period_code": F.coalesce("period_code", "held_period")})
+        .drop("is_loaded", "is_held", "held_period")
     )
     change_set.replace(label_facts(changed, tables, master.note(_FISCAL_QUARTERS, FISCAL_QUARTERS)))
 
     changes = change_set.read()
     periods = master.partitions_of(changes)
     unchanged = master.read(periods).join(changes.select("data_id"), "data_id", "anti")
-    merged = unchanged.unionByName(changes.select(*MASTER_COLUMNS))
+    merged = unchanged.unionByName(changes.where("change_kind != 'delete'").select(*MASTER_COLUMNS))
     master.replace_partitions(merged, periods, {_FACTS_VERSION: facts_version})
     return changes
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from string import Formatter
 
@@ -45,14 +46,22 @@ REQUEST_COLUMNS = """
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """What an installation asks for. `data_sets` and `root_units` hold each system's own ids."""
+    """What an installation asks for, in each system's own ids.
 
-    data_sets: Mapping[str, tuple[str, ...]] = field(default_factory=DATA_SETS.copy)
-    root_units: Mapping[str, str] = field(default_factory=lambda: dict.fromkeys(RAW_SOURCES, "ROOT"))
-    indicators: tuple[str, ...] = WAREHOUSE_INDICATORS
+    Data values and org units are requested once for each of `root_units`. A body has to fit in one row, so
+    list a large country's areas there rather than the country.
+    """
+
+    data_sets: Mapping[str, Sequence[str]] = field(default_factory=DATA_SETS.copy)
+    root_units: Mapping[str, Sequence[str]] = field(default_factory=lambda: dict.fromkeys(RAW_SOURCES, ("ROOT",)))
+    indicators: Sequence[str] = WAREHOUSE_INDICATORS
     page_size: int = 5000
     elements_per_request: int = 5
 
+    def __post_init__(self):
+        if any(isinstance(ids, str) for ids in (*self.data_sets.values(), *self.root_units.values(), self.indicators)):
+            raise ValueError("Data sets, root units and indicators are lists, even where there is only one.")
+
 
 def request_path(template: str) -> Column:
     """The template with its braces filled in from the row. Escaping is left to the transport."""
@@ -74,18 +83,21 @@ def _as_requests(rows: DataFrame) -> DataFrame:
 
 
 def raw_feed_requests(runs: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
-    """For each accepted run, one request per data set and one per lookup list of each system."""
+    """For each accepted run and system, the requests for its data sets and its three lookup lists."""
     asked = []
-    for system, root_unit in settings.root_units.items():
-        asked += [(system, DATA_VALUES, data_set, root_unit) for data_set in settings.data_sets.get(system, ())]
-        asked += [(system, METADATA, kind.kind, root_unit if kind.has_code else None) for kind in LOOKUPS]
-    subjects = F.stack(F.lit(len(asked)), *(F.lit(cell) for line in asked for cell in line))
+    for system, areas in settings.root_units.items():
+        asked += [(system, DATA_VALUES, data_set, areas) for data_set in settings.data_sets.get(system, ())]
+        asked += [(system, METADATA, lookup.kind, areas if lookup.has_code else [None]) for lookup in LOOKUPS]
+    # One JSON literal, since there may be thousands of areas.
+    listed = json.dumps([dict(zip(("source_system", "feed", "subject", "areas"), line)) for line in asked])
+    line_type = "struct<source_system: string, feed: string, subject: string, areas: array<string>>"
+    subjects = F.inline(F.from_json(F.lit(listed), f"array<{line_type}>"))
     path = (
         F.when(F.col("feed") == DATA_VALUES, request_path(DATA_VALUES_PATH))
         .when(F.isnull("area_unit"), request_path(METADATA_PATH))
         .otherwise(request_path(ORG_UNITS_PATH))
     )
-    rows = accepted_runs(runs).select("*", subjects.alias("source_system", "feed", "subject", "area_unit"))
+    rows = accepted_runs(runs).select("*", subjects).withColumn("area_unit", F.explode("areas"))
     return _as_requests(rows.withColumn("request_path", path))
 
 
