@@ -17,11 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tritally import Tables
+from tritally.operators.relations import BROADCAST_LIMIT_SETTING
 from tritally.schemas import SCHEMAS
 from tritally.sinks.folder import Folder
 
 Row = Mapping[str, Any]
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
+
 
 def arrow_table(schema: str, rows: Iterable[Row | tuple]) -> pa.Table:
     """Rows, as tuples or as mappings whose absent columns are null, under a table name or a DDL schema."""

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import fact, frame, session_settings, tables_of, write_tables
+from tests.builders import NO_BROADCASTS, fact, frame, session_settings, tables_of, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.hostile import hostile_rows
 from tritally.models import forecast, imputation, raking, risk, sampling, segments, sources, suspicion
@@ -37,8 +37,8 @@ def warehouse_points(indicator: str, data_dir: str) -> dict[str, dict[str, int]]
     return {site: dict(zip(rows.period_code, rows.total)) for site, rows in points.groupby("site_code")}
 
 
-@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
-def test_raking_equals_scaling_the_cells_themselves(spark, hostile_data, broadcast_threshold):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_raking_equals_scaling_the_cells_themselves(spark, hostile_data, settings):
     site, combo = ["fiscal_quarter", "site_code"], ["fiscal_quarter", "combo_name"]
     rest = "WHERE source_system = 'DATIM' AND indicator = 'TX_CURR' AND combo_name IS NOT NULL GROUP BY ALL"
     seeds = select("fiscal_quarter, site_code, combo_name, sum(value) AS seed", "quarterly_facts", hostile_data, rest)
@@ -51,7 +51,7 @@ def test_raking_equals_scaling_the_cells_themselves(spark, hostile_data, broadca
         cells["fitted"] *= shares * all_targets / cells.groupby(combo).fitted.transform("sum")
         cells["fitted"] *= cells.khis / cells.groupby(site).fitted.transform("sum")
 
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+    with session_settings(spark, settings):
         found = raking.age_sex_raking(spark, hostile_data)
         assert_same_rows(rows_of(found), cells[found.columns].values.tolist())
     assert len(cells) > 20

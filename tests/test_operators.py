@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.builders import fact, frame, session_settings
+from tests.builders import NO_BROADCASTS, fact, frame, session_settings
 from tests.compare import in_order, rows_of
 from tritally.operators.components import component_roots
 from tritally.operators.near_names import near_pairs
@@ -43,13 +43,13 @@ def test_null_keys_can_be_made_to_match(spark):
     assert rows_of(join_null_safe(left, right, ["key"], "left")) == [(None, 1, 4), ("", 2, 5), ("x", 3, None)]
 
 
-@pytest.mark.parametrize(("broadcast_threshold", "passed_by"), [("10m", 2), ("-1", 0)])
-def test_merging_is_the_same_whether_or_not_rows_pass_by(spark, broadcast_threshold, passed_by):
+@pytest.mark.parametrize(("settings", "passed_by"), [({}, 2), (NO_BROADCASTS, 0)])
+def test_merging_is_the_same_whether_or_not_rows_pass_by(spark, settings, passed_by):
     schema = "a string, b string, n int"
     # The hash skips nulls, so the first two keys collide.
     stored = frame(spark, schema, [(None, "x", 1), ("x", None, 2), (None, None, 3), ("y", "y", 9), ("z", "", 4)])
     arrivals = frame(spark, schema, [(None, "x", 5), ("y", "y", 6), ("new", None, 7), ("new", None, 8)])
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+    with session_settings(spark, settings):
         assert split_by_keys(stored, arrivals, ["a", "b"])[0].count() == passed_by
         assert rows_of(merge_latest(stored, arrivals, ["a", "b"], "n"), "n") == [(n,) for n in (2, 3, 4, 5, 8, 9)]
 

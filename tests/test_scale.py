@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import frame, session_settings
+from tests.builders import NO_BROADCASTS, frame, session_settings
 from tests.compare import assert_same_rows, rows_of
 from tritally import Tables
 from tritally.operators.concordance import concordance
 from tritally.operators.master import master_rows
-from tritally.operators.relations import broadcast_if_small, broadcast_if_small_on_disk
+from tritally.operators.relations import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    broadcast_if_small_on_disk,
+    join_salting_hot_keys,
+)
 from tritally.operators.upsert import upsert_facts
 from tritally.reports.agreement import top_discordant_sites
 from tritally.sources.responses import latest_usable
@@ -71,6 +77,16 @@ def test_a_hub_is_split_once_the_org_units_are_too_large_to_broadcast(tables):
     assert plan.count("BroadcastHashJoin") == 2
 
 
+def test_salting_spreads_hot_keys_over_tasks_without_changing_the_join(spark):
+    units = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 700 END AS unit"
+    rows, lookup = spark.range(9000).selectExpr("id", units), spark.range(500).selectExpr("id AS unit", "-id AS name")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        joined = join_salting_hot_keys(rows, lookup, ["unit"], "id", rows_per_salt=50)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "unit", "left"))
+        assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()"))).values()) < 9000 / 5
+
+
 def test_repeated_keys_are_reduced_before_they_are_shuffled(tables):
     above, below = final_plan(upsert_facts(tables["data_values"])).split("Exchange hashpartitioning")
     assert "partial_max_by" in below and "Window" not in above
@@ -85,14 +101,14 @@ def test_each_task_keeps_only_its_own_twenty_worst_sites(spark, sample_data):
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, limit_bytes, is_broadcast):
     side = frame(spark, "id bigint, text string", [(1, "x" * 1000)])
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        joined = spark.range(5).join(broadcast_if_small(side, limit_bytes), "id")
+    with session_settings(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: str(limit_bytes)}):
+        joined = spark.range(5).join(broadcast_if_small(side), "id")
         assert ("BroadcastHashJoin" in final_plan(joined), joined.count()) == (is_broadcast, 1)
 
 
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(1_000_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_its_files_are_small(tables, limit_bytes, is_broadcast):
-    lookup = broadcast_if_small_on_disk(tables["data_elements"], limit_bytes)
-    with session_settings(tables.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(tables.spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: str(limit_bytes)}):
+        lookup = broadcast_if_small_on_disk(tables["data_elements"])
         plan = final_plan(tables["data_values"].join(lookup, "data_element"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast

@@ -11,7 +11,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 import tritally
-from tests.builders import session_settings, write_tables
+from tests.builders import NO_BROADCASTS, session_settings, write_tables
 from tests.compare import assert_matches_sql
 from tests.hostile import hostile_rows
 from tritally.specs import sql_spec
@@ -29,8 +29,8 @@ WITHOUT_SQL = {
     "verification_site_sample",
 }
 
-# The hostile tables are read in a time zone with daylight saving, and without automatic broadcasts.
-HOSTILE_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The hostile tables are read in a time zone with daylight saving, and as if nothing fitted a broadcast.
+HOSTILE_SESSION = {"spark.sql.session.timeZone": "America/New_York"} | NO_BROADCASTS
 
 
 def _all_queries() -> dict[str, Callable]:

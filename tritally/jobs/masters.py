@@ -14,7 +14,7 @@ from tritally.operators.relations import union_all
 from tritally.operators.upsert import upsert_facts
 from tritally.presets import DATIM, FISCAL_QUARTERS, KHIS, RAW_SOURCES
 from tritally.schemas import FACT_KEY
-from tritally.session import run_together
+from tritally.session import checkpoint, run_together
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFram
     held = master.read(master.partitions_of(loaded)).selectExpr(
         "data_id", "period_code AS held_period", "value_text AS old_value_text", "true AS is_held"
     )
-    changed = (
+    changed = checkpoint(
         loaded.selectExpr("data_id", *FACT_KEY, "value_text", "true AS is_loaded")
         .join(held, "data_id", "full")
         .withColumn("change_kind", F.expr(_CHANGE_KIND))

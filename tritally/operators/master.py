@@ -4,8 +4,8 @@ Labels are parsed on the lookups, once per entry rather than once per fact. A fa
 stays, with null labels.
 
 Most facts share a few elements and one combo, so those two lists are broadcast whenever their files are small.
-The org units grow with the sites and get no hint: Spark broadcasts them while they are under its threshold, and
-beyond it shuffles, with adaptive execution splitting the hub over many tasks.
+The org units grow with the sites and get no hint. Spark broadcasts them while they are under its threshold;
+beyond it the join shuffles, and the hub is salted over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tritally.functions.labels import combo_fields, element_fields, site_code
 from tritally.functions.periods import listed_fiscal_quarter
-from tritally.operators.relations import broadcast_if_small_on_disk
+from tritally.operators.relations import broadcast_if_small_on_disk, join_salting_hot_keys
 from tritally.presets import FISCAL_QUARTERS
 from tritally.sources.tables import Tables
 
@@ -60,9 +60,9 @@ def facts_of(facts: DataFrame, source_system: str) -> DataFrame:
 def label_facts(
     facts: DataFrame, tables: Tables, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
 ) -> DataFrame:
-    """Add every name and parsed label to `facts`, which may be of either system, and may be a stream."""
+    """Add every name and parsed label to `facts`, which may be of either system."""
     return (
-        facts.join(labelled_org_units(tables), ORG_UNIT_KEY, "left")
+        join_salting_hot_keys(facts, labelled_org_units(tables), ORG_UNIT_KEY, "data_id")
         .join(labelled_elements(tables), ELEMENT_KEY, "left")
         .join(labelled_combos(tables), COMBO_KEY, "left")
         .withColumn("fiscal_quarter", listed_fiscal_quarter("period_code", fiscal_quarters))
@@ -82,9 +82,9 @@ def wide_master_rows(facts: DataFrame, tables: Tables, source_system: str) -> Da
     def named(lookup: DataFrame, prefix: str) -> DataFrame:
         return lookup.withColumnRenamed("short_name", f"{prefix}_short_name")
 
+    org_units = named(tables["org_units"], "unit")
     return (
-        facts_of(facts, source_system)
-        .join(named(tables["org_units"], "unit"), ORG_UNIT_KEY, "left")
+        join_salting_hot_keys(facts_of(facts, source_system), org_units, ORG_UNIT_KEY, "data_id")
         .join(named(broadcast_if_small_on_disk(tables["data_elements"]), "element"), ELEMENT_KEY, "left")
         .join(named(broadcast_if_small_on_disk(tables["category_combos"]), "combo"), COMBO_KEY, "left")
         .select(*WIDE_MASTER_COLUMNS)

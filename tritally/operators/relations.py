@@ -5,14 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import ColumnOrName
 from tritally.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-BROADCAST_LIMIT_FILE_BYTES = 8 * 1024 * 1024
+# The most that is marked for broadcast, in bytes of JSON. Stored files are taken to be a quarter of that size.
+BROADCAST_LIMIT_SETTING = "spark.tritally.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_FILE_COMPRESSION = 4
+
+ROWS_PER_SALT = 50_000
+_MOST_SALTS = 100_000
+# Any further key holds under a thousandth of the rows.
+_MOST_SALTED_KEYS = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,14 +27,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether `rows` measure no more than the limit, in a session that has not turned broadcasts off."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit_bytes
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` measure no more than the limit."""
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it fits.
 
     Spark takes a summary of a large table to be large too, and shuffles the other side before it learns
@@ -35,13 +49,13 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     its hot keys.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if fits_broadcast(rows, limit_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def broadcast_if_small_on_disk(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_FILE_BYTES) -> DataFrame:
+def broadcast_if_small_on_disk(table: DataFrame) -> DataFrame:
     """Mark a stored table, or part of one, for broadcast if its files fit. An unknown size does not fit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit_bytes else table
+    fits = _estimated_bytes(table) * _FILE_COMPRESSION <= _broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if fits else table
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,6 +65,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_salting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A left join to a lookup that may have outgrown a broadcast. In that case `rows` are read twice.
+
+    The rows of a frequent key are then dealt out by `row_id` over copies of its lookup row. Adaptive execution
+    is slow to do as much, because it goes by compressed bytes and such rows compress very well. Which keys are
+    salted is only an estimate; the result does not depend on it.
+    """
+    if _estimated_bytes(lookup) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(lookup, list(key), "left")
+    key_hash = f"xxhash64({', '.join(key)})"
+    frequent = rows.agg(F.expr(f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS}) AS counts")).selectExpr("inline(counts)")
+    hot = checkpoint(
+        frequent.where(F.col("count") > rows_per_salt).selectExpr(
+            "item AS _hash", f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS _salts"
+        )
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{key_hash} = _hash"), "left").fillna(1, ["_salts"])
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_salts")
+
+    copies = salted(lookup, "explode(sequence(0, _salts - 1))")
+    return salted(rows, f"pmod(xxhash64({row_id}), _salts)").join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
 def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that `arrivals` cannot affect, and those that they may. Reads `stored` twice.
 
@@ -58,7 +99,7 @@ def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) ->
     table can so pass by the merge without a shuffle. Beyond that, all rows count as affected.
     """
     hashes = checkpoint(arrivals.select(F.xxhash64(*key).alias("_hash")).distinct())
-    if not fits_broadcast(hashes, 4 * BROADCAST_LIMIT_BYTES):
+    if not fits_broadcast(hashes):
         return stored.limit(0), stored
     same_hash = F.xxhash64(*key) == F.col("_hash")
     return stored.join(F.broadcast(hashes), same_hash, "anti"), stored.join(F.broadcast(hashes), same_hash, "semi")
