@@ -57,14 +57,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Like `checkpoint`, but through Parquet files, so that the planner also learns the true size.
 
     Loops that join a table to itself need this: a checkpoint keeps its estimated size, and squaring that
     estimate pass after pass soon takes longer than the work.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path to give a Spark reader, which would take brackets and the like for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It offers no way to delete or overwrite."""
 
@@ -21,8 +26,8 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def for_reading(self, name: str) -> str:
-        """The path to give a Spark reader, which would take brackets and the like for a pattern."""
-        return re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.path}/{name}")
+        """The `literal_path` of a file or subfolder."""
+        return literal_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
