@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 passes grows with the logarithm of a component's size rather than with the length of its chains, the number
-of links never grows, and a node's neighbours are only ever reduced to a minimum, never gathered.
+of links never grows, and a node's neighbours are only ever reduced to a minimum, never gathered. The links
+of a node that has very many, such as the centre of a giant component, are dealt out over many tasks.
 """
 
 from __future__ import annotations
@@ -10,32 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally.operators.relations import join_groups
 from tritally.session import materialize
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+def _nodes_linking_down(links: DataFrame) -> DataFrame:
+    """Each `node` that has a lower neighbour and some further link: the `least` neighbour, and all its links."""
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("least"), F.count("*").alias("members"))
+    return materialize(nodes.where("least IS NOT NULL AND members > 1"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    onward = join_groups(links, nodes.withColumnRenamed("node", "low"), "low", F.col("high"), "left")
+    return onward.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to its least neighbour."""
-    joined = links.join(_least_neighbours(links), "high")
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    joined = join_groups(links, least, "high", F.col("low"), sizes=nodes.withColumnRenamed("node", "high"))
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that links downwards takes part in that one link only."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, links_down)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(links_down) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
-
-
 def component_roots(edges: DataFrame) -> DataFrame:
     """`node` and the least node of its component, `root`, for each node that is not itself a root.
 
@@ -43,6 +42,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(ordered.distinct())
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+    while not (unsettled := _nodes_linking_down(links)).isEmpty():
+        links = materialize(_small_star(_large_star(links, unsettled), unsettled))
     return links.selectExpr("high AS node", "low AS root")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import ColumnOrName
-from tritally.session import checkpoint
+from tritally.session import checkpoint, shuffle_partitions
 
 # The most that is marked for broadcast, in bytes of JSON. Stored files are taken to be a quarter of that size.
 BROADCAST_LIMIT_SETTING = "spark.tritally.broadcastLimitBytes"
@@ -20,6 +20,9 @@ ROWS_PER_SALT = 50_000
 _MOST_SALTS = 100_000
 # Any further key holds under a thousandth of the rows.
 _MOST_SALTED_KEYS = 1000
+# Where the sizes of groups are known exactly, many more and smaller ones can be split.
+_MEMBERS_PER_SALT = 256
+_MOST_SALTED_GROUPS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -92,6 +95,24 @@ def join_salting_hot_keys(
     return salted(rows, f"pmod(xxhash64({row_id}), _salts)").join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread: Column, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per `key`, though a single key may hold a large share of the rows.
+
+    The rows of the largest groups are dealt out by `spread` over copies of their group's row. `sizes`, by default
+    `groups` itself, is a stored table that tells in `members` how many rows each key has.
+    """
+    most_salts = 4 * shuffle_partitions(rows.sparkSession)
+    large = (groups if sizes is None else sizes).where(F.col("members") > _MEMBERS_PER_SALT)
+    largest = large.select(key, "members").orderBy(F.desc("members"), key).limit(_MOST_SALTED_GROUPS)
+    hot = F.broadcast(largest.selectExpr(key, f"least(ceil(members / {_MEMBERS_PER_SALT}), {most_salts}) AS _salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
+    copies = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
 def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that `arrivals` cannot affect, and those that they may. Reads `stored` twice.
 
