@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_SALT = 256
-# Any further key holds under a ten-thousandth of the rows.
-_MOST_SALTED_KEYS = 10_000
+from tritally.session import shuffle_partitions
+
 _RANGE_CHUNK = 4096
 # A bit filter has at most this many 64-bit words, whatever is put into it.
 _FILTER_WORDS = 1 << 20
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session deals out a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def quoted(name: str) -> Column:
     """The column of exactly this name, be there dots or backticks in it."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -61,24 +55,6 @@ def with_offsets(
     return rows.join(bases, [group, "_block"]).withColumn(name, F.col("_base") + within).drop("_block", "_base")
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread: Column, how: str = "inner", sizes: DataFrame | None = None
-) -> DataFrame:
-    """Join rows to a table with one row per `key`, though a single key may hold a large share of the rows.
-
-    The rows of the largest groups are dealt out by `spread` over copies of their group's row. `sizes`, by default
-    `groups` itself, is a stored table that tells in `members` how many rows each key has.
-    """
-    most_salts = 4 * shuffle_partitions(rows.sparkSession)
-    large = (groups if sizes is None else sizes).where(F.col("members") > _ROWS_PER_SALT)
-    largest = large.select(key, "members").orderBy(F.desc("members"), key).limit(_MOST_SALTED_KEYS)
-    hot = F.broadcast(largest.selectExpr(key, f"least(ceil(members / {_ROWS_PER_SALT}), {most_salts}) AS _salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
-    copies = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
-
-
 def split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be among `keys`, and those whose key surely is not. Neither is shuffled.
 

@@ -27,6 +27,10 @@ _PRIOR_DOCUMENTS = 2.0
 _PRIOR_SHARE = 0.15
 _PRIOR_FLAG_RATES = np.array([0.02, 0.4])
 
+# Rows of unknown class weigh at most this much against all known ones. The model is never quite true, and they
+# would otherwise pull its classes towards whatever two clusters the votes happen to form.
+_UNKNOWN_WEIGHT = 0.5
+
 _MOST_ROUNDS = 200
 _TOLERANCE = 1e-7
 
@@ -84,6 +88,10 @@ def fit_label_model(
         raise ValueError(f"The voters form over {MOST_PATTERNS} patterns; merge some of them.")
     table = np.array(sorted([*pattern, count] for pattern, count in counted), np.int64).reshape(-1, len(voters) + 2)
     patterns, classes, counts = table[:, :-2], table[:, -2], table[:, -1]
+    if (classes == _FLAGS).any() and (classes == _CLEARS).any():
+        unknown = classes == _ABSTAINS
+        discount = _UNKNOWN_WEIGHT * counts[~unknown].sum() / max(counts[unknown].sum(), 1)
+        counts = np.where(unknown, counts * min(discount, 1), counts)
 
     def with_known(estimates: np.ndarray) -> np.ndarray:
         return np.where(classes == _ABSTAINS, estimates, classes)
@@ -116,6 +124,9 @@ def _maximise(voters: tuple[str, ...], patterns: np.ndarray, weights: np.ndarray
         alone = (flags.sum(axis=1) + _PRIOR_DOCUMENTS * _PRIOR_FLAG_RATES) / (cast.sum(axis=1) + _PRIOR_DOCUMENTS)
         given_parent = (flags + _PRIOR_DOCUMENTS * alone[:, None]) / (cast + _PRIOR_DOCUMENTS)
         rates[own] = alone[:, None] if own == parent else given_parent
+        if not flags.any():
+            # The silence of a voter that never flags says nothing.
+            rates[own, 1] = rates[own, 0]
         right = joint[1, :, _FLAGS].sum() + joint[0, :, _CLEARS].sum()
         accuracies[voters[own]] = float(right / cast.sum()) if cast.any() else float("nan")
     # A voter may be useless, but its flag never speaks for the document. This also keeps the classes from swapping.

@@ -18,21 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.frames import (
-    explode_range,
-    join_groups,
-    quoted,
-    shuffle_partitions,
-    split_by_filter,
-    whole_row,
-    with_offsets,
-)
+from tritally.llm.frames import explode_range, quoted, split_by_filter, whole_row, with_offsets
 from tritally.llm.text import text_digest, words_of
 from tritally.operators.numbering import number_rows
-from tritally.session import materialize
+from tritally.operators.relations import join_groups
+from tritally.session import materialize, shuffle_partitions
 
 _SHUFFLE_ROUNDS = 24
 _SOURCES_PER_BLOCK = 4096
+_SPAN_TEXT = "array_join(slice(words, int(span.start) + 1, int(span.n_words)), ' ')"
 
 
 @dataclass(frozen=True)
@@ -128,9 +122,6 @@ class Mix:
         return join_groups(takes, distinct, "entry", F.col("copy"), sizes=self.entries)
 
 
-_SPAN_TEXT = "array_join(slice(words, int(span.start) + 1, int(span.n_words)), ' ')"
-
-
 def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
     """Plan a mix of `docs`, which have `doc_id`, `source` and `text`. Equal input gives an equal plan.
 
@@ -194,7 +185,8 @@ def _lay_out(entries: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each row the number of words that come before it in its source."""
     bits = (4 * shuffle_partitions(entries.sparkSession)).bit_length()
     sized = entries.drop("source").withColumn("words", F.expr("size * members")).withColumnRenamed("members", "copies")
-    laid = with_offsets(sized, "source_key", F.shiftright("position", 64 - bits), ["position", "entry"], "words", "before")
+    block = F.shiftright("position", 64 - bits)
+    laid = with_offsets(sized, "source_key", block, ["position", "entry"], "words", "before")
     rows = explode_range(join_groups(laid, sources, "source_key", F.col("position")), F.col("copies"), "copy")
     return rows.selectExpr(
         "entry", "copy", "doc_id", "source", "source_no", "source_size", "target", "size",

@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tritally.llm.arrays import from_lists
@@ -125,9 +125,10 @@ def nearest_neighbours(
     vector_blocks = max(1, -(-vectors.count() // settings.vectors_per_block))
     query_blocks = max(1, -(-queries.count() // settings.queries_per_block))
 
-    def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        blocks = f"pmod(xxhash64(vec_id), {own_blocks}) AS {own}", f"explode(sequence(0L, {other_blocks - 1})) AS {other}"
-        return rows.selectExpr("*", *blocks).groupBy("vector_block", "query_block")
+    def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+        placed = rows.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own_blocks})"))
+        copies = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other_blocks - 1}))"))
+        return copies.groupBy("vector_block", "query_block")
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_block(block, asked, k, settings), _FOUND)

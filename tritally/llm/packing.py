@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.frames import explode_range, shuffle_partitions
-from tritally.session import materialize
+from tritally.llm.frames import explode_range
+from tritally.session import materialize, shuffle_partitions
 
 _PIECE = "doc_id long, doc_tokens long, copy long, first_token long, n_tokens long"
-_PIECE_ORDER = [("n_tokens", "descending"), *((name, "ascending") for name in ("doc_id", "doc_tokens", "copy", "first_token"))]
+_TIE_BREAKERS = ("doc_id", "doc_tokens", "copy", "first_token")
+_PIECE_ORDER = [("n_tokens", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)]
 
 
 class Packing(NamedTuple):

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.llm.mixing import cycling_weights, mix_sources
+from tritally.llm.near_duplicates import JoinSettings, near_duplicate_components
 from tritally.llm.neighbours import nearest_neighbours
 from tritally.llm.packing import pack_documents, training_costs
 from tritally.llm.quality import score_quality
+from tritally.llm.repeats import remove_repeats
 from tritally.llm.resharding import ShardedTable, equal_capacities, reshard
+from tritally.llm.text import single_spaced
 from tritally.llm.token_shards import write_token_shards
 from tritally.llm.tokens import ByteBpe, count_tokens
+from tritally.llm.toxicity import ToxicityModel, train_toxicity
 from tritally.session import scratch_folder
 from tritally.sinks.folder import literal_path
 
@@ -21,6 +25,10 @@ SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 TOKEN_LIMIT = 1024
+REPEAT_WORDS = 35
+TOXIC_SCORE = 0.3
+# The quarter of the labels that is never learnt from, so that it can measure the scores.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,6 +64,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr(*base, "NOT base_failed AND quality >= 0.5 AS kept", "quality")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.85 on 3-word shingles. Its least id is kept."""
+    settings = JoinSettings(shingle_words=3, similarity=0.85)
+    components = near_duplicate_components(read_table(spark, data_dir, "documents"), settings)
+    return components.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words or more, and a digest of the words that it keeps."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
+    return cleaned.select("row.doc_id", "n_removed", single_spaced("row.text").alias("kept")).selectExpr(
+        "doc_id",
+        "n_removed + octet_length(kept) - octet_length(replace(kept, ' ', '')) + int(kept != '') AS n_words",
+        "n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, with no source over two epochs."""
     return mix_sources(read_table(spark, data_dir, "documents"), cycling_weights(*SOURCE_WEIGHTS)).usage()
@@ -74,6 +100,19 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the stored documents teach, with all their labels but the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; it is predicted to be so from 0.3 up."""
+    score = toxicity_model(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Pack the documents' tokens, each document with one end token, into sequences of 512 to 8,192 tokens."""
     lengths = count_tokens(docs, ByteBpe.load(TOKENIZER_FILE)).selectExpr("doc_id", "n_tokens + 1 AS n_tokens")

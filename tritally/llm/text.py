@@ -6,7 +6,8 @@ null text reads as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import ColumnOrName
-from tritally.llm.arrays import combine, mix, to_binary
+from tritally.llm.arrays import combine, mix, run_starts, to_binary
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -44,12 +45,15 @@ def text_digest(text: ColumnOrName) -> Column:
     return F.unhex(F.substring(F.sha1(F.coalesce(text, F.lit(""))), 1, 32))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about `chunk_bytes` in their `text` column. A text is never cut."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch],
+    chunk_bytes: int = CHUNK_BYTES,
+    sizes: Callable[[pa.RecordBatch], pa.Array] = lambda batch: pc.binary_length(batch["text"]),
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about `chunk_bytes` in their `text` column. A row is never cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        ends = np.cumsum(sizes(batch).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
+        for start, end in pairwise([*run_starts(ends // chunk_bytes), batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
