@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import ColumnOrName
@@ -50,6 +50,25 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
     return Numbered(numbered.drop(BLOCK, _POSITION), after, first_numbers[-1] - 1)
 
 
+def with_offsets(
+    rows: DataFrame, group: str, block: Column, order: Sequence[str], weight: str, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `weight` over the earlier rows of the same `group`, by `block` and then `order`.
+
+    A task sees the rows of one block, or one total per block of a group, but never all rows of a group.
+    Neither the group nor the block may be null. Reads `rows` twice.
+    """
+    rows = rows.withColumn("_block", block)
+
+    def sum_before(window: WindowSpec) -> Column:
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
+
+    totals = rows.groupBy(group, "_block").agg(F.sum(weight).alias(weight))
+    bases = totals.select(group, "_block", sum_before(Window.partitionBy(group).orderBy("_block")).alias("_base"))
+    within = sum_before(Window.partitionBy(group, "_block").orderBy(*order))
+    return rows.join(bases, [group, "_block"]).withColumn(name, F.col("_base") + within).drop("_block", "_base")
+
+
 def greatest_id(rows: DataFrame, name: str) -> int:
     """The number after which new ids can start: the greatest one in use, and at least 0."""
     return rows.selectExpr(f"greatest(max({name}), 0)").first()[0]

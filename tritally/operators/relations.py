@@ -24,6 +24,9 @@ _MOST_SALTED_KEYS = 1000
 _MEMBERS_PER_SALT = 256
 _MOST_SALTED_GROUPS = 10_000
 
+# A bit filter has at most this many 64-bit words, whatever is put into it.
+_FILTER_WORDS = 1 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -113,17 +116,18 @@ def join_groups(
     return dealt.join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that `arrivals` cannot affect, and those that they may. Reads `stored` twice.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not among `keys`, and those whose key may be. Neither is shuffled.
 
-    A few late corrections touch every period. While the hashes of their keys fit a broadcast, the bulk of the
-    table can so pass by the merge without a shuffle. Beyond that, all rows count as affected.
+    So the bulk of a table passes by a merge that concerns few of its rows. What is broadcast is a bit filter of a
+    fixed greatest size; past some tens of millions of keys it only lets more rows through to the merge.
     """
-    hashes = checkpoint(arrivals.select(F.xxhash64(*key).alias("_hash")).distinct())
-    if not fits_broadcast(hashes):
-        return stored.limit(0), stored
-    same_hash = F.xxhash64(*key) == F.col("_hash")
-    return stored.join(F.broadcast(hashes), same_hash, "anti"), stored.join(F.broadcast(hashes), same_hash, "semi")
+    key_hash = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))")
+    bits = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bits, is_set, "anti"), rows.join(bits, is_set, "semi")
 
 
 def group_wide_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import atexit
+import io
+import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tritally.sinks.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LIBRARY_ARCHIVE = "tritally-library.zip"
+_SET_UP = threading.RLock()
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +31,8 @@ SESSION_DEFAULTS = {
     # One outreach hub can hold a large share of the facts, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark removes a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A loader or a stream goes through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
@@ -39,15 +52,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset. It then gets a temporary one, which goes when the process ends.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tritally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _SET_UP:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="tritally-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -56,6 +74,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tritally/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the Python workers import this library though it is not installed there. Only the first call does work."""
+    with _SET_UP:
+        if any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        package, contents = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(contents, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.create_bytes(_LIBRARY_ARCHIVE, contents.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_LIBRARY_ARCHIVE}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)

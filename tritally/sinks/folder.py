@@ -48,11 +48,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create_bytes` for text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, contents: bytes) -> None:
         """Create a small file, which appears complete or not at all."""
         draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
