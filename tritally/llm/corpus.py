@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.frames import split_by_filter, whole_row
+from tritally.llm.frames import whole_row
 from tritally.llm.text import text_digest
-from tritally.operators.relations import join_groups
+from tritally.operators.relations import join_groups, split_by_keys
 
 
 def digested(docs: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def with_texts(wanted: DataFrame, docs: DataFrame, digests: DataFrame | None = N
 
     `wanted` is read twice, unless a cheaper table that has all its `digests` is given.
     """
-    needed, _ = split_by_filter(digested(docs).drop("doc_id"), wanted if digests is None else digests, "digest")
+    _, needed = split_by_keys(digested(docs).drop("doc_id"), wanted if digests is None else digests, ["digest"])
     return wanted.join(needed.dropDuplicates(["digest"]), "digest").drop("digest")
 
 
@@ -31,5 +31,5 @@ def split_by_verdicts(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame,
     Its columns are null for the few documents of the first kind that turn out to have none.
     """
     keyed = docs.select(text_digest("text").alias("digest"), whole_row(docs))
-    judged, untouched = split_by_filter(keyed, verdicts, "digest")
+    untouched, judged = split_by_keys(keyed, verdicts, ["digest"])
     return join_groups(judged, verdicts, "digest", F.col("row.doc_id"), "left"), untouched.select("row")

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.frames import explode_range, quoted, split_by_filter, whole_row, with_offsets
+from tritally.llm.frames import explode_range, quoted, whole_row
 from tritally.llm.text import text_digest, words_of
-from tritally.operators.numbering import number_rows
-from tritally.operators.relations import join_groups
+from tritally.operators.numbering import number_rows, with_offsets
+from tritally.operators.relations import join_groups, split_by_keys
 from tritally.session import materialize, shuffle_partitions
 
 _SHUFFLE_ROUNDS = 24
@@ -117,7 +117,7 @@ class Mix:
             F.expr("sum(n_words) = max(size) AS whole"),
         )
         keyed = self.docs.select(_entry(self.docs), whole_row(self.docs))
-        repeated, single = split_by_filter(keyed, self.entries.where("members > 1"), "entry")
+        single, repeated = split_by_keys(keyed, self.entries.where("members > 1"), ["entry"])
         distinct = single.unionByName(repeated.dropDuplicates(["entry"]))
         return join_groups(takes, distinct, "entry", F.col("copy"), sizes=self.entries)
 

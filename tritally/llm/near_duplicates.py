@@ -31,7 +31,7 @@ from tritally.llm.frames import explode_range
 from tritally.llm.text import Texts, in_chunks
 from tritally.operators.components import component_roots
 from tritally.operators.relations import join_groups, union_all
-from tritally.session import materialize
+from tritally.session import materialize, ship_library
 
 _LEVELS_PER_ROUND = 4
 # A node is too dense to split once its members' mean similarity reaches this share of the threshold.
@@ -100,6 +100,7 @@ def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             sized = chunk.drop_columns(["text"]).append_column("n_shingles", pa.array(np.diff(offsets)))
             yield sized.append_column("tokens", packed)
 
+    ship_library(docs.sparkSession)
     sketches = digested(docs).mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, tokens binary")
     return materialize(sketches.withColumn("id", F.monotonically_increasing_id()))
 

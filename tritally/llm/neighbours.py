@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tritally.llm.arrays import from_lists
-from tritally.session import materialize
+from tritally.session import materialize, ship_library
 
 # A window reaches this many radii to either side, which tells near from far best among similar distances.
 _WINDOW_REACH = 1.5
@@ -121,6 +121,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
+    ship_library(vectors.sparkSession)
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     vector_blocks = max(1, -(-vectors.count() // settings.vectors_per_block))
     query_blocks = max(1, -(-queries.count() // settings.queries_per_block))

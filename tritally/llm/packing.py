@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.llm.frames import explode_range
-from tritally.session import materialize, shuffle_partitions
+from tritally.session import materialize, ship_library, shuffle_partitions
 
 _PIECE = "doc_id long, doc_tokens long, copy long, first_token long, n_tokens long"
 _TIE_BREAKERS = ("doc_id", "doc_tokens", "copy", "first_token")
@@ -85,6 +85,7 @@ def pack_documents(lengths: DataFrame, costs: Mapping[int, float], pieces_per_gr
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("Give at least one length, and only positive lengths and costs.")
+    ship_library(lengths.sparkSession)
     longest = max(costs)
     sized = lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0L) AS doc_tokens")
     distinct = materialize(sized.groupBy("doc_id", "doc_tokens").count())

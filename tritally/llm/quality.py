@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tritally.llm.arrays import combine, covered, owners, row_sums, run_starts, window_hashes
 from tritally.llm.label_model import LabelModel, fit_label_model
 from tritally.llm.text import Spans, Texts, hash_terms, in_chunks
-from tritally.session import materialize
+from tritally.session import materialize, ship_library
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".!?\"'"
@@ -115,6 +115,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
             signals = _character_signals(texts, words) | _word_signals(texts, words) | _line_signals(texts, words)
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | {name: signals[name] for name in SIGNALS})
 
+    ship_library(docs.sparkSession)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return rows.mapInArrow(measure, ", ".join(f"{name} long" for name in ["doc_id", *SIGNALS]))
 

@@ -33,7 +33,7 @@ from tritally.llm.arrays import (
 from tritally.llm.corpus import digested, split_by_verdicts, with_texts
 from tritally.llm.recompression import window_anchors
 from tritally.llm.text import Spans, Texts, in_chunks
-from tritally.session import materialize
+from tritally.session import materialize, ship_library
 
 # A stretch of windows travels as one number: its first window above these bits, and its length in them.
 _LENGTH_BITS = 32
@@ -48,6 +48,7 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
+    ship_library(docs.sparkSession)
     anchored = materialize(_anchors(docs, window).withColumn("id", F.monotonically_increasing_id()))
     texts = anchored.groupBy("digest").agg(
         F.min("id").alias("id"), F.min("n_windows").alias("n_windows"), F.count("*").alias("members")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tritally.llm.flow import Transfer, plan_transfers
-from tritally.llm.frames import whole_row, with_offsets
+from tritally.llm.frames import whole_row
+from tritally.operators.numbering import with_offsets
 from tritally.session import materialize
 from tritally.sinks.folder import Folder, literal_path
 

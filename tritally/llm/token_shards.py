@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tritally.llm.arrays import mix, offsets_of, run_starts
 from tritally.llm.text import Texts, in_chunks
 from tritally.llm.tokens import TOKEN_CHUNK_BYTES, ByteBpe
-from tritally.session import materialize
+from tritally.session import materialize, ship_library
 from tritally.sinks.folder import Folder
 
 MANIFEST = "manifest.json"
@@ -118,6 +118,7 @@ def write_token_shards(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack(_token_stream(batches, tokenizer, end_token, dtype), sequence_length, end_token)
 
+    ship_library(docs.sparkSession)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     packed = materialize(rows.mapInArrow(pack, _PACKED), **_COMPACT_PARQUET)
     per_task = dict(packed.groupBy("part").count().collect())

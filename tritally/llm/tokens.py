@@ -23,6 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tritally.llm.arrays import expand, offsets_of, row_sums, run_starts, to_binary
 from tritally.llm.text import Texts, in_chunks
+from tritally.session import ship_library
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The more text is merged at a time, the more of its pre-tokens are repeats.
@@ -226,5 +227,6 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
                 {"doc_id": chunk["doc_id"], "n_bytes": np.diff(texts.offsets), "n_tokens": tokenizer.count(texts)}
             )
 
+    ship_library(docs.sparkSession)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from tritally.functions.columns import ColumnOrName, as_column
 from tritally.llm.arrays import from_lists, owners, to_lists
 from tritally.llm.corpus import digested, with_texts
-from tritally.llm.frames import split_by_filter
 from tritally.llm.label_model import LabelModel, fit_label_model
 from tritally.llm.terms import TermUses, telling_terms
 from tritally.llm.text import in_chunks
 from tritally.llm.toxicity_voters import Voters, mine_lexicons
-from tritally.operators.relations import join_groups
-from tritally.session import materialize
+from tritally.operators.relations import join_groups, split_by_keys
+from tritally.session import materialize, ship_library
 
 _FEATURE_TOXIC_SHARE = 0.6
 _FEATURE_STRENGTH = 7.0
@@ -96,6 +95,7 @@ def train_toxicity(
     null text reads as empty, and repeated texts count once for the label model and the classifier. Other columns are
     ignored. Without labels only the hand-written `voters` teach, and without documents every score is low.
     """
+    ship_library(docs.sparkSession)
     rows = digested(docs)
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "boolean(toxic) AS known").dropna()
     copies = rows.groupBy("doc_id").agg(F.count("*").alias("members"))
@@ -127,7 +127,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _examples(rows: DataFrame, known: DataFrame) -> DataFrame:
-    labelled = join_groups(split_by_filter(rows, known, "doc_id")[0], known, "doc_id", F.col("text"))
+    _, candidates = split_by_keys(rows, known, ["doc_id"])
+    labelled = join_groups(candidates, known, "doc_id", F.col("text"))
     return labelled.select(_valid("text").alias("text"), F.col("known").cast("double").alias("label"))
 
 
