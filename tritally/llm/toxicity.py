@@ -30,8 +30,11 @@ from tritally.session import materialize, ship_library
 
 _FEATURE_TOXIC_SHARE = 0.6
 _FEATURE_STRENGTH = 7.0
-_RIDGE, _LASSO = 0.02, 0.1
-_STEPS, _STEP_SIZE = 1000, 1.0
+# How much a text with an inferred label counts for the classifier, against one with a known label.
+_INFERRED_WEIGHT = 0.2
+_RIDGE = 0.5
+_STEPS = 500
+_SLOPE_MEMORY = 0.98
 
 
 @dataclass(frozen=True)
@@ -110,8 +113,9 @@ def train_toxicity(
     label_model = fit_label_model(votes, voters.names, known="known", correlated=True)
 
     # The least digests are a uniform sample that does not change between runs.
-    label = F.coalesce(F.col("known").cast("double"), label_model.probability())
-    sampled = materialize(votes.select("digest", label.alias("label")).orderBy("digest").limit(settings.sample_size))
+    label = F.coalesce(F.col("known").cast("double"), label_model.probability()).alias("label")
+    weight = F.when(F.isnull("known"), _INFERRED_WEIGHT).otherwise(1.0).alias("weight")
+    sampled = materialize(votes.orderBy("digest").limit(settings.sample_size).select("digest", label, weight))
     sample = materialize(with_texts(sampled, docs).withColumn("text", _valid("text")))
     telling = telling_terms(sample, _FEATURE_TOXIC_SHARE, _FEATURE_STRENGTH, settings.most_terms)
     features = Features(voters.terms.union(telling.index), voters)
@@ -142,7 +146,7 @@ def _votes(rows: DataFrame, voters: Voters) -> DataFrame:
 
 
 def _fit_classifier(sample: DataFrame, features: Features) -> tuple[np.ndarray, float]:
-    """The weights and intercept of a penalised logistic regression on soft labels, by projected AdaGrad.
+    """The weights and intercept of a ridge logistic regression on soft labels, by scaled gradient steps.
 
     No weight is negative, so harmless text around an insult cannot make up for it. Texts with the same features
     reach the fit as one line.
@@ -150,22 +154,22 @@ def _fit_classifier(sample: DataFrame, features: Features) -> tuple[np.ndarray,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            yield pa.record_batch({"features": to_lists(*features.of(chunk["text"])), "label": chunk["label"]})
+            yield chunk.select(["label", "weight"]).append_column("features", to_lists(*features.of(chunk["text"])))
 
-    described = sample.mapInArrow(describe, "features array<long>, label double").groupBy("features")
-    lines = described.agg(F.count("*").alias("texts"), F.round(F.sum("label"), 6).alias("toxic"))
+    described = sample.mapInArrow(describe, "label double, weight double, features array<long>").groupBy("features")
+    lines = described.agg(F.expr("round(sum(weight), 6) AS texts"), F.expr("round(sum(weight * label), 6) AS toxic"))
     lines = lines.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
     columns, offsets = from_lists(lines["features"].combine_chunks())
     columns, rows = columns.to_numpy(), owners(offsets)
     texts, toxic = lines["texts"].to_numpy(), lines["toxic"].to_numpy()
 
     # The intercept comes last. One made-up harmless text without features keeps it defined for an empty sample.
-    values, squares = np.zeros(len(features) + 1), np.full(len(features) + 1, 1.0)
+    values, squares = np.zeros(len(features) + 1), np.ones(len(features) + 1)
     for _ in range(_STEPS):
         errors = texts * _logistic(values[-1] + np.bincount(rows, values[columns], len(texts))) - toxic
-        slopes = np.bincount(columns, errors[rows], len(features)) + _RIDGE * values[:-1] + _LASSO
+        slopes = np.bincount(columns, errors[rows], len(features)) + _RIDGE * values[:-1]
         slopes = np.append(slopes, errors.sum() + _logistic(values[-1]))
-        squares = 0.98 * squares + slopes**2
-        values -= _STEP_SIZE * slopes / np.sqrt(squares + 1)
+        squares = _SLOPE_MEMORY * squares + slopes**2
+        values -= slopes / np.sqrt(squares + 1)
         values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])

@@ -38,8 +38,8 @@ PATTERNS = {
     "masked_abuse": r"\b(?:f[*#@]+c?k|sh[1!*]t|b[1!*]tch|a[$5]{2}hole|1d[i1][o0]t|id[1!][o0]t|m0r[o0]n|stup[1!]d)\b",
 }
 
-_LEAST_TOXIC_SHARE = 0.8
-_LEAST_STRENGTH = 7.0
+_LEAST_TOXIC_SHARE = 0.9
+_LEAST_STRENGTH = 5.0
 # A text names no term that is this much weaker than its strongest.
 _RELATIVE_STRENGTH = 0.5
 _MENTIONS_PER_KIND = 3
