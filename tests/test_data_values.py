@@ -12,7 +12,7 @@ from tests.builders import entry, fact, frame, stopped_before_publishing, tables
 from tests.compare import rows_of
 from tritally import Store, Tables
 from tritally.jobs.bookkeeping import unanswered_requests, unusable_responses
-from tritally.jobs.data_values import load_data_values, load_on_short_key
+from tritally.jobs.data_values import load_data_values, load_on_short_key, logged_changes
 from tritally.jobs.history import write_value_history
 from tritally.jobs.masters import build_master, build_wide_master, refresh_master
 from tritally.operators.master import master_rows
@@ -59,6 +59,7 @@ def test_the_last_arrival_wins_and_a_second_load_changes_nothing(tables, store):
     second = load_data_values(tables, store)
     assert rows_of(second.drop("is_new")) == rows_of(first.drop("is_new"))
     assert second.where("is_new").isEmpty()
+    assert store.table("data_values").partitions_changed_since(1) == []
 
     assert rows_of(unanswered_requests(store, "data_values").read(), "request_id", "calls") == [(4, 1)]
     set_aside = unusable_responses(store, "data_values").read()
@@ -91,6 +92,10 @@ def test_the_short_key_pairs_the_first_combo_with_the_last_value(tables, store):
         (30, "202405", "default", "3", None, 1),
     ]
     assert rows_of(load_on_short_key(girls_last, store)) == rows_of(first)
+    assert store.table("short_key_breakdowns").partitions_changed_since(1) == []
+
+    resent = landing(tables, value_set(1, entry("5")))
+    assert rows_of(load_on_short_key(resent, store), "data_id", "value_text", "breakdowns")[0] == (10, "5", 2)
 
     boys = landing(tables, value_set(1, entry("8", categoryOptionCombo="boys")))
     assert rows_of(load_on_short_key(boys, store), "data_id", "value_text", "breakdowns")[0] == (10, "8", 3)
@@ -164,7 +169,9 @@ def test_a_refreshed_master_equals_a_rebuilt_one(tables, store):
     assert master.folders(["202405"]) == may
     assert rows_of(refresh_master(tables, store, "KHIS")) == rows_of(changes)
 
-    load_data_values(landing(tables, value_set(1, entry("4", period="202405"))), store)
+    for value in ("8", "4"):
+        load_data_values(landing(tables, value_set(1, entry(value, period="202405"))), store)
+    assert rows_of(logged_changes(store, range(3, 5)), "data_id", "value_text") == [(30, "4"), (30, "8")]
     assert rows_of(refresh_master(tables, store, "KHIS"), "data_id", "change_kind") == [(30, "update")]
     assert rows_of(master.read()) == rows_of(master_rows(facts.read(), tables, "KHIS", quarters))
 
@@ -175,3 +182,7 @@ def test_a_refresh_drops_the_repeats_that_the_first_load_collapsed(tables, store
     changes = refresh_master(tables, store, "KHIS")
     assert rows_of(changes, "data_id", "change_kind") == [(10, "update"), (20, "delete"), (32, "insert")]
     assert rows_of(store.master("KHIS").read()) == rows_of(master_rows(loaded, tables, "KHIS"))
+
+    store.table("data_values").replace(tables["data_values"])
+    with pytest.raises(ValueError, match="build the master anew"):
+        refresh_master(tables, store, "KHIS")

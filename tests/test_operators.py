@@ -10,12 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.builders import NO_BROADCASTS, fact, frame, session_settings
+from tests.builders import fact, frame, session_settings
 from tests.compare import in_order, rows_of
 from tritally.operators.components import component_roots
 from tritally.operators.near_names import near_pairs
 from tritally.operators.numbering import number_rows
-from tritally.operators.relations import join_null_safe, merge_latest, split_by_keys
+from tritally.operators.relations import join_null_safe, replace_rows, split_by_keys
 from tritally.operators.upsert import upsert_facts
 from tritally.operators.versions import value_versions
 from tritally.schemas import FACT_KEY
@@ -43,15 +43,21 @@ def test_null_keys_can_be_made_to_match(spark):
     assert rows_of(join_null_safe(left, right, ["key"], "left")) == [(None, 1, 4), ("", 2, 5), ("x", 3, None)]
 
 
-@pytest.mark.parametrize(("settings", "passed_by"), [({}, 2), (NO_BROADCASTS, 0)])
-def test_merging_is_the_same_whether_or_not_rows_pass_by(spark, settings, passed_by):
+def test_rows_pass_by_only_if_their_key_is_surely_absent(spark):
     schema = "a string, b string, n int"
     # The hash skips nulls, so the first two keys collide.
     stored = frame(spark, schema, [(None, "x", 1), ("x", None, 2), (None, None, 3), ("y", "y", 9), ("z", "", 4)])
     arrivals = frame(spark, schema, [(None, "x", 5), ("y", "y", 6), ("new", None, 7), ("new", None, 8)])
-    with session_settings(spark, settings):
-        assert split_by_keys(stored, arrivals, ["a", "b"])[0].count() == passed_by
-        assert rows_of(merge_latest(stored, arrivals, ["a", "b"], "n"), "n") == [(n,) for n in (2, 3, 4, 5, 8, 9)]
+    unaffected, affected = split_by_keys(stored, arrivals, ["a", "b"])
+    assert (rows_of(unaffected, "n"), rows_of(affected, "n")) == ([(3,), (4,)], [(1,), (2,), (9,)])
+
+
+def test_rows_are_replaced_added_and_removed_by_id(spark):
+    stored, newer, removed = (
+        frame(spark, "id int, text string", rows)
+        for rows in ([(1, "kept"), (2, "old"), (3, "gone")], [(2, "new"), (4, "added")], [(3, None)])
+    )
+    assert rows_of(replace_rows(stored, newer, "id", removed)) == [(1, "kept"), (2, "new"), (4, "added")]
 
 
 @given(st.lists(st.tuples(*[st.sampled_from([None, "", "a"])] * 3), min_size=15), st.integers(0, 15))

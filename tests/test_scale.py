@@ -18,11 +18,13 @@ from tritally.operators.relations import (
     BROADCAST_LIMIT_SETTING,
     broadcast_if_small,
     broadcast_if_small_on_disk,
+    join_groups,
     join_salting_hot_keys,
 )
 from tritally.operators.upsert import upsert_facts
 from tritally.reports.agreement import top_discordant_sites
-from tritally.sources.responses import latest_usable
+from tritally.sources.data_values import data_value_entries, flatten_data_values
+from tritally.sources.responses import DATA_VALUES, ParsedCalls, latest_usable, of_feed
 
 
 def final_plan(result: DataFrame) -> str:
@@ -90,8 +92,23 @@ def test_salting_spreads_hot_keys_over_tasks_without_changing_the_join(spark):
 def test_repeated_keys_are_reduced_before_they_are_shuffled(tables):
     above, below = final_plan(upsert_facts(tables["data_values"])).split("Exchange hashpartitioning")
     assert "partial_max_by" in below and "Window" not in above
-    _, below = final_plan(latest_usable(tables["api_responses"])).split("Exchange hashpartitioning")
-    assert re.search(r"WindowGroupLimit.*, 1, Partial", below)
+
+
+def test_answers_are_chosen_and_numbered_without_moving_their_bodies_or_entries(tables):
+    assert not re.search(r"Exchange \w+partitioning|Sort", final_plan(latest_usable(tables["api_responses"])))
+    parsed = ParsedCalls(of_feed(tables["api_responses"], DATA_VALUES), data_value_entries())
+    plan = final_plan(flatten_data_values(parsed.numbered(parsed.sized).rows, "ids_before"))
+    assert not re.search(r"Exchange \w+partitioning|Sort|body", plan)
+
+
+def test_a_group_of_known_size_is_spread_over_tasks_without_changing_the_join(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id % 701) AS unit")
+    groups = rows.groupBy("unit").count().withColumnRenamed("count", "members").where("unit < 500")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        joined = join_groups(rows, groups, "unit", rows.id, "left")
+        assert rows_of(joined) == rows_of(rows.join(groups, "unit", "left"))
+        assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()", "members > 0"))).values()) < 30_000 / 4
 
 
 def test_each_task_keeps_only_its_own_twenty_worst_sites(spark, sample_data):

@@ -11,15 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, write_tables
+from tests.builders import analytics_fact, arrow_table, frame, write_tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.hostile import hostile_rows
 from tritally import Tables
 from tritally.sinks.folder import Folder
 from tritally.specs import sql_spec
-from tritally.streaming.facts import start_data_values_upsert, start_master_append
+from tritally.streaming.facts import start_data_values_upsert, start_master_append, streamed_values
 from tritally.streaming.monitors import start_feed_health, start_ledger_status
-from tritally.streaming.runner import read_stream
+from tritally.streaming.runner import LatestRows, read_stream
 from tritally.streaming.totals import start_concordance, start_county_totals
 
 ROWS = hostile_rows(seed=2)
@@ -87,9 +87,34 @@ def test_shuffled_batches_and_a_replayed_one(spark, store, tmp_path, monkeypatch
     for table, part in {(table, part) for table in job.inputs for part in range(3)} - set(early):
         land(landing, table, part)
     catch_up()
-    assert assert_matches_sql(store.table(job.output).read(), sql_spec(statement), whole)
+    output = streamed_values(store) if job.output == "streamed_values" else store.table(job.output)
+    assert assert_matches_sql(output.read().drop("batch_id"), sql_spec(statement), whole)
 
     if job.output == "streamed_values":
         unusable = f"SELECT response_id FROM ({sql_spec('judged_responses')}) WHERE feed = 'data_values' AND NOT usable"
         set_aside = store.table("unusable_responses/streamed_values").read()
         assert rows_of(set_aside, "response_id") == rows_of(run_sql(unusable, whole))
+
+
+def test_a_one_row_batch_moves_a_total_without_rewriting_any_facts(spark, store, tmp_path):
+    landing, current = tmp_path / "analytics_facts.parquet", store.table("current_analytics_facts")
+    landing.mkdir()
+
+    def totals_after(*facts: dict) -> list[tuple]:
+        pq.write_table(arrow_table("analytics_facts", facts), landing / f"{facts[0]['fact_id']}.parquet")
+        start_county_totals(read_stream(spark, str(tmp_path), "analytics_facts"), store).awaitTermination()
+        return rows_of(store.table("county_totals").read(), "county_name", "facilities", "total")
+
+    first = analytics_fact(1, "tested", "202406", 5), analytics_fact(2, "tested", "202406", None, org_unit="lake")
+    assert totals_after(*first) == [("North", 2, 5)]
+    written = current.folders()
+    moved = analytics_fact(3, "tested", "202406", 7, county_name="South")
+    assert totals_after(moved) == [("North", 1, None), ("South", 1, 7)]
+    assert set(written) < set(current.folders()) and current.read(since=1).count() == 1
+
+
+def test_appended_batches_are_merged_now_and_then(spark, store):
+    latest = LatestRows(store.table("latest"), ["key"], ["n"], most_pieces=2)
+    for batch_id, row in enumerate([("a", 5), ("a", 3), ("b", 1), ("b", 2)]):
+        latest.add(frame(spark, "key string, n int", [row]), batch_id)
+    assert (rows_of(latest.read()), latest.table.read().count()) == ([("a", 5), ("b", 2)], 3)

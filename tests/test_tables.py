@@ -60,6 +60,9 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path, rebalanc
     assert table.folders(["2024Q1", "other"]) == untouched
     assert table.partitions_changed_since(1) == ["202401", "202402"]
     assert rows_of(table.read(["202402", "unknown"])) == []
+    assert rows_of(table.read(since=1)) == [("202401", 9)]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=202401", "part=202402"]
+    assert not set(table.unused_folders()) & set(table.folders())
     assert (table.note("kept"), table.note("added")) == (1, 2)
 
 

@@ -96,10 +96,11 @@ def refetch_list(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def ndw_reload_diff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """What replacing the warehouse table would add, remove or change per site, indicator and month."""
+    """What replacing the warehouse table by 2024's pages would add, remove or change per site, indicator and month."""
     tables = Tables(spark, data_dir)
     key = ["site_code", "indicator_name", "period_code"]
-    sides = {"old": tables["ndw_facts"], "new": read_extracts(ExtractScope().calls_in(tables["api_responses"]))}
+    pages = ExtractScope.of_year(2024).calls_in(tables["api_responses"])
+    sides = {"old": tables["ndw_facts"], "new": read_extracts(pages)}
     counts = {f"{side}_rows": f"count_if(side = '{side}')" for side in sides}
     totals = {f"{side}_total": f"sum(if(side = '{side}', reported, NULL))" for side in sides}
     change_kind = "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"

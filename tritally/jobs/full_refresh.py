@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,7 +14,7 @@ from tritally.jobs.masters import build_master
 from tritally.jobs.report import publish_report_from_masters, report_table
 from tritally.jobs.warehouse import load_warehouse
 from tritally.operators.indicators import Rules
-from tritally.presets import DATIM, KHIS, REPORT_RULES
+from tritally.presets import DATIM, FISCAL_QUARTERS, KHIS, REPORT_RULES
 from tritally.session import run_together
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
@@ -28,6 +28,7 @@ def refresh_everything(
     run_name: str,
     scope: ExtractScope = ExtractScope(),
     rules: Rules = REPORT_RULES,
+    fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS,
 ) -> DataFrame:
     """Run the three loaders, then both master builds, then the report, and read the report back.
 
@@ -50,8 +51,8 @@ def refresh_everything(
         "warehouse_facts": lambda: load_warehouse(tables, store, scope),
     }
     masters = {
-        "khis_master": lambda: build_master(loaded, store, KHIS),
-        "datim_master": lambda: build_master(loaded, store, DATIM),
+        "khis_master": lambda: build_master(loaded, store, KHIS, fiscal_quarters),
+        "datim_master": lambda: build_master(loaded, store, DATIM, fiscal_quarters),
     }
     report = {"report": lambda: publish_report_from_masters(loaded["ndw_facts"], store, rules)}
     for stages in (loaders, masters, report):
@@ -60,5 +61,5 @@ def refresh_everything(
 
 
 def full_refresh_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The concordance report as it stands once all landed responses are loaded."""
-    return refresh_everything(Tables(spark, data_dir), Store.scratch(spark), run_name="first")
+    """The concordance report as it stands once all landed responses are loaded; of the extracts, those of 2024."""
+    return refresh_everything(Tables(spark, data_dir), Store.scratch(spark), "first", ExtractScope.of_year(2024))

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.jobs.data_values import load_data_values
-from tritally.operators.master import MASTER_COLUMNS, facts_of, label_facts, master_rows, wide_master_rows
-from tritally.operators.relations import union_all
+from tritally.jobs.data_values import load_data_values, logged_changes
+from tritally.operators.master import facts_of, label_facts, master_rows, wide_master_rows
+from tritally.operators.relations import latest_rows, replace_rows, split_by_keys, union_all
 from tritally.operators.upsert import upsert_facts
 from tritally.presets import DATIM, FISCAL_QUARTERS, KHIS, RAW_SOURCES
 from tritally.schemas import FACT_KEY
@@ -22,20 +22,23 @@ from tritally.sources.tables import Tables
 _FACTS_VERSION = "facts_version"
 _FISCAL_QUARTERS = "fiscal_quarters"
 
-# A load deletes no key. But a master that was built before the first load holds the repeats that the load collapsed.
+# A logged fact that the master already has as it should is no change.
 _CHANGE_KIND = """
-    CASE WHEN is_held IS NULL THEN 'insert'
-         WHEN is_loaded IS NULL THEN 'delete'
+    CASE WHEN is_deleted THEN if(is_held, 'delete', NULL)
+         WHEN is_held IS NULL THEN 'insert'
          WHEN value_text IS DISTINCT FROM old_value_text THEN 'update' END"""
 
 
 def build_master(
     tables: Tables, store: Store, source_system: str, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
 ) -> DataFrame:
-    """Replace the system's master and read it back. The previous one stays readable until then."""
-    master = store.master(source_system)
+    """Replace the system's master and read it back. The previous one stays readable until then.
+
+    Once the store has facts of its own, `tables` has to give those, for a later refresh goes on from them.
+    """
+    master, facts_version = store.master(source_system), store.table("data_values").version()
     rows = master_rows(tables["data_values"], tables, source_system, fiscal_quarters)
-    master.replace(rows, {_FACTS_VERSION: 0, _FISCAL_QUARTERS: dict(fiscal_quarters)})
+    master.replace(rows, {_FACTS_VERSION: facts_version, _FISCAL_QUARTERS: dict(fiscal_quarters)})
     return master.read()
 
 
@@ -49,34 +52,30 @@ def build_wide_master(tables: Tables, store: Store, source_system: str = DATIM)
 def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFrame:
     """Bring a master up to date with the facts loaded into `store`, and give the rows that this changed.
 
-    Only the periods that were loaded since the last refresh are compared, and only those with a new key or
+    Only the facts in the loads' change logs are looked up and labelled, and only periods with a new key or
     another value are rewritten. The change set is published first, so a stopped refresh can run again.
     After the lookups in `tables` have changed, use `build_master` instead.
     """
-    facts, master = store.table("data_values"), store.master(source_system)
-    change_set = store.table(f"{source_system.lower()}_master_changes")
-    facts_version, reflected = facts.version(), master.note(_FACTS_VERSION, 0)
-    if reflected == facts_version and change_set.exists():
+    master, change_set = store.master(source_system), store.table(f"{source_system.lower()}_master_changes")
+    facts_version = store.table("data_values").version()
+    pending = range(master.note(_FACTS_VERSION, 0) + 1, facts_version + 1)
+    if not pending and change_set.exists():
         return change_set.read()
 
-    loaded = facts_of(facts.read(facts.partitions_changed_since(reflected)), source_system)
-    held = master.read(master.partitions_of(loaded)).selectExpr(
-        "data_id", "period_code AS held_period", "value_text AS old_value_text", "true AS is_held"
-    )
+    logged = facts_of(logged_changes(store, pending), source_system)
+    _, held = split_by_keys(master.read(master.partitions_of(logged)), logged, ["data_id"])
     changed = checkpoint(
-        loaded.selectExpr("data_id", *FACT_KEY, "value_text", "true AS is_loaded")
-        .join(held, "data_id", "full")
+        (latest_rows(logged, ["data_id"], "version") if len(pending) > 1 else logged)
+        .join(held.selectExpr("data_id", "value_text AS old_value_text", "true AS is_held"), "data_id", "left")
         .withColumn("change_kind", F.expr(_CHANGE_KIND))
         .where("change_kind IS NOT NULL")
-        .withColumns({"source_system": F.lit(source_system), "period_code": F.coalesce("period_code", "held_period")})
-        .drop("is_loaded", "is_held", "held_period")
+        .drop("is_deleted", "is_held", "version")
     )
     change_set.replace(label_facts(changed, tables, master.note(_FISCAL_QUARTERS, FISCAL_QUARTERS)))
 
-    changes = change_set.read()
+    changes, is_deleted = change_set.read(), F.col("change_kind") == "delete"
     periods = master.partitions_of(changes)
-    unchanged = master.read(periods).join(changes.select("data_id"), "data_id", "anti")
-    merged = unchanged.unionByName(changes.where("change_kind != 'delete'").select(*MASTER_COLUMNS))
+    merged = replace_rows(master.read(periods), changes.where(~is_deleted), "data_id", changes.where(is_deleted))
     master.replace_partitions(merged, periods, {_FACTS_VERSION: facts_version})
     return changes
 
@@ -109,5 +108,6 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
     one_row_per_key = tables.replacing(data_values=upsert_facts(tables["data_values"]))
     builds = [partial(build_master, one_row_per_key, store, system) for system in RAW_SOURCES]
-    run_together(spark, *builds, partial(load_data_values, tables, store))
+    run_together(spark, *builds)
+    load_data_values(tables, store)
     return refresh_masters(tables, store)

@@ -4,31 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tritally.jobs.bookkeeping import record_failures
-from tritally.operators.numbering import number_rows
-from tritally.session import checkpoint, run_together
+from tritally.jobs.bookkeeping import record_failures, unanswered_requests
+from tritally.session import run_together
 from tritally.sinks.store import Store
-from tritally.sources.extracts import ExtractScope, read_extracts
-from tritally.sources.responses import ARRIVAL_ORDER, EXTRACT, PAGE, screen
+from tritally.sources.extracts import ExtractScope, extract_entries, flatten_extracts
+from tritally.sources.responses import EXTRACT, PAGE, ParsedCalls, answers_among
 from tritally.sources.tables import Tables
 
 
 def load_warehouse(tables: Tables, store: Store, scope: ExtractScope = ExtractScope()) -> DataFrame:
-    """Replace `ndw_facts` with the extracts in scope, and read it back.
+    """Replace `ndw_facts` with the extracts in scope, by default those of every month, and read it back.
 
-    The old table stays in place until the new one is complete. Ids follow the order of arrival, so a rerun
-    gives the same table; each row also keeps the response and position that it came from.
+    The old table stays in place until the new one is complete. Pages without an answer are listed and do not
+    stop the load; but if no page gives a single fact while there are stored ones, these stay and `ValueError` is
+    raised. Ids follow the order of arrival, so a rerun gives the same table; each row also keeps the response and
+    position that it came from.
     """
-    calls = scope.calls_in(tables["api_responses"])
+    parsed = ParsedCalls(scope.calls_in(tables["api_responses"]), extract_entries())
     target = store.table("ndw_facts")
-    run_together(
-        store.spark,
-        lambda: target.replace(number_rows(checkpoint(read_extracts(calls)), ARRIVAL_ORDER, "ndw_id").rows),
-        lambda: record_failures(checkpoint(screen(calls)), store, EXTRACT, PAGE),
-    )
+
+    def replace() -> None:
+        pages = parsed.numbered(answers_among(parsed.sized, PAGE))
+        if pages.last == 0 and not (target.read() if target.exists() else tables.or_empty("ndw_facts")).isEmpty():
+            failures = unanswered_requests(store, EXTRACT).path
+            raise ValueError(f"No extract page in scope has any fact, so the stored ones are kept. See {failures}.")
+        facts = flatten_extracts(pages.rows, "ids_before")
+        target.replace(facts.selectExpr("ids_before + entry_no AS ndw_id", "* EXCEPT (ids_before)"))
+
+    run_together(store.spark, replace, lambda: record_failures(parsed.screened, store, EXTRACT, PAGE))
     return target.read()
 
 
 def ndw_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse facts of the five indicators in 2024, rebuilt from the landed pages."""
-    return load_warehouse(Tables(spark, data_dir), Store.scratch(spark)).drop("ndw_id")
+    landed = Tables(spark, api_responses=Tables(spark, data_dir)["api_responses"])
+    return load_warehouse(landed, Store.scratch(spark), ExtractScope.of_year(2024)).drop("ndw_id")

@@ -149,7 +149,8 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: ColumnOrName, *summa
     return grouped.select(*key, "_latest.*", *grouped.columns[len(key) + 1 :])
 
 
-def merge_latest(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """`latest_rows` of both together, given that `stored` already has one row per key."""
-    unaffected, affected = split_by_keys(stored, arrivals, key)
-    return unaffected.unionByName(latest_rows(affected.unionByName(arrivals), key, order))
+def replace_rows(stored: DataFrame, newer: DataFrame, row_id: str, removed: DataFrame | None = None) -> DataFrame:
+    """`stored` with the `newer` rows added or put in place by a unique id, and without the ids of `removed`."""
+    ids = union_all(rows.select(row_id) for rows in (newer, removed) if rows is not None)
+    unaffected, affected = split_by_keys(stored, ids, [row_id])
+    return union_all([unaffected, affected.join(ids, row_id, "anti"), newer.select(*stored.columns)])

@@ -20,6 +20,7 @@ _PARTITIONING = {
     "ndw_facts": BY_PERIOD,
     "analytics_facts": BY_PERIOD,
     "current_analytics_facts": BY_PERIOD,
+    "county_sums": BY_PERIOD,
     "county_totals": BY_PERIOD,
 }
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -48,6 +48,11 @@ class _Version:
         wanted = sorted(self.folders if partitions is None else set(partitions))
         return [f"data/{folder}" for name in wanted for folder in self.folders.get(name, [])]
 
+    def without(self, earlier: _Version) -> _Version:
+        known = {folder for folders in earlier.folders.values() for folder in folders}
+        newer = {name: [folder for folder in own if folder not in known] for name, own in self.folders.items()}
+        return replace(self, folders=newer)
+
 
 class Table:
     """A published table at `path`. Reading it needs nothing but the path.
@@ -86,9 +91,9 @@ class Table:
             self._seen_version += 1
         return self._seen_version
 
-    def note(self, name: str, default: Any = None) -> Any:
-        """The latest note of that name."""
-        return self._current().notes.get(name, default)
+    def note(self, name: str, default: Any = None, version: int | None = None) -> Any:
+        """The latest note of that name, now or as of some version."""
+        return self._load(self.version() if version is None else version).notes.get(name, default)
 
     def partitions_changed_since(self, version: int) -> list[str]:
         """The partitions that were written to after the given version."""
@@ -99,21 +104,34 @@ class Table:
         """The partitions that `rows` fall in. There is at most one for each system and calendar period."""
         return sorted(row[0] for row in rows.select(self._partitioning.name_of_row()).distinct().collect())
 
+    def rows_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of `rows` that fall in the given partitions."""
+        return rows.where(self._partitioning.name_of_row().isin(list(partitions)))
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files lie, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self._current().folders_of(partitions)]
 
-    def unused_folders(self) -> list[str]:
-        """The writes that the current version no longer needs, or that were never published."""
-        used = {folder.split("/")[1] for folder in self._current().folders_of()}
-        return [f"{self.path}/data/{write}" for write in self._folder.names_in("data") if write not in used]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result.
+    def pieces(self) -> dict[str, int]:
+        """How many writes each partition is made up of."""
+        return {name: len(folders) for name, folders in self._current().folders.items()}
 
-        Regular partitions take their values from the folder names, so that any filter on them prunes folders.
+    def unused_folders(self) -> list[str]:
+        """What the current version does not need: whole writes, and the superseded partitions of the others."""
+        used, unused = set(self._current().folders_of()), []
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for write in (f"data/{name}" for name in self._folder.names_in("data")):
+            names = self._folder.names_in(write) if write in partly_used else []
+            unused += [f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")] or [write]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
+
+    def read(self, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """The current rows, or those of some partitions, or those written `since` a version.
+
+        Later writes do not affect the result. Regular partitions take their values from the folder names, so that
+        any filter on them prunes folders.
         """
-        version = self._current()
+        version = self._current().without(self._load(since))
         if not version.number:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         schema, layout = StructType.fromJson(version.schema), Partitioning(tuple(version.partitioned_by))

@@ -25,36 +25,58 @@ _PLACE = {"site_code": "FacilityCode", "facility_name": "FacilityName", "county_
 
 @dataclass(frozen=True)
 class ExtractScope:
-    """The indicators that the warehouse table holds, in every calendar month that the dates touch."""
+    """The indicators that the warehouse table holds, in every calendar month that the dates touch.
 
-    start_date: date = date(2024, 1, 1)
-    end_date: date = date(2024, 12, 31)
+    A date that is left out sets no limit.
+    """
+
+    start_date: date | None = None
+    end_date: date | None = None
     indicators: tuple[str, ...] = WAREHOUSE_INDICATORS
 
+    @classmethod
+    def of_year(cls, year: int) -> ExtractScope:
+        """All indicators over one calendar year."""
+        return cls(date(year, 1, 1), date(year, 12, 31))
+
     def calls_in(self, responses: DataFrame) -> DataFrame:
         """The extract calls that asked for one of these indicators and months."""
-        first, last = (f"{day.year:04}{day.month:02}" for day in (self.start_date, self.end_date))
-        in_range = responses.period_code.between(first, last) & is_month("period_code")
-        return of_feed(responses, EXTRACT).where(responses.subject.isin(list(self.indicators)) & in_range)
+        calls = of_feed(responses, EXTRACT).where(responses.subject.isin(list(self.indicators)))
+        if self.start_date is None and self.end_date is None:
+            return calls
+        days = self.start_date or date.min, self.end_date or date.max
+        first, last = (f"{day.year:04}{day.month:02}" for day in days)
+        return calls.where(responses.period_code.between(first, last) & is_month("period_code"))
+
+
+def extract_entries() -> Column:
+    """The entries of a call's body, with their place as clean text."""
+
+    def cleaned(entry: Column) -> Column:
+        place = (strip_white_space(json_string(entry[key])).alias(name) for name, key in _PLACE.items())
+        return F.struct(*place, entry.period.alias("period"), entry.indicator_value.alias("indicator_value"))
+
+    return F.transform(json_entries("body", "extract", _ENTRY), cleaned)
 
 
 def read_extracts(responses: DataFrame) -> DataFrame:
     """One warehouse fact per entry of each page's answer, named after the indicator that was asked for."""
-    entries = F.posexplode(json_entries("body", "extract", _ENTRY)).alias("position", "entry")
-    return (
-        latest_usable(of_feed(responses, EXTRACT), PAGE)
-        .select("response_id", "subject", entries)
-        .select(
-            "response_id",
-            F.expr("position + 1 AS entry_no"),
-            *(strip_white_space(json_string(f"entry.{key}")).alias(name) for name, key in _PLACE.items()),
-            F.expr("entry.period AS period_code"),
-            F.expr("substring(nullif(entry.period, ''), 5, 2) AS report_month"),
-            F.expr("substring(nullif(entry.period, ''), 1, 4) AS report_year"),
-            whole_count("entry.indicator_value").alias("reported"),
-            F.expr("CAST(NULL AS string) AS program_name"),
-            F.expr("subject AS indicator_name"),
-        )
+    return flatten_extracts(latest_usable(of_feed(responses, EXTRACT), PAGE).withColumn("entries", extract_entries()))
+
+
+def flatten_extracts(pages: DataFrame, *carried: str) -> DataFrame:
+    """The warehouse facts in the pages' `entries`, with the `carried` columns of their page."""
+    return pages.selectExpr("response_id", *carried, "subject", "posexplode(entries) AS (position, entry)").select(
+        "response_id",
+        F.expr("position + 1 AS entry_no"),
+        *carried,
+        *(f"entry.{name}" for name in _PLACE),
+        F.expr("entry.period AS period_code"),
+        F.expr("substring(nullif(entry.period, ''), 5, 2) AS report_month"),
+        F.expr("substring(nullif(entry.period, ''), 1, 4) AS report_year"),
+        whole_count("entry.indicator_value").alias("reported"),
+        F.expr("CAST(NULL AS string) AS program_name"),
+        F.expr("subject AS indicator_name"),
     )
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tritally.functions.bodies import is_json_object
-from tritally.operators.numbering import number_rows
-from tritally.operators.relations import latest_rows
+from tritally.operators.numbering import Numbered, number_rows, with_offsets
+from tritally.operators.relations import broadcast_if_small, latest_rows
 from tritally.schemas import SCHEMAS
+from tritally.session import checkpoint, materialize
 
 DATA_VALUES = "data_values"
 METADATA = "metadata"
@@ -25,6 +26,8 @@ PAGE = ("request_id", "page_no")
 # Sorts the entries of all bodies as they arrived.
 ARRIVAL_ORDER = ("response_id", "entry_no")
 
+_RESPONSES_PER_BLOCK = 65_536
+
 
 def of_feed(responses: DataFrame, feed: str) -> DataFrame:
     """The calls of one feed."""
@@ -36,25 +39,58 @@ def is_usable() -> Column:
     return F.expr("http_status <=> 200") & is_json_object("body")
 
 
-def latest_usable(responses: DataFrame, key: Sequence[str] = REQUEST) -> DataFrame:
-    """The answer to each request or page: its usable response that arrived last.
-
-    Spark keeps only each task's best candidate before it shuffles, so endless repeats cost no skew.
-    """
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("response_id"))
-    ranked = responses.where(is_usable()).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
-
-
-def screen(responses: DataFrame) -> DataFrame:
-    """The calls without their bodies, but with the `reason` why each is unusable; null if it is usable."""
+def _with_reason(responses: DataFrame) -> DataFrame:
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "connection_failed")
         .when(status != 200, "error_status")
         .when(~is_json_object("body"), "malformed_body")
     )
-    return responses.withColumn("reason", reason).drop("body")
+    return responses.withColumn("reason", reason)
+
+
+def screen(responses: DataFrame) -> DataFrame:
+    """The calls without their bodies, but with the `reason` why each is unusable; null if it is usable."""
+    return _with_reason(responses).drop("body")
+
+
+def answers_among(screened: DataFrame, key: Sequence[str] = REQUEST) -> DataFrame:
+    """The answer to each request or page: its usable call that arrived last."""
+    return latest_rows(screened.where("reason IS NULL"), key, "response_id")
+
+
+def latest_usable(responses: DataFrame, key: Sequence[str] = REQUEST, screened: DataFrame | None = None) -> DataFrame:
+    """The same answers with their bodies. They are chosen from the `screened` calls, and the few others left out."""
+    screened = checkpoint(screen(responses)) if screened is None else screened
+    calls = screened.select("response_id", "reason", *key)
+    others = calls.join(answers_among(calls, key), "response_id", "anti").select("response_id")
+    return responses.join(broadcast_if_small(others), "response_id", "anti")
+
+
+class ParsedCalls:
+    """Calls whose bodies have been read once and stored as arrays of `entries`, so that no body is ever shuffled.
+
+    `calls` has those arrays, `sized` only their `entry_count`, and `screened` neither.
+    """
+
+    def __init__(self, calls: DataFrame, entries: Column):
+        parsed = _with_reason(calls).withColumn("entries", F.when(F.isnull("reason"), entries)).drop("body")
+        self.calls = materialize(parsed.withColumn("entry_count", F.expr("coalesce(array_size(entries), 0)")))
+        self.sized = self.calls.drop("entries")
+        self.screened = self.sized.drop("entry_count")
+
+    def numbered(self, chosen: DataFrame, after: int = 0, ids_per_entry: Column | int = 1) -> Numbered:
+        """The calls that are `chosen` from `sized`, with their entries and the ids that each sets aside for them.
+
+        A call's ids follow on from its `ids_before`. So ids rise in the order of arrival, though no entry is sorted.
+        """
+        ids = (F.col("entry_count").cast("long") * ids_per_entry).alias("ids")
+        sizes = chosen.select(F.lit(0).alias("feed"), "response_id", ids).where("ids > 0")
+        block = F.expr(f"response_id div {_RESPONSES_PER_BLOCK}")
+        ranges = with_offsets(sizes, "feed", block, ["response_id"], "ids", "offset")
+        ranges = broadcast_if_small(ranges.selectExpr("response_id", f"offset + {after} AS ids_before", "ids"))
+        last = after + (ranges.select(F.sum("ids")).first()[0] or 0)
+        return Numbered(self.calls.join(ranges.drop("ids"), "response_id"), after, last)
 
 
 def unanswered(screened: DataFrame, key: Sequence[str] = REQUEST) -> DataFrame:

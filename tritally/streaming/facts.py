@@ -6,36 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tritally.jobs.data_values import last_fact_id, upsert_arrivals
 from tritally.operators.master import facts_of, master_rows
+from tritally.operators.numbering import number_rows
 from tritally.operators.relations import union_all
 from tritally.presets import RAW_SOURCES
 from tritally.schemas import FACT_KEY, FACT_PAYLOAD
-from tritally.session import run_together
+from tritally.session import checkpoint, run_together
 from tritally.sinks.store import Store
-from tritally.sources.data_values import read_data_values
-from tritally.sources.responses import ARRIVAL_ORDER, DATA_VALUES, of_feed, screen
+from tritally.sources.data_values import data_value_entries, flatten_data_values
+from tritally.sources.responses import ARRIVAL_ORDER, DATA_VALUES, ParsedCalls, of_feed
 from tritally.sources.tables import Tables
-from tritally.streaming.runner import append_once, keep_latest, read_stream, start_batches
+from tritally.streaming.runner import LAST_BATCH, LatestRows, append_once, read_stream, start_batches
+
+_ABSORBED_BATCH = "absorbed_batch"
+_ABSORBED_VERSION = "absorbed_version"
+
+
+def streamed_values(store: Store) -> LatestRows:
+    """Each key's last streamed arrival, with the `batch_id` that brought it."""
+    return LatestRows(store.table("streamed_values"), FACT_KEY, ARRIVAL_ORDER)
 
 
 def start_data_values_upsert(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep `streamed_values` at each key's last arrival, rewriting only the periods that a batch touches.
+    """Keep `streamed_values` current. A batch reads its bodies once and writes only its own rows.
 
     A row remembers the response it came from, so a response that is read late cannot overwrite a later one.
     """
-    facts, unusable = store.table("streamed_values"), store.table("unusable_responses/streamed_values")
-
-    def upsert(calls: DataFrame) -> None:
-        arrivals = read_data_values(calls).select(*FACT_KEY, *FACT_PAYLOAD, *ARRIVAL_ORDER)
-        keep_latest(facts, arrivals, FACT_KEY, F.struct(*ARRIVAL_ORDER))
+    facts, unusable = streamed_values(store), store.table("unusable_responses/streamed_values")
 
     def handle(calls: DataFrame, batch_id: int) -> None:
-        set_aside = screen(calls).where("reason IS NOT NULL")
-        run_together(store.spark, lambda: upsert(calls), lambda: append_once(unusable, set_aside, batch_id))
+        parsed = ParsedCalls(calls, data_value_entries())
+        arrivals = flatten_data_values(parsed.calls).select(*FACT_KEY, *FACT_PAYLOAD, *ARRIVAL_ORDER)
+        run_together(
+            store.spark,
+            lambda: facts.add(arrivals.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id),
+            lambda: append_once(unusable, parsed.screened.where("reason IS NOT NULL"), batch_id),
+        )
 
     return start_batches(of_feed(responses, DATA_VALUES), handle, store, "streamed_values", interval)
 
 
+def absorb_streamed_values(tables: Tables, store: Store) -> None:
+    """Upsert what was streamed since the last call into the raw facts, from which masters and reports are made."""
+    streamed, facts = streamed_values(store), store.table("data_values")
+    version = streamed.table.version()
+    first, last = facts.note(_ABSORBED_BATCH, -1) + 1, streamed.table.note(LAST_BATCH, -1, version)
+    if first > last:
+        return
+    written = streamed.table.read(since=facts.note(_ABSORBED_VERSION, 0)).where(F.col("batch_id") >= first)
+    current = streamed.read_for(written, streamed.table.partitions_of(written))
+    fresh = checkpoint(current.where(F.col("batch_id") >= first))
+    arrivals = number_rows(fresh, ARRIVAL_ORDER, "data_id", last_fact_id(tables, facts))
+    upsert_arrivals(arrivals, tables, store, notes={_ABSORBED_BATCH: last, _ABSORBED_VERSION: version})
+
+
 def start_master_append(
     facts: DataFrame, lookups: Tables, store: Store, source_system: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -53,7 +78,7 @@ def stream_data_values_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that results from streaming all landed responses into an empty one."""
     store = Store.scratch(spark)
     start_data_values_upsert(read_stream(spark, data_dir, "api_responses"), store).awaitTermination()
-    return store.table("streamed_values").read()
+    return streamed_values(store).read().drop("batch_id")
 
 
 def stream_master_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,20 @@ over again, so every handler either ignores a batch that it has seen or gives th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tritally.functions.columns import ColumnOrName
-from tritally.operators.relations import latest_rows, merge_latest
+from tritally.operators.relations import latest_rows, split_by_keys
 from tritally.schemas import SCHEMAS
-from tritally.session import checkpoint
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 
-_LAST_BATCH = "last_batch"
+LAST_BATCH = "last_batch"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -47,16 +47,45 @@ def start_batches(
     return writer.option("checkpointLocation", f"{store.root}/progress/{name}").start()
 
 
+def is_written(table: Table, batch_id: int) -> bool:
+    """Whether the table has this batch already. A batch's number is published in the same step as its rows."""
+    return batch_id == table.note(LAST_BATCH)
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless it is there already. Its number is published in the same step as its rows."""
-    if batch_id != table.note(_LAST_BATCH):
-        table.append(rows, {_LAST_BATCH: batch_id})
-
-
-def keep_latest(table: Table, rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> list[str]:
-    """Merge a batch into a table of each key's latest row, and give the partitions that it touched."""
-    rows = checkpoint(rows)
-    touched = table.partitions_of(rows)
-    merged = merge_latest(table.read(touched), rows, key, order) if table.exists() else latest_rows(rows, key, order)
-    table.replace_partitions(merged, touched)
-    return touched
+    """Append a batch unless it is there already."""
+    if not is_written(table, batch_id):
+        table.append(rows, {LAST_BATCH: batch_id})
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """A table of each key's row of greatest `order`, to which a batch costs only its own size.
+
+    Batches are appended, and reading picks among them. A partition that has gathered over `most_pieces` writes is
+    merged into one again.
+    """
+
+    table: Table
+    key: Sequence[str]
+    order: Sequence[str]
+    most_pieces: int = 32
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless it is there already."""
+        append_once(self.table, self._latest(rows), batch_id)
+        if crowded := [name for name, pieces in self.table.pieces().items() if pieces > self.most_pieces]:
+            self.table.replace_partitions(self._latest(self.table.read(crowded)), crowded)
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Partitions that are in one piece need no shuffle."""
+        pieces = self.table.pieces()
+        split = [name for name, count in pieces.items() if count > 1]
+        return self.table.read(pieces.keys() - split).unionByName(self._latest(self.table.read(split)))
+
+    def read_for(self, keys: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The current rows of the given keys, and perhaps of a few more. Hardly any others are shuffled."""
+        return self._latest(split_by_keys(self.table.read(partitions), keys, self.key)[1])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, F.struct(*self.order)).select(*rows.columns)

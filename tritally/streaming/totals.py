@@ -11,11 +11,17 @@ from tritally.jobs.report import report_table, write_report
 from tritally.operators.concordance import compare_sites
 from tritally.operators.indicators import Rules, select_raw_facts, select_warehouse_facts
 from tritally.operators.master import labelled_org_units
+from tritally.operators.relations import latest_rows, union_all
 from tritally.presets import NDW, REPORT_RULES
 from tritally.schemas import FACILITY_UNIT, UNIT
+from tritally.session import materialize, run_together
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
-from tritally.streaming.runner import keep_latest, read_stream, start_batches
+from tritally.streaming.runner import LAST_BATCH, LatestRows, is_written, read_stream, start_batches
+
+_COUNTY = ("county_name", *UNIT)
+# The current rows, those of them that have a count, and the sum of the counts.
+_COUNTY_SUMS = ("facilities", "counted", "total")
 
 
 def start_concordance(
@@ -29,7 +35,8 @@ def start_concordance(
     """Publish the concordance report anew after each batch of either stream.
 
     Spark's state holds one running sum per system, indicator and reporter: the org unit of a raw fact, or
-    the site of a warehouse fact. Site codes are looked up for those sums, not for the facts.
+    the site of a warehouse fact. A batch hands on only the sums that it changed, and only their site codes are
+    looked up.
     """
     key = ["source_system", "indicator", "reporter"]
     raw = select_raw_facts(raw_facts, lookups, rules).withColumns(
@@ -38,31 +45,51 @@ def start_concordance(
     warehouse = select_warehouse_facts(ndw_facts, rules).withColumn("reporter", F.col("site_code"))
     values = raw.select(*key, "value").unionByName(warehouse.select(*key, "value"))
     org_units = labelled_org_units(lookups).withColumnRenamed("org_unit", "reporter")
+    reporters = LatestRows(store.table("reporter_sums"), key, ["batch_id"])
 
-    def publish(sums: DataFrame, _batch_id: int) -> None:
-        placed = sums.join(org_units, ["source_system", "reporter"], "left").withColumn(
-            "site_code", F.expr(f"if(source_system = '{NDW}', reporter, site_code)")
-        )
-        write_report(compare_sites(placed), store)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        # Spark saves its state only once a batch has been read, even if that batch turns out to be a repeat.
+        placed = materialize(changed).join(org_units, ["source_system", "reporter"], "left")
+        site_code = f"if(source_system = '{NDW}', reporter, site_code) AS site_code"
+        reporters.add(placed.selectExpr(*key, site_code, "value", f"{batch_id}L AS batch_id"), batch_id)
+        write_report(compare_sites(reporters.read()), store)
 
     running_sums = values.groupBy(*key).agg(F.sum("value").alias("value"))
-    return start_batches(running_sums, publish, store, "concordance_report", interval, output_mode="complete")
+    return start_batches(running_sums, publish, store, "concordance_report", interval, output_mode="update")
+
+
+def _signed(facts: DataFrame, sign: int) -> DataFrame:
+    """What the facts add to, or take from, the `_COUNTY_SUMS`."""
+    parts = ("1L", "bigint(reported IS NOT NULL)", "coalesce(reported, 0L)")
+    return facts.selectExpr(*_COUNTY, *(f"{sign} * {part} AS {name}" for name, part in zip(_COUNTY_SUMS, parts)))
 
 
 def start_county_totals(analytics_facts: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep `county_totals` current while reloads replace what facilities reported before.
 
     A replaced value has to be withdrawn, perhaps from another county, so each facility's current row is
-    kept. That is as large as the facts, and lives in a table rather than in executor memory. A batch
-    rewrites only the months that it touches.
+    kept. That is as large as the facts, and lives in a table rather than in executor memory. A batch looks up its
+    own facilities there, applies the differences to the sums, and only then adds its rows; so a batch that is
+    handed over again still finds the rows that it replaces.
     """
-    current, totals = store.table("current_analytics_facts"), store.table("county_totals")
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        touched = keep_latest(current, batch, FACILITY_UNIT, "fact_id")
-        counties = current.read(touched).groupBy("county_name", *UNIT)
-        recounted = counties.agg(F.expr("count(*) AS facilities"), F.expr("sum(reported) AS total"))
-        totals.replace_partitions(recounted, touched)
+    current = LatestRows(store.table("current_analytics_facts"), FACILITY_UNIT, ["fact_id"])
+    sums, totals = store.table("county_sums"), store.table("county_totals")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(latest_rows(batch, FACILITY_UNIT, "fact_id"))
+        months = sums.partitions_of(arrived)
+        if not is_written(sums, batch_id):
+            parts = [_signed(arrived, 1)]
+            if sums.exists():
+                before = materialize(current.read_for(arrived, months))
+                after = latest_rows(before.unionByName(arrived), FACILITY_UNIT, "fact_id")
+                parts = [sums.read(months), _signed(before, -1), _signed(after, 1)]
+            added = union_all(parts).groupBy(*_COUNTY).agg(*(F.sum(name).alias(name) for name in _COUNTY_SUMS))
+            sums.replace_partitions(added.where("facilities > 0"), months, {LAST_BATCH: batch_id})
+        shown = sums.read(months).selectExpr(*_COUNTY, "facilities", "if(counted > 0, total, NULL) AS total")
+        run_together(
+            store.spark, lambda: totals.replace_partitions(shown, months), lambda: current.add(arrived, batch_id)
+        )
 
     needed = analytics_facts.select(*FACILITY_UNIT, "fact_id", "county_name", "reported")
     return start_batches(needed, handle, store, "county_totals", interval)
