@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import entry, session_settings
+from tests.builders import entry, fact, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tritally import Tables
 from tritally.cli import main, read_only_queries
@@ -62,11 +62,43 @@ def test_files_can_be_loaded_into_an_empty_store(run, store, tmp_path):
     assert rows_of(raw_elements, "data_element", "fact_rows") == [("positives", 1)]
 
 
-def test_a_table_survives_the_trip_through_a_database(run, spark, store, small_data):
-    with session_settings(spark, {"spark.tritally.database.url": trial_database(spark).url}):
-        run("to-database", "data_values")
-        run("from-database", "data_values")
+def test_a_report_from_database_tables_equals_the_one_from_files(run, spark, store, small_data):
+    database = trial_database(spark)
+    with session_settings(spark, {"spark.tritally.database.url": database.url}):
+        for table in ("data_values", "ndw_facts", "data_elements", "category_combos", "org_units"):
+            run("to-database", table)
+            run("from-database", table)
+        run("build-master", "DATIM")
+        for _ in range(2):
+            run("to-database", "datim_master", "--mode", "upsert")
+    assert database.row_count(spark, "datim_master") == store.master("DATIM").read().count()
     assert_matches_sql(Tables(spark, store.root)["data_values"], "SELECT * FROM data_values", small_data)
+    run("report", with_input=False)
+    assert_matches_sql(store.table("concordance_report").read(), sql_spec("concordance_report"), small_data)
+
+
+def test_stored_rules_define_a_report_that_streamed_corrections_reach(spark, store, tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        data_values=[fact(1, "5"), fact(2, "99", data_element="other"), fact(3, "2", period_code="2024Q4")],
+        org_units=[("hill", "KHIS", None, None, "10001")],
+        indicator_rules=[
+            {"rule_id": 1, "source_system": "KHIS", "indicator_label": "Own", "element_like": "POS%"},
+            {"rule_id": 2, "source_system": "KHIS", "indicator_label": "Never", "periods": []},
+        ],
+    )
+    landing = write_tables(tmp_path / "landing", api_responses=[value_set(1, entry("8"))])
+
+    def figures_after(*commands: str) -> list[tuple]:
+        for command in commands:
+            main([*command.split(), "--store", store.root, "--input", inputs])
+        return rows_of(store.table("concordance_report").read(), "indicator", "site_code", "khis")
+
+    assert figures_after("refresh-all first --stored-rules --fiscal-year 2025") == [("Own", "10001", 7)]
+    assert rows_of(store.master("KHIS").read().where("data_id = 3"), "fiscal_quarter") == [("2025Q1",)]
+    streamed = f"stream values --landing {landing}", "absorb-stream", "absorb-stream", "report --stored-rules"
+    assert figures_after(*streamed) == [("Own", "10001", 10)]
+    assert store.table("data_values").version() == 2
 
 
 def test_queries_and_streams_publish_their_results(run, store, small_data):

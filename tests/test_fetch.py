@@ -181,6 +181,24 @@ def test_a_second_run_calls_only_what_is_missing(store, extract_plan):
     assert fetch_feeds(extract_plan, store, paged_extracts, NO_WAITING).isEmpty()
 
 
-def test_endless_pages_raise_instead_of_being_cut_short(store, extract_plan):
-    with pytest.raises(RuntimeError, match="2 extracts still had full pages"):
-        fetch_feeds(extract_plan, store, paged_extracts, NO_WAITING, runaway_page=1)
+def ignoring_the_page_number(request, call_no):
+    return Answer(200, json.dumps({"page": request["page_no"], "extract": [{"indicator_value": 1}] * 2}))
+
+
+def test_paging_ends_at_a_page_that_repeats_the_one_before(spark, store, extract_plan):
+    landed = fetch_feeds(extract_plan.where("subject = 'TXNEW'"), store, ignoring_the_page_number, NO_WAITING)
+    assert rows_of(landed, "page_no", "error_text") == [(1, None), (2, "repeats the page before")]
+    assert rows_of(walk_pages(landed), "outcome", "entries") == [("broken", 2)]
+
+
+def test_runs_that_overlap_ask_once_for_each_element_month_and_area(spark):
+    spans = [(date(2024, 5, 1), date(2024, 6, 30)), (date(2024, 6, 1), date(2024, 6, 15))]
+    first, second = LoadOptions(*spans[0]).as_run(spark), LoadOptions(*spans[1], row_limit=1).as_run(spark)
+    tables = tables_of(spark, element_catalog=[(1, "tested"), (2, "positive"), (3, "tested")])
+    settings = FeedSettings(root_units={"KHIS": ["north", "south"]}, analytics_by_area=True)
+    planned = planned_requests(first.union(second), tables, ["analytics"], settings).toArrow()
+    assert rows_of(planned, "period_code", "area_unit", "runs", "start_date", "end_date") == [
+        (month, area, runs, *spans[0]) for month, runs in (("202405", 1), ("202406", 2)) for area in ("north", "south")
+    ]
+    assert set(rows_of(planned, "subject")) == {("tested;positive",)}
+    assert all(f"ou:LEVEL-5;{area}&" in path for area, path in rows_of(planned, "area_unit", "request_path"))

@@ -10,30 +10,30 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tritally.jobs.analytics import load_analytics
 from tritally.jobs.compaction import compact_analytics
 from tritally.jobs.data_values import load_data_values, load_on_short_key
 from tritally.jobs.dimensions import refresh_dimensions
 from tritally.jobs.export import export_indicator_rows
-from tritally.jobs.fetch import FEEDS, fetch_feeds, planned_requests
+from tritally.jobs.fetch import FEEDS, fetch_feeds, planned_requests, read_feed_settings
 from tritally.jobs.full_refresh import refresh_everything
 from tritally.jobs.history import write_value_history
 from tritally.jobs.masters import build_master, build_wide_master, refresh_masters
 from tritally.jobs.report import publish_report, report_table
-from tritally.jobs.transfer import configured_database, transfer_table
+from tritally.jobs.transfer import UPSERT_KEYS, configured_database, read_stored_table
 from tritally.jobs.warehouse import load_warehouse
+from tritally.operators.indicators import Rules
+from tritally.operators.rule_table import stored_rules
 from tritally.plans.options import LoadOptions
-from tritally.plans.requests import FeedSettings
 from tritally.presets import (
     FISCAL_QUARTERS,
     RAW_SOURCES,
@@ -41,7 +41,7 @@ from tritally.presets import (
     fiscal_year_quarters,
     rules_for_quarter,
 )
-from tritally.schemas import SCHEMAS, columns_of
+from tritally.schemas import SCHEMAS
 from tritally.session import build_session, run_together
 from tritally.sinks.formats import FORMATS
 from tritally.sinks.store import Store
@@ -50,8 +50,7 @@ from tritally.sources.extracts import ExtractScope
 from tritally.sources.fetch import CallPolicy, call_outcome
 from tritally.sources.responses import DATA_VALUES, read_landed_files
 from tritally.sources.tables import Tables
-from tritally.sources.transport import Endpoint, EnvironmentCredentials, HttpTransport
-from tritally.streaming.facts import start_data_values_upsert, start_master_append
+from tritally.streaming.facts import absorb_streamed_values, start_data_values_upsert, start_master_append
 from tritally.streaming.monitors import start_feed_health, start_ledger_status
 from tritally.streaming.runner import read_stream
 from tritally.streaming.totals import start_concordance, start_county_totals
@@ -93,9 +92,19 @@ def _filled_from(settings_class: type, arguments: Arguments):
     return settings_class(**{name: value for name, value in given.items() if value is not None})
 
 
-def calendar_quarter(text: str):
-    """The report rules for a quarter written like `2024Q2`."""
-    return rules_for_quarter(*map(int, text.split("Q")))
+def calendar_quarter(text: str) -> tuple[int, int]:
+    """The year and quarter of a text like `2024Q2`."""
+    year, quarter = map(int, text.split("Q"))
+    return year, quarter
+
+
+def _rules(tables: Tables, arguments: Arguments) -> Rules:
+    rules = stored_rules(tables) if arguments.stored_rules else REPORT_RULES
+    return rules_for_quarter(*arguments.quarter, rules) if arguments.quarter else rules
+
+
+def _fiscal_quarters(arguments: Arguments) -> Mapping[str, str]:
+    return fiscal_year_quarters(arguments.fiscal_year) if arguments.fiscal_year else FISCAL_QUARTERS
 
 
 _DATES = (
@@ -112,16 +121,12 @@ _LOAD_OPTIONS = (
     _option("--update", "skip the units that already have facts", action="store_true"),
 )
 _EXTRACT_SCOPE = (*_DATES, _option("--indicators", "the warehouse's indicator names", nargs="+"))
-_QUARTER = _option(
-    "--quarter",
-    "limit every rule to one calendar quarter, as 2024Q2",
-    type=calendar_quarter,
-    dest="rules",
-    metavar="QUARTER",
-    default=REPORT_RULES,
+_RULES = (
+    _option("--stored-rules", "take the definitions from the table indicator_rules", action="store_true"),
+    _option("--quarter", "limit every rule to one calendar quarter, as 2024Q2", type=calendar_quarter),
 )
+_FISCAL_YEAR = _option("--fiscal-year", "the fiscal year whose quarters the masters label", type=int)
 _FORMAT = _option("--format", "the file format to write", choices=FORMATS, default="parquet")
-_ID_TABLE = _option("table", "what to copy", choices=["data_values", "ndw_facts", "analytics_facts", "load_ledger"])
 
 
 @_command(
@@ -136,13 +141,9 @@ def _fetch(tables: Tables, store: Store, arguments: Arguments) -> None:
     options = _filled_from(LoadOptions, arguments)
     if not options.limits_months:
         raise ValueError("Give both a start and an end date, or a number of last months.")
-    settings = tomllib.loads(arguments.settings.read_text(encoding="utf-8"))
-    endpoints = {
-        name: Endpoint(**endpoint | {"credentials": EnvironmentCredentials(*endpoint["credentials"])})
-        for name, endpoint in settings.pop("endpoints").items()
-    }
-    requests = planned_requests(options.as_run(store.spark), tables, arguments.feeds, FeedSettings(**settings))
-    landed = fetch_feeds(requests, store, HttpTransport(endpoints), _filled_from(CallPolicy, arguments))
+    settings, transport = read_feed_settings(arguments.settings)
+    requests = planned_requests(options.as_run(store.spark), tables, arguments.feeds, settings)
+    landed = fetch_feeds(requests, store, transport, _filled_from(CallPolicy, arguments))
     landed.groupBy("source_system", "feed", call_outcome().alias("outcome")).count().show(truncate=False)
 
 
@@ -202,7 +203,7 @@ def _compact_analytics(tables: Tables, store: Store, arguments: Arguments) -> No
 @_command(
     "build-master",
     _option("source", "whose master to build", choices=RAW_SOURCES),
-    _option("--fiscal-year", "the fiscal year whose quarters are labelled", type=int),
+    _FISCAL_YEAR,
     _option("--wide", "build the unparsed wide master instead, unless it exists", action="store_true"),
 )
 def _build_master(tables: Tables, store: Store, arguments: Arguments) -> None:
@@ -210,8 +211,7 @@ def _build_master(tables: Tables, store: Store, arguments: Arguments) -> None:
     if arguments.wide:
         build_wide_master(tables, store, arguments.source)
     else:
-        quarters = fiscal_year_quarters(arguments.fiscal_year) if arguments.fiscal_year else FISCAL_QUARTERS
-        build_master(tables, store, arguments.source, quarters)
+        build_master(tables, store, arguments.source, _fiscal_quarters(arguments))
 
 
 @_command("refresh-masters")
@@ -226,45 +226,68 @@ def _history(tables: Tables, store: Store, arguments: Arguments) -> None:
     write_value_history(tables, store)
 
 
-@_command("report", _QUARTER)
+@_command("report", *_RULES)
 def _report(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Publish the concordance report as CSV, and print where it is."""
-    publish_report(tables, store, arguments.rules)
+    publish_report(tables, store, _rules(tables, arguments))
     print(*report_table(store).folders())
 
 
-@_command("export", _QUARTER, _FORMAT)
+@_command("export", *_RULES, _FORMAT)
 def _export(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Export the fact rows behind the report, and print where they are."""
-    for name in export_indicator_rows(tables, store, arguments.rules, FORMATS[arguments.format]):
+    for name in export_indicator_rows(tables, store, _rules(tables, arguments), FORMATS[arguments.format]):
         print(*store.table(f"export/{name}").folders())
 
 
-@_command("refresh-all", _option("run_name", "give a stopped run's name to go on with it"), _QUARTER, *_EXTRACT_SCOPE)
+@_command(
+    "refresh-all",
+    _option("run_name", "give a stopped run's name to go on with it"),
+    *_RULES,
+    *_EXTRACT_SCOPE,
+    _FISCAL_YEAR,
+)
 def _refresh_all(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Run the loaders, both master builds and the report, and print where the report is."""
-    refresh_everything(tables, store, arguments.run_name, _filled_from(ExtractScope, arguments), arguments.rules)
+    scope, rules = _filled_from(ExtractScope, arguments), _rules(tables, arguments)
+    refresh_everything(tables, store, arguments.run_name, scope, rules, _fiscal_quarters(arguments))
     print(*report_table(store).folders())
 
 
-@_command("to-database", _ID_TABLE, _option("--append", "add to the table instead", action="store_true"))
+@_command(
+    "to-database",
+    _option("table", "what to copy", choices=UPSERT_KEYS),
+    _option("--mode", "what becomes of the rows there", choices=["replace", "append", "upsert"], default="replace"),
+)
 def _to_database(tables: Tables, store: Store, arguments: Arguments) -> None:
-    """Replace a table of the session's database with ours."""
-    rows, database = tables[arguments.table], configured_database(store.spark)
-    if arguments.append:
-        database.append(arguments.table, rows)
-    else:
-        transfer_table(rows, database, arguments.table, rows.columns[0])
+    """Write facts, a lookup or a master to the session's database, all or nothing."""
+    name, database = arguments.table, configured_database(store.spark)
+    upsert = partial(database.upsert, key=UPSERT_KEYS[name])
+    write = {"replace": database.replace, "append": database.append, "upsert": upsert}[arguments.mode]
+    write(name, tables[name] if name in SCHEMAS else store.table(name).read())
 
 
-@_command("from-database", _ID_TABLE, _option("--query", "SQL that gives the table's columns under our names"))
+@_command(
+    "from-database",
+    _option("table", "what to copy", choices=SCHEMAS),
+    _option("--query", "SQL that gives the table's columns under our names"),
+)
 def _from_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Copy a table of the session's database to a new Parquet folder, which other commands can start from."""
-    columns = columns_of(arguments.table)
-    query = arguments.query or f"SELECT * FROM {arguments.table}"
-    rows = configured_database(store.spark).read_query(store.spark, query, columns[0]).select(*columns)
-    typed = rows.to(StructType.fromDDL(SCHEMAS[arguments.table]))
-    typed.write.parquet(f"{store.root}/{arguments.table}.parquet")
+    rows = read_stored_table(store.spark, configured_database(store.spark), arguments.table, arguments.query)
+    rows.write.parquet(f"{store.root}/{arguments.table}.parquet")
+
+
+@_command("unused", _option("table", "a table of the store, by its folder's name"))
+def _unused(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Print the folders that a table no longer needs, for a retention policy to clear."""
+    print(*store.table(arguments.table).unused_folders(), sep="\n")
+
+
+@_command("absorb-stream")
+def _absorb_stream(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Upsert the values streamed since last time into the raw facts, so that masters and reports see them."""
+    absorb_streamed_values(tables, store)
 
 
 @_command(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import tomllib
+from collections.abc import Callable, Collection
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.jobs.bookkeeping import LAST_ID, last_id
 from tritally.operators.numbering import greatest_id, number_rows
-from tritally.operators.relations import join_null_safe, union_all
+from tritally.operators.relations import union_all
 from tritally.plans.requests import (
     EXTRACT_PATH,
     REQUEST_COLUMNS,
@@ -19,6 +21,7 @@ from tritally.plans.requests import (
     raw_feed_requests,
     request_path,
 )
+from tritally.presets import KHIS
 from tritally.session import checkpoint
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
@@ -26,89 +29,112 @@ from tritally.sources.extracts import page_entries
 from tritally.sources.fetch import CallPolicy, Transport, fetch_responses
 from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA, PAGE, is_usable, of_feed
 from tritally.sources.tables import Tables
+from tritally.sources.transport import Endpoint, EnvironmentCredentials, HttpTransport
 
 FEEDS = (DATA_VALUES, METADATA, ANALYTICS, EXTRACT)
 
-# An extract that still has full pages this far in is taken for a server that ignores the page number.
-RUNAWAY_PAGE = 10_000
+# Two requests are the same call if they go to the same address, whichever runs asked for them.
+_ADDRESS = ["source_system", "request_path"]
+_REPEATED_PAGE = "repeats the page before"
 
 
 def land_answers(
-    pages: DataFrame, landing: Table, transport: Transport, policy: CallPolicy = CallPolicy()
+    pages: DataFrame,
+    landing: Table,
+    transport: Transport,
+    policy: CallPolicy = CallPolicy(),
+    review: Callable[[DataFrame], DataFrame] = lambda answers: answers,
 ) -> DataFrame:
-    """Call each page, append its final answer to `landing` under a new `response_id`, and read those back.
+    """Call each page, append its final answer to `landing` under a new `response_id`, and read just those back.
 
-    The answers go from the calling task straight to the files, unparsed. A task that is lost calls its pages
+    The answers go from the calling task through `review` to the files. A task that is lost calls its pages
     again, but only one attempt's files are kept, so every page is landed once.
     """
+    version = landing.version()
     numbered = number_rows(pages, PAGE, "response_id", last_id(landing, "response_id"))
     wave_size = policy.concurrent_calls * policy.pages_per_task
     # Even without pages there is one wave, so that the table exists afterwards.
     for first in range(numbered.after + 1, numbered.last + 1, wave_size) or [numbered.after + 1]:
         wave = numbered.rows.where(F.col("response_id").between(first, first + wave_size - 1))
-        landing.append(fetch_responses(wave, transport, policy), {LAST_ID: numbered.last})
-    return landing.read().where(F.col("response_id") > numbered.after)
+        landing.append(review(fetch_responses(wave, transport, policy)), {LAST_ID: numbered.last})
+    return landing.read(since=version)
 
 
 def planned_requests(
     runs: DataFrame, tables: Tables, feeds: Collection[str] = FEEDS, settings: FeedSettings = FeedSettings()
 ) -> DataFrame:
-    """The distinct requests that the runs need from the given feeds, each with its number of `runs`."""
-    plans = [raw_feed_requests(runs, settings), extract_requests(runs, settings)]
+    """One request per address that the runs need from the given feeds, with its number of `runs`."""
+    of_runs = raw_feed_requests(runs, settings).unionByName(extract_requests(runs, settings))
+    plans = [of_runs.groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("runs"))]
     if ANALYTICS in feeds:
         plans.append(analytics_requests(runs, tables, settings))
-    wanted = union_all(plans).where(F.col("feed").isin(list(feeds)))
-    return wanted.groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("runs"))
+    return union_all(plans).where(F.col("feed").isin(list(feeds)))
 
 
 def _with_request_ids(requests: DataFrame, landing: Table) -> DataFrame:
     """A request that was landed before keeps its id, so that calling it again counts as a retry."""
     if not landing.exists():
         return number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id").rows
-    known = landing.read().where("page_no = 1").select("request_id", *REQUEST_COLUMNS).distinct()
-    matched = checkpoint(join_null_safe(requests, known, REQUEST_COLUMNS, "left"))
+    known = landing.read().where("page_no = 1").select("request_id", *_ADDRESS).distinct()
+    matched = checkpoint(requests.join(known, _ADDRESS, "left"))
     new = matched.where("request_id IS NULL").drop("request_id")
     numbered = number_rows(new, REQUEST_COLUMNS, "request_id", greatest_id(known, "request_id"))
     return numbered.rows.unionByName(matched.where("request_id IS NOT NULL"))
 
 
-def _next_pages(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The page after each extract page that came back full."""
-    return (
+def _page_digest() -> Column:
+    """A digest of an extract page's entries, leaving out whatever else its body says, such as its number."""
+    return F.sha1(F.get_json_object("body", "$.extract"))
+
+
+def _refuse_repeats(answers: DataFrame) -> DataFrame:
+    """A server that ignores the page number sends the same entries for ever. Such a page lands as a failed call."""
+    marked = answers.withColumn("repeats", F.isnotnull("previous_page") & (F.col("previous_page") == _page_digest()))
+    failed = {"body": "if(repeats, NULL, body)", "error_text": f"if(repeats, '{_REPEATED_PAGE}', error_text)"}
+    return marked.withColumns({name: F.expr(value) for name, value in failed.items()}).drop("repeats")
+
+
+def _next_pages(landed: DataFrame, first_pages: DataFrame) -> DataFrame:
+    """For the requests in `first_pages`, the page after each extract page that came back full."""
+    due = (
         of_feed(landed, EXTRACT)
         .where(page_entries() >= F.col("page_size"))
-        .select(*columns)
-        .withColumn("page_no", F.col("page_no") + 1)
-        .withColumn("request_path", request_path(EXTRACT_PATH))
+        .select("request_id", F.expr("page_no + 1 AS page_no"), _page_digest().alias("previous_page"))
     )
+    pages = first_pages.drop("page_no", "previous_page").join(due, "request_id")
+    return pages.withColumn("request_path", request_path(EXTRACT_PATH)).select(*first_pages.columns)
 
 
 def fetch_feeds(
-    requests: DataFrame,
-    store: Store,
-    transport: Transport,
-    policy: CallPolicy = CallPolicy(),
-    runaway_page: int = RUNAWAY_PAGE,
+    requests: DataFrame, store: Store, transport: Transport, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
     """Fetch `planned_requests` into the store's `api_responses`, and give the rows that this landed.
 
     All first pages are fetched together. Then every extract whose page came back full is asked for its next
-    page, until none is left. Raises rather than cut an extract short at `runaway_page`.
+    page, however many there are, until one is short, fails or only repeats the one before.
 
     A page that already has a usable answer in the store is not called again. So a second run finishes a stopped
     one and retries what failed, while fresh figures need a fresh store.
     """
     landing = store.table("api_responses")
-    last_before = last_id(landing, "response_id")
-    pages = _with_request_ids(requests, landing)
-    columns = pages.columns
+    version = landing.version()
+    pages = first_pages = _with_request_ids(requests, landing).withColumn("previous_page", F.lit(None).cast("string"))
     if landing.exists():
         earlier = landing.read()
-        further = _next_pages(earlier, columns).join(pages.select("request_id"), "request_id", "semi")
-        answered = earlier.where(is_usable()).select(*PAGE)
-        pages = checkpoint(pages.unionByName(further).join(answered, list(PAGE), "anti").select(*columns))
-    for _ in range(runaway_page):
-        pages = checkpoint(_next_pages(land_answers(pages, landing, transport, policy), columns))
+        due = first_pages.unionByName(_next_pages(earlier, first_pages))
+        pages = checkpoint(due.join(earlier.where(is_usable()), list(PAGE), "anti").select(*first_pages.columns))
+    while True:
+        pages = checkpoint(_next_pages(land_answers(pages, landing, transport, policy, _refuse_repeats), first_pages))
         if pages.isEmpty():
-            return landing.read().where(F.col("response_id") > last_before)
-    raise RuntimeError(f"{pages.count()} extracts still had full pages after {runaway_page} of them.")
+            return landing.read(since=version)
+
+
+def read_feed_settings(path: str | Path) -> tuple[FeedSettings, HttpTransport]:
+    """What a TOML file says to ask for, and the transport to the endpoints that it names."""
+    settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    endpoints = {
+        name: Endpoint(**endpoint | {"credentials": EnvironmentCredentials(*endpoint["credentials"])})
+        for name, endpoint in settings.pop("endpoints").items()
+    }
+    settings.setdefault("analytics_by_area", KHIS in settings.get("root_units", {}))
+    return FeedSettings(**settings), HttpTransport(endpoints)

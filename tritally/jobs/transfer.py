@@ -1,4 +1,4 @@
-"""Copying a table to a relational database, for teams whose store remains one."""
+"""Copying tables to and from a relational database, for teams whose store remains one."""
 
 from __future__ import annotations
 
@@ -6,13 +6,28 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, ORG_UNIT_KEY
+from tritally.schemas import FACT_KEY, SCHEMAS, columns_of
 from tritally.sources.database import Database
 from tritally.sources.tables import Tables
 
 # Session settings under this prefix are Spark JDBC options: `url`, `user`, `password` and so on.
 DATABASE_SETTINGS = "spark.tritally.database."
 
+# The tables that can go to a database, and the key on which each is upserted there.
+UPSERT_KEYS = {
+    "data_values": FACT_KEY,
+    "ndw_facts": ("ndw_id",),
+    "analytics_facts": ("fact_id",),
+    "load_ledger": ("attempt_id",),
+    "data_elements": ELEMENT_KEY,
+    "category_combos": COMBO_KEY,
+    "org_units": ORG_UNIT_KEY,
+    **{f"{system}_{kind}": ("data_id",) for system in ("khis", "datim") for kind in ("master", "wide_master")},
+}
+
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name."""
@@ -40,17 +55,16 @@ def trial_database(spark: SparkSession) -> Database:
 
 
 def transfer_table(rows: DataFrame, database: Database, table: str, id_column: str) -> DataFrame:
-    """Replace the database's `table` with `rows`, and scan it back in parallel ranges of `id_column`.
+    """Replace the database's `table` with `rows`, and scan it back in parallel ranges of `id_column`."""
+    database.replace(table, rows)
+    return database.read_table(rows.sparkSession, table, id_column)
 
-    A task that is lost just after its commit is run again and inserts its rows twice. The count shows that,
-    and the table is then loaded afresh; a second mismatch raises.
-    """
-    spark, expected = rows.sparkSession, rows.count()
-    for _ in range(2):
-        database.replace(table, rows)
-        if (arrived := database.row_count(spark, table)) == expected:
-            return database.read_table(spark, table, id_column)
-    raise RuntimeError(f"{table} holds {arrived} rows after {expected} were written.")
+
+def read_stored_table(spark: SparkSession, database: Database, name: str, query: str | None = None) -> DataFrame:
+    """One of the input tables from the database, typed as declared. `query` can give its columns our names."""
+    columns = columns_of(name)
+    rows = database.read_query(spark, query or f"SELECT * FROM {name}", columns[0]).select(*columns)
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def database_table_transfer(spark: SparkSession, data_dir: str) -> DataFrame:

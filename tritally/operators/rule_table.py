@@ -15,11 +15,37 @@ from tritally.functions.labels import matches_pattern
 from tritally.functions.values import leading_number
 from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, labelled_combos, labelled_elements
 from tritally.operators.relations import join_null_safe
-from tritally.presets import NDW, RAW_SOURCES
+from tritally.presets import NDW, RAW_SOURCES, IndicatorRule
 from tritally.sources.tables import Tables
 
 KIND = ("source_system", "data_element", "category_combo", "period_code")
 
+# Each rule of a report becomes an expression in its plan.
+MOST_REPORT_RULES = 1000
+
+
+def stored_rules(tables: Tables) -> tuple[IndicatorRule, ...]:
+    """The rows of `indicator_rules` as the definitions of a report or an export."""
+    rows = tables["indicator_rules"].orderBy("rule_id").take(MOST_REPORT_RULES + 1)
+    if len(rows) > MOST_REPORT_RULES:
+        raise ValueError(f"A report takes up to {MOST_REPORT_RULES} rules; `rule_table_totals` takes any number.")
+
+    def listed(texts: list[str | None] | None) -> tuple[str, ...] | None:
+        return None if texts is None else tuple(text.upper() for text in texts if text is not None)
+
+    return tuple(
+        IndicatorRule(
+            row.source_system,
+            row.indicator_label,
+            form_codes=listed(row.form_codes),
+            element_like=row.element_like,
+            program_like=row.program_like,
+            hiv_status=row.hiv_status,
+            periods=listed(row.periods),
+        )
+        for row in rows
+    )
+
 
 def of_raw_sources(rows: DataFrame) -> DataFrame:
     """The KHIS and DATIM rows of a table."""

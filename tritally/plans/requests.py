@@ -10,10 +10,11 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tritally.operators.relations import join_null_safe
+from tritally.operators.relations import broadcast_if_small, join_null_safe
 from tritally.plans.windows import accepted_runs, calendar_months, stepped_months
 from tritally.plans.work import FETCH, RUN_CHOICES, work_grid
 from tritally.presets import DATIM, KHIS, NDW, RAW_SOURCES, WAREHOUSE_INDICATORS
+from tritally.schemas import UNIT
 from tritally.sources.analytics import ELEMENT_SEPARATOR
 from tritally.sources.metadata import LOOKUPS
 from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA
@@ -31,6 +32,7 @@ ANALYTICS_PATH = (
     "&displayProperty=NAME&showHierarchy=true&tableLayout=true&columns=dx;pe&rows=ou"
     "&hideEmptyRows=true&paging=false"
 )
+AREA_ANALYTICS_PATH = ANALYTICS_PATH.replace("LEVEL-5;", "LEVEL-5;{area_unit}")
 EXTRACT_PATH = (
     "/api/Dataset/v2?pageNumber={page_no}&pageSize={page_size}&code=DEA&name=DataExchange"
     "&indicatorName={subject}&period={period_code}"
@@ -43,13 +45,16 @@ DATA_SETS = {KHIS: ("CT", "PMTCT", "HIV_TB"), DATIM: ("facility", "community")}
 REQUEST_COLUMNS = """
     source_system feed subject area_unit period_code start_date end_date page_no page_size request_path""".split()
 
+# Runs that agree on these need the same analytics elements.
+_ALIKE = [*RUN_CHOICES, "period_code"]
+
 
 @dataclass(frozen=True)
 class FeedSettings:
     """What an installation asks for, in each system's own ids.
 
-    Data values and org units are requested once for each of `root_units`. A body has to fit in one row, so
-    list a large country's areas there rather than the country.
+    Data values and org units are requested once for each of `root_units`, and with `analytics_by_area` so are the
+    analytics tables. A body has to fit in one row, so list a large country's areas there rather than the country.
     """
 
     data_sets: Mapping[str, Sequence[str]] = field(default_factory=DATA_SETS.copy)
@@ -57,6 +62,7 @@ class FeedSettings:
     indicators: Sequence[str] = WAREHOUSE_INDICATORS
     page_size: int = 5000
     elements_per_request: int = 5
+    analytics_by_area: bool = False
 
     def __post_init__(self):
         if any(isinstance(ids, str) for ids in (*self.data_sets.values(), *self.root_units.values(), self.indicators)):
@@ -73,13 +79,13 @@ def request_path(template: str) -> Column:
     return F.concat(*parts)
 
 
-def _as_requests(rows: DataFrame) -> DataFrame:
-    """`run_id` and the `REQUEST_COLUMNS`, with nulls for the ones that a feed has no use for."""
+def _as_requests(rows: DataFrame, origin: str = "run_id") -> DataFrame:
+    """The `origin` column and the `REQUEST_COLUMNS`, with nulls for the ones that a feed has no use for."""
     optional = {"area_unit": "string", "period_code": "string", "page_size": "int"}
     unused = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
     dated = F.col("feed").isin(DATA_VALUES, ANALYTICS)
     dates = {"start_date": F.when(dated, rows.window_start), "end_date": F.when(dated, rows.window_end)}
-    return rows.withColumns({**unused, **dates, "page_no": F.lit(1)}).select("run_id", *REQUEST_COLUMNS)
+    return rows.withColumns({**unused, **dates, "page_no": F.lit(1)}).select(origin, *REQUEST_COLUMNS)
 
 
 def raw_feed_requests(runs: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
@@ -112,33 +118,52 @@ def extract_requests(runs: DataFrame, settings: FeedSettings = FeedSettings()) -
     )
 
 
-def element_batches(runs: DataFrame, tables: Tables, settings: FeedSettings = FeedSettings()) -> DataFrame:
-    """Each run's outstanding elements of each month, cut in sheet order into batches with their path.
-
-    Runs that made the same choices get the same batches in a month. So the batches are formed once for each
-    such group and then joined to the runs, and the grid of all runs is never built or shuffled.
-    """
-    months = stepped_months(runs)
-    group = [*RUN_CHOICES, "period_code"]
+def _in_batches(units: DataFrame, group: Sequence[str], size: int, *summaries: Column) -> DataFrame:
+    """Cut each group's elements, in sheet order, into batches that are named by their `subject`."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy("row_no"))
     in_sheet_order = F.sort_array(F.collect_list(F.struct("row_no", "data_element")))["data_element"]
-    batches = (
-        work_grid(months.select(*group).distinct(), tables)
-        .where(F.col("decision") == FETCH)
-        .withColumn("batch_no", F.ceil(place / settings.elements_per_request).cast("int"))
+    return (
+        units.withColumn("batch_no", F.ceil(place / size).cast("int"))
         .groupBy(*group, "batch_no")
         .agg(
             F.count("*").cast("int").alias("element_count"),
             F.array_join(in_sheet_order, ELEMENT_SEPARATOR).alias("subject"),
+            *summaries,
         )
     )
-    return join_null_safe(months, batches, group).withColumn("request_path", request_path(ANALYTICS_PATH))
+
+
+def element_batches(runs: DataFrame, tables: Tables, settings: FeedSettings = FeedSettings()) -> DataFrame:
+    """Each run's outstanding elements of each month, cut in sheet order into batches with their path.
+
+    Runs that made the same choices get the same batches in a month. So the batches are formed once for each
+    such group and then joined to the runs, and the grid of all runs is never built or shuffled.
+    """
+    months = stepped_months(runs)
+    wanted = work_grid(months.select(*_ALIKE).distinct(), tables).where(F.col("decision") == FETCH)
+    batches = broadcast_if_small(_in_batches(wanted, _ALIKE, settings.elements_per_request))
+    return join_null_safe(months, batches, _ALIKE).withColumn("request_path", request_path(ANALYTICS_PATH))
 
 
 def analytics_requests(runs: DataFrame, tables: Tables, settings: FeedSettings = FeedSettings()) -> DataFrame:
-    """For each accepted run, one request per month and batch of outstanding elements."""
-    batches = element_batches(runs, tables, settings)
-    return _as_requests(batches.withColumns({"source_system": F.lit(KHIS), "feed": F.lit(ANALYTICS)}))
+    """The requests that serve all accepted runs together, so that no element is asked for twice in a month.
+
+    A request carries the span of the dates of its runs, and as `runs` the most that want one of its elements.
+    """
+    span = F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end")
+    months = stepped_months(runs).groupBy(*_ALIKE).agg(*span, F.count("*").alias("runs"))
+    wanted = work_grid(months, tables).where(F.col("decision") == FETCH)
+    first_row = F.min("row_no").alias("row_no")
+    listed_once = wanted.groupBy(*months.columns, "data_element").agg(first_row)
+    units = listed_once.groupBy(*UNIT).agg(first_row, *span, F.sum("runs").alias("runs"))
+    batches = _in_batches(units, ["period_code"], settings.elements_per_request, *span, F.max("runs").alias("runs"))
+
+    if settings.analytics_by_area:
+        areas = F.from_json(F.lit(json.dumps(list(settings.root_units.get(KHIS, ())))), "array<string>")
+        batches = batches.withColumn("area_unit", F.explode(areas))
+    path = request_path(AREA_ANALYTICS_PATH if settings.analytics_by_area else ANALYTICS_PATH)
+    named = batches.withColumns({"source_system": F.lit(KHIS), "feed": F.lit(ANALYTICS), "request_path": path})
+    return _as_requests(named, "runs")
 
 
 def feed_request_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -1,13 +1,28 @@
-"""Reading and writing relational tables over JDBC, in parallel."""
+"""Reading and writing relational tables over JDBC, in parallel.
+
+Rows never go straight into a table that others read. The executors fill a staging table, whose count is checked, and
+one transaction then moves them over. A write that fails leaves the table as it was.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import string
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+# Digits and lower-case letters come in this order in every collation.
+_TEXT_BOUNDS = string.digits + string.ascii_lowercase
+_STAGING_ATTEMPTS = 2
 
 
 @dataclass(frozen=True)
@@ -24,24 +39,44 @@ class Database:
     batch_rows: int = 10_000
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create the table anew and load `rows`. A failed write raises; running it again starts afresh."""
-        self._write(table, rows, "overwrite")
+        """Make `rows` the whole table. It is created if absent, or if it has other columns."""
+        with self._staged(table, rows) as staging:
+            if self._columns_of(rows.sparkSession, table) not in (None, set(rows.columns)):
+                self._run(rows.sparkSession, f"DROP TABLE {table}")
+            self._publish(staging, table, rows, f"DELETE FROM {table}")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows`, creating the table if it is absent. Each task commits by itself; a failure raises."""
-        self._write(table, rows, "append")
+        """Add `rows` exactly once, creating the table if it is absent."""
+        with self._staged(table, rows) as staging:
+            self._publish(staging, table, rows)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add `rows` in place of the stored ones with the same `key`, in which null equals null."""
+        null_counts = rows.select(*(F.count_if(F.isnull(name)) for name in key)).first()
+
+        def same(name: str, has_nulls: bool) -> str:
+            old, new = (self._comparable(rows, name, f"{side}.") for side in (table, "staged"))
+            return f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" if has_nulls else f"{old} = {new}"
+
+        with self._staged(table, rows) as staging:
+            match = f"SELECT 1 FROM {staging} staged WHERE {' AND '.join(map(same, key, null_counts))}"
+            self._publish(staging, table, rows, f"DELETE FROM {table} WHERE EXISTS ({match})")
 
     def read_table(self, spark: SparkSession, table: str, split_column: str) -> DataFrame:
-        """Scan a table in equal ranges of an integer column. Rows with a null there are read too."""
-        quote = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
-        column = quote + split_column.replace(quote, 2 * quote) + quote
-        low, high = self._ask(spark, f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}")
+        """Scan a table in ranges of an integer or a text column. Rows with a null there are read too."""
         reader = self._reader(spark).option("dbtable", table)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_column, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return reader.load()
+        whole = reader.load()
+        column = self._comparable(whole, split_column)
+        if isinstance(whole.schema[split_column].dataType, StringType):
+            text, step = f"LOWER(COALESCE({column}, ''))", -(-len(_TEXT_BOUNDS) // self.connections)
+            reached = ["1 = 1", *(f"{text} >= '{bound}'" for bound in _TEXT_BOUNDS[step::step]), "1 = 0"]
+            ranges = [f"{low} AND NOT ({high})" for low, high in pairwise(reached)]
+            return reader.jdbc(self.url, table, predicates=ranges)
+        low, high = self._ask(spark, f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}")
+        if low is None:
+            return whole
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return reader.load(partitionColumn=split_column, **ranges)
 
     def read_query(self, spark: SparkSession, query: str, split_column: str) -> DataFrame:
         """Scan the result of a query, written in the database's own dialect, like a table."""
@@ -58,6 +93,71 @@ class Database:
         defaults = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**defaults | dict(self.options))
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+    def _quoted(self, name: str) -> str:
+        quote = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
+        return quote + name.replace(quote, 2 * quote) + quote
+
+    def _comparable(self, rows: DataFrame, name: str, prefix: str = "") -> str:
+        """A column as a condition can use it. Derby gets text as large objects, which it cannot compare."""
+        column = prefix + self._quoted(name)
+        is_large = self.url.startswith("jdbc:derby:") and isinstance(rows.schema[name].dataType, StringType)
+        return f"CAST({column} AS VARCHAR(32672))" if is_large else column
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
         defaults = {"url": self.url, "dbtable": table, "batchsize": self.batch_rows}
-        rows.repartition(self.connections).write.save(format="jdbc", mode=mode, **defaults | dict(self.options))
+        rows.repartition(self.connections).write.save(format="jdbc", mode="append", **defaults | dict(self.options))
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table that holds exactly `rows`, for as long as it is needed.
+
+        A task that is lost just after its commit is run again and inserts its rows twice. The count shows that, and
+        the rows are then staged afresh; a second mismatch raises.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+            try:
+                self._insert(staging, rows)
+                if (arrived := self.row_count(spark, staging)) == expected:
+                    yield staging
+                    return
+            finally:
+                if self._columns_of(spark, staging):
+                    self._run(spark, f"DROP TABLE {staging}")
+        raise RuntimeError(f"The staging table of {table} holds {arrived} rows after {expected} were written.")
+
+    def _publish(self, staging: str, table: str, rows: DataFrame, *first: str) -> None:
+        """Create the table if it is absent; then run some statements and copy the staged rows, all or nothing."""
+        self._insert(table, rows.limit(0))
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self._run(rows.sparkSession, *first, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
+    def _columns_of(self, spark: SparkSession, table: str) -> set[str] | None:
+        """The names of a table's columns, or None if there is no such table."""
+        with self._statement(spark) as statement:
+            try:
+                described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return None
+            return {described.getColumnLabel(number + 1) for number in range(described.getColumnCount())}
+
+    def _run(self, spark: SparkSession, *changes: str) -> None:
+        with self._statement(spark) as statement:
+            for change in changes:
+                statement.executeUpdate(change)
+            statement.getConnection().commit()
+
+    @contextmanager
+    def _statement(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement in a transaction of its own, connected the way Spark connects. It rolls back by default."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": "none", **self.options})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+        finally:
+            connection.rollback()
+            connection.close()

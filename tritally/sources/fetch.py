@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tritally.functions.bodies import is_json_object
+from tritally.session import ship_library
 
 ANSWER_SCHEMA = """
     calls int, backoff_seconds double, fetched_at timestamp_ntz, elapsed_ms int, http_status int,
@@ -110,6 +111,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
         if answered:
             yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 
+    ship_library(requests.sparkSession)
     return requests.repartition(policy.concurrent_calls).mapInArrow(answer_batches, schema)
 
 
