@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NO_BROADCASTS, fact, frame, session_settings, tables_of, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.conftest import data_folder
 from tests.hostile import hostile_rows
 from tritally.models import forecast, imputation, raking, risk, sampling, segments, sources, suspicion
 from tritally.specs import sql_spec
@@ -119,25 +121,29 @@ def test_imputation_ignores_a_doubled_month_and_is_never_negative(spark):
     assert_same_rows(rows_of(imputation.fill_gaps(series)), expected)
 
 
-def test_risk_tells_later_discordant_sites_from_the_others(spark, sample_data):
-    found = risk.discordance_risk_model(spark, sample_data)
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
+def test_risk_tells_later_discordant_sites_from_the_others(spark, name):
+    if not os.path.isdir(folder := data_folder(name)):
+        pytest.skip("the tables with nulls and repeats are not beside the others")
+    found = risk.discordance_risk_model(spark, folder)
     rest = "WHERE indicator = 'TX_CURR' AND period_code > '202406' AND discordant IS NOT NULL"
-    expected = select("site_code, period_code, discordant", "monthly_concordance", sample_data, rest)
+    expected = select("site_code, period_code, discordant", "monthly_concordance", folder, rest)
     assert_same_rows(rows_of(found, *expected.columns), expected.values.tolist())
 
     scored = rows_of(found, "discordant", "risk")
     bad, good = (np.array([value for label, value in scored if label is wanted]) for wanted in (True, False))
     assert np.mean((bad[:, None] > good) + 0.5 * (bad[:, None] == good)) >= 0.8
     assert all(0 <= value <= 1 for _, value in scored)
-    assert rows_of(risk.discordance_risk_model(spark, sample_data)) == rows_of(found)
+    if name == "sf0.01":
+        assert rows_of(risk.discordance_risk_model(spark, folder)) == rows_of(found)
 
 
-def test_a_months_features_do_not_see_that_month(spark):
+def test_a_months_features_see_all_earlier_months_but_not_that_one(spark):
     schema = "site_code string, month int, khis double, ndw double, discordant boolean, period_code string"
 
     def features(third_month: float) -> list:
-        counts = [100, 80, third_month, 100]
-        months = frame(spark, schema, [("1", n, 100, ndw, ndw < 90, str(n)) for n, ndw in enumerate(counts)])
+        counts = {0: 100, 1: 80, 2: third_month, 16: 100}
+        months = frame(spark, schema, [("1", n, 100, ndw, ndw < 90, f"{n:02}") for n, ndw in counts.items()])
         return [row.features for row in risk.risk_examples(months).orderBy("period_code").collect()]
 
     agreeing, short = features(100), features(10)
@@ -207,7 +213,10 @@ def test_planted_reports_score_highest(spark):
     ]
     odd = [
         fact(-1, "1e999", source_system="DATIM", period_code="2024Q2", attribute_combo=None),
-        fact(-2, period_code=""),
+        fact(-2, period_code="", source_system="DATIM"),
+        fact(-3, period_code=None, source_system="DATIM"),
+        # These two are alike, but a quarter lies between them.
+        *(fact(-3 - quarter, period_code=f"2024Q{quarter}", source_system="DATIM") for quarter in (1, 3)),
     ]
     warehouse = {"period_code": "202406", "indicator_name": "TXCURR", "reported": sum(usual)}
     tables = tables_of(
@@ -219,7 +228,9 @@ def test_planted_reports_score_highest(spark):
     )
     scored = suspicion.score_reports(tables).orderBy(F.desc("score")).collect()
 
-    assert len(scored) == len(reports) + 1 and all(0 <= row.score < math.inf for row in scored)
+    assert len(scored) == len(reports) + len(odd) and all(0 <= row.score < math.inf for row in scored)
+    assert {row.period_code for row in scored if row.invalid_period} == {"", None}
+    assert not any(row.copied for row in scored if row.source_system == "DATIM")
     planted = {
         "0": ("round_numbers", "uniform_values"),
         "1": ("copied", "rushed"),

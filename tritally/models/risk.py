@@ -12,12 +12,12 @@ from tritally.presets import TX_CURR
 from tritally.session import checkpoint, scratch_folder
 from tritally.sources.tables import DataDir, Tables
 
-_HISTORY_MONTHS = 12
 # A gap of twice the threshold says all there is to say; a tenfold typing error should not say more.
 _GAP_CAP = 0.2
 # A short memory sees a spell of under-reporting, and a long one the site's habits.
 _MONTHLY_DECAYS = (0.3, 0.8)
-_REGULARISATION = 0.01
+# The features overlap much, and ranked held-back training months best when shrunk this hard.
+_REGULARISATION = 0.5
 
 
 def _recent_mean(of: str, decay: float) -> str:
@@ -27,11 +27,12 @@ def _recent_mean(of: str, decay: float) -> str:
 
 
 def risk_examples(months: DataFrame) -> DataFrame:
-    """The `monthly_sums` of one indicator that have a verdict, with `features` from earlier months alone."""
-    earlier = Window.partitionBy("site_code").orderBy("month").rangeBetween(-_HISTORY_MONTHS, -1)
+    """The `monthly_sums` of one indicator that have a verdict, with `features` from all earlier months and no other."""
+    earlier = Window.partitionBy("site_code").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
     directions = ("greatest(-past.gap, 0)", "greatest(past.gap, 0)")
     features = [
         *(_recent_mean(direction, decay) for direction in directions for decay in _MONTHLY_DECAYS),
+        "discordance_rate",
         "typical_gap",
         "ln(1 + least(greatest(typical_size, 0), 1e9))",
         "1 / (1 + size(history))",
@@ -43,6 +44,7 @@ def risk_examples(months: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "history": F.collect_list(F.struct("month", "gap")).over(earlier),
+                "discordance_rate": F.avg(F.col("discordant").cast("double")).over(earlier),
                 "typical_gap": F.percentile(F.abs("gap"), 0.5).over(earlier),
                 "typical_size": F.percentile("khis", 0.5).over(earlier),
             }

@@ -6,6 +6,8 @@ other reports: the smaller the share that show the sign at least as strongly, th
 habit that everyone has, such as a nightly bulk import, costs nothing. The score adds up the surprises, as in
 Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions" (2022).
 
+A report whose period is missing or junk is scored too: that is a sign itself, and those that need a calendar are 0.
+
 A high score is a reason to look at the paper register, not evidence of anything.
 """
 
@@ -14,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tritally.functions.periods import closing_month_number, fiscal_quarter_code, period_end
+from tritally.functions.periods import closing_month_number, fiscal_quarter_code, is_quarter, period_end
 from tritally.functions.values import leading_number, value_class
 from tritally.operators.concordance import quarterly_sums
 from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
-from tritally.operators.relations import broadcast_if_small
+from tritally.operators.relations import broadcast_if_small, join_null_safe, join_salting_hot_keys
 from tritally.presets import DATIM, KHIS
-from tritally.session import checkpoint, run_together
+from tritally.session import checkpoint, materialize, run_together
 from tritally.sources.tables import DataDir, Tables
 
 _REPORTER = [*ORG_UNIT_KEY, "attribute_combo"]
@@ -32,6 +34,8 @@ SIGNS = {
     # Different elements and age groups all have about the same count.
     "uniform_values": "if(entries >= 5 AND mean_value >= 5, 1 - value_spread / mean_value, 0)",
     "unreadable_values": "odd_texts / (entries + 4)",
+    "invalid_period": "if(month IS NULL, 1, 0)",
+    # The same entries as in the period just before.
     "copied": "if(repeats_previous, entries / 20, 0)",
     "entered_early": "-delay_days / 30",
     "entered_late": "(delay_days - 45) / 180",
@@ -51,6 +55,9 @@ _STEPS = 50
 def _report_summaries(facts: DataFrame) -> DataFrame:
     """One row per report, with what the signs are measured from. Every aggregate has a fixed size."""
     history = Window.partitionBy(*_REPORTER)
+    in_order = history.orderBy(is_quarter("period_code"), "month")
+    months = F.when(is_quarter("period_code"), 3).otherwise(1)
+    period_before = F.when(F.isnotnull("month"), F.struct("fingerprint", (F.col("month") - months).alias("month")))
     # Keeps an absurd value, such as 1e999, from overflowing the sums.
     bounded = "if(value IS NULL, NULL, least(abs(value), 1e9))"
     summaries = {
@@ -73,32 +80,34 @@ def _report_summaries(facts: DataFrame) -> DataFrame:
         .groupBy(*_REPORTER, "period_code")
         .agg(*(F.expr(f"{summary} AS {name}") for name, summary in summaries.items()))
         .withColumn("month", closing_month_number("period_code"))
-        .where("month IS NOT NULL")
         .withColumns(
             {
                 "delay_days": F.datediff("begun_on", period_end("period_code")),
                 "fiscal_quarter": fiscal_quarter_code(F.expr("month DIV 3")),
-                "repeats_previous": F.col("fingerprint") == F.lag("fingerprint").over(history.orderBy("month")),
+                "repeats_previous": F.lag(F.struct("fingerprint", "month")).over(in_order) == period_before,
                 "shift": F.col("volume") - F.median("volume").over(history),
             }
         )
     )
 
 
-def _source_gaps(tables: Tables) -> DataFrame:
-    """Per system, site and quarter, the mean relative distance of its indicators to the nearest other system."""
+def _units_with_gaps(tables: Tables) -> DataFrame:
+    """The org units with `source_gaps`: by quarter, their site's mean relative distance to the nearest other system."""
 
     def nearest(own: str, *others: str) -> str:
         distances = (f"abs({own} - {other}) / (abs({own}) + abs({other}) + 20)" for other in others)
         return f"least({', '.join(distances)})"
 
     both = f"'{KHIS}', {nearest('khis', 'datim', 'ndw')}, '{DATIM}', {nearest('datim', 'khis', 'ndw')}"
-    return (
+    gaps = (
         quarterly_sums(tables)
         .selectExpr("site_code", "fiscal_quarter", f"stack(2, {both}) AS (source_system, gap)")
         .groupBy("source_system", "site_code", "fiscal_quarter")
-        .agg(F.avg("gap").alias("source_gap"))
+        .agg(F.avg("gap").alias("gap"))
+        .groupBy("source_system", "site_code")
+        .agg(F.expr("map_from_entries(collect_list((fiscal_quarter, gap))) AS source_gaps"))
     )
+    return join_salting_hot_keys(labelled_org_units(tables), gaps, ["source_system", "site_code"], "org_unit")
 
 
 def _learn_surprises(reports: DataFrame) -> DataFrame:
@@ -117,18 +126,18 @@ def _learn_surprises(reports: DataFrame) -> DataFrame:
 
 def score_reports(tables: Tables) -> DataFrame:
     """Each report's `score`, the surprise that each sign adds to it, and the `main_sign` among them."""
-    summaries, gaps = run_together(
+    summaries, units = run_together(
         tables.spark,
         lambda: checkpoint(_report_summaries(tables["data_values"])),
-        lambda: checkpoint(_source_gaps(tables)),
+        lambda: materialize(_units_with_gaps(tables)),
     )
     peers = summaries.groupBy(*_PERIOD).agg(F.expr("avg(greatest(least(shift, 1), -1)) AS peer_shift"))
     steps = (f"CAST({_STEPS} * greatest(least(coalesce({sign}, 0), 1), 0) AS int)" for sign in SIGNS.values())
     described = [*_REPORTER, "period_code", "site_code", "entries"]
+    with_peers = join_null_safe(summaries, broadcast_if_small(peers), _PERIOD)
     reports = checkpoint(
-        summaries.join(broadcast_if_small(peers), _PERIOD)
-        .join(labelled_org_units(tables), ORG_UNIT_KEY, "left")
-        .join(gaps, ["source_system", "site_code", "fiscal_quarter"], "left")
+        join_salting_hot_keys(with_peers, units, ORG_UNIT_KEY, "attribute_combo, period_code")
+        .withColumn("source_gap", F.try_element_at("source_gaps", "fiscal_quarter"))
         .selectExpr(*described, f"array({', '.join(steps)}) AS steps")
     )
     surprises = [f"learnt[{n * (_STEPS + 1)} + steps[{n}]] AS {sign}" for n, sign in enumerate(SIGNS)]
