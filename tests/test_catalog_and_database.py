@@ -19,12 +19,12 @@ def test_a_sheet_saved_by_a_spreadsheet_program_is_imported(spark, tmp_path):
     lines = [
         "\ufeffDataset ;Notes;\tProgram Area;Data Element Code; Data Element Name\u00a0;KHIS UID;Row",
         'Ver.2024;x; Testing ;"";"Slips; ""blue""\nsecond line – café";b;10',
-        ";;;;Heading;;9",
+        ';"ends\r";5" disk;"x\r\ny\r";Heading;;9',
         "#old;;;C\\;;b;100",
     ]
     (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
     assert rows_of(read_catalog(spark, str(tmp_path / "sheet.csv"), separator=";")) == [
-        (9, 1, None, "Heading", None, None, None),
+        (9, 1, None, "Heading", "x\r\ny\r", '5" disk', None),
         (10, 2, "b", 'Slips; "blue"\nsecond line – café', None, " Testing ", "Ver.2024"),
         (100, 3, "b", None, "C\\", None, "#old"),
     ]
@@ -48,7 +48,7 @@ def test_a_sheet_without_each_header_once_is_refused(spark, tmp_path, text):
 @pytest.mark.parametrize("line", ["first,a,,,,\n", "1,a,too,many,cells,in,it\n"])
 def test_a_line_that_does_not_fit_fails_the_import(spark, tmp_path, line):
     (tmp_path / "sheet.csv").write_text(HEADER + line)
-    with pytest.raises(Exception, match="no whole number|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="no whole number|does not fit"):
         read_catalog(spark, str(tmp_path))
 
 
@@ -77,13 +77,34 @@ def test_appending_and_reading_a_query(spark, rows):
         database.append("names", rows.withColumnRenamed("name", "other"))
 
 
-def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, rows):
+def test_a_failed_write_keeps_the_old_table(spark, rows):
     class Stuttering(Database):
-        def replace(self, table, rows):
-            super().replace(table, rows.union(rows.limit(1)))
+        """Every write acts as if one of its tasks had run twice."""
 
-    with pytest.raises(RuntimeError, match="holds 8 rows after 7"):
-        transfer_table(rows, Stuttering(trial_database(spark).url), "names", "row_id")
+        def _insert(self, table, rows):
+            super()._insert(table, rows.union(rows.limit(1)))
+
+    database = trial_database(spark)
+    database.replace("names", rows)
+    with pytest.raises(RuntimeError, match="holds 3 rows after 2"):
+        Stuttering(database.url).append("names", rows.limit(2))
+    with pytest.raises(Exception, match="on fire"):
+        database.replace("names", rows.selectExpr("row_id", "if(row_id = 7, raise_error('on fire'), name) AS name"))
+    # Only the last step fails here: the database cannot copy a date into the column of numbers.
+    with pytest.raises(Exception, match="BIGINT"):
+        database.replace("names", rows.selectExpr("current_date() AS row_id", "name"))
+    assert rows_of(database.read_table(spark, "names", "row_id")) == rows_of(rows)
+    assert database.row_count(spark, "SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 1
+
+
+def test_an_upsert_matches_text_and_null_keys_and_text_splits_a_scan(spark):
+    schema, database = "unit string, combo string, n int", trial_database(spark)
+    stored = [("A1", None, 1), ("A1", "x", 2), ("z9", "x", 3), ("", "x", 4), (None, "x", 5)]
+    database.upsert("facts", frame(spark, schema, stored), ["unit", "combo"])
+    database.upsert("facts", frame(spark, schema, [("A1", None, 6), ("é", "x", 7)]), ["unit", "combo"])
+    scanned = database.read_table(spark, "facts", "unit")
+    assert rows_of(scanned, "n") == [(n,) for n in range(2, 8)]
+    assert scanned.rdd.getNumPartitions() == database.connections
 
 
 def test_the_session_names_the_database_and_its_secrets_stay_out_of_sight(spark):

@@ -10,7 +10,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import tritally
 from tests.builders import NO_BROADCASTS, session_settings, write_tables
 from tests.compare import assert_matches_sql
 from tests.hostile import hostile_rows
@@ -32,9 +31,13 @@ WITHOUT_SQL = {
 # The hostile tables are read in a time zone with daylight saving, and as if nothing fitted a broadcast.
 HOSTILE_SESSION = {"spark.sql.session.timeZone": "America/New_York"} | NO_BROADCASTS
 
+PACKAGES = ("audits", "jobs", "models", "plans", "reports", "sources", "streaming")
+
 
 def _all_queries() -> dict[str, Callable]:
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(tritally.__path__, "tritally."))
+    packages = (importlib.import_module(f"tritally.{name}") for name in PACKAGES)
+    listed = (found for package in packages for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    modules = (importlib.import_module(found.name) for found in listed)
     return {
         name: function
         for module in modules

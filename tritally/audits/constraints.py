@@ -10,10 +10,27 @@ from pyspark.sql import functions as F
 from tritally.operators.constraints import any_null, any_too_long, not_among
 from tritally.operators.ledger import COMPLETED, FAILED
 from tritally.operators.relations import union_all
-from tritally.schemas import FACILITY_UNIT, FACT_KEY, SHORT_FACT_KEY, UNIT
+from tritally.schemas import BREAKDOWN, FACILITY_UNIT, FACT_KEY, SHORT_FACT_KEY, UNIT
 from tritally.sources.analytics import LENGTH_LIMITS, REQUIRED_COLUMNS
 from tritally.sources.tables import DataDir, Tables
 
+# The most characters that the text columns hold. A comment is limited in bytes instead.
+_LENGTH_LIMITS = {
+    "data_values": {
+        "period_code": 50,
+        **dict.fromkeys(("data_element", "org_unit", *BREAKDOWN, "value_text", "stored_by"), 255),
+    },
+    "analytics_facts": LENGTH_LIMITS,
+    "ndw_facts": {
+        "period_code": 6,
+        "report_month": 2,
+        "report_year": 4,
+        **dict.fromkeys(("site_code", "facility_name", "county_name", "program_name", "indicator_name"), 255),
+    },
+    "load_ledger": {"data_element": 50, "period_code": 6},
+}
+_COMMENT_BYTES = 65_535
+
 
 def _broken(rows: DataFrame, id_column: str, breaches: Mapping[str, Column]) -> DataFrame:
     flags = [breach.alias(name) for name, breach in breaches.items()]
@@ -38,13 +55,14 @@ def _repeated(rows: DataFrame, id_column: str, key: Sequence[str]) -> DataFrame:
 def stored_constraint_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per table and broken constraint, how many rows would be refused, and the id of the latest of them."""
     tables = Tables(spark, data_dir)
-    long_period = any_too_long({"period_code": LENGTH_LIMITS["period_code"]})
-    unknown_status = not_among("load_status", (COMPLETED, FAILED))
+    unknown = not_among("load_status", (COMPLETED, FAILED))
+    too_long = {name: any_too_long(limits) for name, limits in _LENGTH_LIMITS.items()}
+    long_comment = F.octet_length("comment_text") > _COMMENT_BYTES
     breaches = {
-        "data_values": {"missing": any_null(*SHORT_FACT_KEY)},
-        "analytics_facts": {"missing": any_null(*REQUIRED_COLUMNS), "length": any_too_long(LENGTH_LIMITS)},
-        "ndw_facts": {"length": long_period},
-        "load_ledger": {"missing": any_null(*UNIT), "length": long_period, "unknown_status": unknown_status},
+        "data_values": {"missing": any_null(*SHORT_FACT_KEY), "length": too_long["data_values"] | long_comment},
+        "analytics_facts": {"missing": any_null(*REQUIRED_COLUMNS), "length": too_long["analytics_facts"]},
+        "ndw_facts": {"length": too_long["ndw_facts"]},
+        "load_ledger": {"missing": any_null(*UNIT), "length": too_long["load_ledger"], "unknown_status": unknown},
     }
     unique_keys = {"data_values": FACT_KEY, "analytics_facts": FACILITY_UNIT}
 

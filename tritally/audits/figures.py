@@ -11,7 +11,7 @@ from tritally.functions.values import leading_number
 from tritally.operators.concordance import REPORT_KEY
 from tritally.operators.indicators import select_raw_facts, site_values
 from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
-from tritally.presets import KHIS, REPORT_MONTHS, REPORT_RULES, rules_of
+from tritally.presets import COMPARED_SOURCES, KHIS, REPORT_MONTHS, REPORT_RULES, rules_of
 from tritally.schemas import FACT_KEY
 from tritally.sources.tables import DataDir, Tables
 
@@ -49,12 +49,17 @@ def unlinked_volume_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each system's indicator total the report can really compare.
 
     The report drops what has `no_code`, and lumps together the sites that share a `placeholder_code`, empty
-    or all zeros. An `unmatched` code has that indicator in this one system only.
+    or all zeros. Every ratio is taken against KHIS, so a figure is `matched` only where KHIS and another system both
+    have one. Otherwise a KHIS figure is `unmatched` and any other has `no_baseline`. An indicator that only one
+    system defines is `not_compared` at all.
     """
-    figure = ["source_system", "indicator"]
+    figure, of_site = ["source_system", "indicator"], Window.partitionBy(*REPORT_KEY)
+    compared = {rule.indicator for rule in rules_of(REPORT_RULES, *COMPARED_SOURCES)}
     link = (
         F.when(F.isnull("site_code"), "no_code")
         .when(is_placeholder_code("site_code"), "placeholder_code")
+        .when(~F.col("indicator").isin(compared), "not_compared")
+        .when(~F.col("has_baseline"), "no_baseline")
         .when(F.col("systems") == 1, "unmatched")
         .otherwise("matched")
     )
@@ -62,7 +67,8 @@ def unlinked_volume_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         site_values(Tables(spark, data_dir), REPORT_RULES)
         .groupBy(*figure, "site_code")
         .agg(F.sum("value").alias("value"))
-        .withColumn("systems", F.count("*").over(Window.partitionBy(*REPORT_KEY)))
+        .withColumn("systems", F.count("*").over(of_site))
+        .withColumn("has_baseline", F.bool_or(F.col("source_system") == KHIS).over(of_site))
         .groupBy(*figure, link.alias("link"))
         .agg(F.expr("count(site_code) AS site_codes"), F.expr("coalesce(sum(value), 0) AS total"))
         .withColumn("share_pct", percent("total", F.sum("total").over(Window.partitionBy(*figure))))

@@ -9,9 +9,9 @@ from tritally.functions.labels import is_placeholder_code, plain_name
 from tritally.operators.components import component_roots
 from tritally.operators.master import facts_of, labelled_org_units
 from tritally.operators.near_names import near_pairs
-from tritally.operators.relations import latest_rows
+from tritally.operators.relations import join_groups, latest_rows
 from tritally.presets import DATIM, KHIS, RAW_SOURCES
-from tritally.session import checkpoint
+from tritally.session import checkpoint, materialize
 from tritally.sources.tables import DataDir, Tables
 
 _LINK_STATUS = """
@@ -58,8 +58,9 @@ def site_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     # A code ties each of its units to the least of them, never to all the others.
     ties = units_and_codes.where(~is_placeholder_code("site_code"))
-    codes = ties.groupBy("site_code").agg(F.min("org_unit").alias("least_unit"))
-    roots = component_roots(ties.join(codes, "site_code").select("org_unit", "least_unit"))
+    codes = ties.groupBy("site_code").agg(F.expr("min(org_unit) AS least_unit"), F.expr("count(*) AS members"))
+    codes = materialize(codes)
+    roots = component_roots(join_groups(ties, codes, "site_code", F.col("org_unit")).select("org_unit", "least_unit"))
 
     # Each code is counted at its least unit, and so once in its cluster.
     members = checkpoint(
@@ -70,10 +71,9 @@ def site_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .join(roots.withColumnRenamed("node", "org_unit"), "org_unit", "left")
         .selectExpr("org_unit", "coalesce(root, org_unit) AS cluster_id", "codes")
     )
-    sizes = members.groupBy("cluster_id").agg(
-        F.expr("count(*) AS cluster_units"), F.expr("sum(codes) AS cluster_codes")
-    )
-    return members.join(sizes, "cluster_id").select("org_unit", "cluster_id", "cluster_units", "cluster_codes")
+    sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS members"), F.expr("sum(codes) AS cluster_codes"))
+    sized = join_groups(members, materialize(sizes), "cluster_id", F.col("org_unit"))
+    return sized.selectExpr("org_unit", "cluster_id", "members AS cluster_units", "cluster_codes")
 
 
 def site_name_matching(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.columns import percent
-from tritally.operators.concordance import REPORT_KEY, against_khis, concordance, monthly_sums, quarterly_sums
-from tritally.operators.indicators import select_raw_facts
-from tritally.operators.relations import latest_rows
+from tritally.functions.values import leading_number
+from tritally.operators.concordance import REPORT_KEY, against_khis, monthly_sums, percent_of_baseline, quarterly_sums
+from tritally.operators.indicators import select_raw_facts, select_warehouse_facts
+from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
+from tritally.operators.relations import group_wide_rows
 from tritally.operators.upsert import DELIVERY_ORDER, deliveries
-from tritally.presets import REPORT_RULES
+from tritally.presets import RAW_SOURCES, REPORT_RULES
 from tritally.schemas import FACT_KEY
 from tritally.session import checkpoint
 from tritally.sources.data_values import read_data_values
@@ -111,21 +113,39 @@ def concordance_restatement(spark: SparkSession, data_dir: DataDir) -> DataFrame
     tables = Tables(spark, data_dir)
     delivered = deliveries(tables["data_values"], read_data_values(tables["api_responses"]))
     # Rules look at keys only, so the facts that no rule takes can be left out before they are merged.
-    relevant = select_raw_facts(delivered, tables, REPORT_RULES).select(*FACT_KEY, *DELIVERY_ORDER, "value_text")
-    loaded = tables.replacing(data_values=latest_rows(relevant, FACT_KEY, F.struct(*DELIVERY_ORDER)))
+    relevant = select_raw_facts(delivered, tables, REPORT_RULES).withColumn("value", leading_number("value_text"))
+    per_key = group_wide_rows(
+        relevant,
+        [*FACT_KEY, "indicator"],
+        F.expr("sum(value) FILTER (WHERE NOT is_arrival) AS before"),
+        F.max_by("value", F.struct(*DELIVERY_ORDER)).alias("after"),
+        F.expr("count_if(NOT is_arrival) AS stored"),
+    )
+    raw = (
+        per_key.groupBy(*ORG_UNIT_KEY, "indicator")
+        .agg(*(F.sum(name).alias(name) for name in ("before", "after", "stored")))
+        .join(labelled_org_units(tables), ORG_UNIT_KEY)
+    )
+    # The warehouse figures do not move. They only decide whether a site was in the report already.
+    warehouse = select_warehouse_facts(tables["ndw_facts"], REPORT_RULES).selectExpr(*REPORT_KEY, "1L AS stored")
 
-    def figures(of: Tables, when: str) -> DataFrame:
-        named = (f"khis AS khis_{when}", f"datim AS datim_{when}", f"concordance_khis_to_datim AS pct_{when}")
-        return concordance(of).selectExpr(*REPORT_KEY, *named)
+    def figure(system: str, when: str) -> Column:
+        total = F.expr(f"coalesce(sum({when}) FILTER (WHERE source_system = '{system}'), 0D)")
+        return (F.when(F.sum("stored") > 0, total) if when == "before" else total).alias(f"{system.lower()}_{when}")
 
+    times = ("before", "after")
+    ratios = {when: percent_of_baseline(f"datim_{when}", f"khis_{when}") for when in times}
     moved = f"greatest(abs(khis_after - khis_before), abs(datim_after - datim_before)) > {_SUM_TOLERANCE}"
     return (
-        figures(loaded, "after")
-        .join(figures(tables, "before"), REPORT_KEY, "left")
+        raw.unionByName(warehouse, allowMissingColumns=True)
+        .where("site_code IS NOT NULL")
+        .groupBy(*REPORT_KEY)
+        .agg(*(figure(system, when) for system in RAW_SOURCES for when in times))
         .where(f"khis_before IS NULL OR {moved}")
-        .selectExpr(
+        .select(
             *REPORT_KEY,
-            "if(khis_before IS NULL, 'added', 'restated') AS change_kind",
-            *(f"{figure}_{when}" for figure in ("khis", "datim", "pct") for when in ("before", "after")),
+            F.expr("if(khis_before IS NULL, 'added', 'restated') AS change_kind"),
+            *(f"{system.lower()}_{when}" for system in RAW_SOURCES for when in times),
+            *(F.when(F.isnotnull(f"khis_{when}"), ratios[when]).alias(f"pct_{when}") for when in times),
         )
     )

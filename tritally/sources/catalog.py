@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.operators.numbering import number_rows
@@ -19,6 +21,26 @@ ORDER_HEADER = "Row"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The `cells` of each line with its `place`. Spark's CSV reader would rewrite the line ends inside a cell."""
+    between = re.escape(separator)
+    cell = rf'(?:"(?:[^"]++|"")*+")?[^{between}\r\n]*+'
+
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.isin("", '""'), None).when(text.rlike(r'(?s)\A".*"\z'), inner).otherwise(text)
+
+    sheet = F.regexp_replace("value", rf"\A{_BYTE_ORDER_MARK}", "")
+    lines = F.regexp_extract_all(sheet, F.lit(rf"(?=[^\r\n]){cell}(?:{between}{cell})*+"), 0)
+    cells = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(f"({cell}){between}"), 1)
+    return (
+        spark.read.text(path, wholetext=True)
+        .select("_metadata.file_path", F.posexplode(lines).alias("line_no", "line"))
+        .where("trim(line) != ''")
+        .select(F.struct("file_path", "line_no").alias("place"), F.transform(cells, unquoted).alias("cells"))
+    )
+
+
 def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_order: bool = False) -> DataFrame:
     """Import the sheet at `path`, a file or a folder of files with the same header line.
 
@@ -28,22 +50,22 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
 
     Raises `ValueError` unless each required header occurs once. A line that does not fit fails the import.
     """
-    dialect = {"sep": separator, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
-    header_line = spark.read.options(**dialect).csv(path).first() or ()
-    headers = [(cell or "").removeprefix(_BYTE_ORDER_MARK).strip() for cell in header_line]
+    lines = _read_lines(spark, path, separator)
+    header_line = next((line.cells for line in lines.take(1)), [])
+    headers = [(cell or "").strip() for cell in header_line]
     required = SHEET_HEADERS if in_line_order else {ORDER_HEADER: "row_no"} | SHEET_HEADERS
     if wrong := [header for header in required if headers.count(header) != 1]:
         raise ValueError(f"The catalog at {path} needs exactly one column for each of {wrong}.")
 
-    names = [required.get(header, f"ignored_{place}") for place, header in enumerate(headers)]
-    cells = spark.read.options(**dialect).schema(", ".join(f"{name} string" for name in names)).csv(path)
-    lines = cells.where(~F.array(*names).eqNullSafe(F.array(*map(F.lit, header_line))))
-    if in_line_order:
-        # A file with cells that span lines is never split, so its rows are read by one task and in order.
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    else:
-        unnumbered = F.concat_ws(" ", F.lit(f"A catalog line has no whole number under {ORDER_HEADER!r}:"), *names)
-        place = F.coalesce(F.col("row_no").try_cast("bigint"), F.raise_error(unnumbered))
-    numbered = number_rows(lines.withColumn("place", place), ["place"], "ordinal").rows
+    def refusal(fault: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", F.lit(f"A catalog line {fault}:"), "cells"))
+
+    fitting = F.when(F.size("cells") == len(headers), F.col("cells")).otherwise(refusal("does not fit the headers"))
+    rows = lines.where(~F.col("cells").eqNullSafe(F.array(*map(F.lit, header_line))))
+    rows = rows.withColumns({name: fitting[headers.index(header)] for header, name in required.items()})
+    if not in_line_order:
+        unnumbered = refusal(f"has no whole number under {ORDER_HEADER!r}")
+        rows = rows.withColumn("place", F.coalesce(F.col("row_no").try_cast("bigint"), unnumbered))
+    numbered = number_rows(rows, ["place"], "ordinal").rows
     row_no = F.col("ordinal" if in_line_order else "place").alias("row_no")
     return numbered.select(row_no, "ordinal", *SHEET_HEADERS.values())
