@@ -5,7 +5,7 @@ class, and given that class each voter flags it with a probability of its own. T
 on the vote of one other voter, so that voters which echo each other are not counted twice.
 
 Spark counts the documents of each pattern of votes. Expectation-maximisation needs only those counts, and there
-are no more of them for a large corpus than the voters can form patterns.
+are no more of them for a large corpus than the voters can form patterns; keep to about twenty voters.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tritally.llm.text import Texts
+
 _CLEARS, _FLAGS, _ABSTAINS = range(3)
-MOST_PATTERNS = 1_000_000
 
 # What is believed before any vote is seen, with the weight of a few documents: flagged documents are rare, a voter
 # seldom flags a sound one, and it notices only some of the others.
@@ -83,11 +84,10 @@ def fit_label_model(
     the forest of dependencies between voters that fits best. Without rows the model holds only its prior belief.
     """
     codes = [*map(_code, voters), _code(known) if known else F.lit(_ABSTAINS)]
-    counted = votes.groupBy(F.array(*codes).alias("pattern")).count().limit(MOST_PATTERNS + 1).collect()
-    if len(counted) > MOST_PATTERNS:
-        raise ValueError(f"The voters form over {MOST_PATTERNS} patterns; merge some of them.")
-    table = np.array(sorted([*pattern, count] for pattern, count in counted), np.int64).reshape(-1, len(voters) + 2)
-    patterns, classes, counts = table[:, :-2], table[:, -2], table[:, -1]
+    pattern = F.concat(*(code.cast("string") for code in codes)).alias("pattern")
+    counted = votes.groupBy(pattern).count().toArrow().sort_by("pattern")
+    digits = Texts.of(counted["pattern"].combine_chunks()).data.reshape(-1, len(codes)) - ord("0")
+    patterns, classes, counts = digits[:, :-1], digits[:, -1], counted["count"].to_numpy()
     if (classes == _FLAGS).any() and (classes == _CLEARS).any():
         unknown = classes == _ABSTAINS
         discount = _UNKNOWN_WEIGHT * counts[~unknown].sum() / max(counts[unknown].sum(), 1)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tritally.llm.flow import Transfer, plan_transfers
 from tritally.llm.frames import whole_row
 from tritally.operators.numbering import with_offsets
+from tritally.operators.relations import broadcast_if_small
 from tritally.session import materialize
 from tritally.sinks.folder import Folder, literal_path
 
@@ -83,7 +84,8 @@ class ShardedTable:
             filled[file.shard] += file.rows
         per_file = _small_table(spark, places, "path string, shard int, first_slot long")
         rows = _scan(spark, self.schema, [file.path for file in self.files])
-        return rows.join(F.broadcast(per_file), "path").selectExpr("row", "shard", "first_slot + position AS slot")
+        placed = rows.join(broadcast_if_small(per_file), "path")
+        return placed.selectExpr("row", "shard", "first_slot + position AS slot")
 
 
 def equal_capacities(total: int, shards: int) -> dict[int, int]:
@@ -137,7 +139,10 @@ def _cut_files(files: Sequence[ShardFile], transfers: Sequence[Transfer]) -> Ite
 def _rewrite(
     spark: SparkSession, schema: StructType, pieces: Sequence[_Piece], size: Column, folder: str
 ) -> list[ShardFile]:
-    """Find the rows of each piece from their sizes alone, then copy them to a subfolder of their new shard."""
+    """Find the rows of each piece from their sizes alone, then copy them to a subfolder of their new shard.
+
+    There are at most two pieces per transfer, however large the table, so they can be broadcast.
+    """
     rows = _scan(spark, schema, sorted({piece.path for piece in pieces}))
     sizes = materialize(rows.select("path", "position", _positive(size).alias("size")))
     placed = with_offsets(sizes, "path", F.expr(f"position div {_ROWS_PER_BLOCK}"), ["position"], "size", "offset")
