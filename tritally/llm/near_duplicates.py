@@ -101,13 +101,14 @@ def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             yield sized.append_column("tokens", packed)
 
     ship_library(docs.sparkSession)
-    sketches = digested(docs).mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, tokens binary")
+    rows = digested(docs).withColumn("n_bytes", F.octet_length("text"))
+    sketches = rows.mapInArrow(sketch, "doc_id long, digest binary, n_bytes int, n_shingles long, tokens binary")
     return materialize(sketches.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _classes(docs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each distinct text: its `members`, its `component_id`, and whether it is the text that `stays`."""
-    least = [F.min(name).alias(name) for name in ("id", "doc_id", "n_shingles", "tokens")]
+    least = [F.min(name).alias(name) for name in ("id", "doc_id", "n_bytes", "n_shingles", "tokens")]
     texts = materialize(sketches.groupBy("digest").agg(F.count("*").alias("members"), *least))
     units = _units(texts.where("n_shingles > 0").select("id", "tokens"), settings)
     rooted = _with_roots(texts.drop("tokens"), _verified_roots(docs, texts, units, settings))
@@ -203,7 +204,9 @@ def _branch(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> Dat
 
 def _verified_roots(docs: DataFrame, texts: DataFrame, units: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components of the true links within all units."""
-    weight = F.greatest("n_shingles", F.lit(settings.block_shingles // _TEXTS_PER_BLOCK)) / settings.block_shingles
+    # A text's weight is its share of a block. A repetitive one has few shingles, but its bytes must fit as well.
+    least = settings.block_shingles // _TEXTS_PER_BLOCK
+    weight = F.expr(f"greatest(n_shingles, n_bytes div 8, {least}) / {settings.block_shingles}")
     members = materialize(units.join(texts.select("id", "digest", weight.alias("weight")), "id"))
     sizes = members.groupBy("unit").agg(F.count("*").alias("members"), F.ceil(F.sum("weight")).alias("blocks"))
     sizes = materialize(sizes)
