@@ -28,6 +28,9 @@ _WINDOW_REACH = 1.5
 _LEAST_RADIUS = 1e-3
 _SPHERE_DIAMETER = 2.0
 _RADIUS_PROBES = 32
+_PAGE = 32
+# Collisions are counted in bytes.
+_MOST_PROJECTIONS = 255
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -42,7 +45,8 @@ class SearchSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.recall < 1 and min(self.projections, self.vectors_per_block, self.queries_per_block) > 0):
+        blocks = self.vectors_per_block, self.queries_per_block
+        if not (0 < self.recall < 1 and 0 < self.projections <= _MOST_PROJECTIONS and min(blocks) > 0):
             raise ValueError(f"Cannot search with {self}.")
 
     def collision_threshold(self) -> int:
@@ -53,12 +57,15 @@ class SearchSettings:
 
 
 class CollisionIndex:
-    """One block of vectors, sorted along each projection. `ranks[p, v]` is the place of vector `v` in array `p`."""
+    """One block of vectors, sorted along each projection.
+
+    A sorted array is cut into pages, and each page has a bit set of the vectors before it. The members of a window
+    are then the difference of two bit sets, however wide it is.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: SearchSettings):
         self._ids, self._vectors, self._k = ids, vectors, k
         self._threshold = settings.collision_threshold()
-        self._counter = np.min_scalar_type(settings.projections)
         norms = _norms(vectors)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(np.maximum(1 - (norms / self._scale) ** 2, 0))])
@@ -67,12 +74,11 @@ class CollisionIndex:
 
         projected = directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._ranks, order, np.arange(len(ids), dtype=self._ranks.dtype)[None], axis=1)
+        self._before_page = _bits_before_pages(order)
         # The arrays are shifted apart and joined, so that one binary search finds a window in each.
         reach = np.linalg.norm(directions, axis=1).max() + _WINDOW_REACH * _SPHERE_DIAMETER
         self._shifts = np.arange(settings.projections) * (2 * reach + 1)
-        self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
+        self._page_starts = (np.take_along_axis(projected, order[:, ::_PAGE], axis=1) + self._shifts[:, None]).ravel()
 
         # Searches start at the radius that holds `k` neighbours for a few of the block's own vectors.
         cosines = np.sort(vectors[:_RADIUS_PROBES] / norms[:_RADIUS_PROBES, None] @ lifted[:, :-1].T, axis=1)
@@ -88,7 +94,7 @@ class CollisionIndex:
             fresh = np.flatnonzero(unverified & self._colliding(centres, radius))
             unverified[fresh] = False
             best = np.concatenate([best, self._ids[fresh]])
-            scores = np.concatenate([scores, (self._vectors[fresh] * query).sum(axis=1)])
+            scores = np.concatenate([scores, np.einsum("vd,d->v", self._vectors[fresh], query)])
             order = np.lexsort((best, -scores))[: self._k]
             best, scores = best[order], scores[order]
             needed = _distance(scores[-1] / norm / self._scale) if len(best) == self._k else math.inf
@@ -101,12 +107,13 @@ class CollisionIndex:
         """Which vectors lie in enough of the windows. A radius that spans the sphere takes in all."""
         if radius >= _SPHERE_DIAMETER:
             return True
-        starts = np.searchsorted(self._sorted, centres - _WINDOW_REACH * radius)
-        widths = np.searchsorted(self._sorted, centres + _WINDOW_REACH * radius, side="right") - starts
-        starts -= np.arange(len(centres)) * len(self._ids)
-        # Ranks are unsigned, so one before the window wraps round to beyond it.
-        inside = self._ranks - starts.astype(self._ranks.dtype)[:, None] < widths.astype(self._ranks.dtype)[:, None]
-        return inside.view(np.uint8).sum(axis=0, dtype=self._counter) >= self._threshold
+        arrays, pages = np.arange(len(centres)), self._before_page.shape[1] - 1
+        first = np.searchsorted(self._page_starts, centres - _WINDOW_REACH * radius) - arrays * pages - 1
+        end = np.searchsorted(self._page_starts, centres + _WINDOW_REACH * radius, side="right") - arrays * pages
+        inside = np.unpackbits(self._before_page[arrays, end] ^ self._before_page[arrays, first.clip(0)], axis=1)
+        # No count outgrows its byte, so eight are added at a time.
+        collisions = inside.view(np.uint64).sum(axis=0).view(np.uint8)
+        return collisions[: len(self._ids)] >= self._threshold
 
 
 def nearest_neighbours(
@@ -148,6 +155,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _bits_before_pages(order: np.ndarray) -> np.ndarray:
+    """For each sorted array and each of its pages, and for its end, the packed set of the vectors before it."""
+    arrays, size = order.shape
+    bits = np.zeros((arrays, -(-size // _PAGE) + 1, -(-size // 8)), np.uint8)
+    places = np.arange(arrays)[:, None], np.arange(size) // _PAGE + 1, order // 8
+    np.add.at(bits.ravel(), np.ravel_multi_index(places, bits.shape), (128 >> order % 8).astype(np.uint8))
+    for page in range(1, bits.shape[1]):
+        bits[:, page] |= bits[:, page - 1]
+    return bits
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, scaled first so that squaring neither overflows nor vanishes."""
     greatest = np.abs(vectors).max(axis=1)
