@@ -91,10 +91,7 @@ def pack_documents(lengths: DataFrame, costs: Mapping[int, float], pieces_per_gr
     distinct = materialize(sized.groupBy("doc_id", "doc_tokens").count())
     total = distinct.selectExpr(f"sum(count * ceil(doc_tokens / {longest}))").first()[0] or 1
     groups = -(-total // pieces_per_group)
-
-    pieces = explode_range(distinct, F.col("count"), "copy").drop("count")
-    pieces = pieces.withColumn("first_token", F.expr(f"explode(sequence(0L, greatest(doc_tokens - 1, 0), {longest}))"))
-    pieces = pieces.withColumn("n_tokens", F.expr(f"least(doc_tokens - first_token, {longest})"))
+    pieces = _pieces(distinct.where("doc_tokens > 0"), longest)
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         ordered = group.drop_columns(["group"]).sort_by(_PIECE_ORDER)
@@ -107,8 +104,18 @@ def pack_documents(lengths: DataFrame, costs: Mapping[int, float], pieces_per_gr
         }
         return pa.table(dict(zip(ordered.column_names, ordered.columns)) | places)
 
-    dealt = pieces.where("n_tokens > 0").withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     # The rows are so narrow that adaptive execution would merge many groups into one task.
     grouped = dealt.repartition(shuffle_partitions(lengths.sparkSession), "group").groupBy("group")
     packed = grouped.applyInArrow(pack_group, f"{_PIECE}, bin_id long, bin_offset int, bin_size int")
-    return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
+    return packed.unionByName(_pieces(distinct.where("doc_tokens = 0"), longest), allowMissingColumns=True)
+
+
+def _pieces(documents: DataFrame, longest: int) -> DataFrame:
+    """Cut each of the `count` copies of a document into pieces no longer than `longest`; an empty one is one piece."""
+    return (
+        explode_range(documents, F.col("count"), "copy")
+        .drop("count")
+        .withColumn("first_token", F.expr(f"explode(sequence(0L, greatest(doc_tokens - 1, 0), {longest}))"))
+        .withColumn("n_tokens", F.expr(f"least(doc_tokens - first_token, {longest})"))
+    )
