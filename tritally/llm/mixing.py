@@ -214,6 +214,8 @@ def _draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     # A source's draws so far are its counts in the earlier shards plus its earlier slots in this one.
     shard = F.expr(f"slot div {settings.blocks_per_shard}")
     draws = with_offsets(materialize(drawn), "source_no", shard, ["slot"], "one", "draw")
+    # The rows are so narrow that adaptive execution would leave all their permutations to a few tasks.
+    draws = draws.repartition(shuffle_partitions(sources.sparkSession), "slot")
     draws = draws.withColumns({"shard": shard, "epoch": F.expr("draw div blocks"), "index": F.expr("draw % blocks")})
 
     # A source's short last block closes every epoch, so the words before a draw follow from its index.
