@@ -28,14 +28,17 @@ from tritally.sources.tables import Tables
 REPORT_KEY = ["indicator", "site_code"]
 
 
-def pivot_sources(values: DataFrame, key: Sequence[str], sources: Sequence[str] = SOURCES) -> DataFrame:
-    """Sum `value` into one lower-case column per source; null where a source has none.
+def pivot_sources(
+    values: DataFrame, key: Sequence[str], sources: Sequence[str] = SOURCES, **summaries: Column
+) -> DataFrame:
+    """Sum `value` into one lower-case column per source, null where it has none, beside `summaries` of all sources.
 
     Rows without a site code cannot be matched across systems and are left out. Conditional sums need one
     shuffle where `pivot` needs two.
     """
     sums = [F.expr(f"sum(if(source_system = '{name}', value, NULL)) AS {name.lower()}") for name in sources]
-    return values.where("site_code IS NOT NULL").groupBy(*key).agg(*sums)
+    further = (summary.alias(name) for name, summary in summaries.items())
+    return values.where("site_code IS NOT NULL").groupBy(*key).agg(*sums, *further)
 
 
 def percent_of_baseline(other: ColumnOrName, baseline: ColumnOrName = "khis") -> Column:
@@ -48,14 +51,18 @@ def is_discordant(other: ColumnOrName, baseline: ColumnOrName = "khis") -> Colum
     return 10 * F.abs(as_column(other) - as_column(baseline)) > F.abs(baseline)
 
 
-def compare_sites(values: DataFrame) -> DataFrame:
-    """The concordance report of values that have a `source_system`, an `indicator` and a `site_code`."""
+def compare_sites(values: DataFrame, **summaries: Column) -> DataFrame:
+    """The concordance report of values that have a `source_system`, an `indicator` and a `site_code`.
+
+    `summaries` are further aggregates over the values behind each row; they come last.
+    """
     sources = sorted(SOURCES)
     filled = [f"coalesce({name}, 0D) AS {name}" for name in map(str.lower, sources)]
     ratios = {
         f"concordance_khis_to_{name}": percent_of_baseline(name) for name in map(str.lower, COMPARED_SOURCES)
     }
-    return pivot_sources(values, REPORT_KEY, sources).selectExpr(*REPORT_KEY, *filled).withColumns(ratios)
+    sums = pivot_sources(values, REPORT_KEY, sources, **summaries).selectExpr(*REPORT_KEY, *filled, *summaries)
+    return sums.withColumns(ratios).select(*REPORT_KEY, *map(str.lower, sources), *ratios, *summaries)
 
 
 def concordance(tables: Tables, rules: Rules = REPORT_RULES) -> DataFrame:

@@ -14,8 +14,9 @@ from tritally.functions.columns import all_of
 from tritally.functions.labels import matches_pattern
 from tritally.functions.values import leading_number
 from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, labelled_combos, labelled_elements
-from tritally.operators.relations import join_null_safe
+from tritally.operators.relations import broadcast_if_small, join_null_safe
 from tritally.presets import NDW, RAW_SOURCES, IndicatorRule
+from tritally.session import checkpoint
 from tritally.sources.tables import Tables
 
 KIND = ("source_system", "data_element", "category_combo", "period_code")
@@ -28,7 +29,7 @@ def stored_rules(tables: Tables) -> tuple[IndicatorRule, ...]:
     """The rows of `indicator_rules` as the definitions of a report or an export."""
     rows = tables["indicator_rules"].orderBy("rule_id").take(MOST_REPORT_RULES + 1)
     if len(rows) > MOST_REPORT_RULES:
-        raise ValueError(f"A report takes up to {MOST_REPORT_RULES} rules; `rule_table_totals` takes any number.")
+        raise ValueError(f"A report takes up to {MOST_REPORT_RULES} rules; `publish_by_rules` takes any number.")
 
     def listed(texts: list[str | None] | None) -> tuple[str, ...] | None:
         return None if texts is None else tuple(text.upper() for text in texts if text is not None)
@@ -100,3 +101,9 @@ def match_rules(kinds: DataFrame, tables: Tables) -> DataFrame:
     labelled = kinds.join(of_raw_sources(labelled_combos(tables)), COMBO_KEY, "left")
     matched = join_null_safe(labelled, candidates, ELEMENT_KEY).where(_passes(remaining))
     return matched.select(*kinds.columns, "rule_id", "indicator_label")
+
+
+def rules_by_kind(tables: Tables) -> DataFrame:
+    """`match_rules` for every kind of fact that the tables hold, marked for broadcast if it is small."""
+    kinds = checkpoint(facts_of_all_sources(tables).select(*KIND).distinct())
+    return broadcast_if_small(match_rules(kinds, tables))

@@ -37,7 +37,8 @@ STOCK_INDICATORS = (TX_CURR,)
 # The text that DATIM puts in front of the national site code.
 SITE_CODE_PREFIX = "Keipsl"
 
-# Calendar quarter to fiscal quarter, for the fiscal year that the masters label.
+# The fiscal year that the masters label by default, and the fiscal quarter of each of its calendar quarters.
+FISCAL_YEAR = 2024
 FISCAL_QUARTERS = {"2023Q4": "2024Q1", "2024Q1": "2024Q2", "2024Q2": "2024Q3", "2024Q3": "2024Q4"}
 NO_FISCAL_QUARTER = "N/A"
 

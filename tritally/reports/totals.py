@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tritally.functions.periods import listed_fiscal_quarter
 from tritally.operators.indicators import indicator_totals
 from tritally.operators.master import ORG_UNIT_KEY, labelled_org_units
-from tritally.operators.relations import broadcast_if_small, join_null_safe
-from tritally.operators.rule_table import KIND, facts_of_all_sources, match_rules
+from tritally.operators.relations import join_null_safe
+from tritally.operators.rule_table import KIND, facts_of_all_sources, rules_by_kind
 from tritally.presets import DATIM, KHIS, NDW, REPORT_RULES, rules_of
-from tritally.session import checkpoint
 from tritally.sources.tables import DataDir, Tables
 
 
@@ -35,11 +34,9 @@ def ndw_indicator_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def rule_table_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The count and total of the facts that each row of `indicator_rules` matches, per site and period."""
     tables = Tables(spark, data_dir)
-    facts = facts_of_all_sources(tables)
-    matches = match_rules(checkpoint(facts.select(*KIND).distinct()), tables)
     rule = ["rule_id", "source_system", "indicator_label"]
     return (
-        join_null_safe(facts, broadcast_if_small(matches), KIND)
+        join_null_safe(facts_of_all_sources(tables), rules_by_kind(tables), KIND)
         .groupBy(*rule, "org_unit", "warehouse_site", "period_code")
         .agg(F.expr("count(*) AS fact_rows"), F.expr("sum(value) AS total"))
         .join(labelled_org_units(tables), ORG_UNIT_KEY, "left")
