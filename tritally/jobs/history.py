@@ -44,16 +44,21 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
     An absent history starts from the stored facts, so write it before the responses are first loaded. Only the
     periods that the responses touch are rewritten.
     """
+    return extend_history(read_data_values(tables["api_responses"]), tables, store)
+
+
+def extend_history(arrivals: DataFrame, tables: Tables, store: Store, order: str = "response_id") -> DataFrame:
+    """`write_value_history` for facts that are flattened already. They count by `order`, then by position."""
     history = store.table("value_history")
-    arrivals = _claim_new_arrivals(read_data_values(tables["api_responses"]), store, history.version())
+    arrivals = _claim_new_arrivals(arrivals, store, history.version())
     if history.exists():
         touched = history.partitions_of(arrivals)
         unaffected, affected = split_by_keys(history.read(touched), arrivals, FACT_KEY)
-        known = _as_deliveries(affected)
-        delivered = known.union(arriving_deliveries(arrivals).withColumn("copies", F.lit(1)).select(*known.columns))
+        known, arriving = _as_deliveries(affected), arriving_deliveries(arrivals, order)
+        delivered = known.union(arriving.withColumn("copies", F.lit(1)).select(*known.columns))
         history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched)
     else:
-        delivered = deliveries(tables.or_empty("data_values"), arrivals).withColumn("copies", F.lit(1))
+        delivered = deliveries(tables.or_empty("data_values"), arrivals, order).withColumn("copies", F.lit(1))
         history.replace(value_versions(delivered))
     return history.read()
 

@@ -88,6 +88,24 @@ def refresh_masters(tables: Tables, store: Store) -> DataFrame:
     return changes.select(*FACT_KEY, "change_kind", "old_value_text", "value_text", *labels)
 
 
+def keep_masters_current(tables: Tables, store: Store, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS) -> None:
+    """Let both masters reflect the store's facts: refresh one that lags, and build one that is absent.
+
+    A master that labels other quarters than `fiscal_quarters` is built anew.
+    """
+    facts = store.table("data_values")
+    loaded, version = tables.replacing(data_values=facts.read()), facts.version()
+
+    def keep_current(source_system: str) -> None:
+        master = store.master(source_system)
+        if master.note(_FISCAL_QUARTERS) != dict(fiscal_quarters):
+            build_master(loaded, store, source_system, fiscal_quarters)
+        elif master.note(_FACTS_VERSION) != version:
+            refresh_master(loaded, store, source_system)
+
+    run_together(store.spark, *(partial(keep_current, system) for system in RAW_SOURCES))
+
+
 def khis_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KHIS master of the stored tables, as read back."""
     return build_master(Tables(spark, data_dir), Store.scratch(spark), KHIS)

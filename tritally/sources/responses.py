@@ -34,6 +34,11 @@ def of_feed(responses: DataFrame, feed: str) -> DataFrame:
     return responses.where(responses.feed == feed)
 
 
+def landing_date(time: str = "fetched_at") -> Column:
+    """The day that names a landing: all that was fetched on one calendar date."""
+    return F.col(time).cast("date")
+
+
 def is_usable() -> Column:
     """Whether a call returned status 200 and one well-formed JSON object. Never null."""
     return F.expr("http_status <=> 200") & is_json_object("body")
@@ -79,15 +84,19 @@ class ParsedCalls:
         self.sized = self.calls.drop("entries")
         self.screened = self.sized.drop("entry_count")
 
-    def numbered(self, chosen: DataFrame, after: int = 0, ids_per_entry: Column | int = 1) -> Numbered:
+    def numbered(
+        self, chosen: DataFrame, after: int = 0, ids_per_entry: Column | int = 1, by_landing: bool = False
+    ) -> Numbered:
         """The calls that are `chosen` from `sized`, with their entries and the ids that each sets aside for them.
 
         A call's ids follow on from its `ids_before`. So ids rise in the order of arrival, though no entry is sorted.
+        With `by_landing`, the day on which a call was fetched counts before its id.
         """
         ids = (F.col("entry_count").cast("long") * ids_per_entry).alias("ids")
-        sizes = chosen.select(F.lit(0).alias("feed"), "response_id", ids).where("ids > 0")
         block = F.expr(f"response_id div {_RESPONSES_PER_BLOCK}")
-        ranges = with_offsets(sizes, "feed", block, ["response_id"], "ids", "offset")
+        block = F.struct(landing_date(), block) if by_landing else block
+        sizes = chosen.select(F.lit(0).alias("feed"), "response_id", ids, block.alias("block")).where("ids > 0")
+        ranges = with_offsets(sizes, "feed", F.col("block"), ["response_id"], "ids", "offset")
         ranges = broadcast_if_small(ranges.selectExpr("response_id", f"offset + {after} AS ids_before", "ids"))
         last = after + (ranges.select(F.sum("ids")).first()[0] or 0)
         return Numbered(self.calls.join(ranges.drop("ids"), "response_id"), after, last)
