@@ -17,6 +17,8 @@ _PARTITIONING = {
     "value_history": BY_SYSTEM_AND_PERIOD,
     "khis_master": BY_PERIOD,
     "datim_master": BY_PERIOD,
+    "khis_report_sums": BY_PERIOD,
+    "datim_report_sums": BY_PERIOD,
     "ndw_facts": BY_PERIOD,
     "analytics_facts": BY_PERIOD,
     "current_analytics_facts": BY_PERIOD,

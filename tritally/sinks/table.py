@@ -96,9 +96,9 @@ class Table:
         return self._load(self.version() if version is None else version).notes.get(name, default)
 
     def partitions_changed_since(self, version: int) -> list[str]:
-        """The partitions that were written to after the given version."""
-        earlier = self._load(version).folders
-        return sorted(name for name, now in self._current().folders.items() if now != earlier.get(name))
+        """The partitions that were written to, or dropped, after the given version."""
+        earlier, now = self._load(version).folders, self._current().folders
+        return sorted(name for name in earlier | now if now.get(name) != earlier.get(name))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in. There is at most one for each system and calendar period."""

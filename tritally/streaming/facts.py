@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +30,13 @@ def streamed_values(store: Store) -> LatestRows:
     return LatestRows(store.table("streamed_values"), FACT_KEY, ARRIVAL_ORDER)
 
 
-def start_data_values_upsert(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_data_values_upsert(
+    responses: DataFrame, store: Store, interval: str | None = None, after_batch: Callable[[], None] | None = None
+) -> StreamingQuery:
     """Keep `streamed_values` current. A batch reads its bodies once and writes only its own rows.
 
     A row remembers the response it came from, so a response that is read late cannot overwrite a later one.
+    A batch counts as done only once `after_batch` has run as well.
     """
     facts, unusable = streamed_values(store), store.table("unusable_responses/streamed_values")
 
@@ -43,6 +48,8 @@ def start_data_values_upsert(responses: DataFrame, store: Store, interval: str |
             lambda: facts.add(arrivals.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id),
             lambda: append_once(unusable, parsed.screened.where("reason IS NOT NULL"), batch_id),
         )
+        if after_batch:
+            after_batch()
 
     return start_batches(of_feed(responses, DATA_VALUES), handle, store, "streamed_values", interval)
 
