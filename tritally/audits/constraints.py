@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from tritally.operators.constraints import any_null, any_too_long, not_among
 from tritally.operators.ledger import COMPLETED, FAILED
 from tritally.operators.relations import union_all
-from tritally.schemas import BREAKDOWN, FACILITY_UNIT, FACT_KEY, SHORT_FACT_KEY, UNIT
+from tritally.schemas import FACILITY_UNIT, FACT_KEY, FACT_LENGTH_LIMITS, SHORT_FACT_KEY, UNIT
 from tritally.sources.analytics import LENGTH_LIMITS, REQUIRED_COLUMNS
 from tritally.sources.tables import DataDir, Tables
 
 # The most characters that the text columns hold. A comment is limited in bytes instead.
 _LENGTH_LIMITS = {
-    "data_values": {
-        "period_code": 50,
-        **dict.fromkeys(("data_element", "org_unit", *BREAKDOWN, "value_text", "stored_by"), 255),
-    },
+    "data_values": FACT_LENGTH_LIMITS,
     "analytics_facts": LENGTH_LIMITS,
     "ndw_facts": {
         "period_code": 6,

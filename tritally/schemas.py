@@ -44,6 +44,12 @@ BREAKDOWN = ("category_combo", "attribute_combo")
 FACT_KEY = (*SHORT_FACT_KEY, *BREAKDOWN)
 FACT_PAYLOAD = ("value_text", "stored_by", "created", "last_updated", "followup", "comment_text")
 
+# The most characters that the text columns of a raw fact hold in a relational database.
+FACT_LENGTH_LIMITS = {
+    "period_code": 50,
+    **dict.fromkeys(("data_element", "org_unit", *BREAKDOWN, "value_text", "stored_by"), 255),
+}
+
 # The analytics loader works in units of one element and month; a facility has one current value per unit.
 UNIT = ("data_element", "period_code")
 FACILITY_UNIT = ("org_unit", *UNIT)

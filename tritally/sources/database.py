@@ -17,7 +17,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
 # Digits and lower-case letters come in this order in every collation.
@@ -51,7 +51,10 @@ class Database:
             self._publish(staging, table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows` in place of the stored ones with the same `key`, in which null equals null."""
+        """Add `rows` in place of the stored ones with the same `key`, in which null equals null.
+
+        The database compares the keys, so text follows its collation. Keys of whole numbers are exact, and indexed.
+        """
         null_counts = rows.select(*(F.count_if(F.isnull(name)) for name in key)).first()
 
         def same(name: str, has_nulls: bool) -> str:
@@ -59,6 +62,9 @@ class Database:
             return f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" if has_nulls else f"{old} = {new}"
 
         with self._staged(table, rows) as staging:
+            if all(isinstance(rows.schema[name].dataType, IntegralType) for name in key):
+                columns = ", ".join(map(self._quoted, key))
+                self._run(rows.sparkSession, f"CREATE INDEX staged_{uuid.uuid4().hex[:12]} ON {staging} ({columns})")
             match = f"SELECT 1 FROM {staging} staged WHERE {' AND '.join(map(same, key, null_counts))}"
             self._publish(staging, table, rows, f"DELETE FROM {table} WHERE EXISTS ({match})")
 
@@ -82,6 +88,12 @@ class Database:
         """Scan the result of a query, written in the database's own dialect, like a table."""
         return self.read_table(spark, f"({query}) query_result", split_column)
 
+    def greatest(self, spark: SparkSession, table: str, column: str) -> int | None:
+        """The greatest value of an integer column, or None if it has none or there is no such table."""
+        if self._columns_of(spark, table) is None:
+            return None
+        return self._ask(spark, f"SELECT MAX({self._quoted(column)}) AS high_end FROM {table}")[0]
+
     def row_count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in a table, counted by the database."""
         return int(self._ask(spark, f"SELECT COUNT(*) AS row_total FROM {table}")[0])
@@ -90,7 +102,9 @@ class Database:
         return self._reader(spark).option("query", query).load().first()
 
     def _reader(self, spark: SparkSession):
-        defaults = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True}
+        # A filter that is handed to the database would compare text by its collation rather than exactly.
+        exact = {"pushDownPredicate": False, "preferTimestampNTZ": True}
+        defaults = {"url": self.url, "fetchsize": self.batch_rows, **exact}
         return spark.read.format("jdbc").options(**defaults | dict(self.options))
 
     def _quoted(self, name: str) -> str:
