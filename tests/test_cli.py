@@ -127,3 +127,36 @@ def test_mistakes_end_with_a_plain_message(run, tmp_path):
         run("stream", "ledger", "--landing", str(tmp_path))
     with pytest.raises(SystemExit, match="both a start and an end date"):
         run("load-analytics", "--start-date", "2024-01-01")
+
+
+@pytest.fixture
+def corrected_inputs(tmp_path) -> str:
+    """A stored count of 5, and a response that corrects it to 8."""
+    return write_tables(
+        tmp_path / "inputs",
+        data_values=[fact(1, "5")],
+        data_elements=[("positives", "KHIS", "Positive HV01-17")],
+        org_units=[("hill", "KHIS", None, None, "10001")],
+        indicator_rules=[{"rule_id": 1, "source_system": "KHIS", "indicator_label": "Own"}],
+        api_responses=[value_set(1, entry("8"))],
+    )
+
+
+def test_daily_loads_reach_the_publication(store, corrected_inputs):
+    for command in ("load-landings", "publish"):
+        main([command, "--store", store.root, "--input", corrected_inputs])
+    assert rows_of(store.table("concordance_report").read(), "indicator", "khis", "exported_rows") == [("Own", 8, 1)]
+
+
+def test_one_command_streams_corrections_into_the_report(store, corrected_inputs):
+    main(["stream-corrections", "--landing", corrected_inputs, "--store", store.root, "--input", corrected_inputs])
+    assert rows_of(store.table("concordance_report").read(), "indicator", "khis") == [("HTS_TST_POS", 8)]
+
+
+def test_values_loaded_into_a_database_reach_its_report(spark, store, corrected_inputs):
+    copies = [["to-database", table] for table in ("ndw_facts", "data_elements", "category_combos", "org_units")]
+    refresh = ["refresh-database", "--facts", "khis_data_values", "datim_data_values"]
+    with session_settings(spark, {"spark.tritally.database.url": trial_database(spark).url}):
+        for words in (*copies, ["load-database"], refresh):
+            main([*words, "--store", store.root, "--input", corrected_inputs])
+    assert rows_of(store.table("concordance_report").read(), "indicator", "khis") == [("HTS_TST_POS", 8)]

@@ -12,7 +12,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -22,25 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tritally.jobs.analytics import load_analytics
 from tritally.jobs.compaction import compact_analytics
 from tritally.jobs.data_values import load_data_values, load_on_short_key
+from tritally.jobs.database_facts import load_into_database
+from tritally.jobs.database_refresh import refresh_database
 from tritally.jobs.dimensions import refresh_dimensions
 from tritally.jobs.export import export_indicator_rows
 from tritally.jobs.fetch import FEEDS, fetch_feeds, planned_requests, read_feed_settings
 from tritally.jobs.full_refresh import refresh_everything
 from tritally.jobs.history import write_value_history
+from tritally.jobs.landings import load_landings
 from tritally.jobs.masters import build_master, build_wide_master, refresh_masters
+from tritally.jobs.publication import publish_by_rules
 from tritally.jobs.report import publish_report, report_table
 from tritally.jobs.transfer import UPSERT_KEYS, configured_database, read_stored_table
 from tritally.jobs.warehouse import load_warehouse
 from tritally.operators.indicators import Rules
 from tritally.operators.rule_table import stored_rules
 from tritally.plans.options import LoadOptions
-from tritally.presets import (
-    FISCAL_QUARTERS,
-    RAW_SOURCES,
-    REPORT_RULES,
-    fiscal_year_quarters,
-    rules_for_quarter,
-)
+from tritally.presets import FISCAL_YEAR, RAW_SOURCES, REPORT_RULES, fiscal_year_quarters, rules_for_quarter
 from tritally.schemas import SCHEMAS
 from tritally.session import build_session, run_together
 from tritally.sinks.formats import FORMATS
@@ -50,6 +48,7 @@ from tritally.sources.extracts import ExtractScope
 from tritally.sources.fetch import CallPolicy, call_outcome
 from tritally.sources.responses import DATA_VALUES, read_landed_files
 from tritally.sources.tables import Tables
+from tritally.streaming.corrections import start_corrections
 from tritally.streaming.facts import absorb_streamed_values, start_data_values_upsert, start_master_append
 from tritally.streaming.monitors import start_feed_health, start_ledger_status
 from tritally.streaming.runner import read_stream
@@ -104,7 +103,7 @@ def _rules(tables: Tables, arguments: Arguments) -> Rules:
 
 
 def _fiscal_quarters(arguments: Arguments) -> Mapping[str, str]:
-    return fiscal_year_quarters(arguments.fiscal_year) if arguments.fiscal_year else FISCAL_QUARTERS
+    return fiscal_year_quarters(arguments.fiscal_year)
 
 
 _DATES = (
@@ -125,7 +124,11 @@ _RULES = (
     _option("--stored-rules", "take the definitions from the table indicator_rules", action="store_true"),
     _option("--quarter", "limit every rule to one calendar quarter, as 2024Q2", type=calendar_quarter),
 )
-_FISCAL_YEAR = _option("--fiscal-year", "the fiscal year whose quarters the masters label", type=int)
+_FISCAL_YEAR = _option("--fiscal-year", "the year whose quarters the masters label", type=int, default=FISCAL_YEAR)
+_STREAM_OPTIONS = (
+    _option("--landing", "the folder whose <table>.parquet folders receive files", required=True),
+    _option("--interval", "keep running at this interval, as '5 minutes'; by default, catch up and stop"),
+)
 _FORMAT = _option("--format", "the file format to write", choices=FORMATS, default="parquet")
 
 
@@ -175,6 +178,18 @@ def _load_data_values(tables: Tables, store: Store, arguments: Arguments) -> Non
     (load_on_short_key if arguments.short_key else load_data_values)(tables, store, arguments.source)
 
 
+@_command(
+    "load-landings",
+    _option("--through", "the last day whose landing is complete; by default yesterday", type=date.fromisoformat),
+    _FISCAL_YEAR,
+)
+def _load_landings(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Carry facts, masters and value history forward by the days not loaded yet, and show the log's last days."""
+    through = arguments.through or date.today() - timedelta(days=1)
+    log = load_landings(tables, store, through, _fiscal_quarters(arguments))
+    log.groupBy("landing_date").sum("inserted", "changed", "unchanged").sort("landing_date", ascending=False).show()
+
+
 @_command("load-lookups")
 def _load_lookups(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Replace the element, combo and org unit lists, and show any that could not be."""
@@ -240,6 +255,14 @@ def _export(tables: Tables, store: Store, arguments: Arguments) -> None:
         print(*store.table(f"export/{name}").folders())
 
 
+@_command("publish", _option("--export-store", "write the export here instead of to the store"), _FISCAL_YEAR, _FORMAT)
+def _publish(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Publish the export and the report of all definitions in indicator_rules, and print where the report is."""
+    export_store, rules = Store(store.spark, arguments.export_store or store.root), tables["indicator_rules"]
+    publish_by_rules(tables, rules, store, arguments.fiscal_year, export_store, FORMATS[arguments.format])
+    print(*report_table(store).folders())
+
+
 @_command(
     "refresh-all",
     _option("run_name", "give a stopped run's name to go on with it"),
@@ -278,6 +301,26 @@ def _from_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     rows.write.parquet(f"{store.root}/{arguments.table}.parquet")
 
 
+@_command("load-database", _option("--source", "load only this system's responses", choices=RAW_SOURCES))
+def _load_database(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Upsert landed data value sets into the fact tables of the session's database."""
+    load_into_database(tables, configured_database(store.spark), store, arguments.source)
+
+
+@_command(
+    "refresh-database",
+    _option("--facts", "the database's tables of raw facts", nargs="+", default=["data_values"]),
+    _option("--table", "another table's name here and in the database", nargs=2, action="append", default=[]),
+    *_RULES,
+    _FISCAL_YEAR,
+)
+def _refresh_database(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Refresh lookups and masters in the session's database, publish their report, and print where it is."""
+    database, names, rules = configured_database(store.spark), dict(arguments.table), _rules(tables, arguments)
+    refresh_database(database, tables["api_responses"], store, names, arguments.fiscal_year, rules, arguments.facts)
+    print(*report_table(store).folders())
+
+
 @_command("unused", _option("table", "a table of the store, by its folder's name"))
 def _unused(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Print the folders that a table no longer needs, for a retention policy to clear."""
@@ -293,8 +336,7 @@ def _absorb_stream(tables: Tables, store: Store, arguments: Arguments) -> None:
 @_command(
     "stream",
     _option("name", "what to keep current", choices=["values", "masters", "report", "counties", "ledger", "feeds"]),
-    _option("--landing", "the folder whose <table>.parquet folders receive files", required=True),
-    _option("--interval", "keep running at this interval, as '5 minutes'; by default, catch up and stop"),
+    *_STREAM_OPTIONS,
 )
 def _stream(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Keep a table current from files as they land."""
@@ -317,6 +359,14 @@ def _stream(tables: Tables, store: Store, arguments: Arguments) -> None:
     run_together(store.spark, *(stream.awaitTermination for stream in starters[arguments.name]()))
 
 
+@_command("stream-corrections", *_STREAM_OPTIONS, *_RULES, _FISCAL_YEAR)
+def _stream_corrections(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Carry data values, as their responses land, through the facts and masters into the report."""
+    responses, rules = read_stream(store.spark, arguments.landing, "api_responses"), _rules(tables, arguments)
+    stream = start_corrections(responses, tables, store, rules, _fiscal_quarters(arguments), arguments.interval)
+    stream.awaitTermination()
+
+
 @_command("query", _option("name", "one of: %(choices)s", choices=sorted(read_only_queries()), metavar="NAME"), _FORMAT)
 def _query(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Run a report, audit, model or plan, and print where its result is."""
