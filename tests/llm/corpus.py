@@ -20,12 +20,14 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, toxic int",
     "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 # Names that the operators also use for their working columns, and some that need quoting.
 CLASHING_NAMES = """
     row digest id members size shard slot path position entry copy words whole spans passages n_removed n_tokens
-    n_words score label known count group part tokens _salt _word _bits a.b `c`""".split()
+    n_words score label known count group part tokens _salt _word _bits
+    found runs scores ids a_ids node above leaf branch header body a.b `c`""".split()
 
 
 def words(text: str | None) -> list[str]:

@@ -27,6 +27,10 @@ SCHEMAS = {
     "toxicity_scores": "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     "packed_sequences": "doc_id:bigint,doc_tokens:bigint,copy:bigint,first_token:bigint,n_tokens:bigint,bin_id:bigint",
     "embedding_neighbours": "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    "tokenizer_alignment": (
+        "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,count_sum:bigint,"
+        "groups_sha256:string"
+    ),
 }
 
 

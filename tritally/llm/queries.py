@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tritally.llm.alignment import align_tokens
+from tritally.llm.chat import ChatTemplate, format_conversations, masked_text
+from tritally.llm.encoders import load_encoder
 from tritally.llm.mixing import cycling_weights, mix_sources
 from tritally.llm.near_duplicates import JoinSettings, near_duplicate_components
 from tritally.llm.neighbours import nearest_neighbours
 from tritally.llm.packing import pack_documents, training_costs
+from tritally.llm.periodicity import collapse_runs
 from tritally.llm.quality import score_quality
 from tritally.llm.repeats import remove_repeats
 from tritally.llm.resharding import ShardedTable, equal_capacities, reshard
@@ -20,6 +24,7 @@ from tritally.session import scratch_folder
 from tritally.sinks.folder import literal_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_OF_TEXT = b"<|endoftext|>"
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -32,7 +37,7 @@ HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: `documents`, `labels` or `embeddings`."""
+    """One of the corpus tables: `documents`, `labels`, `embeddings` or `conversations`."""
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
@@ -128,3 +133,61 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other vectors with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    encoders = load_encoder(TOKENIZER_FILE), load_encoder(SECOND_TOKENIZER_FILE)
+    alignment = align_tokens(read_table(spark, data_dir, "documents"), *encoders)
+    scored = alignment.groups.withColumns({"scores": alignment.link_scores(), "ids": alignment.written_out()})
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "b_sizes"}
+    return scored.selectExpr(
+        "doc_id",
+        *(f"bigint(size({array})) AS {name}" for name, array in sizes.items()),
+        "scores.*",
+        "if(ids = '', '', sha2(ids, 256)) AS groups_sha256",
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one with the most repeats, and digests of all and of the rest.
+
+    Of runs with equally many repeats, the first counts.
+    """
+    # Cross products compare the ratios of length to period exactly.
+    most_repeats = """aggregate(runs, get(runs, 0),
+        (best, run) -> if(run.length * best.period > best.length * run.period, run, best))"""
+    listed = "array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n'), '')"
+    collapsed = collapse_runs(docs).withColumns({"best": F.expr(most_repeats), "kept": single_spaced("row.text")})
+    return collapsed.selectExpr(
+        "row.doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(kept, 256) AS collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def describe_chats(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and give digests of the turns and of the learnt text as read back from the result."""
+    template = ChatTemplate()
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+
+    learnt = template.unescape(masked_text("text", "loss_spans"))
+    read_back = {"turns": F.transform(template.read_turns("text"), as_lines), "learnt": learnt}
+    return (
+        format_conversations(turns, template)
+        .withColumns(read_back)
+        .selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            "sha2(array_join(turns, ''), 256) AS turns_sha256",
+            "bigint(length(learnt)) AS loss_chars",
+            "sha2(learnt, 256) AS loss_sha256",
+            "bigint(length(text)) AS formatted_chars",
+        )
+    )
