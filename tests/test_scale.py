@@ -13,6 +13,7 @@ from tests.builders import NO_BROADCASTS, frame, session_settings
 from tests.compare import assert_same_rows, rows_of
 from tritally import Tables
 from tritally.operators.concordance import concordance
+from tritally.operators.constraints import ViolationTally, check_constraints
 from tritally.operators.master import master_rows
 from tritally.operators.relations import (
     BROADCAST_LIMIT_SETTING,
@@ -23,6 +24,7 @@ from tritally.operators.relations import (
 )
 from tritally.operators.upsert import upsert_facts
 from tritally.reports.agreement import top_discordant_sites
+from tritally.session import run_together
 from tritally.sources.data_values import data_value_entries, flatten_data_values
 from tritally.sources.responses import DATA_VALUES, ParsedCalls, latest_usable, of_feed
 
@@ -111,6 +113,19 @@ def test_a_group_of_known_size_is_spread_over_tasks_without_changing_the_join(sp
         assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()", "members > 0"))).values()) < 30_000 / 4
 
 
+def test_violations_are_counted_by_the_write_itself(spark, store):
+    rows, tally = spark.range(60), ViolationTally(["even", "third"])
+    checked = check_constraints(rows, {"even": rows.id % 2 == 0, "third": rows.id % 3 == 0})
+
+    def write_and_count() -> dict[str, int]:
+        spark.sparkContext.setJobGroup("tally", "")
+        store.table("accepted").replace(tally.watch(checked).where("violations IS NULL"))
+        return tally.counts()
+
+    assert run_together(spark, write_and_count) == [{"accepted": 20, "refused": 40, "even": 30, "third": 20}]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("tally")) == 1
+
+
 def test_each_task_keeps_only_its_own_twenty_worst_sites(spark, sample_data):
     assert re.search(r"WindowGroupLimit.*, 20, Partial", final_plan(top_discordant_sites(spark, sample_data)))
 

@@ -1,18 +1,21 @@
-"""What every loader keeps beside its rows: the calls that failed, and the last id it handed out."""
+"""What every loader keeps beside its rows: the calls that failed, the rows it refused, and the last id it gave."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tritally.operators.constraints import ViolationTally, check_constraints
 from tritally.operators.numbering import Numbered, greatest_id
-from tritally.session import run_together
+from tritally.session import materialize, run_together
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 from tritally.sources.responses import REQUEST, unanswered
 
 LAST_ID = "last_id"
+# The note in which a load leaves the counts of its `ViolationTally`.
+ROW_COUNTS = "row_counts"
 
 
 def unusable_responses(store: Store, feed: str) -> Table:
@@ -39,6 +42,19 @@ def record_failures(screened: DataFrame, store: Store, feed: str, key: Sequence[
     )
 
 
+def set_aside_refused(rows: DataFrame, breaches: Mapping[str, Column], store: Store, name: str) -> DataFrame:
+    """Compute `rows` once, and give those without a breach.
+
+    The others replace `quarantine/<name>`, with their `violations` and the note `ROW_COUNTS`. That table does not
+    exist until a row has been refused.
+    """
+    tally, quarantine = ViolationTally(breaches), store.table(f"quarantine/{name}")
+    checked = materialize(tally.watch(check_constraints(rows, breaches)))
+    if tally.counts()["refused"] or quarantine.exists():
+        quarantine.replace(checked.where("violations IS NOT NULL"), {ROW_COUNTS: tally.counts()})
+    return checked.where("violations IS NULL").drop("violations")
+
+
 def last_id(table: Table, id_column: str) -> int:
     """The greatest id ever given to a row of the table. It is scanned only if no load has noted that."""
     noted = table.note(LAST_ID)
