@@ -8,9 +8,9 @@ import pytest
 
 from tests.builders import frame, session_settings
 from tests.compare import rows_of
+from tritally.database.connection import Database
 from tritally.jobs.transfer import configured_database, transfer_table, trial_database
 from tritally.sources.catalog import read_catalog
-from tritally.sources.database import Database
 
 HEADER = "Row,KHIS UID,Data Element Name,Data Element Code,Program Area,Dataset\n"
 

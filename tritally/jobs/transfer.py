@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tritally.database.connection import Database
+from tritally.operators.constraints import Constraints
 from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, ORG_UNIT_KEY
 from tritally.schemas import FACT_KEY, SCHEMAS, columns_of
-from tritally.sources.database import Database
+from tritally.sources.metadata import MAX_CHARACTERS
 from tritally.sources.tables import Tables
 
 # Session settings under this prefix are Spark JDBC options: `url`, `user`, `password` and so on.
@@ -29,6 +31,12 @@ UPSERT_KEYS = {
 }
 
 
+def keys_of(table: str) -> Constraints:
+    """The key that a copy of one of those tables is created with: its row id, or the id within a lookup's system."""
+    key = tuple(UPSERT_KEYS[table]) if table != "data_values" else ("data_id",)
+    return Constraints(key, lengths=dict.fromkeys(key, MAX_CHARACTERS) if "source_system" in key else {})
+
+
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name."""
     options = {
@@ -54,10 +62,12 @@ def trial_database(spark: SparkSession) -> Database:
     return configured_database(spark)
 
 
-def transfer_table(rows: DataFrame, database: Database, table: str, id_column: str) -> DataFrame:
+def transfer_table(
+    rows: DataFrame, database: Database, table: str, id_column: str, constraints: Constraints = Constraints()
+) -> DataFrame:
     """Replace the database's `table` with `rows`, and scan it back in parallel ranges of `id_column`."""
-    database.replace(table, rows)
-    return database.read_table(rows.sparkSession, table, id_column)
+    database.replace(table, rows, constraints)
+    return database.read_table(rows.sparkSession, table, id_column).select(rows.columns)
 
 
 def read_stored_table(spark: SparkSession, database: Database, name: str, query: str | None = None) -> DataFrame:
@@ -69,4 +79,5 @@ def read_stored_table(spark: SparkSession, database: Database, name: str, query:
 
 def database_table_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse facts, as read back from the table `ndw_facts` of the session's database."""
-    return transfer_table(Tables(spark, data_dir)["ndw_facts"], trial_database(spark), "ndw_facts", "ndw_id")
+    rows = Tables(spark, data_dir)["ndw_facts"]
+    return transfer_table(rows, trial_database(spark), "ndw_facts", "ndw_id", keys_of("ndw_facts"))
