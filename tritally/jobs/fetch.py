@@ -18,6 +18,8 @@ from tritally.plans.requests import (
     FeedSettings,
     analytics_requests,
     extract_requests,
+    halve_ranges,
+    period_count,
     raw_feed_requests,
     request_path,
 )
@@ -26,8 +28,8 @@ from tritally.session import checkpoint
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 from tritally.sources.extracts import page_entries
-from tritally.sources.fetch import CallPolicy, Transport, fetch_responses
-from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, METADATA, PAGE, is_usable, of_feed
+from tritally.sources.fetch import CAN_BE_HALVED, CallPolicy, Transport, fetch_responses
+from tritally.sources.responses import ANALYTICS, DATA_VALUES, EXTRACT, HALVED, METADATA, PAGE, is_usable, of_feed
 from tritally.sources.tables import Tables
 from tritally.sources.transport import Endpoint, EnvironmentCredentials, HttpTransport
 
@@ -73,6 +75,8 @@ def planned_requests(
 
 def _with_request_ids(requests: DataFrame, landing: Table) -> DataFrame:
     """A request that was landed before keeps its id, so that calling it again counts as a retry."""
+    if "request_id" in requests.columns:
+        return checkpoint(requests)
     if not landing.exists():
         return number_rows(checkpoint(requests), REQUEST_COLUMNS, "request_id").rows
     known = landing.read().where("page_no = 1").select("request_id", *_ADDRESS).distinct()
@@ -95,14 +99,17 @@ def _refuse_repeats(answers: DataFrame) -> DataFrame:
 
 
 def _next_pages(landed: DataFrame, first_pages: DataFrame) -> DataFrame:
-    """For the requests in `first_pages`, the page after each extract page that came back full."""
+    """For the requests in `first_pages`, the page after each full extract page, and the halves of each halved range."""
+    ranges = ["page_no", "start_date", "end_date"]
+    too_long = landed.where(F.col("error_text") == HALVED).select("request_id", *ranges)
+    halves = halve_ranges(first_pages.drop(*ranges).join(too_long, "request_id"))
     due = (
         of_feed(landed, EXTRACT)
         .where(page_entries() >= F.col("page_size"))
         .select("request_id", F.expr("page_no + 1 AS page_no"), _page_digest().alias("previous_page"))
     )
     pages = first_pages.drop("page_no", "previous_page").join(due, "request_id")
-    return pages.withColumn("request_path", request_path(EXTRACT_PATH)).select(*first_pages.columns)
+    return pages.withColumn("request_path", request_path(EXTRACT_PATH)).unionByName(halves).select(*first_pages.columns)
 
 
 def fetch_feeds(
@@ -111,19 +118,24 @@ def fetch_feeds(
     """Fetch `planned_requests` into the store's `api_responses`, and give the rows that this landed.
 
     All first pages are fetched together. Then every extract whose page came back full is asked for its next
-    page, however many there are, until one is short, fails or only repeats the one before.
+    page, however many there are, until one is short, fails or only repeats the one before. Likewise every range of
+    data values that timed out is asked for in two halves, until it is answered or down to one period.
 
-    A page that already has a usable answer in the store is not called again. So a second run finishes a stopped
-    one and retries what failed, while fresh figures need a fresh store.
+    A page that already has a usable answer in the store, or was halved, is not called again. So a second run finishes
+    a stopped one and retries what failed, while fresh figures need a fresh store. Requests that bring a `request_id`
+    keep it.
     """
     landing = store.table("api_responses")
     version = landing.version()
     pages = first_pages = _with_request_ids(requests, landing).withColumn("previous_page", F.lit(None).cast("string"))
+    can_be_halved = (F.col("feed") == DATA_VALUES) & (period_count() > 1)
     if landing.exists():
         earlier = landing.read()
         due = first_pages.unionByName(_next_pages(earlier, first_pages))
-        pages = checkpoint(due.join(earlier.where(is_usable()), list(PAGE), "anti").select(*first_pages.columns))
+        settled = earlier.where(is_usable() | (F.col("error_text") == HALVED))
+        pages = checkpoint(due.join(settled, list(PAGE), "anti").select(*first_pages.columns))
     while True:
+        pages = pages.withColumn(CAN_BE_HALVED, can_be_halved)
         pages = checkpoint(_next_pages(land_answers(pages, landing, transport, policy, _refuse_repeats), first_pages))
         if pages.isEmpty():
             return landing.read(since=version)

@@ -10,6 +10,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tritally.functions.periods import month_code_of_date
 from tritally.operators.relations import broadcast_if_small, join_null_safe
 from tritally.plans.windows import accepted_runs, calendar_months, stepped_months
 from tritally.plans.work import FETCH, RUN_CHOICES, work_grid
@@ -107,6 +108,55 @@ def raw_feed_requests(runs: DataFrame, settings: FeedSettings = FeedSettings())
     return _as_requests(rows.withColumn("request_path", path))
 
 
+def data_value_requests(ranges: DataFrame) -> DataFrame:
+    """Requests for rows of `source_system`, `subject`, `area_unit`, `start_date` and `end_date`. Other columns stay."""
+    unused = {"period_code": F.lit(None).cast("string"), "page_size": F.lit(None).cast("int")}
+    return _with_range_path(ranges.withColumns({"feed": F.lit(DATA_VALUES), "page_no": F.lit(1), **unused}))
+
+
+def _with_range_path(requests: DataFrame) -> DataFrame:
+    windows = requests.withColumns({"window_start": F.col("start_date"), "window_end": F.col("end_date")})
+    return windows.withColumn("request_path", request_path(DATA_VALUES_PATH)).drop("window_start", "window_end")
+
+
+def _period_months() -> Column:
+    """DATIM reports by calendar quarter, and the other systems by month."""
+    return F.when(F.col("source_system") == DATIM, 3).otherwise(1)
+
+
+def _period_number(day: str) -> Column:
+    return F.floor((F.year(day) * 12 + F.month(day) - 1) / _period_months())
+
+
+def period_count() -> Column:
+    """How many of its system's periods a request's date range touches."""
+    return _period_number("end_date") - _period_number("start_date") + 1
+
+
+def covered_periods() -> dict[str, Column]:
+    """The codes of the `first_period` and the `last_period` of a request's date range."""
+
+    def code(day: str) -> Column:
+        quarter = F.format_string("%04dQ%d", F.year(day), F.quarter(day))
+        return F.when(_period_months() == 3, quarter).otherwise(month_code_of_date(day))
+
+    return {"first_period": code("start_date"), "last_period": code("end_date")}
+
+
+def halve_ranges(requests: DataFrame) -> DataFrame:
+    """Each data value request of several periods as two: the first half of them, rounded up, and the rest.
+
+    The cut lies between two periods, for a system sends only the periods that a range holds whole. The halves of page
+    `n` are the pages `2n` and `2n + 1` of the same request.
+    """
+    later_month = (_period_number("start_date") + F.ceil(period_count() / 2)) * _period_months()
+    cut = F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), later_month.cast("int"))
+    halves = "stack(2, 2 * page_no, start_date, cut - 1, 2 * page_no + 1, cut, end_date) AS (half, first_day, last_day)"
+    own = {"page_no": F.col("half"), "start_date": F.col("first_day"), "end_date": F.col("last_day")}
+    halved = requests.withColumn("cut", cut).selectExpr("*", halves).withColumns(own)
+    return _with_range_path(halved).select(*requests.columns)
+
+
 def extract_requests(runs: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
     """For each accepted run, the first page of each warehouse indicator in each calendar month."""
     fixed = {"source_system": NDW, "feed": EXTRACT, "page_no": 1, "page_size": settings.page_size}

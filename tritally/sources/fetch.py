@@ -1,15 +1,17 @@
-"""Calling a table of requests from the executors, with retries and backoff."""
+"""Calling a table of requests from the executors, at a shared rate and with retries."""
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import chain
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,13 +19,18 @@ from pyspark.sql.types import StructType
 
 from tritally.functions.bodies import is_json_object
 from tritally.session import ship_library
+from tritally.sources.responses import HALVED
 
 ANSWER_SCHEMA = """
-    calls int, backoff_seconds double, fetched_at timestamp_ntz, elapsed_ms int, http_status int,
-    error_text string, trace_id string, body string"""
+    calls int, retried_statuses array<int>, backoff_seconds double, fetched_at timestamp_ntz, elapsed_ms int,
+    http_status int, error_text string, trace_id string, body string"""
 
 # Statuses that say "not now" rather than "no". A broken connection, which has no status, is retried too.
 RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
+_TIMEOUT_STATUSES = (408, 504)
+
+# The column that marks the requests which can be asked for again in two smaller ones.
+CAN_BE_HALVED = "_can_be_halved"
 
 # Bodies can run to megabytes, so answers are handed back to Spark by size as well as by count.
 _BATCH_ANSWERS = 1000
@@ -32,13 +39,22 @@ _BATCH_CHARACTERS = 16 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Answer:
-    """What one call gave. `trace_id` is the other side's name for it; `final` rules out another try."""
+    """What one call gave. `trace_id` is the other side's name for it; `final` rules out another try.
+
+    `retry_after_seconds` is how long the other side asked to be left alone.
+    """
 
     http_status: int | None
     body: str | None = None
     error_text: str | None = None
     trace_id: str | None = None
     final: bool = False
+    retry_after_seconds: float = 0.0
+
+    @property
+    def timed_out(self) -> bool:
+        """Whether we, or a gateway on the way, gave up waiting for the answer."""
+        return self.http_status in _TIMEOUT_STATUSES or self.error_text == TimeoutError.__name__
 
 
 # Makes one call for a request row. The second argument counts that request's calls from 1.
@@ -49,36 +65,83 @@ Transport = Callable[[Mapping[str, Any], int], Answer]
 class CallPolicy:
     """How hard the remote systems are pressed.
 
-    The wait doubles with each retry. Answers are landed after about `pages_per_task` pages per caller, which
-    is therefore the most that a lost executor has to call again.
+    `calls_per_second` limits all callers together, retries included. The wait doubles with each retry, unless the
+    other side asks for a longer one. Answers are landed after about `pages_per_task` pages per caller, which is
+    therefore the most that a lost executor has to call again.
     """
 
     concurrent_calls: int = 8
     pages_per_task: int = 20_000
     retries: int = 5
     first_wait_seconds: float = 1.0
+    calls_per_second: float | None = None
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.time
+
+    def __post_init__(self):
+        if self.concurrent_calls < 1 or (self.calls_per_second is not None and self.calls_per_second <= 0):
+            raise ValueError("The number of concurrent calls and their rate have to be positive.")
 
 
-def call_with_retries(request: Mapping[str, Any], transport: Transport, policy: CallPolicy) -> dict[str, Any]:
-    """Call until the answer is final or the retries are spent, and give the `ANSWER_SCHEMA` fields."""
-    calls, waited = 0, 0.0
+class Pacer:
+    """Holds one of the concurrent callers back until it may call.
+
+    The callers share the rate without talking to each other. The clock is cut into slots of one call each, which
+    belong to them in turn, and a call starts only at the beginning of an own slot. So the rate also holds across waves
+    and repeated tasks, as far as the executors' clocks agree.
+    """
+
+    def __init__(self, policy: CallPolicy, caller: int = 0):
+        self._policy, self._caller = policy, caller
+        self._last_slot = -1
+        self._owed_seconds = 0.0
+
+    def hold(self, seconds: float) -> None:
+        """Let the next call, whichever request it is for, wait at least this long."""
+        self._owed_seconds = seconds
+
+    def wait(self) -> None:
+        """Sleep until the next call is due."""
+        policy = self._policy
+        if self._owed_seconds:
+            policy.sleep(self._owed_seconds)
+            self._owed_seconds = 0.0
+        if policy.calls_per_second:
+            now = policy.clock()
+            slot = max(math.ceil(now * policy.calls_per_second), self._last_slot + 1)
+            self._last_slot = slot + (self._caller - slot) % policy.concurrent_calls
+            policy.sleep(max(self._last_slot / policy.calls_per_second - now, 0))
+
+
+def call_with_retries(
+    request: Mapping[str, Any], transport: Transport, policy: CallPolicy, pacer: Pacer | None = None
+) -> dict[str, Any]:
+    """Call until the answer is final or the retries are spent, and give the `ANSWER_SCHEMA` fields.
+
+    A request that is marked `CAN_BE_HALVED` is not tried again once it has timed out, but given up as `HALVED`.
+    """
+    pacer, retried, waited = pacer or Pacer(policy), [], 0.0
     while True:
-        calls += 1
+        pacer.wait()
         started = time.monotonic()
         try:
-            answer = transport(request, calls)
+            answer = transport(request, len(retried) + 1)
         except OSError as error:
             # Only the kind of error is kept: its text may quote an address or a header.
             answer = Answer(None, error_text=type(error).__name__)
+        if answer.timed_out and request.get(CAN_BE_HALVED):
+            answer = replace(answer, error_text=HALVED, final=True)
         retryable = answer.http_status is None or answer.http_status in RETRYABLE_STATUSES
-        if answer.final or not retryable or calls > policy.retries:
+        if answer.final or not retryable or len(retried) >= policy.retries:
             break
-        wait = policy.first_wait_seconds * 2 ** (calls - 1)
-        policy.sleep(wait)
+        wait = max(policy.first_wait_seconds * 2 ** len(retried), answer.retry_after_seconds)
+        pacer.hold(wait)
+        retried.append(answer.http_status)
         waited += wait
+    pacer.hold(answer.retry_after_seconds)
     return {
-        "calls": calls,
+        "calls": len(retried) + 1,
+        "retried_statuses": retried,
         "backoff_seconds": waited,
         "fetched_at": datetime.now(UTC).replace(tzinfo=None),
         "elapsed_ms": round((time.monotonic() - started) * 1000),
@@ -101,9 +164,9 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
     arrow_schema = to_arrow_schema(schema)
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answered, characters = [], 0
+        answered, characters, pacer = [], 0, Pacer(policy, TaskContext.get().partitionId())
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
-            answered.append(request | call_with_retries(request, transport, policy))
+            answered.append(request | call_with_retries(request, transport, policy, pacer))
             characters += len(answered[-1]["body"] or "")
             if len(answered) == _BATCH_ANSWERS or characters >= _BATCH_CHARACTERS:
                 yield pa.RecordBatch.from_pylist(answered, arrow_schema)
@@ -116,10 +179,11 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
 
 
 def call_outcome() -> Column:
-    """How a request ended: `ok`, `bad_body`, `gave_up` while it was still retryable, or `refused`."""
+    """How a request ended: `ok`, `bad_body`, `halved` on a timeout, `gave_up` while still retryable, or `refused`."""
     status = F.col("http_status")
     return (
         F.when(status == 200, F.when(is_json_object("body"), "ok").otherwise("bad_body"))
+        .when(F.col("error_text") == HALVED, "halved")
         .when(status.isNull() | status.isin(*RETRYABLE_STATUSES), "gave_up")
         .otherwise("refused")
     )

@@ -19,10 +19,13 @@ METADATA = "metadata"
 ANALYTICS = "analytics"
 EXTRACT = "extract"
 
-# Retries share a request and a page. Only extracts have more than one page.
+# Retries share a request and a page. Only extracts, and data values whose date range was halved, have further pages.
 REQUEST = ("request_id",)
 PAGE = ("request_id", "page_no")
 
+# The `error_text` of a call that two others have replaced.
+HALVED = "timed out; asked for again in halves"
+
 # Sorts the entries of all bodies as they arrived.
 ARRIVAL_ORDER = ("response_id", "entry_no")
 
@@ -103,11 +106,14 @@ class ParsedCalls:
 
 
 def unanswered(screened: DataFrame, key: Sequence[str] = REQUEST) -> DataFrame:
-    """The last call, and the number of `calls`, of each request or page that has no usable response."""
+    """The last call, and the number of `calls`, of each request or page that has no usable response.
+
+    A range that was halved is not listed itself, only those of its parts that failed.
+    """
     last_calls = latest_rows(
         screened, key, "response_id", F.expr("count(*) AS calls"), F.expr("count(reason) AS failures")
     )
-    return last_calls.where("failures = calls").drop("failures")
+    return last_calls.where(f"failures = calls AND NOT error_text <=> '{HALVED}'").drop("failures")
 
 
 def read_landed_files(spark: SparkSession, path: str, **request: object) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
@@ -104,10 +105,19 @@ class HttpTransport:
                 reply = refusal
             with reply:
                 body = reply.read().decode("utf-8-sig", errors="replace")
-                return Answer(reply.status, body, trace_id=reply.headers.get("X-Request-Id"))
+                pause = _seconds_asked(reply.headers.get("Retry-After", ""))
+                return Answer(reply.status, body, trace_id=reply.headers.get("X-Request-Id"), retry_after_seconds=pause)
         except (HTTPException, OSError) as error:
             return Answer(None, error_text=type(error).__name__)
 
 
+def _seconds_asked(header: str) -> float:
+    """The wait that a `Retry-After` header gives, as seconds or as a date; 0 if it is absent, past or unreadable."""
+    if header.strip().isdecimal():
+        return float(header)
+    moment = parsedate_tz(header)
+    return max(mktime_tz(moment) - time.time(), 0.0) if moment else 0.0
+
+
 def _basic(endpoint: Endpoint) -> str:
     return "Basic " + base64.b64encode(":".join(endpoint.credentials()).encode()).decode()
