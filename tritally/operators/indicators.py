@@ -23,10 +23,17 @@ from tritally.operators.master import (
     labelled_org_units,
 )
 from tritally.operators.relations import union_all
+from tritally.operators.rule_table import RuleTable
 from tritally.presets import NDW, RAW_SOURCES, IndicatorRule, rules_of
 from tritally.sources.tables import Tables
 
-Rules = Sequence[IndicatorRule]
+# A few rules become expressions in the plan. A table of them is joined, and so cannot be applied to a stream.
+Rules = Sequence[IndicatorRule] | RuleTable
+
+
+def rules_for(rules: Rules, *source_systems: str) -> Rules:
+    """The rules that belong to the given systems."""
+    return rules.of_systems(*source_systems) if isinstance(rules, RuleTable) else rules_of(rules, *source_systems)
 
 
 def _is_one_of(column: str, *texts: str) -> Column:
@@ -60,7 +67,7 @@ def _combo_conditions(rule: IndicatorRule) -> list[Column]:
     return [] if rule.hiv_status is None else [_is_one_of("hiv_status", rule.hiv_status)]
 
 
-def _once_per_rule(rows: DataFrame, rules: Rules, conditions: Sequence[list[Column]]) -> DataFrame:
+def _once_per_rule(rows: DataFrame, rules: Sequence[IndicatorRule], conditions: Sequence[list[Column]]) -> DataFrame:
     """Keep the rows that pass a rule's conditions, once per such rule, with that rule's `indicator`."""
     passes = [all_of(own) for own in conditions]
     labels = F.array(*(F.when(passed, rule.indicator) for rule, passed in zip(rules, passes)))
@@ -73,6 +80,8 @@ def _once_per_rule(rows: DataFrame, rules: Rules, conditions: Sequence[list[Colu
 
 def select_labelled_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """Apply the rules to rows that already carry their labels and `source_system`, such as a master's."""
+    if isinstance(rules, RuleTable):
+        return rules.select(rows)
     conditions = [_fact_conditions(r) + _element_conditions(r) + _combo_conditions(r) for r in rules]
     return _once_per_rule(rows, rules, conditions)
 
@@ -83,7 +92,11 @@ def select_raw_facts(facts: DataFrame, tables: Tables, rules: Rules) -> DataFram
     Conditions on labels are settled on the lookups, so that a fact only has to look at ready-made flags.
     A lookup that no rule asks about is not read.
     """
-    rules = rules_of(rules, *RAW_SOURCES)
+    rules = rules_for(rules, *RAW_SOURCES)
+    if isinstance(rules, RuleTable):
+        labelled = facts.join(labelled_elements(tables), ELEMENT_KEY, "left")
+        labelled = labelled.join(labelled_combos(tables), COMBO_KEY, "left")
+        return rules.select(labelled).select(*facts.columns, "indicator")
     conditions = [_fact_conditions(rule) for rule in rules]
     # Stated by itself, the filter on systems and periods reaches the scan instead of waiting for the joins.
     scopes = dict.fromkeys((rule.source_system, rule.periods) for rule in rules)
@@ -117,7 +130,7 @@ def warehouse_as_labelled(ndw_facts: DataFrame) -> DataFrame:
 
 def select_warehouse_facts(ndw_facts: DataFrame, rules: Rules) -> DataFrame:
     """Apply the NDW rules to warehouse facts, which may be a stream."""
-    return select_labelled_rows(warehouse_as_labelled(ndw_facts), rules_of(rules, NDW))
+    return select_labelled_rows(warehouse_as_labelled(ndw_facts), rules_for(rules, NDW))
 
 
 def site_values(tables: Tables, rules: Rules, **grain: Column) -> DataFrame:
@@ -129,7 +142,7 @@ def site_values(tables: Tables, rules: Rules, **grain: Column) -> DataFrame:
     """
     kept = ["source_system", "indicator", *grain]
     parts = []
-    if rules_of(rules, *RAW_SOURCES):
+    if rules_for(rules, *RAW_SOURCES):
         parts.append(
             select_raw_facts(tables["data_values"], tables, rules)
             .withColumns(grain)
@@ -138,7 +151,7 @@ def site_values(tables: Tables, rules: Rules, **grain: Column) -> DataFrame:
             .join(labelled_org_units(tables), ORG_UNIT_KEY, "left")
             .selectExpr(*kept, "site_code", "unit_name AS site_name", "value")
         )
-    if rules_of(rules, NDW):
+    if rules_for(rules, NDW):
         parts.append(
             select_warehouse_facts(tables["ndw_facts"], rules)
             .withColumns(grain)

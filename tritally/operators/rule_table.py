@@ -7,6 +7,8 @@ the sites. Form codes find their elements by an equi-join, and a pattern is trie
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,37 +17,51 @@ from tritally.functions.labels import matches_pattern
 from tritally.functions.values import leading_number
 from tritally.operators.master import COMBO_KEY, ELEMENT_KEY, labelled_combos, labelled_elements
 from tritally.operators.relations import broadcast_if_small, join_null_safe
-from tritally.presets import NDW, RAW_SOURCES, IndicatorRule
+from tritally.presets import DATIM, KHIS, NDW, RAW_SOURCES, STOCK_INDICATORS, IndicatorRule, rules_for_quarter
 from tritally.session import checkpoint
 from tritally.sources.tables import Tables
 
 KIND = ("source_system", "data_element", "category_combo", "period_code")
 
-# Each rule of a report becomes an expression in its plan.
-MOST_REPORT_RULES = 1000
-
-
-def stored_rules(tables: Tables) -> tuple[IndicatorRule, ...]:
-    """The rows of `indicator_rules` as the definitions of a report or an export."""
-    rows = tables["indicator_rules"].orderBy("rule_id").take(MOST_REPORT_RULES + 1)
-    if len(rows) > MOST_REPORT_RULES:
-        raise ValueError(f"A report takes up to {MOST_REPORT_RULES} rules; `publish_by_rules` takes any number.")
-
-    def listed(texts: list[str | None] | None) -> tuple[str, ...] | None:
-        return None if texts is None else tuple(text.upper() for text in texts if text is not None)
-
-    return tuple(
-        IndicatorRule(
-            row.source_system,
-            row.indicator_label,
-            form_codes=listed(row.form_codes),
-            element_like=row.element_like,
-            program_like=row.program_like,
-            hiv_status=row.hiv_status,
-            periods=listed(row.periods),
-        )
-        for row in rows
-    )
+# All that a rule can test of a labelled row.
+_ELEMENT_LABELS = (*ELEMENT_KEY, "numerdom", "program_area")
+_TESTED = (*_ELEMENT_LABELS, "hiv_status", "period_code")
+
+
+@dataclass(frozen=True)
+class RuleTable:
+    """Rows like those of `indicator_rules`, in any number, as the definitions of a report or an export.
+
+    They never pass through the driver. `digest` stands for their contents, so that sums made by them can be kept.
+    """
+
+    rows: DataFrame = field(repr=False)
+    digest: str
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> RuleTable:
+        """The rules as they stand now."""
+        rows = checkpoint(rows)
+        return cls(rows, str(rows.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38)))").first()[0]))
+
+    def of_systems(self, *source_systems: str) -> RuleTable:
+        """The rules that belong to the given systems."""
+        return RuleTable(self.rows.where(F.col("source_system").isin(*source_systems)), self.digest)
+
+    def for_quarter(self, year: int, quarter: int) -> RuleTable:
+        """The same rules with the periods that `rules_for_quarter` would give them."""
+        kinds = IndicatorRule(DATIM, ""), IndicatorRule(KHIS, STOCK_INDICATORS[0]), IndicatorRule(KHIS, "")
+        quarterly, stock, flow = (F.lit(list(rule.periods)) for rule in rules_for_quarter(year, quarter, kinds))
+        is_stock = F.col("indicator_label").isin(*STOCK_INDICATORS)
+        periods = F.when(F.col("source_system") == DATIM, quarterly).when(is_stock, stock).otherwise(flow)
+        return RuleTable(self.rows.withColumn("periods", periods), f"{self.digest} in {year}Q{quarter}")
+
+    def select(self, labelled: DataFrame) -> DataFrame:
+        """Each labelled row once per rule that it passes, with that rule's `indicator`. The rows are read twice."""
+        kinds = checkpoint(labelled.select(*_TESTED).distinct())
+        candidates = _rules_of_elements(kinds.select(*_ELEMENT_LABELS).distinct(), self.rows)
+        matches = _passing(kinds, candidates).selectExpr(*_TESTED, "indicator_label AS indicator")
+        return join_null_safe(labelled, broadcast_if_small(matches), _TESTED)
 
 
 def of_raw_sources(rows: DataFrame) -> DataFrame:
@@ -73,15 +89,14 @@ def _passes(tests: dict[str, Column]) -> Column:
     return all_of(F.isnull(condition) | test for condition, test in tests.items())
 
 
-def _rules_of_elements(elements: DataFrame, tables: Tables) -> DataFrame:
-    """Each element with the rules whose form codes and patterns it passes.
+def _rules_of_elements(labelled: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each labelled element with the rules whose form codes and patterns it passes.
 
     A rule is filed under each of its codes, or under null if it has no list. An element looks under its own
     code and under null.
     """
     listed_codes = "array_distinct(array_compact(transform(form_codes, code -> lower(code))))"
-    rules = tables["indicator_rules"].selectExpr("*", f"explode(coalesce({listed_codes}, array(NULL))) AS code")
-    labelled = elements.join(of_raw_sources(labelled_elements(tables)), ELEMENT_KEY, "left")
+    rules = rules.selectExpr("*", f"explode(coalesce({listed_codes}, array(NULL))) AS code")
     coded = labelled.withColumn("code", F.expr("explode(array_distinct(array(NULL, lower(numerdom))))"))
     patterns = {
         "element_like": matches_pattern("data_element", F.col("element_like")),
@@ -91,15 +106,21 @@ def _rules_of_elements(elements: DataFrame, tables: Tables) -> DataFrame:
     return matched.selectExpr(*ELEMENT_KEY, "rule_id", "indicator_label", "periods", "hiv_status AS rule_status")
 
 
-def match_rules(kinds: DataFrame, tables: Tables) -> DataFrame:
-    """Each row of `kinds`, which are read twice, with the `rule_id` and label of every rule that it matches."""
-    candidates = _rules_of_elements(kinds.select(*ELEMENT_KEY).distinct(), tables)
+def _passing(kinds: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The kinds, which have their `hiv_status`, with those of their element's rules whose other conditions hold."""
     remaining = {
         "periods": F.expr("exists(periods, period -> lower(period) = lower(period_code))"),
         "rule_status": F.expr("lower(hiv_status) = lower(rule_status)"),
     }
+    return join_null_safe(kinds, candidates, ELEMENT_KEY).where(_passes(remaining))
+
+
+def match_rules(kinds: DataFrame, tables: Tables) -> DataFrame:
+    """Each row of `kinds`, which are read twice, with the `rule_id` and label of every rule that it matches."""
+    elements = kinds.select(*ELEMENT_KEY).distinct()
+    elements = elements.join(of_raw_sources(labelled_elements(tables)), ELEMENT_KEY, "left")
     labelled = kinds.join(of_raw_sources(labelled_combos(tables)), COMBO_KEY, "left")
-    matched = join_null_safe(labelled, candidates, ELEMENT_KEY).where(_passes(remaining))
+    matched = _passing(labelled, _rules_of_elements(elements, tables["indicator_rules"]))
     return matched.select(*kinds.columns, "rule_id", "indicator_label")
 
 
