@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import fact, frame, stopped_before_publishing, write_tables
 from tests.compare import rows_of
 from tritally import Store, Tables
-from tritally.session import run_together, shared_folder
+from tritally.session import materialize, passing_scratch, run_together, shared_folder
 from tritally.sinks.folder import Folder
 from tritally.sinks.formats import CSV, PARQUET
 
@@ -127,6 +127,14 @@ def test_scratch_space_is_the_clusters_shared_folder():
         shared_folder(session_like("yarn"))
 
 
+def test_passing_scratch_removes_only_what_was_made_inside_it(spark):
+    kept = materialize(spark.range(1))
+    with passing_scratch(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(1)))
+    files = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (kept, passing)]
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_failing_action_does_not_stop_its_neighbours(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

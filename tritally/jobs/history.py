@@ -42,7 +42,7 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
     """Extend `value_history` by the responses that it has not seen, and read it back.
 
     An absent history starts from the stored facts, so write it before the responses are first loaded. Only the
-    periods that the responses touch are rewritten.
+    buckets that the responses touch are rewritten.
     """
     return extend_history(read_data_values(tables["api_responses"]), tables, store)
 
@@ -59,7 +59,7 @@ def extend_history(arrivals: DataFrame, tables: Tables, store: Store, order: str
         history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched)
     else:
         delivered = deliveries(tables.or_empty("data_values"), arrivals, order).withColumn("copies", F.lit(1))
-        history.replace(value_versions(delivered))
+        history.replace(value_versions(delivered), buckets=store.buckets_for(delivered))
     return history.read()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.jobs.data_values import load_data_values, logged_changes
+from tritally.jobs.dimensions import refresh_dimensions
+from tritally.jobs.relabel import LABELS, current_labels, new_label_copy, relabel_master
 from tritally.operators.master import facts_of, label_facts, master_rows, wide_master_rows
 from tritally.operators.relations import latest_rows, replace_rows, split_by_keys, union_all
 from tritally.operators.upsert import upsert_facts
@@ -38,7 +40,13 @@ def build_master(
     """
     master, facts_version = store.master(source_system), store.table("data_values").version()
     rows = master_rows(tables["data_values"], tables, source_system, fiscal_quarters)
-    master.replace(rows, {_FACTS_VERSION: facts_version, _FISCAL_QUARTERS: dict(fiscal_quarters)})
+    label_copy = new_label_copy(source_system)
+    notes = {_FACTS_VERSION: facts_version, _FISCAL_QUARTERS: dict(fiscal_quarters), LABELS: label_copy}
+    run_together(
+        store.spark,
+        lambda: master.replace(rows, notes, store.buckets_for(tables["data_values"])),
+        lambda: store.table(label_copy).replace(current_labels(tables, source_system)),
+    )
     return master.read()
 
 
@@ -52,10 +60,11 @@ def build_wide_master(tables: Tables, store: Store, source_system: str = DATIM)
 def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFrame:
     """Bring a master up to date with the facts loaded into `store`, and give the rows that this changed.
 
-    Only the facts in the loads' change logs are looked up and labelled, and only periods with a new key or
+    Only the facts in the loads' change logs are looked up and labelled, and only buckets with a new key or
     another value are rewritten. The change set is published first, so a stopped refresh can run again.
-    After the lookups in `tables` have changed, use `build_master` instead.
+    Before all that, `relabel_master` carries over whatever has changed in the lookups of `tables`.
     """
+    relabel_master(tables, store, source_system)
     master, change_set = store.master(source_system), store.table(f"{source_system.lower()}_master_changes")
     facts_version = store.table("data_values").version()
     pending = range(master.note(_FACTS_VERSION, 0) + 1, facts_version + 1)
@@ -74,9 +83,9 @@ def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFram
     change_set.replace(label_facts(changed, tables, master.note(_FISCAL_QUARTERS, FISCAL_QUARTERS)))
 
     changes, is_deleted = change_set.read(), F.col("change_kind") == "delete"
-    periods = master.partitions_of(changes)
-    merged = replace_rows(master.read(periods), changes.where(~is_deleted), "data_id", changes.where(is_deleted))
-    master.replace_partitions(merged, periods, {_FACTS_VERSION: facts_version})
+    rewritten = master.partitions_of(changes)
+    merged = replace_rows(master.read(rewritten), changes.where(~is_deleted), "data_id", changes.where(is_deleted))
+    master.replace_partitions(merged, rewritten, {_FACTS_VERSION: facts_version})
     return changes
 
 
@@ -88,8 +97,13 @@ def refresh_masters(tables: Tables, store: Store) -> DataFrame:
     return changes.select(*FACT_KEY, "change_kind", "old_value_text", "value_text", *labels)
 
 
+def relabel_masters(tables: Tables, store: Store) -> DataFrame:
+    """`relabel_master` for both systems."""
+    return union_all(run_together(store.spark, *(partial(relabel_master, tables, store, name) for name in RAW_SOURCES)))
+
+
 def keep_masters_current(tables: Tables, store: Store, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS) -> None:
-    """Let both masters reflect the store's facts: refresh one that lags, and build one that is absent.
+    """Let both masters reflect the store's facts and the lookups of `tables`. One that is absent is built.
 
     A master that labels other quarters than `fiscal_quarters` is built anew.
     """
@@ -102,6 +116,8 @@ def keep_masters_current(tables: Tables, store: Store, fiscal_quarters: Mapping[
             build_master(loaded, store, source_system, fiscal_quarters)
         elif master.note(_FACTS_VERSION) != version:
             refresh_master(loaded, store, source_system)
+        else:
+            relabel_master(loaded, store, source_system)
 
     run_together(store.spark, *(partial(keep_current, system) for system in RAW_SOURCES))
 
@@ -129,3 +145,11 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, *builds)
     load_data_values(tables, store)
     return refresh_masters(tables, store)
+
+
+def master_lookup_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both masters, refresh the lookups from the landed metadata, and give the rows that this relabels."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark)
+    builds = [partial(build_master, tables, store, system) for system in RAW_SOURCES]
+    run_together(spark, *builds, partial(refresh_dimensions, tables, store))
+    return relabel_masters(Tables(spark, store.root), store)

@@ -33,7 +33,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess at a size, which for stored rows goes by their files. An unknown size is huge."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -60,7 +61,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small_on_disk(table: DataFrame) -> DataFrame:
     """Mark a stored table, or part of one, for broadcast if its files fit. An unknown size does not fit."""
-    fits = _estimated_bytes(table) * _FILE_COMPRESSION <= _broadcast_limit(table.sparkSession)
+    fits = estimated_bytes(table) * _FILE_COMPRESSION <= _broadcast_limit(table.sparkSession)
     return F.broadcast(table) if fits else table
 
 
@@ -80,7 +81,7 @@ def join_salting_hot_keys(
     is slow to do as much, because it goes by compressed bytes and such rows compress very well. Which keys are
     salted is only an estimate; the result does not depend on it.
     """
-    if _estimated_bytes(lookup) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if estimated_bytes(lookup) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(lookup, list(key), "left")
     key_hash = f"xxhash64({', '.join(key)})"
     frequent = rows.agg(F.expr(f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS}) AS counts")).selectExpr("inline(counts)")

@@ -9,8 +9,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -23,6 +25,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _LIBRARY_ARCHIVE = "tritally-library.zip"
 _SET_UP = threading.RLock()
+# The folders that `materialize` has made inside the current `passing_scratch`.
+_MADE_FOLDERS: ContextVar[list[str]] = ContextVar("made_folders")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -102,11 +106,26 @@ def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.options(**parquet_options).parquet(path)
+    _MADE_FOLDERS.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove the folders that `materialize` made inside, and only those. A stream would pile them up."""
+    made: list[str] = []
+    outer = _MADE_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _MADE_FOLDERS.reset(outer)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(settings).delete(path, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side. All run to their end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

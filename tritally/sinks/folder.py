@@ -25,6 +25,10 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address. A path without a scheme lies on the session's default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def for_reading(self, name: str) -> str:
         """The `literal_path` of a file or subfolder."""
         return literal_path(f"{self.path}/{name}")
@@ -39,6 +43,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(subfolder)))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that lies directly in the folder."""
+        entries = self._files.listStatus(self._hadoop_path(self.path))
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._locate(name))

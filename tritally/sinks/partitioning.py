@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tritally.functions.periods import is_month, is_quarter
 from tritally.presets import SOURCES
+from tritally.sinks.buckets import Buckets
 
 _SEPARATOR = "-"
 _OTHER = "other"
+_BUCKET = "-bucket"
 
 _IS_REGULAR = {
     "source_system": lambda system: system.isin(*SOURCES),
@@ -21,19 +23,21 @@ _IS_REGULAR = {
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition for each regular value of `columns`, named like `KHIS-202406`.
+    """A partition for each regular value of `columns`, like `KHIS-202406`, or several, like `KHIS-202406-bucket7`.
 
     Odd values share the name `other`. The columns stay in the files, where null and empty text remain
     distinct; as folder names they would not.
     """
 
     columns: tuple[str, ...]
+    buckets: Buckets = Buckets()
 
     def name_of_row(self) -> Column:
         """The name of the partition that a row belongs in."""
         values = {name: F.col(name) for name in self.columns}
         pieces = [F.when(_IS_REGULAR[name](value), value).otherwise(_OTHER) for name, value in values.items()]
-        return F.concat_ws(_SEPARATOR, *pieces)
+        name = F.concat_ws(_SEPARATOR, *pieces)
+        return name if self.buckets.count == 1 else F.concat(name, F.lit(_BUCKET), self.buckets.of_row().cast("string"))
 
     def is_regular(self, partition: str) -> bool:
         """Whether a partition's name tells its rows' values."""
@@ -47,5 +51,11 @@ class Partitioning:
         }
 
 
+def period_and_bucket(partition: str) -> tuple[str, int]:
+    """What a partition would be called without buckets, and its bucket."""
+    period, _, bucket = partition.partition(_BUCKET)
+    return period, int(bucket or 0)
+
+
 BY_PERIOD = Partitioning(("period_code",))
 BY_SYSTEM_AND_PERIOD = Partitioning(("source_system", "period_code"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tritally.session import scratch_folder
+from tritally.sinks.buckets import Buckets
 from tritally.sinks.formats import PARQUET, FileFormat
 from tritally.sinks.partitioning import BY_PERIOD, BY_SYSTEM_AND_PERIOD
 from tritally.sinks.table import Table
@@ -30,13 +31,15 @@ _PARTITIONING = {
 class Store:
     """A root folder of published tables. `Tables` can read it, so one job's output feeds the next.
 
-    Writing adds no shuffle. Set `rebalance` where one write covers so many periods that its files would
-    be small, as in the first load of years of history.
+    Large tables of facts are cut into `Buckets` when they are first written: as many as their size needs, unless
+    `buckets` gives the number. Writing other tables adds no shuffle. Set `rebalance` where one write covers so many
+    periods that its files would be small, as in the first load of years of history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rebalance: bool = False):
+    def __init__(self, spark: SparkSession, root: str, rebalance: bool = False, buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.buckets = buckets
         self._rebalance = rebalance
 
     @classmethod
@@ -48,6 +51,11 @@ class Store:
         """The table called `name`, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", _PARTITIONING.get(name), file_format, self._rebalance)
 
+    def buckets_for(self, facts: DataFrame) -> Buckets:
+        """The buckets of a table that follows these raw facts: those of the store's own, if it has any yet."""
+        stored = self.table("data_values")
+        return stored.buckets() if stored.exists() else Buckets.fitting(facts, self.buckets)
+
     def master(self, source_system: str) -> Table:
         """The master table of KHIS or DATIM."""
         return self.table(f"{source_system.lower()}_master")

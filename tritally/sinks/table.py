@@ -21,12 +21,14 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tritally.sinks.buckets import Buckets
 from tritally.sinks.folder import Folder
 from tritally.sinks.formats import FORMATS, PARQUET, FileFormat
-from tritally.sinks.partitioning import Partitioning
+from tritally.sinks.partitioning import Partitioning, period_and_bucket
 
 _WRITE = "write"
 _PART = "part"
@@ -41,6 +43,8 @@ class _Version:
     file_format: str = PARQUET.name
     schema: dict[str, Any] = field(default_factory=dict)
     partitioned_by: list[str] = field(default_factory=list)
+    buckets: int = 1
+    hubs: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -58,8 +62,8 @@ class Table:
     """A published table at `path`. Reading it needs nothing but the path.
 
     A task writes one file for each partition that it has rows of; `rebalance` spends a shuffle on making
-    the files fewer and larger. Each write can leave `notes`, such as the last id handed out, that are
-    published along with its rows.
+    the files fewer and larger, as a table with buckets always does. Each write can leave `notes`, such as the
+    last id handed out, that are published along with its rows.
     """
 
     def __init__(
@@ -76,6 +80,7 @@ class Table:
         self._format = file_format
         self._rebalance = rebalance
         self._seen_version = 0
+        self._last_loaded = _Version()
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -100,13 +105,30 @@ class Table:
         earlier, now = self._load(version).folders, self._current().folders
         return sorted(name for name in earlier | now if now.get(name) != earlier.get(name))
 
+    def buckets(self) -> Buckets:
+        """The buckets that the rows lie in."""
+        version = self._current()
+        return Buckets(version.buckets, tuple(version.hubs))
+
+    def partition_of_row(self) -> Column:
+        """The name of the partition that a row belongs in."""
+        return replace(self._partitioning, buckets=self.buckets()).name_of_row()
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall in. There is at most one for each system and calendar period."""
-        return sorted(row[0] for row in rows.select(self._partitioning.name_of_row()).distinct().collect())
+        """The partitions that `rows` fall in. There is at most one for each system, calendar period and bucket."""
+        return sorted(row[0] for row in rows.select(self.partition_of_row()).distinct().collect())
+
+    def partitions_of_units(self, units: DataFrame) -> list[str]:
+        """The partitions, of any period, that can hold rows of these org units."""
+        buckets = self.buckets()
+        own_bucket = F.when(~buckets.is_hub(), buckets.of_row())
+        any_element = units.withColumn("data_element", F.lit(""))
+        wanted = {row[0] for row in any_element.select(own_bucket).distinct().collect()}
+        return [name for name in self._current().folders if wanted & {None, period_and_bucket(name)[1]}]
 
     def rows_in(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Those of `rows` that fall in the given partitions."""
-        return rows.where(self._partitioning.name_of_row().isin(list(partitions)))
+        return rows.where(self.partition_of_row().isin(list(partitions)))
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files lie, for readers outside this library."""
@@ -158,9 +180,9 @@ class Table:
         self.replace(rows, notes)
         return True
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write(self._current(), rows, {}, notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None, buckets: Buckets | None = None) -> None:
+        """Make `rows` the whole table, in the given `buckets` or else in those that it has."""
+        self._write(self._current(), rows, {}, notes, buckets or self.buckets())
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add all of `rows`, leaving the stored files untouched."""
@@ -171,36 +193,44 @@ class Table:
         version = self._current()
         if version.number and _types(StructType.fromJson(version.schema)) != _types(rows.schema):
             raise ValueError(f"The columns of {self.path} differ from {rows.schema.simpleString()}.")
-        self._write(version, rows, version.folders | {name: [] for name in partitions}, notes)
+        self._write(version, rows, version.folders | {name: [] for name in partitions}, notes, self.buckets())
 
-    def _write(self, base: _Version, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None) -> None:
-        added = {name: [*kept.get(name, []), folder] for name, folder in self._write_files(rows).items()}
+    def _write(
+        self, base: _Version, rows: DataFrame, kept: dict[str, list[str]], notes: Notes | None, buckets: Buckets
+    ) -> None:
+        added = {name: [*kept.get(name, []), folder] for name, folder in self._write_files(rows, buckets).items()}
         version = _Version(
             number=base.number + 1,
             file_format=self._format.name,
             schema=rows.schema.toNullable().jsonValue(),
             partitioned_by=list(self._partitioning.columns) if self._partitioning else [],
+            buckets=buckets.count,
+            hubs=list(buckets.hubs),
             folders=kept | added,
             notes={**base.notes, **(notes or {})},
         )
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, buckets: Buckets) -> dict[str, str]:
         """Write `rows` to a fresh folder, and give the subfolder of each partition that got any."""
         write = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self.path}/data/{write}"
         if self._partitioning is None:
             rows.write.save(path, self._format.name, **self._format.write_options)
             return {_WHOLE_TABLE: write}
-        placed = rows.withColumn(_PART, self._partitioning.name_of_row())
-        if self._rebalance:
+        placed = rows.withColumn(_PART, replace(self._partitioning, buckets=buckets).name_of_row())
+        if self._rebalance or buckets.count > 1:
             placed = placed.hint("rebalance", _PART)
         placed.write.save(path, self._format.name, partitionBy=_PART, **self._format.write_options)
         names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): f"{write}/{name}" for name in names}
 
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
+        if not number:
+            return _Version()
+        if (version := self._last_loaded).number != number:
+            version = self._last_loaded = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return version
 
     def _current(self) -> _Version:
         return self._load(self.version())

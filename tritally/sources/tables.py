@@ -26,7 +26,8 @@ class Tables:
     def __init__(self, spark: SparkSession, *folders: DataDir, **frames: DataFrame):
         self.spark = spark
         self._folders = [path for given in folders for path in ([given] if isinstance(given, str) else given)]
-        self._frames = frames
+        self._given = frames
+        self._frames = dict(frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.get(name)
@@ -49,6 +50,10 @@ class Tables:
         """The same tables, but for the ones given."""
         return Tables(self.spark, *self._folders, **{**self._frames, **frames})
 
+    def reopened(self) -> Tables:
+        """The same tables, with those from folders as they stand now rather than as when they were first opened."""
+        return Tables(self.spark, *self._folders, **self._given)
+
     def _open(self, name: str) -> DataFrame | None:
         """Find a table. Lookups are published system by system, and each part is looked for by itself."""
         parts: dict[str, DataFrame] = {}

@@ -2,7 +2,7 @@
 
 Each table notes how far it has followed the one before it, in the same step as its rows. So after a crash every
 table picks up where it stopped, and a batch that is handed over again counts once. A batch rewrites and sums only
-the periods in which it changes a row.
+the buckets in which it changes a row.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def start_corrections(
 
     A store without facts starts from those of `tables`, which also gives the lookups and the warehouse facts. A
     correction, even to null, takes the earlier value out of every figure. The greatest `response_id` decides,
-    whatever the order in which the responses are read.
+    whatever the order in which the responses are read. Lookups that are refreshed meanwhile count from the next batch.
     """
     warehouse, _ = run_together(
         store.spark, lambda: warehouse_sums(tables["ndw_facts"], rules), lambda: start_facts(tables, store)
@@ -44,7 +44,7 @@ def start_corrections(
 
     def publish() -> None:
         absorb_streamed_values(tables, store)
-        keep_masters_current(tables, store, fiscal_quarters)
+        keep_masters_current(tables.reopened(), store, fiscal_quarters)
         refresh_report(warehouse, store, rules)
 
     publish()

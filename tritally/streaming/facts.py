@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tritally.jobs.data_values import last_fact_id, upsert_arrivals
+from tritally.jobs.relabel import LABELS
 from tritally.operators.master import facts_of, master_rows
 from tritally.operators.numbering import number_rows
 from tritally.operators.relations import union_all
@@ -27,7 +28,7 @@ _ABSORBED_VERSION = "absorbed_version"
 
 def streamed_values(store: Store) -> LatestRows:
     """Each key's last streamed arrival, with the `batch_id` that brought it."""
-    return LatestRows(store.table("streamed_values"), FACT_KEY, ARRIVAL_ORDER)
+    return LatestRows(store.table("streamed_values"), FACT_KEY, ARRIVAL_ORDER, buckets_for=store.buckets_for)
 
 
 def start_data_values_upsert(
@@ -75,7 +76,7 @@ def start_master_append(
     master = store.master(source_system)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(master, master_rows(batch, lookups, source_system), batch_id)
+        append_once(master, master_rows(batch, lookups, source_system), batch_id, store.buckets_for, {LABELS: None})
 
     own = facts_of(facts, source_system).select("data_id", *FACT_KEY, "value_text")
     return start_batches(own, handle, store, f"{source_system.lower()}_master", interval)

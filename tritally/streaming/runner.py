@@ -16,12 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tritally.operators.relations import latest_rows, split_by_keys
 from tritally.schemas import SCHEMAS
+from tritally.session import passing_scratch
+from tritally.sinks.buckets import Buckets
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
-from tritally.sinks.table import Table
+from tritally.sinks.table import Notes, Table
 
 LAST_BATCH = "last_batch"
 
+BucketChoice = Callable[[DataFrame], Buckets]
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land in `<folder>/<table>.parquet`, or that one file, with a declared schema."""
@@ -42,7 +46,12 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start where `progress/<name>` left off. Without an `interval`, stop once all landed files are read."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch(store.spark):
+            handle_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/progress/{name}").start()
 
@@ -52,10 +61,15 @@ def is_written(table: Table, batch_id: int) -> bool:
     return batch_id == table.note(LAST_BATCH)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless it is there already."""
-    if not is_written(table, batch_id):
-        table.append(rows, {LAST_BATCH: batch_id})
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, buckets_for: BucketChoice | None = None, notes: Notes | None = None
+) -> None:
+    """Append a batch unless it is there already. The first one decides the table's buckets, if it is to have any."""
+    notes = {**(notes or {}), LAST_BATCH: batch_id}
+    if buckets_for and not table.exists():
+        table.replace(rows, notes, buckets_for(rows))
+    elif not is_written(table, batch_id):
+        table.append(rows, notes)
 
 
 @dataclass(frozen=True)
@@ -70,10 +84,11 @@ class LatestRows:
     key: Sequence[str]
     order: Sequence[str]
     most_pieces: int = 32
+    buckets_for: BucketChoice | None = None
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it is there already."""
-        append_once(self.table, self._latest(rows), batch_id)
+        append_once(self.table, self._latest(rows), batch_id, self.buckets_for)
         if crowded := [name for name, pieces in self.table.pieces().items() if pieces > self.most_pieces]:
             self.table.replace_partitions(self._latest(self.table.read(crowded)), crowded)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from tritally.operators.relations import latest_rows, union_all
 from tritally.presets import NDW, REPORT_RULES
 from tritally.schemas import FACILITY_UNIT, UNIT
 from tritally.session import materialize, run_together
+from tritally.sinks.buckets import Buckets
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
 from tritally.streaming.runner import LAST_BATCH, LatestRows, is_written, read_stream, start_batches
@@ -69,10 +72,11 @@ def start_county_totals(analytics_facts: DataFrame, store: Store, interval: str
 
     A replaced value has to be withdrawn, perhaps from another county, so each facility's current row is
     kept. That is as large as the facts, and lives in a table rather than in executor memory. A batch looks up its
-    own facilities there, applies the differences to the sums, and only then adds its rows; so a batch that is
-    handed over again still finds the rows that it replaces.
+    own facilities in their buckets, applies the differences to the sums, and only then adds its rows; so a batch that
+    is handed over again still finds the rows that it replaces.
     """
-    current = LatestRows(store.table("current_analytics_facts"), FACILITY_UNIT, ["fact_id"])
+    buckets_for = partial(Buckets.fitting, count=store.buckets)
+    current = LatestRows(store.table("current_analytics_facts"), FACILITY_UNIT, ["fact_id"], buckets_for=buckets_for)
     sums, totals = store.table("county_sums"), store.table("county_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +85,7 @@ def start_county_totals(analytics_facts: DataFrame, store: Store, interval: str
         if not is_written(sums, batch_id):
             parts = [_signed(arrived, 1)]
             if sums.exists():
-                before = materialize(current.read_for(arrived, months))
+                before = materialize(current.read_for(arrived, current.table.partitions_of(arrived)))
                 after = latest_rows(before.unionByName(arrived), FACILITY_UNIT, "fact_id")
                 parts = [sums.read(months), _signed(before, -1), _signed(after, 1)]
             added = union_all(parts).groupBy(*_COUNTY).agg(*(F.sum(name).alias(name) for name in _COUNTY_SUMS))
