@@ -1,6 +1,6 @@
 """The recurring load: each day's landing goes into the facts, the masters and the value history, and is then logged.
 
-A run takes all outstanding landings in one pass, in date order, so a period is rewritten once however many days
+A run takes all outstanding landings in one pass, in date order, so a bucket is rewritten once however many days
 touch it. The log is worked out from the written history and is written last. Every step before it can be repeated
 without effect, so a stopped run is simply started again.
 """
@@ -20,10 +20,10 @@ from tritally.jobs.masters import keep_masters_current
 from tritally.operators.relations import group_wide_rows
 from tritally.presets import FISCAL_QUARTERS
 from tritally.schemas import FACT_KEY
-from tritally.session import run_together
+from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
 from tritally.sources.data_values import data_value_entries, number_data_values
-from tritally.sources.responses import ParsedCalls, landing_date
+from tritally.sources.responses import PAGE, ParsedCalls, landing_date
 from tritally.sources.tables import Tables
 
 _LOG = """
@@ -35,36 +35,56 @@ _COUNTS = ("arrivals", "keys", "inserted", "changed", "versions")
 
 
 def load_landings(
-    tables: Tables, store: Store, through: date | None = None, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
+    tables: Tables,
+    store: Store,
+    through: date | None = None,
+    fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS,
+    since: date | None = None,
 ) -> DataFrame:
     """Load the landings that `landing_log` does not have yet, and give the whole log. Without any, nothing changes.
 
     A logged day is never looked at again, so keep a day that is still landing out with `through`, the last day to
     take. The first run starts from the `data_values` of `tables`. The log counts what the history holds, and so
     knows nothing of facts that other jobs load into the same store.
+
+    A day that turns up after a later one was loaded would overwrite newer values, so the run is then refused before
+    it writes anything. Fetch those values again, and leave the day out with `since`, the first day to take.
     """
     log, history = store.table("landing_log"), store.table("value_history")
     log.create(store.spark.createDataFrame([], _LOG).limit(0))
     calls, feed_name = value_calls(tables)
-    is_due = ~landing_date().isin(_days_of(log.read())) & (landing_date() <= F.lit(through or date.max))
+    logged = _days_of(log.read())
+    is_due = ~landing_date().isin(logged) & (landing_date() <= F.lit(through or date.max))
+    if since:
+        is_due &= landing_date() >= F.lit(since)
     parsed = ParsedCalls(calls.where(is_due), data_value_entries())
     days = _days_of(parsed.sized.where("entry_count > 0").withColumn("landing_date", landing_date()))
+    _begin(days, logged, store)
+    if days or not parsed.screened.isEmpty():
+        record_failures(parsed.screened, store, feed_name, PAGE)
     if not days:
         return log.read()
 
     arrivals = number_data_values(parsed, last_fact_id(tables, store.table("data_values")), by_landing=True)
     # The history goes first: it has to start from the stored facts as they were before any upsert.
     extend_history(arrivals.rows, tables, store, order="data_id")
-    run_together(
-        store.spark,
-        lambda: upsert_arrivals(arrivals, tables, store),
-        lambda: record_failures(parsed.screened, store, feed_name),
-    )
+    upsert_arrivals(arrivals, tables, store)
     keep_masters_current(tables, store, fiscal_quarters)
     log.append(_log_rows(arrivals.rows, history.read(history.partitions_of(arrivals.rows)), days))
     return log.read()
 
 
+def _begin(days: list[date], logged: list[date], store: Store) -> None:
+    """Mark the days as begun, for a stopped run may have loaded days that it never logged. Refuse any that is late."""
+    marks = Folder(store.spark, f"{store.root}/runs")
+    begun = {*logged, *(date.fromisoformat(name[:10]) for name in marks.names_in("landings"))}
+    new = sorted(set(days) - begun)
+    if late := [str(day) for day in new if day < max(begun, default=day)]:
+        raise ValueError(f"The landings of {', '.join(late)} turned up after that of {max(begun)} was loaded.")
+    for day in new:
+        marks.create_text(f"landings/{day}", "")
+
+
 def _days_of(rows: DataFrame) -> list[date]:
     """The distinct landing dates. The calendar bounds their number, however large the landings are."""
     return [row.landing_date for row in rows.select("landing_date").distinct().collect()]
