@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.operators.numbering import number_rows
+from tritally.session import checkpoint
 
 # The sheet's headers, and the catalog columns that they become.
 SHEET_HEADERS = {
@@ -18,27 +17,10 @@ SHEET_HEADERS = {
     "Dataset": "dataset",
 }
 ORDER_HEADER = "Row"
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """The `cells` of each line with its `place`. Spark's CSV reader would rewrite the line ends inside a cell."""
-    between = re.escape(separator)
-    cell = rf'(?:"(?:[^"]++|"")*+")?[^{between}\r\n]*+'
+_UNFIT = "_unfit_line"
 
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.isin("", '""'), None).when(text.rlike(r'(?s)\A".*"\z'), inner).otherwise(text)
-
-    sheet = F.regexp_replace("value", rf"\A{_BYTE_ORDER_MARK}", "")
-    lines = F.regexp_extract_all(sheet, F.lit(rf"(?=[^\r\n]){cell}(?:{between}{cell})*+"), 0)
-    cells = F.regexp_extract_all(F.concat("line", F.lit(separator)), F.lit(f"({cell}){between}"), 1)
-    return (
-        spark.read.text(path, wholetext=True)
-        .select("_metadata.file_path", F.posexplode(lines).alias("line_no", "line"))
-        .where("trim(line) != ''")
-        .select(F.struct("file_path", "line_no").alias("place"), F.transform(cells, unquoted).alias("cells"))
-    )
+# RFC 4180 quoting. Told of any other line end, the reader would rewrite the line ends inside cells.
+_SHEET_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
 def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_order: bool = False) -> DataFrame:
@@ -50,19 +32,28 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
 
     Raises `ValueError` unless each required header occurs once. A line that does not fit fails the import.
     """
-    lines = _read_lines(spark, path, separator)
-    header_line = next((line.cells for line in lines.take(1)), [])
+    options = _SHEET_DIALECT | {"sep": separator}
+    header_line = spark.read.options(**options).csv(path).first() or ()
     headers = [(cell or "").strip() for cell in header_line]
     required = SHEET_HEADERS if in_line_order else {ORDER_HEADER: "row_no"} | SHEET_HEADERS
     if wrong := [header for header in required if headers.count(header) != 1]:
         raise ValueError(f"The catalog at {path} needs exactly one column for each of {wrong}.")
 
+    names = [f"cell_{number}" for number in range(len(headers))]
+    schema = ", ".join(f"{name} string" for name in (*names, _UNFIT))
+    sheet = spark.read.options(**options).csv(path, schema, header=True, columnNameOfCorruptRecord=_UNFIT)
+    if spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+        sheet = sheet.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    # A file with cells of several lines is never split, so the ids rise with its lines.
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
+    cells = F.array(*(F.nullif(name, F.lit("")) for name in names)).alias("cells")
+    lines = checkpoint(sheet.select(place, cells, _UNFIT)).where(F.isnull(_UNFIT) | F.col(_UNFIT).rlike(r"\S"))
+
     def refusal(fault: str) -> Column:
         return F.raise_error(F.concat_ws(" ", F.lit(f"A catalog line {fault}:"), "cells"))
 
-    fitting = F.when(F.size("cells") == len(headers), F.col("cells")).otherwise(refusal("does not fit the headers"))
-    rows = lines.where(~F.col("cells").eqNullSafe(F.array(*map(F.lit, header_line))))
-    rows = rows.withColumns({name: fitting[headers.index(header)] for header, name in required.items()})
+    fitting = F.when(F.isnull(_UNFIT), F.col("cells")).otherwise(refusal("does not fit the headers"))
+    rows = lines.withColumns({name: fitting[headers.index(header)] for header, name in required.items()})
     if not in_line_order:
         unnumbered = refusal(f"has no whole number under {ORDER_HEADER!r}")
         rows = rows.withColumn("place", F.coalesce(F.col("row_no").try_cast("bigint"), unnumbered))
