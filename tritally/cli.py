@@ -19,10 +19,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tritally.database.layouts import read_installation
 from tritally.jobs.analytics import load_analytics
+from tritally.jobs.backfill import backfill_data_values
+from tritally.jobs.bookkeeping import ROW_COUNTS, unanswered_requests
 from tritally.jobs.compaction import compact_analytics
-from tritally.jobs.data_values import load_data_values, load_on_short_key
-from tritally.jobs.database_facts import load_into_database
+from tritally.jobs.data_values import load_data_values, load_on_short_key, rebucket_facts
+from tritally.jobs.database_analytics import load_analytics_into_database
+from tritally.jobs.database_facts import upsert_into_database
+from tritally.jobs.database_in_place import read_masters, refresh_in_place
 from tritally.jobs.database_refresh import refresh_database
 from tritally.jobs.dimensions import refresh_dimensions
 from tritally.jobs.export import export_indicator_rows
@@ -30,13 +35,14 @@ from tritally.jobs.fetch import FEEDS, fetch_feeds, planned_requests, read_feed_
 from tritally.jobs.full_refresh import refresh_everything
 from tritally.jobs.history import write_value_history
 from tritally.jobs.landings import load_landings
-from tritally.jobs.masters import build_master, build_wide_master, refresh_masters
+from tritally.jobs.masters import build_master, build_wide_master, refresh_masters, relabel_masters
 from tritally.jobs.publication import publish_by_rules
-from tritally.jobs.report import publish_report, report_table
-from tritally.jobs.transfer import UPSERT_KEYS, configured_database, read_stored_table
+from tritally.jobs.report import publish_report, publish_report_from_masters, report_table
+from tritally.jobs.site_codes import publish_repaired_report
+from tritally.jobs.transfer import UPSERT_KEYS, configured_database, keys_of, read_stored_table
 from tritally.jobs.warehouse import load_warehouse
 from tritally.operators.indicators import Rules
-from tritally.operators.rule_table import stored_rules
+from tritally.operators.rule_table import RuleTable
 from tritally.plans.options import LoadOptions
 from tritally.presets import FISCAL_YEAR, RAW_SOURCES, REPORT_RULES, fiscal_year_quarters, rules_for_quarter
 from tritally.schemas import SCHEMAS
@@ -45,7 +51,7 @@ from tritally.sinks.formats import FORMATS
 from tritally.sinks.store import Store
 from tritally.sources.catalog import read_catalog
 from tritally.sources.extracts import ExtractScope
-from tritally.sources.fetch import CallPolicy, call_outcome
+from tritally.sources.fetch import CallPolicy, Transport, call_outcome
 from tritally.sources.responses import DATA_VALUES, read_landed_files
 from tritally.sources.tables import Tables
 from tritally.streaming.corrections import start_corrections
@@ -98,8 +104,10 @@ def calendar_quarter(text: str) -> tuple[int, int]:
 
 
 def _rules(tables: Tables, arguments: Arguments) -> Rules:
-    rules = stored_rules(tables) if arguments.stored_rules else REPORT_RULES
-    return rules_for_quarter(*arguments.quarter, rules) if arguments.quarter else rules
+    if not arguments.stored_rules:
+        return rules_for_quarter(*arguments.quarter) if arguments.quarter else REPORT_RULES
+    rules = RuleTable.of(tables["indicator_rules"])
+    return rules.for_quarter(*arguments.quarter) if arguments.quarter else rules
 
 
 def _fiscal_quarters(arguments: Arguments) -> Mapping[str, str]:
@@ -130,26 +138,47 @@ _STREAM_OPTIONS = (
     _option("--interval", "keep running at this interval, as '5 minutes'; by default, catch up and stop"),
 )
 _FORMAT = _option("--format", "the file format to write", choices=FORMATS, default="parquet")
-
-
-@_command(
-    "fetch",
+_CALL_OPTIONS = (
     _option("--settings", "TOML file of endpoints and what to ask them", type=Path, required=True),
-    _option("--feeds", "the feeds to fetch", nargs="+", choices=FEEDS, default=FEEDS),
     _option("--concurrent-calls", "the most calls to have open at once", type=int),
+    _option("--calls-per-second", "the most calls to start in a second, over all callers", type=float),
     *_LOAD_OPTIONS,
 )
-def _fetch(tables: Tables, store: Store, arguments: Arguments) -> None:
-    """Call the live systems and land their responses."""
+_OWN_NAMES = _option("--names", "TOML file of what the database calls its tables and columns", type=Path)
+
+
+def _calls_to_make(
+    tables: Tables, arguments: Arguments, feeds: Sequence[str]
+) -> tuple[DataFrame, Transport, CallPolicy]:
     options = _filled_from(LoadOptions, arguments)
     if not options.limits_months:
         raise ValueError("Give both a start and an end date, or a number of last months.")
     settings, transport = read_feed_settings(arguments.settings)
-    requests = planned_requests(options.as_run(store.spark), tables, arguments.feeds, settings)
-    landed = fetch_feeds(requests, store, transport, _filled_from(CallPolicy, arguments))
+    requests = planned_requests(options.as_run(tables.spark), tables, feeds, settings)
+    return requests, transport, _filled_from(CallPolicy, arguments)
+
+
+def _print_counts(row_counts: Mapping[str, int]) -> None:
+    print(", ".join(f"{name}: {count}" for name, count in row_counts.items()))
+
+
+@_command("fetch", _option("--feeds", "the feeds to fetch", nargs="+", choices=FEEDS, default=FEEDS), *_CALL_OPTIONS)
+def _fetch(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Call the live systems and land their responses."""
+    requests, transport, policy = _calls_to_make(tables, arguments, arguments.feeds)
+    landed = fetch_feeds(requests, store, transport, policy)
     landed.groupBy("source_system", "feed", call_outcome().alias("outcome")).count().show(truncate=False)
 
 
+@_command("backfill", *_CALL_OPTIONS)
+def _backfill(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Fetch a long window of data values, log every call, and show the ranges that could not be fetched."""
+    requests, transport, policy = _calls_to_make(tables, arguments, [DATA_VALUES])
+    backfill_data_values(requests, store, transport, policy)
+    missing = unanswered_requests(store, "backfill").read()
+    missing.select("source_system", "subject", "area_unit", "start_date", "end_date", "outcome").show(truncate=False)
+
+
 @_command(
     "import-catalog",
     _option("sheet", "the CSV file"),
@@ -180,13 +209,14 @@ def _load_data_values(tables: Tables, store: Store, arguments: Arguments) -> Non
 
 @_command(
     "load-landings",
+    _option("--since", "leave out the landings before this day", type=date.fromisoformat),
     _option("--through", "the last day whose landing is complete; by default yesterday", type=date.fromisoformat),
     _FISCAL_YEAR,
 )
 def _load_landings(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Carry facts, masters and value history forward by the days not loaded yet, and show the log's last days."""
     through = arguments.through or date.today() - timedelta(days=1)
-    log = load_landings(tables, store, through, _fiscal_quarters(arguments))
+    log = load_landings(tables, store, through, _fiscal_quarters(arguments), arguments.since)
     log.groupBy("landing_date").sum("inserted", "changed", "unchanged").sort("landing_date", ascending=False).show()
 
 
@@ -194,6 +224,7 @@ def _load_landings(tables: Tables, store: Store, arguments: Arguments) -> None:
 def _load_lookups(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Replace the element, combo and org unit lists, and show any that could not be."""
     refresh_dimensions(tables, store)
+    _print_counts(store.table("quarantine/metadata").note(ROW_COUNTS))
     store.table("stale_lists").read().show()
 
 
@@ -206,7 +237,9 @@ def _load_warehouse(tables: Tables, store: Store, arguments: Arguments) -> None:
 @_command("load-analytics", *_LOAD_OPTIONS)
 def _load_analytics(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Append landed analytics tables, and record each unit in the ledger."""
-    load_analytics(tables, store, _filled_from(LoadOptions, arguments)).units.groupBy("outcome").count().show()
+    load = load_analytics(tables, store, _filled_from(LoadOptions, arguments))
+    _print_counts(load.row_counts)
+    load.units.groupBy("outcome").count().show()
 
 
 @_command("compact-analytics")
@@ -231,10 +264,22 @@ def _build_master(tables: Tables, store: Store, arguments: Arguments) -> None:
 
 @_command("refresh-masters")
 def _refresh_masters(tables: Tables, store: Store, arguments: Arguments) -> None:
-    """Merge what the latest loads changed into both masters."""
+    """Merge what the latest loads changed, in the lookups and in the facts, into both masters."""
     refresh_masters(tables, store).groupBy("source_system", "change_kind").count().show()
 
 
+@_command("relabel-masters")
+def _relabel_masters(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Carry changed lookup entries into both masters, and show how many rows that relabelled."""
+    relabel_masters(tables, store).groupBy("source_system", "changed_lookups").count().show()
+
+
+@_command("rebucket")
+def _rebucket(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Lay facts, masters and history out in as many buckets as their size now needs, or as --buckets says."""
+    print(rebucket_facts(store).count, "buckets")
+
+
 @_command("history")
 def _history(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Add the landed data values to the history of every raw fact. Run it before they are loaded."""
@@ -248,6 +293,13 @@ def _report(tables: Tables, store: Store, arguments: Arguments) -> None:
     print(*report_table(store).folders())
 
 
+@_command("repair-codes", *_RULES)
+def _repair_codes(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Publish a second report in which DATIM's site codes are repaired from KHIS's, and print where it is."""
+    publish_repaired_report(tables, store, _rules(tables, arguments))
+    print(*store.table("repaired_report").folders())
+
+
 @_command("export", *_RULES, _FORMAT)
 def _export(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Export the fact rows behind the report, and print where they are."""
@@ -287,7 +339,7 @@ def _to_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     name, database = arguments.table, configured_database(store.spark)
     upsert = partial(database.upsert, key=UPSERT_KEYS[name])
     write = {"replace": database.replace, "append": database.append, "upsert": upsert}[arguments.mode]
-    write(name, tables[name] if name in SCHEMAS else store.table(name).read())
+    write(name, tables[name] if name in SCHEMAS else store.table(name).read(), constraints=keys_of(name))
 
 
 @_command(
@@ -304,7 +356,32 @@ def _from_database(tables: Tables, store: Store, arguments: Arguments) -> None:
 @_command("load-database", _option("--source", "load only this system's responses", choices=RAW_SOURCES))
 def _load_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Upsert landed data value sets into the fact tables of the session's database."""
-    load_into_database(tables, configured_database(store.spark), store, arguments.source)
+    upsert_into_database(tables, configured_database(store.spark), store, arguments.source)
+
+
+@_command("load-database-analytics", _OWN_NAMES, *_LOAD_OPTIONS)
+def _load_database_analytics(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Append landed analytics tables to the fact table and the ledger of the session's database."""
+    options, layouts = _filled_from(LoadOptions, arguments), read_installation(arguments.names)
+    units = load_analytics_into_database(tables, configured_database(store.spark), store, options, layouts)
+    units.groupBy("outcome").count().show()
+
+
+@_command(
+    "refresh-in-place",
+    _OWN_NAMES,
+    _FISCAL_YEAR,
+    _option("--report", "then publish the report of those masters and ndw_facts", action="store_true"),
+    *_RULES,
+)
+def _refresh_in_place(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Load lookups and facts and rebuild the masters inside an existing installation's own tables."""
+    database, layouts = configured_database(store.spark), read_installation(arguments.names)
+    refresh_in_place(tables, database, store, layouts, _fiscal_quarters(arguments))
+    if arguments.report:
+        masters = read_masters(store.spark, database, layouts)
+        publish_report_from_masters(tables["ndw_facts"], store, _rules(tables, arguments), masters)
+        print(*report_table(store).folders())
 
 
 @_command(
@@ -385,6 +462,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--store", required=True, help="the folder to write to")
         command.add_argument("--input", action="append", default=[], help="a folder of input tables")
         command.add_argument("--rebalance", action="store_true", help="spend a shuffle on larger files")
+        command.add_argument("--buckets", type=int, help="buckets per period for new fact tables; by default by size")
         for flag, settings in options:
             command.add_argument(flag, **settings)
     return parser
@@ -394,7 +472,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session or a new one."""
     arguments = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    store = Store(spark, arguments.store, arguments.rebalance)
+    store = Store(spark, arguments.store, arguments.rebalance, arguments.buckets)
     try:
         arguments.handler(Tables(spark, store.root, *arguments.input), store, arguments)
     except (FileNotFoundError, ValueError) as mistake:
