@@ -21,6 +21,7 @@ from tritally.operators.relations import group_wide_rows
 from tritally.presets import FISCAL_QUARTERS
 from tritally.schemas import FACT_KEY
 from tritally.sinks.folder import Folder
+from tritally.sinks.partitioning import period_and_bucket
 from tritally.sinks.store import Store
 from tritally.sources.data_values import data_value_entries, number_data_values
 from tritally.sources.responses import PAGE, ParsedCalls, landing_date
@@ -70,7 +71,9 @@ def load_landings(
     extend_history(arrivals.rows, tables, store, order="data_id")
     upsert_arrivals(arrivals, tables, store)
     keep_masters_current(tables, store, fiscal_quarters)
-    log.append(_log_rows(arrivals.rows, history.read(history.partitions_of(arrivals.rows)), days))
+    periods = {period_and_bucket(name)[0] for name in history.partitions_of(arrivals.rows)}
+    versions = history.read([name for name in history.pieces() if period_and_bucket(name)[0] in periods])
+    log.append(_log_rows(arrivals.rows, versions, days))
     return log.read()
 
 
