@@ -73,3 +73,20 @@ def test_voters_that_echo_each_other_count_once(spark):
     assert accuracy(aware) > 0.96 and accuracy(fit_label_model(rows, list(votes))) < 0.7
     in_spark = rows_of(rows.limit(50).select(*votes, aware.probability()))
     assert [row[-1] for row in in_spark] == pytest.approx(aware.probability_of(np.array(in_spark)[:, :-1].astype(int)))
+
+
+def test_the_fit_is_a_fixed_point_of_plain_expectation_maximisation_or_says_that_it_is_not(spark):
+    _, votes = noisy_votes({"a": 0.95, "b": 0.85, "c": 0.75})
+    rows, flags = spark.createDataFrame(pa.table(votes)), votes.to_numpy()
+    posterior = flags.mean(axis=1)
+    for _ in range(200):
+        weights = np.stack([1 - posterior, posterior])
+        # The prior belief counts as two further documents.
+        sizes = weights.sum(axis=1, keepdims=True)
+        rates = (weights @ flags + [[0.04], [0.8]]) / (sizes + 2)
+        joint = (sizes + [[1.7], [0.3]]) * np.where(flags, rates[:, None], 1 - rates[:, None]).prod(axis=2)
+        posterior = joint[1] / joint.sum(axis=0)
+    model = fit_label_model(rows, list(votes))
+    assert model.converged and model.probability_of(flags.astype(int)) == pytest.approx(posterior, abs=1e-4)
+    with pytest.warns(RuntimeWarning, match="after 2 rounds"):
+        assert not fit_label_model(rows, list(votes), most_rounds=2).converged

@@ -77,6 +77,11 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, large_data):
     assert held_out[held_out.toxic == 1].predicted.mean() > 0.9 and held_out[held_out.predicted == 1].toxic.mean() > 0.9
 
 
+def test_a_few_dozen_toxic_labels_find_most_toxic_documents_without_false_alarms(spark, sample_data):
+    held_out = with_labels(queries.toxicity_scores(spark, sample_data), sample_data).query("held_out")
+    assert held_out[held_out.toxic == 1].predicted.mean() > 0.6 and held_out[held_out.predicted == 1].toxic.mean() > 0.9
+
+
 def test_the_mix_is_half_as_long_again_as_the_corpus(spark, sample_data):
     mixed = queries.source_mix(spark, sample_data).toArrow()
     texts = stored(sample_data, "documents", "doc_id", "text")

@@ -10,8 +10,9 @@ are no more of them for a large corpus than the voters can form patterns; keep t
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -32,7 +33,6 @@ _PRIOR_FLAG_RATES = np.array([0.02, 0.4])
 # would otherwise pull its classes towards whatever two clusters the votes happen to form.
 _UNKNOWN_WEIGHT = 0.5
 
-_MOST_ROUNDS = 200
 _TOLERANCE = 1e-7
 
 
@@ -41,6 +41,7 @@ class LabelModel:
     """`flag_rates[voter, class, vote of its parent]`, where class 1 is the flagged one and has the given `share`.
 
     A voter that depends on no other is its own parent, and has the same rate in all three places.
+    `converged` is false if the fit was still moving when its rounds ran out.
     """
 
     voters: tuple[str, ...]
@@ -48,6 +49,7 @@ class LabelModel:
     parents: tuple[int, ...]
     flag_rates: np.ndarray
     accuracies: dict[str, float]
+    converged: bool = False
 
     @property
     def correlated_pairs(self) -> list[tuple[str, str]]:
@@ -76,12 +78,13 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: DataFrame, voters: Sequence[str], known: str | None = None, correlated: bool = False
+    votes: DataFrame, voters: Sequence[str], known: str | None = None, correlated: bool = False, most_rounds: int = 200
 ) -> LabelModel:
     """Fit the model to all rows of `votes`, which has a boolean column for each voter.
 
     Where the boolean column `known` is not null it is the row's class. With `correlated`, each round also chooses
     the forest of dependencies between voters that fits best. Without rows the model holds only its prior belief.
+    A fit that has not settled after `most_rounds` says so, in the model and with a warning.
     """
     codes = [*map(_code, voters), _code(known) if known else F.lit(_ABSTAINS)]
     pattern = F.concat(*(code.cast("string") for code in codes)).alias("pattern")
@@ -97,11 +100,12 @@ def fit_label_model(
         return np.where(classes == _ABSTAINS, estimates, classes)
 
     flagged = with_known(1 - 0.5 ** (patterns == _FLAGS).sum(axis=1))
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(most_rounds):
         model = _maximise(tuple(voters), patterns, np.stack([counts * (1 - flagged), counts * flagged]), correlated)
         before, flagged = flagged, with_known(model.probability_of(patterns))
         if np.abs(flagged - before).max(initial=0) < _TOLERANCE:
-            break
+            return replace(model, converged=True)
+    warnings.warn(f"The label model has not converged after {most_rounds} rounds.", RuntimeWarning)
     return model
 
 

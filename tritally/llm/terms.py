@@ -76,11 +76,15 @@ def kinds_of(terms: np.ndarray) -> np.ndarray:
     return np.where(terms & _REPEAT, len(TERM_KINDS) - 1, terms & _KIND_MASK)
 
 
-def telling_terms(examples: DataFrame, least_share: float, least_strength: float, most_terms: int) -> pd.Series:
-    """The terms that speak most strongly for a class, with their strength, counted over all of `examples`.
+def telling_terms(
+    examples: DataFrame, least_share: float, least_strength: float, among: DataFrame | None = None
+) -> pd.Series:
+    """Every term that speaks strongly enough for a class, strongest first, counted over all of `examples`.
 
     `examples` has `text` and `label`, the probability of the class. At least `least_share` of the texts with a term
     must be of the class. Its strength is the log-likelihood ratio of that share against the share among all texts.
+    The counts stay in a table. Only terms of the texts `among`, by default the examples themselves, are gathered; so
+    those have to be a bounded sample.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +99,10 @@ def telling_terms(examples: DataFrame, least_share: float, least_strength: float
                 }
             )
 
-    counted = examples.select("text", "label").mapInArrow(count, "term long, texts long, hits double")
-    sums = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("hits"), 6).alias("hits"))
+    def counted(texts: DataFrame) -> DataFrame:
+        return texts.select("text", "label").mapInArrow(count, "term long, texts long, hits double")
+
+    sums = counted(examples).groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("hits"), 6).alias("hits"))
     sums = materialize(sums.where(f"hits >= {least_share} * texts OR term = {_NO_TERM}"))
     usual = sums.where(F.col("term") == _NO_TERM).selectExpr("max((hits + 1) / (texts + 2))").first()[0] or 0.5
 
@@ -105,8 +111,10 @@ def telling_terms(examples: DataFrame, least_share: float, least_strength: float
 
     strength = F.expr(f"round({surprise('hits', usual)} + {surprise('texts - hits', 1 - usual)}, 6)")
     rated = sums.where(f"hits > {usual}D * texts AND term != {_NO_TERM}").select("term", strength.alias("strength"))
-    best = rated.where(F.col("strength") >= least_strength).orderBy(F.desc("strength"), "term").limit(most_terms)
-    found = best.toArrow()
+    telling = rated.where(F.col("strength") >= least_strength)
+    if among is not None:
+        telling = telling.join(counted(among).select("term").distinct(), "term")
+    found = telling.toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
     return pd.Series(found["strength"].to_numpy(), found["term"].to_numpy())
 
 

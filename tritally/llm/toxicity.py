@@ -39,13 +39,13 @@ _SLOPE_MEMORY = 0.98
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The classifier is fitted on at most `sample_size` distinct texts, and has at most `most_terms` mined terms.
+    """The classifier is fitted on at most `sample_size` distinct texts, of which known labels get the first half.
 
-    Mining, voting and the label model cover all rows.
+    No more than as many toxic documents name the terms of the mined lexicons. The number of terms has no limit of its
+    own. Term counts, votes and the label model cover all rows.
     """
 
     sample_size: int = 30_000
-    most_terms: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -105,23 +105,33 @@ def train_toxicity(
     known = materialize(given.groupBy("doc_id").agg(F.max("known").alias("known")).join(copies, "doc_id"))
 
     voters = voters or Voters.by_hand()
-    mined = mine_lexicons(_examples(rows, known), _examples(rows, known.where("known")), settings.most_terms)
+    naming = materialize(known.where("known").orderBy(F.xxhash64("doc_id")).limit(settings.sample_size))
+    mined = mine_lexicons(_examples(rows, known), materialize(_examples(rows, naming)))
     voters = Voters({**voters.lexicons, **mined}, voters.patterns)
 
     votes = join_groups(_votes(rows, voters), known, "doc_id", F.col("digest"), "left")
     votes = materialize(votes.groupBy("digest").agg(*(F.max(name).alias(name) for name in ["known", *voters.names])))
     label_model = fit_label_model(votes, voters.names, known="known", correlated=True)
 
-    # The least digests are a uniform sample that does not change between runs.
     label = F.coalesce(F.col("known").cast("double"), label_model.probability()).alias("label")
     weight = F.when(F.isnull("known"), _INFERRED_WEIGHT).otherwise(1.0).alias("weight")
-    sampled = materialize(votes.orderBy("digest").limit(settings.sample_size).select("digest", label, weight))
+    sampled = materialize(sample_of(votes, settings.sample_size).select("digest", label, weight))
     sample = materialize(with_texts(sampled, docs).withColumn("text", _valid("text")))
-    telling = telling_terms(sample, _FEATURE_TOXIC_SHARE, _FEATURE_STRENGTH, settings.most_terms)
+    telling = telling_terms(sample, _FEATURE_TOXIC_SHARE, _FEATURE_STRENGTH)
     features = Features(voters.terms.union(telling.index), voters)
     return ToxicityModel(features, *_fit_classifier(sample, features), label_model)
 
 
+def sample_of(votes: DataFrame, size: int) -> DataFrame:
+    """Up to half the size from the texts with a `known` label, however rare these are, and the rest from all others.
+
+    The least digests are a uniform sample that does not change between runs.
+    """
+    first = votes.where("known IS NOT NULL").orderBy("digest").limit(-(-size // 2))
+    goes_first = F.isnotnull("known") & (F.col("digest") <= F.lit(first.select(F.max("digest")).first()[0]))
+    return votes.orderBy(goes_first.desc(), "digest").limit(size)
+
+
 def _valid(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(as_column(text).cast("string"))
 

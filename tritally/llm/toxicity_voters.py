@@ -96,13 +96,13 @@ class Voters:
         return {name: np.bincount(at, minlength=len(texts)) > 0 for name, at in flagged.items()}
 
 
-def mine_lexicons(labelled: DataFrame, toxic: DataFrame, most_terms: int) -> dict[str, Lexicon]:
-    """Lexicons learnt from the `labelled` texts, of which `toxic` are the toxic ones.
+def mine_lexicons(labelled: DataFrame, toxic: DataFrame) -> dict[str, Lexicon]:
+    """Lexicons learnt from the `labelled` texts, of whose toxic ones `toxic` is a bounded sample.
 
     A harmless rare word looks toxic when it stands in many copies of a toxic text. So each toxic text names only
     its few strongest terms of each kind, and a term needs two such mentions.
     """
-    strengths = telling_terms(labelled, _LEAST_TOXIC_SHARE, _LEAST_STRENGTH, most_terms)
+    strengths = telling_terms(labelled, _LEAST_TOXIC_SHARE, _LEAST_STRENGTH, among=toxic)
 
     def name_strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
