@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents, prose, words
-from tritally.llm import chosen_path
+from tritally.llm import chosen_path, near_duplicates
 from tritally.llm.near_duplicates import JoinSettings, drop_near_duplicates, near_duplicate_components
 from tritally.llm.text import Texts
 
@@ -66,6 +66,21 @@ def test_a_large_group_loses_no_link_when_it_is_branched_and_cut_into_blocks(spa
     assert found == brute_force(rows, small) and 60 < len({row[2] for row in found}) < 120
 
 
+def test_texts_that_only_share_a_template_are_shuffled_a_few_times_at_most(spark, monkeypatch):
+    template, fetch, fetched = numbered_words(0, 100), near_duplicates.with_texts, []
+    texts = [f"{template} {numbered_words(0, 25, f'own{number}-')}" for number in range(8000)]
+    rows = list(enumerate([*texts, f"{texts[5]} more", f"{texts[5]} more and more"]))
+
+    def counting(*arguments):
+        fetched.append(fetch(*arguments).count())
+        return fetch(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "with_texts", counting)
+    linked = near_duplicate_components(documents(spark, rows), SETTINGS).where("doc_id != component_id")
+    assert rows_of(linked, "doc_id", "component_id") == [(8000, 5), (8001, 5)]
+    assert sum(fetched) < 2 * len(rows)
+
+
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     copies = [(7, prose("long", 300).upper()), (8, prose("long", 300).upper()), (9, prose("no id", 60) + " more")]
     docs = documents(spark, [*odd_documents(100), *copies])

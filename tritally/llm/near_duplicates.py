@@ -5,11 +5,13 @@
    or when its members are so alike that branching would not part them. The deeper the trees grow, the more of them
    are planted, so that the target recall holds. Only ids and node names are shuffled.
 3. Leaves with the same least member merge into a unit, whose texts meet once and are compared on their full sets.
+   Texts that merely share a template crowd together too. One with more shingles of its own than the threshold
+   allows can have no link, and leaves the crowd first.
 4. A unit too large for one task is cut into blocks. A tree of block pairs joins most of its members in linear
    work; whoever is then outside its largest component is compared with every block, so no link is lost.
 
-Tasks return a spanning forest of the links, never all pairs. Only a very large group of texts that all fall just
-short of the threshold costs quadratic work, and that is spread over many tasks.
+Tasks return a spanning forest of the links, never all pairs. Only a very large group of unlinked texts that have
+next to nothing of their own costs quadratic work, and that is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,12 +22,13 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.llm import chosen_path
-from tritally.llm.arrays import run_starts, to_binary
+from tritally.llm.arrays import owners, run_starts, to_binary
 from tritally.llm.corpus import digested, split_by_verdicts, with_texts
 from tritally.llm.frames import explode_range
 from tritally.llm.text import Texts, in_chunks
@@ -37,6 +40,8 @@ _LEVELS_PER_ROUND = 4
 # A node is too dense to split once its members' mean similarity reaches this share of the threshold.
 _DENSE = 0.9
 _TEXTS_PER_BLOCK = 512
+# In a unit of more texts than this, counting shingles is cheaper than comparing.
+_CROWD = 32
 _PATHS_PER_BATCH = 1 << 17
 _PATH = "node long, id long, likeness float"
 
@@ -63,6 +68,11 @@ class JoinSettings:
         if not (0 < self.similarity <= 1 and 0 < self.recall < 1 and min(sizes) > 0):
             raise ValueError(f"Cannot join with {self}.")
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as an exact ratio."""
+        return Fraction(self.similarity).limit_denominator(1_000_000)
+
 
 def near_duplicate_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and `component_id`, the least id that a chain of links reaches.
@@ -111,6 +121,7 @@ def _classes(docs: DataFrame, sketches: DataFrame, settings: JoinSettings) -> Da
     least = [F.min(name).alias(name) for name in ("id", "doc_id", "n_bytes", "n_shingles", "tokens")]
     texts = materialize(sketches.groupBy("digest").agg(F.count("*").alias("members"), *least))
     units = _units(texts.where("n_shingles > 0").select("id", "tokens"), settings)
+    units = _without_loners(docs, texts, materialize(units), settings)
     rooted = _with_roots(texts.drop("tokens"), _verified_roots(docs, texts, units, settings))
 
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader")
@@ -202,6 +213,34 @@ def _branch(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> Dat
     return with_tokens.mapInArrow(branch, f"{_PATH}, depth int")
 
 
+def _without_loners(docs: DataFrame, texts: DataFrame, units: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Take out of the crowded units each text of which too few shingles occur in any other of their texts.
+
+    That share bounds its similarity to every one of them, so no link is lost. The work is linear in the shingles.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            shingles, offsets = chosen_path.shingle_sets(Texts.of(chunk["text"]), settings.shingle_words)
+            which, distinct = pd.factorize(shingles.view(np.int64))
+            holder = np.empty(len(distinct), np.int64)
+            holder[which] = owners(offsets)
+            yield pa.record_batch({"shingle": distinct, "texts": np.bincount(which), "id": chunk["id"].take(holder)})
+
+    crowds = materialize(units.groupBy("unit").agg(F.count("*").alias("members")).where(F.col("members") > _CROWD))
+    if crowds.isEmpty():
+        return units
+    marked = join_groups(units, crowds, "unit", F.col("id"), "left")
+    crowded = texts.select("id", "digest", "n_shingles").join(marked.where("members IS NOT NULL"), "id", "semi")
+    crowded = materialize(crowded)
+    uses = with_texts(crowded, docs).mapInArrow(count, "shingle long, texts long, id long").groupBy("shingle")
+    own = uses.agg(F.sum("texts").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").count()
+    numerator, denominator = settings.threshold.as_integer_ratio()
+    loners = own.join(crowded, "id").where(f"(n_shingles - count) * {denominator} < n_shingles * {numerator}")
+    judged = marked.join(loners.selectExpr("id", "true AS is_loner"), "id", "left")
+    return judged.where("members IS NULL OR is_loner IS NULL").select("unit", "id")
+
+
 def _verified_roots(docs: DataFrame, texts: DataFrame, units: DataFrame, settings: JoinSettings) -> DataFrame:
     """The components of the true links within all units."""
     # A text's weight is its share of a block. A repetitive one has few shingles, but its bytes must fit as well.
@@ -243,7 +282,7 @@ def _straggler_tiles(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare the texts of each tile exhaustively, and link each to the least id that it reaches there."""
-    threshold = Fraction(settings.similarity).limit_denominator(1_000_000)
+    threshold = settings.threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _whole_tiles(in_chunks(batches)):
