@@ -113,11 +113,15 @@ def _is_plain_byte_bpe(file: dict) -> bool:
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A byte-level BPE vocabulary. The pair at position `r` of `pairs` has rank `r` and becomes `merged[r]`."""
+    """A byte-level BPE vocabulary. The pair at position `r` of `pairs` has rank `r` and becomes `merged[r]`.
+
+    `joins[x, y]` tells whether any token has byte `y` right after byte `x`.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joins: np.ndarray
     special_ids: dict[bytes, int]
 
     @classmethod
@@ -129,10 +133,14 @@ class ByteBpe:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         ids = file["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in file["model"]["merges"]]
+        byte_of, joins = {spelling: byte for byte, spelling in enumerate(_byte_spellings())}, np.zeros((256, 256), bool)
+        for left, right in merges:
+            joins[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             byte_ids=np.array([ids[spelling] for spelling in _byte_spellings()], np.int32),
             pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
             merged=np.array([ids[left + right] for left, right in merges], np.int32),
+            joins=joins,
             special_ids={added["content"].encode(): added["id"] for added in file["added_tokens"]},
         )
 
@@ -141,6 +149,10 @@ class ByteBpe:
         """One more than the greatest token id."""
         return 1 + int(max(self.byte_ids.max(), self.merged.max(initial=0), *self.special_ids.values()))
 
+    def id_type(self, end_token: int) -> str:
+        """The smallest little-endian type that holds all ids and the `end_token`."""
+        return "<u2" if max(self.size, end_token + 1) <= 1 << 16 else "<u4"
+
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
         spellings, which, offsets = self._pre_tokens(texts)
@@ -167,9 +179,15 @@ class ByteBpe:
         return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, texts.offsets)
 
     def _encode_spellings(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of each pre-token. One that spells a special string is that single token."""
+        """The tokens of each pre-token. One that spells a special string is that single token.
+
+        No merge reaches across two bytes that no token joins. Cutting there spares an endless word most of its rounds.
+        """
         data, offsets = Texts.of(spellings)
-        survivors = self._merge(self.byte_ids[data], np.diff(offsets))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.joins[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        survivors = self._merge(self.byte_ids[data], np.diff(np.flatnonzero(is_cut)))
         for string, token in self.special_ids.items():
             if (row := spellings.index(string).as_py()) >= 0:
                 survivors[offsets[row] : offsets[row + 1]] = -1
@@ -212,21 +230,21 @@ def _without_overlaps(at: np.ndarray) -> np.ndarray:
     return at[(order - np.repeat(firsts, np.diff(firsts, append=len(at)))) & 1 == 0]
 
 
-def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: ByteBpe, *carried: str) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for every row of `docs`, without a shuffle.
 
     No begin or end token is added, and a special string inside a text counts as its one token. A null or empty
     text has no tokens, and a long one is counted whole. Repeated rows and null ids each get their row. Other
-    columns are ignored.
+    columns are ignored, but for the `carried` ones.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, TOKEN_CHUNK_BYTES):
             texts = Texts.of(chunk["text"])
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "n_bytes": np.diff(texts.offsets), "n_tokens": tokenizer.count(texts)}
-            )
+            counts = {"doc_id": chunk["doc_id"], "n_bytes": np.diff(texts.offsets), "n_tokens": tokenizer.count(texts)}
+            yield pa.record_batch(counts | {name: chunk[name] for name in carried})
 
     ship_library(docs.sparkSession)
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", *carried)
+    further = "".join(f", {name} {kind}" for name, kind in rows.dtypes[2:])
+    return rows.mapInArrow(count, f"doc_id long, n_bytes long, n_tokens long{further}")
