@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import string
+import time
 import zlib
 from itertools import pairwise
 
@@ -12,12 +15,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.builders import session_settings
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents
 from tritally.llm.queries import TOKENIZER_FILE
 from tritally.llm.text import Texts
 from tritally.llm.token_shards import feistel_permutation, read_sequences, write_token_shards
 from tritally.llm.tokens import TOKENIZER_FOLDER_VARIABLE, ByteBpe, count_tokens
+from tritally.sinks.folder import Folder
 
 END = 50256
 FRAGMENTS = [*"ab  ''stremvld1²\n\t\r!.é中😀 \u0085 \x1c\x00", "'ll", "aaaa", "<|endoftext|>", "<|endof", "text|>"]
@@ -47,6 +52,12 @@ def test_counts_of_odd_rows_and_endless_words_equal_the_librarys(spark, tokenize
     assert rows_of(count_tokens(documents(spark, rows), tokenizer)) == in_order(expected)
 
 
+def test_a_word_of_a_million_random_letters_takes_seconds(tokenizer, library_ids):
+    text, started = "".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000)), time.process_time()
+    tokens, _ = tokenizer.encode(Texts.of([text]))
+    assert time.process_time() - started < 10 and tokens.tolist() == library_ids(text)
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         ByteBpe.load("word_bpe_49k.json")
@@ -89,3 +100,16 @@ def test_shards_give_back_every_token_and_can_be_resumed_anywhere(spark, tmp_pat
     assert list(map(bytes, read_sequences((tmp_path / "again").as_uri()))) == list(map(bytes, sequences))
     with pytest.raises(FileExistsError):
         write_token_shards(docs, tokenizer, END, folder, "key")
+
+
+def test_shards_never_go_where_spark_would_not_find_them(spark, tmp_path, tokenizer, monkeypatch):
+    docs = documents(spark, [(1, "some words")])
+    # A made-up default file system, which only Hadoop can open.
+    elsewhere = {"fs.defaultFS": "viewfs://shared/", "fs.viewfs.mounttable.shared.link./data": tmp_path.as_uri()}
+    with session_settings(spark, elsewhere), pytest.raises(ValueError, match="viewfs://shared/data/shards"):
+        write_token_shards(docs, tokenizer, END, "/data/shards", "key")
+
+    monkeypatch.setattr(Folder, "uri", lambda folder: (tmp_path / "an executor's own disk").as_uri())
+    with pytest.raises(RuntimeError, match="1 shards are missing"):
+        write_token_shards(docs, tokenizer, END, str(tmp_path / "shards"), "key")
+    assert not list(tmp_path.glob("*/manifest.json"))

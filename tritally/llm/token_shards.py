@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from tritally.llm.arrays import mix, offsets_of, run_starts
 from tritally.llm.text import Texts, in_chunks
 from tritally.llm.tokens import TOKEN_CHUNK_BYTES, ByteBpe
-from tritally.session import materialize, ship_library
+from tritally.session import materialize, ship_library, shuffle_partitions
 from tritally.sinks.folder import Folder
 
 MANIFEST = "manifest.json"
 _FEISTEL_ROUNDS = 6
+_TASKS_PER_SHUFFLE_PARTITION = 8
 
 _PACKED = "part int, number long, n_tokens int, doc_ids array<long>, tokens binary"
 _PLACED = "slot long, shard int, sequence long, n_tokens int, doc_ids array<long>"
@@ -69,6 +70,10 @@ class ShardLayout:
         """The number of files."""
         return -(-self.sequences // self.sequences_per_shard)
 
+    def bytes_of(self, shard: int) -> int:
+        """The size of one file."""
+        return min(self.sequences - shard * self.sequences_per_shard, self.sequences_per_shard) * self.stride
+
 
 def feistel_permutation(indexes: np.ndarray, size: int, key: str) -> np.ndarray:
     """Where the permutation of 0 to `size - 1` chosen by `key` sends each index.
@@ -107,13 +112,20 @@ def write_token_shards(
     input partition is packed by itself, and only its last sequence is padded, with `end_token` too; so the same
     key and input partitions give the same bytes. A null or empty text is just the end token. Repeated rows and null
     ids are written like any other, and further columns are ignored. An empty table gives a manifest and no shard.
+
+    The folder lies where Spark takes it to lie. One on a file system that PyArrow cannot open is refused, and no
+    manifest is written unless Spark finds every shard there in its full size.
     """
     if min(sequence_length, sequences_per_shard) < 1:
         raise ValueError("Sequences and shards need a positive length.")
     target = Folder(docs.sparkSession, folder)
     if target.has("index"):
         raise FileExistsError(f"{folder} already holds token shards.")
-    dtype = "<u2" if max(tokenizer.size, end_token + 1) <= 1 << 16 else "<u4"
+    address, dtype = target.uri(), tokenizer.id_type(end_token)
+    try:
+        _file_system(address)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"Token shards cannot be written to {address}.") from error
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack(_token_stream(batches, tokenizer, end_token, dtype), sequence_length, end_token)
@@ -127,8 +139,13 @@ def write_token_shards(
 
     placed = packed.mapInArrow(lambda batches: _place(batches, firsts, layout, key), f"{_PLACED}, tokens binary")
     # The slots are dense, so the ranges are known exactly and need no sample.
-    ranges = placed.repartitionById(max(layout.shards, 1), F.col("shard")).sortWithinPartitions("slot")
-    ranges.mapInArrow(lambda batches: _write(batches, folder, layout), _INDEX).write.parquet(f"{target.path}/index")
+    tasks = min(max(layout.shards, 1), _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(docs.sparkSession))
+    task = F.expr(f"int(bigint(shard) * {tasks} div {max(layout.shards, 1)})")
+    ranges = placed.repartitionById(tasks, task).sortWithinPartitions("slot")
+    ranges.mapInArrow(lambda batches: _write(batches, address, layout), _INDEX).write.parquet(f"{target.path}/index")
+    sizes = target.file_sizes()
+    if faulty := [shard for shard in range(layout.shards) if sizes.get(_shard_name(shard)) != layout.bytes_of(shard)]:
+        raise RuntimeError(f"{len(faulty)} shards are missing or incomplete in {address}; do all executors share it?")
     target.create_text(MANIFEST, json.dumps(asdict(layout)))
     return docs.sparkSession.read.schema(_INDEX).parquet(target.for_reading("index"))
 
@@ -140,7 +157,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         layout = ShardLayout(**json.loads(manifest.read()))
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.sequences_per_shard)
     for shard in range(first_shard, layout.shards):
-        with files.open_input_file(_shard_path(root, shard)) as file:
+        with files.open_input_file(f"{root}/{_shard_name(shard)}") as file:
             file.seek(skipped * layout.stride if shard == first_shard else 0)
             while record := file.read(layout.stride):
                 yield np.frombuffer(record, layout.dtype)
@@ -152,8 +169,8 @@ def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.LocalFileSystem(), os.path.abspath(folder)
 
 
-def _shard_path(root: str, shard: int) -> str:
-    return f"{root}/shard-{shard:06d}.bin"
+def _shard_name(shard: int) -> str:
+    return f"shard-{shard:06d}.bin"
 
 
 def _token_stream(
@@ -239,7 +256,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, layout: ShardLayout)
                 offsets = batch["slot"].to_numpy() % layout.sequences_per_shard * layout.stride
                 index = batch.drop_columns(["tokens"]).append_column("byte_offset", pa.array(offsets))
                 yield index.append_column("crc32", pa.array(checksums, pa.int64()))
-        files.move(draft, _shard_path(root, shard))
+        files.move(draft, f"{root}/{_shard_name(shard)}")
 
 
 def _slices_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
