@@ -96,7 +96,8 @@ def test_a_diagonal_search_lands_on_the_merge():
 
 
 def test_encoding_word_by_word_gives_the_libraries_ids(encoders):
-    dice, parts = random.Random(1), [" ", " ", "  ", "\n", "\t", "the", "ing", "é", "😀", "'s", "7", "<|endoftext|>", "."]
+    dice = random.Random(1)
+    parts = [" ", " ", "  ", "\n", "\t", "the", "ing", "é", "😀", "'s", "7", "<|endoftext|>", "."]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 12))) for _ in range(3000)]
     byte_level, pieces = libraries()
     of_a = [byte_level.encode(text and f" {text}", add_special_tokens=False).ids for text in texts]
@@ -112,7 +113,7 @@ def test_odd_rows_each_get_their_groups(spark, encoders):
         sides = list(zip(*plain_groups(text))) or [(), ()]
         ids = ([token for group in side for token in group] for side in sides)
         expected.append((doc_id, *ids, *(list(map(len, side)) for side in sides)))
-    assert rows_of(align_tokens(documents(spark, rows), *encoders).groups) == in_order(expected)
+    assert rows_of(align_tokens(documents(spark, rows), *encoders).groups()) == in_order(expected)
     assert (AWKWARD.index("a▁b"), [], [], [], []) in expected
 
 

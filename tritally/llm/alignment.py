@@ -17,22 +17,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tritally.llm.arrays import from_lists, offsets_of, owners, row_sums, run_starts, to_binary, to_lists
+from tritally.llm.arrays import offsets_of, owners, row_sums, run_starts, to_binary, to_lists
 from tritally.llm.encoders import Encoder, with_leading_space
 from tritally.llm.merge_path import Overlaps, overlaps
 from tritally.llm.text import Texts, in_chunks
 from tritally.session import materialize, ship_library
 
-_GROUP_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_OVERLAP_COLUMNS = ("a_ids", "b_ids", "a_positions", "b_positions", "shared_bytes")
-
 _CHUNK_BYTES = 2 << 20
-_CHUNK_TOKENS = 1 << 18
-# A reader holds a row group's token ids in memory at once, so the row groups are kept small.
-_TOKEN_PARQUET = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+_PACKED_CHUNK_BYTES = 1 << 20
+# A reader holds a whole row group in memory, so they are kept small.
+_TOKEN_PARQUET = {"compression": "zstd", "parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"}
 
 
 class _Tokens(NamedTuple):
@@ -43,14 +41,44 @@ class _Tokens(NamedTuple):
     ends: np.ndarray
 
 
+class _Grouped(NamedTuple):
+    """One side's tokens for a batch, as a ragged array of documents and as one of groups."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    group_offsets: np.ndarray
+
+    @classmethod
+    def unpack(cls, column: pa.Array) -> _Grouped:
+        data, offsets = Texts.of(column)
+        packed = data.view("<i4")
+        return cls(packed >> 1, offsets // packed.itemsize, np.append(np.flatnonzero(packed & 1), len(packed)))
+
+    def pack(self) -> pa.Array:
+        """Four bytes a token: twice its id, plus one if it begins a group. Spark need not look into those."""
+        packed = self.ids.astype("<i4") << 1
+        packed[self.group_offsets[:-1]] |= 1
+        return to_binary(packed, self.offsets)
+
+    @property
+    def groups_of_documents(self) -> np.ndarray:
+        return np.searchsorted(self.group_offsets, self.offsets)
+
+
 @dataclass(frozen=True)
 class Alignment:
-    """A stored table of `groups`, with one row per document.
+    """The aligned tokens of a corpus, `packed` into a stored table with one row per document."""
 
-    `a_ids` and `b_ids` are its tokens. Its group `g` takes the next `a_sizes[g]` and `b_sizes[g]` of them.
-    """
+    packed: DataFrame
+
+    def groups(self) -> DataFrame:
+        """Each document's tokens `a_ids` and `b_ids`. Its group `g` takes the next `a_sizes[g]` and `b_sizes[g]`."""
 
-    groups: DataFrame
+        def unpack(a: _Grouped, b: _Grouped) -> list[pa.Array]:
+            sizes = (to_lists(np.diff(side.group_offsets).astype(np.int32), a.groups_of_documents) for side in (a, b))
+            return [to_lists(a.ids, a.offsets), to_lists(b.ids, b.offsets), *sizes]
+
+        return self._per_document(unpack, "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
     def link_counts(self) -> DataFrame:
         """How many `links` of the corpus join `a_id` to `b_id`, and whether that `is_best` for the B id, ties too.
@@ -60,45 +88,43 @@ class Alignment:
         """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counted = pc.value_counts(_links(batch)[0])
+            for _, a, b in _unpacked(batches):
+                counted = pc.value_counts(_links(a, b))
                 yield pa.record_batch({"pair": counted.field("values"), "links": counted.field("counts")})
 
-        pairs = self.groups.select(*_GROUP_COLUMNS).mapInArrow(count, "pair long, links long")
+        pairs = self.packed.mapInArrow(count, "pair long, links long")
         summed = pairs.groupBy("pair").agg(F.sum("links").alias("links"))
         counts = summed.selectExpr("int(pair >> 32) AS a_id", f"int(pair % {1 << 32}) AS b_id", "links")
         return counts.withColumn("is_best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
 
-    def link_scores(self) -> Column:
-        """For a row of `groups`, `n_best` and `count_sum`: `is_best` and `links` summed over the document's links.
+    def describe(self) -> DataFrame:
+        """Each document's `n_a` and `n_b` tokens, its `n_groups`, and their ids as `groups`, like `a1,a2|b1;a3|b2,b3`.
 
-        The bounded `link_counts` are computed now and sent to every task, so the links themselves never move.
+        `n_best` and `count_sum` add up `is_best` and `links` over its links. The bounded `link_counts` are computed
+        now and sent to every task, so the links themselves never move.
         """
         counts = self.link_counts().toPandas()
-        pairs = _pair(counts.a_id.to_numpy(), counts.b_id.to_numpy())
-        summed = {"n_best": counts.is_best.to_numpy(bool), "count_sum": counts.links.to_numpy(np.int64)}
-        known = pd.Index(pairs)
+        known = pd.Index(_pair(counts.a_id.to_numpy(), counts.b_id.to_numpy()))
+        summed = counts.is_best.to_numpy(bool), counts.links.to_numpy(np.int64)
 
-        def score(chunk: pa.RecordBatch) -> pa.Array:
-            links, offsets = _links(chunk)
-            rows = known.get_indexer(links)
-            return pa.StructArray.from_arrays([row_sums(values[rows], offsets) for values in summed.values()], summed)
+        def describe(a: _Grouped, b: _Grouped) -> list[np.ndarray | pa.Array]:
+            offsets, rows = a.groups_of_documents, known.get_indexer(_links(a, b))
+            sides = (pc.binary_join(to_lists(pc.cast(own.ids, pa.string()), own.group_offsets), ",") for own in (a, b))
+            written = pc.binary_join(to_lists(pc.binary_join_element_wise(*sides, "|"), offsets), ";")
+            sizes = map(np.diff, (a.offsets, b.offsets, offsets))
+            return [*sizes, *(row_sums(values[rows], offsets) for values in summed), written]
 
-        return _of_groups(score, "n_best long, count_sum long")
+        columns = "n_a long, n_b long, n_groups long, n_best long, count_sum long, groups string"
+        return self._per_document(describe, columns)
 
-    @staticmethod
-    def written_out() -> Column:
-        """For a row of `groups`, the ids as text: `a1,a2|b1;a3|b2,b3`. It is empty without tokens."""
+    def _per_document(self, compute: Callable[[_Grouped, _Grouped], list], columns: str) -> DataFrame:
+        schema = StructType.fromDDL(f"doc_id long, {columns}")
 
-        def write_out(chunk: pa.RecordBatch) -> pa.Array:
-            sides = []
-            for side in "ab":
-                sizes, offsets = from_lists(chunk[f"{side}_sizes"])
-                ids = chunk[f"{side}_ids"].flatten().cast(pa.string())
-                sides.append(pc.binary_join(to_lists(ids, offsets_of(sizes.to_numpy())), ","))
-            return pc.binary_join(to_lists(pc.binary_join_element_wise(*sides, "|"), offsets), ";")
+        def by_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, a, b in _unpacked(batches):
+                yield pa.record_batch([doc_ids, *compute(a, b)], schema.names)
 
-        return _of_groups(write_out, "string")
+        return self.packed.mapInArrow(by_chunks, schema)
 
 
 def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> Alignment:
@@ -109,14 +135,12 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> Alignment:
     are ignored, and an empty table gives no rows.
     """
 
-    def groups(a_tokens: _Tokens, b_tokens: _Tokens, found: Overlaps) -> list[pa.Array]:
+    def pack(a_tokens: _Tokens, b_tokens: _Tokens, found: Overlaps) -> list[pa.Array]:
         firsts = run_starts(found.group)
-        a_starts, b_starts = found.a[firsts], found.b[firsts]
-        offsets = np.searchsorted(a_starts, a_tokens.offsets)
-        sizes = np.diff(a_starts, append=len(a_tokens.ids)), np.diff(b_starts, append=len(b_tokens.ids))
-        return [to_lists(values.astype(np.int32), offsets) for values in sizes]
+        sides = (a_tokens, found.a[firsts]), (b_tokens, found.b[firsts])
+        return [_Grouped(side.ids, side.offsets, np.append(starts, len(side.ids))).pack() for side, starts in sides]
 
-    return Alignment(materialize(_merged(docs, a, b, groups, _GROUP_COLUMNS), **_TOKEN_PARQUET))
+    return Alignment(materialize(_merged(docs, a, b, pack, "a binary, b binary"), **_TOKEN_PARQUET))
 
 
 def token_overlaps(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
@@ -130,30 +154,27 @@ def token_overlaps(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
         offsets = np.searchsorted(found.a, a_tokens.offsets)
         rows = owners(offsets)
         columns = found.a - a_tokens.offsets[rows], found.b - b_tokens.offsets[rows], found.n_bytes
-        return [to_lists(values.astype(np.int32), offsets) for values in columns]
+        ids = (to_lists(side.ids, side.offsets) for side in (a_tokens, b_tokens))
+        return [*ids, *(to_lists(values.astype(np.int32), offsets) for values in columns)]
 
-    return _merged(docs, a, b, matrix, _OVERLAP_COLUMNS)
+    names = ("a_ids", "b_ids", "a_positions", "b_positions", "shared_bytes")
+    return _merged(docs, a, b, matrix, ", ".join(f"{name} array<int>" for name in names))
 
 
 def _merged(
-    docs: DataFrame,
-    a: Encoder,
-    b: Encoder,
-    describe: Callable[[_Tokens, _Tokens, Overlaps], list[pa.Array]],
-    names: tuple[str, ...],
+    docs: DataFrame, a: Encoder, b: Encoder, compute: Callable[[_Tokens, _Tokens, Overlaps], list], columns: str
 ) -> DataFrame:
-    """`doc_id`, the ids of both sides, and the arrays that `describe` makes of their overlaps."""
+    """`doc_id`, and the `columns` that are computed from both sides' tokens and their overlaps."""
+    schema = StructType.fromDDL(f"doc_id long, {columns}")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_BYTES):
             sides = _faithful_tokens(Texts.of(chunk["text"]), (a, b))
-            described = describe(*sides, overlaps(*(side.ends for side in sides)))
-            ids = [to_lists(side.ids, side.offsets) for side in sides]
-            yield pa.record_batch([chunk["doc_id"], *ids, *described], ["doc_id", *names])
+            computed = compute(*sides, overlaps(*(side.ends for side in sides)))
+            yield pa.record_batch([chunk["doc_id"], *computed], schema.names)
 
     ship_library(docs.sparkSession)
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(string(text)) AS text")
-    return rows.mapInArrow(merge, ", ".join(["doc_id long", *(f"{name} array<int>" for name in names)]))
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "binary(string(text)) AS text").mapInArrow(merge, schema)
 
 
 def _faithful_tokens(texts: Texts, encoders: tuple[Encoder, Encoder]) -> list[_Tokens]:
@@ -175,21 +196,12 @@ def _pair(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 
 
-def _links(groups: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The id pair that ends each group of each document, as a ragged array."""
-    lasts = []
-    for side in "ab":
-        sizes, offsets = from_lists(groups[f"{side}_sizes"])
-        lasts.append(groups[f"{side}_ids"].flatten().to_numpy()[np.cumsum(sizes.to_numpy()) - 1])
-    return _pair(*lasts), offsets
-
-
-def _of_groups(function: Callable[[pa.RecordBatch], pa.Array], result_type: str) -> Column:
-    """A column that `function` computes from the arrays of `Alignment.groups`, a bounded chunk at a time."""
+def _links(a: _Grouped, b: _Grouped) -> np.ndarray:
+    """The id pair that ends each group."""
+    return _pair(a.ids[a.group_offsets[1:] - 1], b.ids[b.group_offsets[1:] - 1])
 
-    def by_chunks(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), list(_GROUP_COLUMNS))
-        chunks = in_chunks([batch], _CHUNK_TOKENS, lambda rows: pc.list_value_length(rows["a_ids"]))
-        return pa.concat_arrays([function(chunk) for chunk in chunks])
 
-    return F.arrow_udf(by_chunks, result_type)(*_GROUP_COLUMNS)
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Grouped, _Grouped]]:
+    """The ids and both sides of the packed rows, a bounded chunk at a time."""
+    for chunk in in_chunks(batches, _PACKED_CHUNK_BYTES, lambda batch: pc.binary_length(batch["a"])):
+        yield chunk["doc_id"], _Grouped.unpack(chunk["a"]), _Grouped.unpack(chunk["b"])

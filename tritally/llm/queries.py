@@ -138,15 +138,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
     encoders = load_encoder(TOKENIZER_FILE), load_encoder(SECOND_TOKENIZER_FILE)
-    alignment = align_tokens(read_table(spark, data_dir, "documents"), *encoders)
-    scored = alignment.groups.withColumns({"scores": alignment.link_scores(), "ids": alignment.written_out()})
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "b_sizes"}
-    return scored.selectExpr(
-        "doc_id",
-        *(f"bigint(size({array})) AS {name}" for name, array in sizes.items()),
-        "scores.*",
-        "if(ids = '', '', sha2(ids, 256)) AS groups_sha256",
-    )
+    described = align_tokens(read_table(spark, data_dir, "documents"), *encoders).describe()
+    counts = ("n_a", "n_b", "n_groups", "n_groups AS n_links", "n_best", "count_sum")
+    return described.selectExpr("doc_id", *counts, "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")
 
 
 def describe_runs(docs: DataFrame) -> DataFrame:
