@@ -10,8 +10,9 @@ import pytest
 
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents, prose, words
+from tritally.llm import repeats
 from tritally.llm.arrays import run_starts
-from tritally.llm.recompression import window_anchors
+from tritally.llm.recompression import parse, spellings, window_anchors
 from tritally.llm.repeats import remove_repeats
 from tritally.llm.text import hash_terms
 
@@ -43,6 +44,32 @@ def test_equal_windows_have_equal_anchors_whatever_surrounds_them(window, alphab
         assert anchor_of.setdefault(tuple(sequence[start : start + window]), name) == name
 
 
+@pytest.mark.parametrize("window", [1, 12, 35])
+@pytest.mark.parametrize("alphabet", [2, 1000])
+def test_ranges_are_spelt_alike_exactly_if_their_words_are_equal(window, alphabet):
+    dice = random.Random(window * alphabet)
+    pieces = [[str(dice.randrange(alphabet)) for _ in range(dice.randint(1, 90))] for _ in range(12)] + [["0"] * 60]
+    sequence = [word for piece in dice.choices(pieces, k=100) for word in piece]
+    hashes = hash_terms(sequence)
+    ranges = [(start, start + size) for size in (window, window + 1, 60) for start in range(len(sequence) - size + 1)]
+    spelt = list(zip(*spellings(hashes, parse(hashes, window)[0], *np.array(ranges).T)))
+    plain = [tuple(sequence[start:end]) for start, end in ranges]
+    assert len(set(spelt)) == len(set(plain)) == len(set(zip(spelt, plain)))
+
+
+def test_a_long_repeat_is_verified_by_its_symbols_and_only_its_ends_by_windows(spark, monkeypatch):
+    windows_of, counts = repeats._windows, []
+
+    def counting(*arguments):
+        counts.append(windows_of(*arguments).count())
+        return windows_of(*arguments)
+
+    monkeypatch.setattr(repeats, "_windows", counting)
+    rows = [(n, f"{prose(n, 100)} edge{n} {prose('shared', 10_000)} end{n} {prose(-n, 100)}") for n in (1, 2, 3)]
+    assert rows_of(remove_repeats(documents(spark, rows), 35), "n_removed") == [(10_000,)] * 3
+    assert counts[0] < 300
+
+
 def test_fresh_text_needs_few_anchors_and_all_of_them_differ():
     anchors, names = window_anchors(hash_terms(words(prose("fresh", 20_000))), 35)
     used = anchors[run_starts(anchors)]

@@ -6,7 +6,8 @@ symbol's name is a hash of what it replaces and its side is a bit of that name,
 of a job gives the same names without exchanging a dictionary.
 
 Each symbol also carries its context: the range of words that decided that it would be formed just so. Wherever
-those words recur, the symbol recurs. That makes the search exact rather than likely.
+those words recur, the symbol recurs. That makes the search exact rather than likely. It also gives any range
+of words a spelling of its own: the top symbols whose contexts lie inside it, and the few words left at its edges.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tritally.llm.arrays import combine, expand, offsets_of, run_starts
+from tritally.llm.arrays import combine, expand, mix, offsets_of, run_starts
 
 # The share of a window that the context of a top symbol should span. More makes anchors rarer in the corpus, but
 # each serves fewer windows.
 _CONTEXT_SHARE = 0.6
 _ANCHOR_LEVELS = 2
+# Two odd multipliers with long periods modulo 2 ** 64.
+_BASES = (0xD1342543DE82EF95, 0x5851F42D4C957F2D)
 
 
 class Symbols(NamedTuple):
-    """One level of the parse. The context of symbol `i` is the words from `firsts[i]` up to `ends[i]`."""
+    """One level of the parse. Symbol `i` begins at word `places[i]`; its context is `firsts[i]` up to `ends[i]`."""
 
     names: np.ndarray
+    places: np.ndarray
     firsts: np.ndarray
     ends: np.ndarray
 
@@ -36,7 +40,7 @@ class Symbols(NamedTuple):
     def of_words(cls, hashes: np.ndarray) -> Symbols:
         """The lowest level. A blank at either end, outside every window, stands for whatever lies beyond."""
         places = np.arange(-1, len(hashes) + 1, dtype=np.int32)
-        return cls(np.pad(hashes, 1), places, places + 1)
+        return cls(np.pad(hashes, 1), places, places, places + 1)
 
     def with_runs_named(self) -> Symbols:
         """Where a run ends is decided by the symbols on both sides of it."""
@@ -44,7 +48,7 @@ class Symbols(NamedTuple):
         lengths = np.diff(starts, append=len(self.names))
         names, runs = self.names[starts], np.flatnonzero(lengths > 1)
         names[runs] = combine(names[runs], lengths[runs].view(np.uint64))
-        return self._depending_on(names, starts - 1, starts + lengths)
+        return self._depending_on(names, starts, starts - 1, starts + lengths)
 
     def with_pairs_named(self, round_no: int) -> Symbols:
         """A pair depends on its two halves, and a symbol left single on the neighbour that it could not pair with."""
@@ -54,10 +58,11 @@ class Symbols(NamedTuple):
         names, pairs = self.names[starts], np.flatnonzero(opens_pair[starts])
         names[pairs] = combine(names[pairs], self.names[starts[pairs] + 1])
         last = starts + is_left[starts]
-        return self._depending_on(names, last - 1, last)
+        return self._depending_on(names, starts, last - 1, last)
 
-    def _depending_on(self, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> Symbols:
-        return Symbols(names, self.firsts.take(first, mode="clip"), self.ends.take(last, mode="clip"))
+    def _depending_on(self, names: np.ndarray, starts: np.ndarray, first: np.ndarray, last: np.ndarray) -> Symbols:
+        context = self.firsts.take(first, mode="clip"), self.ends.take(last, mode="clip")
+        return Symbols(names, self.places[starts], *context)
 
 
 def rounds_for(window: int) -> int:
@@ -65,20 +70,48 @@ def rounds_for(window: int) -> int:
     return max(0, round(math.log((_CONTEXT_SHARE * window + 8) / 9, 4 / 3)))
 
 
-def window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def parse(hashes: np.ndarray, window: int) -> list[Symbols]:
+    """The highest levels of the parse that suits a window, from the top down."""
+    levels = [Symbols.of_words(hashes)]
+    for round_no in range(rounds_for(window)):
+        levels = [levels[0].with_runs_named().with_pairs_named(round_no), *levels[: _ANCHOR_LEVELS - 1]]
+    return levels
+
+
+def spellings(hashes: np.ndarray, top: Symbols, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit numbers that stand for the spelling of each range of words. Only equal ranges share both.
+
+    Each sums the names of the range's top symbols and edge words, weighted by their distance from its start.
+    """
+    first = np.searchsorted(top.firsts, starts)
+    beyond = np.maximum(np.searchsorted(top.ends, ends, side="right"), first)
+    left, right = (np.where(beyond > first, top.places.take(at, mode="clip"), starts) for at in (first, beyond))
+    halves = []
+    for base in _BASES:
+        powers, inverses = (_powers(factor, len(hashes) + 1) for factor in (base, pow(base, -1, 1 << 64)))
+        of_words = np.cumsum(np.pad(mix(hashes + np.uint64(base)) * powers[:-1], (1, 0)))
+        of_symbols = np.cumsum(np.pad(mix(top.names + np.uint64(base)) * powers[top.places], (1, 0)))
+        edges = of_words[left] - of_words[starts] + of_words[ends] - of_words[right]
+        halves.append(((edges + of_symbols[beyond] - of_symbols[first]) * inverses[starts]).view(np.int64))
+    return halves
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, np.uint64))
+
+
+def window_anchors(
+    hashes: np.ndarray, window: int, levels: list[Symbols] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """For the window that starts at each word, the number of its anchor, or -1; and the name of each anchor.
 
     The anchor is the least of the highest symbols whose whole context lies in the window, and is named together
     with that context. It follows from the window's words alone, so equal windows have equal anchors; and
-    neighbouring windows mostly share one.
+    neighbouring windows mostly share one. `levels` is their `parse`, if that is at hand.
     """
-    levels = [Symbols.of_words(hashes)]
-    for round_no in range(rounds_for(window)):
-        levels = [levels[0].with_runs_named().with_pairs_named(round_no), *levels[: _ANCHOR_LEVELS - 1]]
-
     anchors, found = np.full(len(hashes), -1, np.int32), np.empty(0, np.uint64)
     sums = np.cumsum(np.pad(hashes, (1, 0)))
-    for names, firsts, ends in levels:
+    for names, _, firsts, ends in levels or parse(hashes, window):
         # A symbol can serve the windows from `opens` up to `closes`. It is needed if one of them has no anchor yet.
         opens, closes = np.maximum(ends - window, 0), np.clip(firsts + 1, 0, max(len(hashes) - window + 1, 0))
         lacking = offsets_of(anchors < 0)

@@ -2,10 +2,12 @@
 
 1. Rounds of recompression give each window of words a high-level symbol as its anchor, about one per ten words.
    A window whose anchor occurs once in the corpus cannot be repeated.
-2. Only the remaining windows are verified, by a 128-bit hash of their own words.
-3. The words under the windows that neither step cleared are cut out.
+2. The windows under one anchor form a stretch. The remaining stretches are verified whole, by the symbols that spell
+   them. If all stretches of an anchor are spelt alike, as inside a long repeat, all their windows are repeated.
+3. Where they differ, as at the ends of a repeat, one stretch of each spelling is verified window by window.
+4. The words under the windows that no step cleared are cut out.
 
-Both steps look for what occurs once, because an aggregate of one occurrence knows its place. So nothing is ever
+Every step looks for what occurs once, because an aggregate of one occurrence knows its place. So nothing is ever
 joined on a symbol or a window, and one that a third of the corpus shares leaves each task as a single sum.
 """
 
@@ -18,26 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.arrays import (
-    covered,
-    expand,
-    from_lists,
-    mix,
-    offsets_of,
-    owners,
-    row_sums,
-    run_starts,
-    to_lists,
-    window_hashes,
-)
+from tritally.llm.arrays import covered, expand, from_lists, offsets_of, owners, row_sums, run_starts, to_lists
 from tritally.llm.corpus import digested, split_by_verdicts, with_texts
-from tritally.llm.recompression import window_anchors
+from tritally.llm.recompression import parse, spellings, window_anchors
 from tritally.llm.text import Spans, Texts, in_chunks
+from tritally.operators.relations import split_by_keys
 from tritally.session import materialize, ship_library
 
 # A stretch of windows travels as one number: its first window above these bits, and its length in them.
 _LENGTH_BITS = 32
 _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
+# The name of the stretches that have no anchor, as inside a long run. Their windows are always verified.
+_NO_ANCHOR = 0
 
 
 def find_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -55,8 +49,8 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     )
     texts = texts.withColumns({"cleared": F.array().cast("array<long>"), "n_cleared": F.lit(0)})
     anchors = anchored.selectExpr("id", "inline(arrays_zip(name, stretch))", "1 AS times")
-    suspects = materialize(_not_cleared(texts, anchors, "name"))
-    windows = _uncleared_windows(with_texts(suspects, docs), window)
+    suspects = materialize(_not_cleared(texts, anchors.where(F.col("name") != _NO_ANCHOR), "name"))
+    windows = _windows(with_texts(materialize(_doubtful_stretches(anchored, suspects)), docs), window)
     return materialize(_passages(_not_cleared(suspects, windows, "high", "low"), window))
 
 
@@ -78,33 +72,55 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """For each row with a window: the `name` of each anchor, and the `stretch` of windows that it serves."""
+    """For each row with a window: each anchor's `name`, its `stretch` of windows, and that one's spelling."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             texts = Texts.of(chunk["text"])
             words = texts.words()
             counts = np.maximum(words.counts - window + 1, 0)
-            anchors, names = window_anchors(texts.hashes(words.starts, words.ends), window)
-            anchors, text_offsets = anchors[expand(words.offsets[:-1], counts)], offsets_of(counts)
-            starts = run_starts(anchors)
-            named = anchors[starts] >= 0
-            starts, lengths = starts[named], np.diff(starts, append=len(anchors))[named]
-            offsets = np.searchsorted(starts, text_offsets)
-            stretches = starts - text_offsets[owners(offsets)] << _LENGTH_BITS | lengths
-            yield pa.record_batch(
-                {
-                    "digest": chunk["digest"],
-                    "n_windows": counts,
-                    "name": to_lists(names[anchors[starts]].view(np.int64), offsets),
-                    "stretch": to_lists(stretches, offsets),
-                }
-            )
-
-    schema = "digest binary, n_windows long, name array<long>, stretch array<long>"
+            hashes, text_offsets = texts.hashes(words.starts, words.ends), offsets_of(counts)
+            levels, first_words = parse(hashes, window), expand(words.offsets[:-1], counts)
+            anchors, names = window_anchors(hashes, window, levels)
+            starts = np.union1d(run_starts(anchors[first_words]), text_offsets[:-1][counts > 0])
+            lengths, offsets = np.diff(starts, append=len(first_words)), np.searchsorted(starts, text_offsets)
+            firsts = first_words[starts]
+            high, low = spellings(hashes, levels[0], firsts, firsts + lengths + window - 1)
+            lists = {
+                "name": np.append(names.view(np.int64), _NO_ANCHOR)[anchors[firsts]],
+                "stretch": starts - text_offsets[owners(offsets)] << _LENGTH_BITS | lengths,
+                "high": high,
+                "low": low,
+            }
+            columns = {name: to_lists(values, offsets) for name, values in lists.items()}
+            yield pa.record_batch({"digest": chunk["digest"], "n_windows": counts} | columns)
+
+    schema = "digest binary, n_windows long, name array<long>, stretch array<long>, high array<long>, low array<long>"
     return digested(docs).mapInArrow(anchor, schema).where("n_windows > 0")
 
 
+def _doubtful_stretches(anchored: DataFrame, suspects: DataFrame) -> DataFrame:
+    """By text, the `stretches` whose windows need a closer look, each with the `times` that its spelling occurs."""
+    _, own = split_by_keys(anchored.drop("digest", "n_windows"), suspects, ["id"])
+
+    def not_cleared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, sizes=lambda batch: batch["n_windows"]):
+            (stretches, offsets), windows = from_lists(chunk["stretch"]), offsets_of(chunk["n_windows"].to_numpy())
+            rows = owners(offsets)
+            is_open = _is_open(chunk["cleared"], windows)[windows[rows] + (stretches.to_numpy() >> _LENGTH_BITS)]
+            flat = {name: chunk[name].flatten() for name in ("name", "stretch", "high", "low")}
+            yield pa.record_batch(flat | {name: chunk[name].take(rows) for name in ("id", "members")}).filter(is_open)
+
+    schema = "name long, stretch long, high long, low long, id long, members long"
+    spelt = own.join(suspects, "id").mapInArrow(not_cleared, schema).groupBy("name", "high", "low")
+    spelt = materialize(spelt.agg(F.sum("members").alias("times"), F.min(F.struct("id", "stretch")).alias("first")))
+    by_anchor = spelt.groupBy("name").agg(F.count("*").alias("spellings"), F.min("first").alias("first"))
+    spelt_alike = by_anchor.where(f"spellings = 1 AND name != {_NO_ANCHOR}").select("first.*")
+    doubtful = spelt.select("first.*", "times").join(spelt_alike, ["id", "stretch"], "anti")
+    by_text = doubtful.groupBy("id").agg(F.collect_list(F.struct("stretch", "times")).alias("stretches"))
+    return by_text.join(suspects.select("id", "digest"), "id")
+
+
 def _not_cleared(texts: DataFrame, marks: DataFrame, *key: str) -> DataFrame:
     """Add the stretches whose `key` occurs once to their text's `cleared`, and keep the texts with windows left."""
     counted = marks.groupBy(*key).agg(
@@ -128,30 +144,30 @@ def _is_open(cleared: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return ~covered(starts, starts + (stretches & _LENGTH_MASK), offsets[-1])
 
 
-def _uncleared_windows(suspects: DataFrame, window: int) -> DataFrame:
-    """The two halves of the hash of each window that is still in doubt, and how many `times` its text occurs."""
+def _windows(doubtful: DataFrame, window: int) -> DataFrame:
+    """The spelling of each window in the doubtful stretches, with the `times` that its stretch occurs."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             texts = Texts.of(chunk["text"])
             words = texts.words()
             hashes = texts.hashes(words.starts, words.ends)
-            offsets = offsets_of(chunk["n_windows"].to_numpy())
-            windows = np.flatnonzero(_is_open(chunk["cleared"], offsets))
-            rows = owners(offsets)[windows]
-            firsts = windows - offsets[rows]
+            listed, offsets = from_lists(chunk["stretches"])
+            starts, lengths = np.divmod(listed.field("stretch").to_numpy(), 1 << _LENGTH_BITS)
+            firsts, rows = expand(starts, lengths), np.repeat(owners(offsets), lengths)
             at = words.offsets[rows] + firsts
+            high, low = spellings(hashes, parse(hashes, window)[0], at, at + window)
             yield pa.record_batch(
                 {
-                    "high": window_hashes(hashes, window)[at].view(np.int64),
-                    "low": window_hashes(mix(~hashes), window)[at].view(np.int64),
+                    "high": high,
+                    "low": low,
                     "id": chunk["id"].take(rows),
                     "stretch": firsts << _LENGTH_BITS | 1,
-                    "times": chunk["members"].take(rows),
+                    "times": np.repeat(listed.field("times").to_numpy(), lengths),
                 }
             )
 
-    return suspects.mapInArrow(spell_out, "high long, low long, id long, stretch long, times long")
+    return doubtful.mapInArrow(spell_out, "high long, low long, id long, stretch long, times long")
 
 
 def _passages(repeating: DataFrame, window: int) -> DataFrame:
