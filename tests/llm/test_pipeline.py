@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents, prose, words, write_corpus
+from tritally.llm.queries import END_OF_TEXT, TOKENIZER_FILE
+from tritally.llm.text import Texts
+from tritally.llm.tokens import ByteBpe
 from tritally.session import materialize
 
 PASSAGE = prose("passage", 55)
@@ -60,5 +64,20 @@ def test_the_mix_takes_effect_and_all_of_it_is_packed(results):
     assert rows_of(results["packing"].where("first_token = 0"), "doc_id") == [(doc_id,) for doc_id, _ in after]
 
 
+def test_the_result_holds_every_sequences_tokens_and_keeps_epochs_apart(results):
+    tokenizer, expected = ByteBpe.load(TOKENIZER_FILE), []
+    for doc_id, text in rows_of(results["source_mix"], "doc_id", "text"):
+        ids = [*tokenizer.encode(Texts.of([text]))[0].tolist(), tokenizer.special_ids[END_OF_TEXT]]
+        expected += [(doc_id, first, ids[first : first + 8192]) for first in range(0, len(ids), 8192)]
+    pieces = rows_of(results["packing"], "bin_id", "bin_offset", "doc_id", "first_token", "tokens")
+    assert in_order((*piece[2:4], np.frombuffer(piece[4], "<u2").tolist()) for piece in pieces) == in_order(expected)
+
+    filled = Counter()
+    for bin_id, offset, *_, tokens in pieces:
+        assert offset == filled[bin_id]
+        filled[bin_id] += len(tokens) // 2
+    assert len({(piece[0], *piece[2:]) for piece in pieces}) == len(pieces) > len({piece[2:] for piece in pieces})
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally.llm.arrays import expand, from_lists, offsets_of, owners, to_binary
 from tritally.llm.frames import explode_range
+from tritally.llm.text import Texts, in_chunks
+from tritally.llm.tokens import TOKEN_CHUNK_BYTES, ByteBpe, count_tokens
+from tritally.operators.relations import join_groups, split_by_keys
 from tritally.session import materialize, ship_library, shuffle_partitions
 
-_PIECE = "doc_id long, doc_tokens long, copy long, first_token long, n_tokens long"
-_TIE_BREAKERS = ("doc_id", "doc_tokens", "copy", "first_token")
-_PIECE_ORDER = [("n_tokens", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)]
+_PLACE = "bin_id long, bin_offset int, bin_size int"
+# So many copies of a piece, such as its epochs in a mix, never share a sequence.
+_COPIES_KEPT_APART = 4
+_CROWD = 256
 
 
 class Packing(NamedTuple):
@@ -72,29 +77,33 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     return Packing(bins, offsets, sizes)
 
 
-def pack_documents(lengths: DataFrame, costs: Mapping[int, float], pieces_per_group: int = 20_000) -> DataFrame:
+def pack_documents(
+    lengths: DataFrame, costs: Mapping[int, float], pieces_per_group: int = 20_000, named_by: Sequence[str] = ()
+) -> DataFrame:
     """Place every token of the documents in `lengths`, which has `doc_id` and `n_tokens`. Equal input packs equally.
 
     A document stays whole if it fits the greatest permitted length; a longer one is cut into pieces of that length
     and a remainder. The result has one row per piece: `n_tokens` from `first_token` of the document lie at
     `bin_offset` in the sequence `bin_id`, whose length is `bin_size`.
 
-    A document is named by `doc_id`, its length `doc_tokens`, and `copy`, which tells repeated rows apart; null ids
-    are packed like others. A row whose length is null or not positive comes back once, with `n_tokens` 0 and no
-    bin. Other columns are ignored, and an empty table gives no rows.
+    A document is named by `doc_id`, its length `doc_tokens`, any columns in `named_by`, and `copy`, which tells
+    repeated rows apart. Pieces of equal length go in the order of those names, and null ids are packed like others.
+    Up to four copies of a piece lie in different sequences. A row whose length is null or not positive comes back
+    once, with `n_tokens` 0 and no bin. Other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("Give at least one length, and only positive lengths and costs.")
     ship_library(lengths.sparkSession)
     longest = max(costs)
-    sized = lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0L) AS doc_tokens")
-    distinct = materialize(sized.groupBy("doc_id", "doc_tokens").count())
-    total = distinct.selectExpr(f"sum(count * ceil(doc_tokens / {longest}))").first()[0] or 1
-    groups = -(-total // pieces_per_group)
+    sized = lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0L) AS doc_tokens", *named_by)
+    distinct = materialize(sized.groupBy(sized.columns).count())
+    total, copies = distinct.selectExpr(f"sum(count * ceil(doc_tokens / {longest}))", "max(count)").first()
+    groups = max(-(-(total or 1) // pieces_per_group), min(copies or 1, _COPIES_KEPT_APART))
     pieces = _pieces(distinct.where("doc_tokens > 0"), longest)
+    order = [("n_tokens", "descending"), *((name, "ascending") for name in pieces.drop("n_tokens").columns)]
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        ordered = group.drop_columns(["group"]).sort_by(_PIECE_ORDER)
+        ordered = group.drop_columns(["group"]).sort_by(order)
         packing = best_fit(ordered["n_tokens"].to_pylist(), costs)
         bins = np.array(packing.bins, np.int64)
         places = {
@@ -104,13 +113,48 @@ def pack_documents(lengths: DataFrame, costs: Mapping[int, float], pieces_per_gr
         }
         return pa.table(dict(zip(ordered.column_names, ordered.columns)) | places)
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    first_group = F.pmod(F.xxhash64(*pieces.drop("copy").columns), F.lit(groups))
+    dealt = pieces.withColumn("group", (first_group + F.col("copy")) % groups)
     # The rows are so narrow that adaptive execution would merge many groups into one task.
     grouped = dealt.repartition(shuffle_partitions(lengths.sparkSession), "group").groupBy("group")
-    packed = grouped.applyInArrow(pack_group, f"{_PIECE}, bin_id long, bin_offset int, bin_size int")
+    packed = grouped.applyInArrow(pack_group, ", ".join([*map(" ".join, pieces.dtypes), _PLACE]))
     return packed.unionByName(_pieces(distinct.where("doc_tokens = 0"), longest), allowMissingColumns=True)
 
 
+def pack_tokens(docs: DataFrame, tokenizer: ByteBpe, end_token: int, costs: Mapping[int, float]) -> DataFrame:
+    """`pack_documents` for texts, each followed by `end_token`, with every piece's own `tokens`.
+
+    Those are raw ids of the tokenizer's `id_type`, so a sequence is the pieces of its `bin_id` by `bin_offset`. The
+    placing needs only lengths; the texts are shuffled once, to meet their places, and are then encoded again. A null
+    or empty text is just the end token, and different texts under one id are told apart.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(string(text)) AS variant")
+    lengths = count_tokens(rows, tokenizer, "variant").withColumn("n_tokens", F.col("n_tokens") + 1)
+    placed, key = pack_documents(lengths, costs, named_by=["variant"]), F.expr("concat_ws(' ', variant, doc_id) AS key")
+    piece = placed.drop("variant")
+    places = materialize(placed.groupBy(key, "copy").agg(F.collect_list(F.struct(*piece.columns)).alias("pieces")))
+    id_type = tokenizer.id_type(end_token)
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, TOKEN_CHUNK_BYTES):
+            tokens, offsets = tokenizer.encode(Texts.of(chunk["text"]))
+            ended = np.insert(tokens.astype(id_type), offsets[1:], end_token)
+            pieces, piece_offsets = from_lists(chunk["pieces"])
+            texts, sizes = owners(piece_offsets), pieces.field("n_tokens").to_numpy()
+            starts = offsets[texts] + texts + pieces.field("first_token").to_numpy()
+            own_tokens = to_binary(ended[expand(starts, sizes)], offsets_of(sizes))
+            yield pa.RecordBatch.from_struct_array(pieces).append_column("tokens", own_tokens)
+
+    # Rows with very many copies are salted apart; the others need no second shuffle for that.
+    crowds = materialize(places.groupBy("key").agg(F.count("*").alias("members")).where(f"members > {_CROWD}"))
+    texts = rows.select(key, "text")
+    (few, many), (usual, crowded) = (split_by_keys(side, crowds, ["key"]) for side in (places, texts))
+    met = few.join(usual.dropDuplicates(["key"]), "key")
+    salted = join_groups(many, crowded.dropDuplicates(["key"]), "key", F.col("copy"), sizes=crowds)
+    with_texts = met.unionByName(salted).select("pieces", "text")
+    return with_texts.mapInArrow(cut_out, ", ".join([*map(" ".join, piece.dtypes), "tokens binary"]))
+
+
 def _pieces(documents: DataFrame, longest: int) -> DataFrame:
     """Cut each of the `count` copies of a document into pieces no longer than `longest`; an empty one is one piece."""
     return (

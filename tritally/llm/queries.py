@@ -11,7 +11,7 @@ from tritally.llm.encoders import load_encoder
 from tritally.llm.mixing import cycling_weights, mix_sources
 from tritally.llm.near_duplicates import JoinSettings, near_duplicate_components
 from tritally.llm.neighbours import nearest_neighbours
-from tritally.llm.packing import pack_documents, training_costs
+from tritally.llm.packing import pack_documents, pack_tokens, training_costs
 from tritally.llm.periodicity import collapse_runs
 from tritally.llm.quality import score_quality
 from tritally.llm.repeats import remove_repeats
@@ -120,13 +120,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Pack the documents' tokens, each document with one end token, into sequences of 512 to 8,192 tokens."""
-    lengths = count_tokens(docs, ByteBpe.load(TOKENIZER_FILE)).selectExpr("doc_id", "n_tokens + 1 AS n_tokens")
-    return pack_documents(lengths, training_costs(SEQUENCE_LENGTHS))
+    tokenizer = ByteBpe.load(TOKENIZER_FILE)
+    return pack_tokens(docs, tokenizer, tokenizer.special_ids[END_OF_TEXT], training_costs(SEQUENCE_LENGTHS))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among the training sequences."""
-    return pack_for_training(read_table(spark, data_dir, "documents"))
+    """Where each piece of each stored document, with its end token, lies among the training sequences."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), ByteBpe.load(TOKENIZER_FILE))
+    return pack_documents(counts.selectExpr("doc_id", "n_tokens + 1 AS n_tokens"), training_costs(SEQUENCE_LENGTHS))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
