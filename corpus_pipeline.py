@@ -32,25 +32,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: 5-word shingles, and a similarity of 0.8 or more."""
+    """Keep one document of each group of near duplicates: 5-word shingles, and a similarity of 0.8 or more.
+
+    The least id stays, and of repeated rows one. Null and wordless texts all stay, and long ones are compared whole.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and recount the characters. A document that loses all its words goes."""
+    """Cut out repeated passages and recount the characters. A document that loses all its words goes.
+
+    Every occurrence is cut, so repeated rows would all go. Null, empty and short texts stay as they are.
+    """
     cleaned = remove_repeats(docs.select(DOCUMENT_COLUMNS), REPEAT_WORDS).select("row.*", "n_removed")
     kept = cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'")
     return kept.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document once for every epoch that takes words of it, under its own id and with just those words."""
+    """Each document once for every epoch that takes words of it, under its own id and with just those words.
+
+    Null and wordless texts have nothing to take, and go. Repeated rows count separately; a null source is a source.
+    """
     mixed = mix_sources(docs.select(DOCUMENT_COLUMNS), cycling_weights(*SOURCE_WEIGHTS)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in training sequences: one result row per piece."""
+    """Place the tokens of every row in training sequences: one result row per piece, with its `tokens`.
+
+    A null or empty text is one end token, and a long one becomes several pieces. A document's epochs never share a
+    sequence.
+    """
     return pack_for_training(docs)
 
 
