@@ -88,7 +88,8 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     in the order of their roles and texts. Other columns are ignored, and an empty table gives no rows. A tree may be
     of any size, but a single path has to fit in one row.
     """
-    return _format_paths(best_paths(messages, branches), messages, template)
+    contents = _contents(messages).withColumn("node", node_of())
+    return _format_paths(best_paths(messages, branches).join(contents, "node"), template)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -100,17 +101,24 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     messages = turns.selectExpr("conv_id AS tree_id", "turn AS message_id", "role", "text")
     previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("message_id")))
     links = messages.select("tree_id", "message_id").distinct().withColumns({"parent_id": previous, "score": F.lit(0)})
-    formatted = _format_paths(best_paths(links), messages, template)
+    steps = best_paths(links).selectExpr("node.*", "struct(* EXCEPT (node)) AS step")
+    # Such a tree ends up in one row anyway. So its texts meet their steps there, and are shuffled only once.
+    by_tree = _contents(messages).unionByName(steps, allowMissingColumns=True).repartition("tree_id")
+    placed = by_tree.withColumn("step", F.max("step").over(Window.partitionBy("tree_id", "message_id")))
+    formatted = _format_paths(placed.where("text IS NOT NULL").select("tree_id", "role", "text", "step.*"), template)
     return formatted.selectExpr("tree_id AS conv_id", "text", "loss_spans")
 
 
-def _format_paths(steps: DataFrame, messages: DataFrame, template: ChatTemplate) -> DataFrame:
+def _contents(messages: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    return messages.select("tree_id", "message_id", role, text)
+
+
+def _format_paths(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per path, from the rows of `best_paths` with their `_contents`."""
     header = F.concat(F.lit(template.role_start), template.escape("role"), F.lit(template.role_end))
     body = F.concat(template.escape("text"), F.lit(template.turn_end))
-    placed = steps.join(messages.select(node_of().alias("node"), role, text), "node")
-
-    in_order = Window.partitionBy("leaf").orderBy("position", "role", "text")
+    in_order = Window.partitionBy("tree_id", "branch").orderBy("position", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turn_end = len(template.begin.encode()) + F.sum(F.octet_length(header) + F.octet_length(body)).over(so_far)
     written = placed.withColumn("turn_end", turn_end).withColumns({"header": header, "body": body})
@@ -119,10 +127,10 @@ def _format_paths(steps: DataFrame, messages: DataFrame, template: ChatTemplate)
     span = F.expr(f"struct(turn_end - octet_length(body) AS start, turn_end - {unlearnt_bytes} AS end)")
     turns = F.expr("sort_array(collect_list(struct(turn_end, header || body AS turn))).turn")
     return (
-        written.groupBy("leaf", "branch", "score")
+        written.groupBy("tree_id", "branch", "leaf", "score")
         .agg(
             F.concat(F.lit(template.begin), F.array_join(turns, "")).alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.learnt_roles), span))).alias("loss_spans"),
         )
-        .selectExpr("leaf.tree_id", "branch", "leaf.message_id AS leaf_id", "score", "text", "loss_spans")
+        .selectExpr("tree_id", "branch", "leaf.message_id AS leaf_id", "score", "text", "loss_spans")
     )
