@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tritally.operators.relations import join_salting_hot_keys, split_by_keys, union_all
-from tritally.session import materialize
+from tritally.operators.relations import join_salting_hot_keys, split_by_keys
+from tritally.session import materialize, scratch_folder
 
 # What a path adds up: its messages, those of them that have a score, and their scores.
 _SUMS = ("length", "scored", "total")
@@ -53,18 +53,21 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
 
 def _climb(paths: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's path up to its root, and for each round `k` the message `2 ** k` levels `above` each `node`."""
-    arrived, jumps = [], []
+    spark, rounds, jumps = paths.sparkSession, [], []
     while True:
-        progress = Observation()
-        paths = materialize(paths.observe(progress, F.count("above").alias("climbing"), F.count("*").alias("paths")))
-        arrived.append(paths.where("above IS NULL"))
+        progress, tagged = Observation(), paths.withColumn("round", F.lit(len(rounds)))
+        rounds.append(scratch_folder(spark, "paths"))
+        counted = tagged.observe(progress, F.count("above").alias("climbing"), F.count("*").alias("paths"))
+        counted.write.parquet(rounds[-1])
+        # All rounds are read as one table, so that the plans do not grow with their number.
+        latest, written = (spark.read.schema(tagged.schema).parquet(*folders) for folders in (rounds[-1:], rounds))
         # Under a root there is a message at every depth, so a round in which none arrives has only cycles left.
         is_stuck = bool(jumps) and progress.get["climbing"] == progress.get["paths"]
         if not progress.get["climbing"] or is_stuck:
-            return union_all(arrived), jumps
-        climbing = paths.where("above IS NOT NULL")
+            return written.where("above IS NULL"), jumps
+        climbing, longest = latest.where("above IS NOT NULL"), written.where(f"above IS NULL OR round = {len(jumps)}")
         jumps.append(climbing.select("node", "above"))
-        known = union_all([climbing, *arrived]).select("node", F.struct("above", *_SUMS)).toDF("above", "upper")
+        known = longest.select("node", F.struct("above", *_SUMS)).toDF("above", "upper")
         _, reached = split_by_keys(known, climbing, ["above"])
         sums = (f"{name} + coalesce(upper.{name}, 0) AS {name}" for name in _SUMS)
         paths = join_salting_hot_keys(climbing, reached, ["above"], "node").selectExpr("node", "upper.above", *sums)
