@@ -10,7 +10,8 @@ from tritally.sinks.formats import PARQUET, FileFormat
 from tritally.sinks.partitioning import BY_PERIOD, BY_SYSTEM_AND_PERIOD
 from tritally.sinks.table import Table
 
-_PARTITIONING = {
+# The tables that may lie in buckets.
+_BUCKETED = {
     "data_values": BY_SYSTEM_AND_PERIOD,
     "short_key_values": BY_SYSTEM_AND_PERIOD,
     "short_key_breakdowns": BY_SYSTEM_AND_PERIOD,
@@ -18,11 +19,13 @@ _PARTITIONING = {
     "value_history": BY_SYSTEM_AND_PERIOD,
     "khis_master": BY_PERIOD,
     "datim_master": BY_PERIOD,
+    "current_analytics_facts": BY_PERIOD,
+}
+_PARTITIONING = _BUCKETED | {
     "khis_report_sums": BY_PERIOD,
     "datim_report_sums": BY_PERIOD,
     "ndw_facts": BY_PERIOD,
     "analytics_facts": BY_PERIOD,
-    "current_analytics_facts": BY_PERIOD,
     "county_sums": BY_PERIOD,
     "county_totals": BY_PERIOD,
 }
@@ -31,9 +34,9 @@ _PARTITIONING = {
 class Store:
     """A root folder of published tables. `Tables` can read it, so one job's output feeds the next.
 
-    Large tables of facts are cut into `Buckets` when they are first written: as many as their size needs, unless
-    `buckets` gives the number. Writing other tables adds no shuffle. Set `rebalance` where one write covers so many
-    periods that its files would be small, as in the first load of years of history.
+    Raw facts and the tables that follow them are cut into `Buckets` when they are first written: as many as their
+    size needs, unless `buckets` gives the number. Their writes gather each bucket's rows; other writes add no shuffle.
+    Set `rebalance` where such a write covers so many periods that its files would be small.
     """
 
     def __init__(self, spark: SparkSession, root: str, rebalance: bool = False, buckets: int | None = None):
@@ -49,7 +52,8 @@ class Store:
 
     def table(self, name: str, file_format: FileFormat = PARQUET) -> Table:
         """The table called `name`, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}", _PARTITIONING.get(name), file_format, self._rebalance)
+        rebalance = self._rebalance or name in _BUCKETED
+        return Table(self.spark, f"{self.root}/{name}", _PARTITIONING.get(name), file_format, rebalance)
 
     def buckets_for(self, facts: DataFrame) -> Buckets:
         """The buckets of a table that follows these raw facts: those of the store's own, if it has any yet."""

@@ -62,8 +62,8 @@ class Table:
     """A published table at `path`. Reading it needs nothing but the path.
 
     A task writes one file for each partition that it has rows of; `rebalance` spends a shuffle on making
-    the files fewer and larger, as a table with buckets always does. Each write can leave `notes`, such as the
-    last id handed out, that are published along with its rows.
+    the files fewer and larger. Each write can leave `notes`, such as the last id handed out, that are
+    published along with its rows.
     """
 
     def __init__(
@@ -219,7 +219,7 @@ class Table:
             rows.write.save(path, self._format.name, **self._format.write_options)
             return {_WHOLE_TABLE: write}
         placed = rows.withColumn(_PART, replace(self._partitioning, buckets=buckets).name_of_row())
-        if self._rebalance or buckets.count > 1:
+        if self._rebalance:
             placed = placed.hint("rebalance", _PART)
         placed.write.save(path, self._format.name, partitionBy=_PART, **self._format.write_options)
         names = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(f"{_PART}=")]
