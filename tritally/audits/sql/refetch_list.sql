@@ -5,3 +5,4 @@ SELECT request_id, page_no, source_system, feed, subject, area_unit, period_code
 FROM {{judged_responses}}
 WINDOW page AS (PARTITION BY request_id, page_no)
 QUALIFY response_id = max(response_id) OVER page AND NOT bool_or(usable) OVER page
+    AND error_text IS DISTINCT FROM 'timed out; asked for again in halves'
