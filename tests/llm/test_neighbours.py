@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import rows_of
-from tritally.llm.neighbours import CollisionIndex, SearchSettings, nearest_neighbours
+from tritally.llm.neighbours import BandedIndex, SearchSettings, further_visits, nearest_neighbours
 
 
 def sample(kind: str) -> np.ndarray:
@@ -21,10 +21,10 @@ def sample(kind: str) -> np.ndarray:
     return vectors * dice.lognormal(0, 0.5, (4000, 1)) if kind == "unequal lengths" else vectors
 
 
-@pytest.mark.parametrize(("kind", "most_verified"), [("uniform", 0.1), ("clustered", 0.04), ("unequal lengths", 1)])
+@pytest.mark.parametrize(("kind", "most_verified"), [("uniform", 0.1), ("clustered", 0.04), ("unequal lengths", 0.35)])
 def test_recall_is_met_though_only_some_vectors_are_verified(kind, most_verified):
     vectors = sample(kind)
-    index, found, verified = CollisionIndex(np.arange(len(vectors)), vectors, 20, SearchSettings()), [], []
+    index, found, verified = BandedIndex(np.arange(len(vectors)), vectors, 20, SearchSettings()), [], []
     for query in range(0, len(vectors), 40):
         products = np.where(np.arange(len(vectors)) == query, -np.inf, vectors @ vectors[query])
         ids, scores, checked = index.search(query, vectors[query])
@@ -42,6 +42,22 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(1, 1, 4, 2.0), (1, 2, 5, 2.0), (1, 3, 6, -1.0)]
 
 
+def test_queries_skip_the_blocks_that_are_too_short_to_win(spark, monkeypatch):
+    vectors, visits = sample("uniform")[:1000] * np.random.default_rng(1).lognormal(0, 1.5, (1000, 1)), []
+
+    def counting(*arguments):
+        visits.append(further_visits(*arguments).count())
+        return further_visits(*arguments)
+
+    monkeypatch.setattr("tritally.llm.neighbours.further_visits", counting)
+    rows = frame(spark, "vec_id long, embedding array<double>", enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, SearchSettings(vectors_per_block=50))
+    products = vectors @ vectors.T - np.diag(np.full(1000, np.inf))
+    exact = {(query, other) for query in range(0, 1000, 20) for other in np.argsort(-products[query])[:10]}
+    assert len(exact.intersection(rows_of(found, "query_id", "vec_id"))) >= 0.95 * len(exact)
+    assert 0 < visits[0] < 50 * 19 / 3
+
+
 def test_every_block_of_queries_meets_every_block_of_vectors(spark):
     """A third of the vectors are copies of one."""
     rows = [(n, [3.0] * 32 if n % 3 == 0 else vector.tolist()) for n, vector in enumerate(sample("uniform")[:300])]

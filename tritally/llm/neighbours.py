@@ -5,7 +5,9 @@ along each of many random directions. For a query, each sorted array gives a win
 projection. A vector that lies in enough of the windows is verified on its original components. If the best found
 are not yet within the radius that the windows stand for, the windows widen; the index stays as it is.
 
-Each block of vectors meets each block of queries in one task, and only the best of each meeting are shuffled on.
+The blocks are ranges of the vectors by length, longest first (Huang et al., 2018). Every query searches the first,
+and its k-th score there is a floor. It then goes only to the blocks whose longest vector could reach that floor. That
+rules out none where all vectors are equally long. Only the best of each meeting are shuffled on.
 """
 
 from __future__ import annotations
@@ -21,14 +23,19 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tritally.llm.arrays import from_lists
-from tritally.session import materialize, ship_library
+from tritally.operators.numbering import number_rows
+from tritally.session import materialize, ship_library, shuffle_partitions
 
 # A window reaches this many radii to either side, which tells near from far best among similar distances.
 _WINDOW_REACH = 1.5
 _LEAST_RADIUS = 1e-3
 _SPHERE_DIAMETER = 2.0
 _RADIUS_PROBES = 32
-_PAGE = 32
+_PAGES = 256
+# The shortest vector of an index is at least this share of its longest.
+_BAND_WIDTH = 0.85
+# Rounding must not rule out a tie.
+_SLACK = 1 + 1e-9
 # Collisions are counted in bytes.
 _MOST_PROJECTIONS = 255
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -57,7 +64,7 @@ class SearchSettings:
 
 
 class CollisionIndex:
-    """One block of vectors, sorted along each projection.
+    """Vectors of about one length, sorted along each projection.
 
     A sorted array is cut into pages, and each page has a bit set of the vectors before it. The members of a window
     are then the difference of two bit sets, however wide it is.
@@ -74,22 +81,27 @@ class CollisionIndex:
 
         projected = directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        self._before_page = _bits_before_pages(order)
+        page = -(-len(ids) // _PAGES)
+        self._before_page = _bits_before_pages(order, page)
         # The arrays are shifted apart and joined, so that one binary search finds a window in each.
         reach = np.linalg.norm(directions, axis=1).max() + _WINDOW_REACH * _SPHERE_DIAMETER
         self._shifts = np.arange(settings.projections) * (2 * reach + 1)
-        self._page_starts = (np.take_along_axis(projected, order[:, ::_PAGE], axis=1) + self._shifts[:, None]).ravel()
+        self._page_starts = (np.take_along_axis(projected, order[:, ::page], axis=1) + self._shifts[:, None]).ravel()
 
         # Searches start at the radius that holds `k` neighbours for a few of the block's own vectors.
         cosines = np.sort(vectors[:_RADIUS_PROBES] / norms[:_RADIUS_PROBES, None] @ lifted[:, :-1].T, axis=1)
         self._first_radius = max(_distance(np.median(cosines[:, -min(k + 1, len(ids))])), _LEAST_RADIUS)
 
-    def search(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and inner products of the best vectors other than `query_id`, and how many were verified."""
+    def search(self, query_id: int, query: np.ndarray, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and inner products of the best vectors other than `query_id`, and how many were verified.
+
+        Vectors below the `floor` are not looked for.
+        """
         norm = _norms(query[None])[0]
         centres = self._directions @ (query / norm) + self._shifts
-        unverified = self._ids != query_id
-        best, scores, radius = np.empty(0, np.int64), np.empty(0), self._first_radius
+        unverified = (self._ids != query_id) & (norm * self._scale * _SLACK >= floor)
+        widest = max(_distance(floor / norm / self._scale), _LEAST_RADIUS)
+        best, scores, radius = np.empty(0, np.int64), np.empty(0), min(self._first_radius, widest)
         while unverified.any():
             fresh = np.flatnonzero(unverified & self._colliding(centres, radius))
             unverified[fresh] = False
@@ -98,9 +110,9 @@ class CollisionIndex:
             order = np.lexsort((best, -scores))[: self._k]
             best, scores = best[order], scores[order]
             needed = _distance(scores[-1] / norm / self._scale) if len(best) == self._k else math.inf
-            if needed <= radius:
+            if min(needed, widest) <= radius:
                 break
-            radius = min(2 * radius, needed)
+            radius = min(2 * radius, needed, widest)
         return best, scores, int((~unverified).sum())
 
     def _colliding(self, centres: np.ndarray, radius: float) -> np.ndarray | bool:
@@ -116,6 +128,27 @@ class CollisionIndex:
         return collisions[: len(self._ids)] >= self._threshold
 
 
+class BandedIndex:
+    """A block as one `CollisionIndex` per band of lengths, for on the sphere much shorter vectors all look alike."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: SearchSettings):
+        logarithms = np.log(_norms(vectors))
+        bands = np.floor((logarithms - logarithms.max()) / math.log(_BAND_WIDTH))
+        members = (bands == band for band in np.unique(bands))
+        self._bands, self._k = [CollisionIndex(ids[own], vectors[own], k, settings) for own in members], k
+
+    def search(self, query_id: int, query: np.ndarray, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray, int]:
+        """`CollisionIndex.search` from the longest band down. What is found raises the floor for the next."""
+        best, scores, verified = np.empty(0, np.int64), np.empty(0), 0
+        for band in self._bands:
+            more, their_scores, count = band.search(query_id, query, floor)
+            best, scores, verified = np.append(best, more), np.append(scores, their_scores), verified + count
+            order = np.lexsort((best, -scores))[: self._k]
+            best, scores = best[order], scores[order]
+            floor = max(floor, scores[-1]) if len(best) == self._k else floor
+        return best, scores, verified
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -130,36 +163,59 @@ def nearest_neighbours(
         raise ValueError("Ask for at least one neighbour.")
     ship_library(vectors.sparkSession)
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    vector_blocks = max(1, -(-vectors.count() // settings.vectors_per_block))
+    by_length, size = number_rows(vectors, [F.desc("norm"), "vec_id"], "place", -1).rows, settings.vectors_per_block
+    blocks = by_length.selectExpr("vec_id", "embedding", f"place div {size} AS block")
     query_blocks = max(1, -(-queries.count() // settings.queries_per_block))
 
-    def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        placed = rows.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own_blocks})"))
-        copies = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other_blocks - 1}))"))
-        return copies.groupBy("vector_block", "query_block")
+    def search(indexed: DataFrame, asked: DataFrame) -> DataFrame:
+        def in_tiles(rows: DataFrame, query_block: str) -> GroupedData:
+            tiled, tile = rows.withColumn("query_block", F.expr(query_block)), ("block", "query_block")
+            return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
 
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_block(block, asked, k, settings), _FOUND)
+        def search_tile(block: pa.Table, own_queries: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_search_block(block, own_queries, k, settings), _FOUND)
 
-    tiles = in_tiles(vectors, "vector_block", vector_blocks, "query_block", query_blocks).cogroup(
-        in_tiles(queries, "query_block", query_blocks, "vector_block", vector_blocks)
-    )
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+        copies = in_tiles(indexed, f"explode(sequence(0L, {query_blocks - 1}))")
+        tiles = copies.cogroup(in_tiles(asked, f"pmod(xxhash64(vec_id), {query_blocks})"))
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+    to_first_block = queries.selectExpr("*", "0L AS block", "double('-inf') AS floor")
+    found = materialize(search(blocks.where("block = 0"), to_first_block))
+    longest = by_length.where(f"place > 0 AND place % {size} = 0").select("norm").toArrow()["norm"].to_numpy()
+    if len(longest):
+        found = found.union(search(blocks.where("block > 0"), further_visits(queries, found, k, longest)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def further_visits(queries: DataFrame, found: DataFrame, k: int, longest: np.ndarray) -> DataFrame:
+    """Each query with the `floor` of what it has `found`, once for each later `block` that could reach it.
+
+    `longest` has one number for each of those blocks: the length of its first vector.
+    """
+    rising = np.sort(longest) * _SLACK
+
+    def long_enough(least: pa.Array) -> pa.Array:
+        return pa.array(len(rising) - np.searchsorted(rising, least.to_numpy()))
+
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.expr(f"if(count(*) = {k}, min(score), NULL) floor"))
+    floored = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
+    reaching = floored.withColumn("blocks", F.arrow_udf(long_enough, "long")(F.col("floor") / F.col("norm")))
+    return reaching.withColumn("block", F.expr("explode(if(blocks > 0, sequence(1L, blocks), NULL))"))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    return typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    least = typed.where(f"vec_id IS NOT NULL AND {finite}").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return least.withColumn("norm", F.expr("aggregate(embedding, 0D, (norm, x) -> hypot(norm, x))"))
 
 
-def _bits_before_pages(order: np.ndarray) -> np.ndarray:
+def _bits_before_pages(order: np.ndarray, page_size: int) -> np.ndarray:
     """For each sorted array and each of its pages, and for its end, the packed set of the vectors before it."""
     arrays, size = order.shape
-    bits = np.zeros((arrays, -(-size // _PAGE) + 1, -(-size // 8)), np.uint8)
-    places = np.arange(arrays)[:, None], np.arange(size) // _PAGE + 1, order // 8
+    bits = np.zeros((arrays, -(-size // page_size) + 1, -(-size // 8)), np.uint8)
+    places = np.arange(arrays)[:, None], np.arange(size) // page_size + 1, order // 8
     np.add.at(bits.ravel(), np.ravel_multi_index(places, bits.shape), (128 >> order % 8).astype(np.uint8))
     for page in range(1, bits.shape[1]):
         bits[:, page] |= bits[:, page - 1]
@@ -188,9 +244,10 @@ def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def _search_block(block: pa.Table, asked: pa.Table, k: int, settings: SearchSettings) -> Iterator[pa.RecordBatch]:
-    indexed = _by_length(block)
+    indexed, floors = _by_length(block), dict(zip(asked["vec_id"].to_pylist(), asked["floor"].to_pylist()))
     for length, (query_ids, queries) in _by_length(asked).items():
         if length in indexed:
-            ids, scores, _ = zip(*map(CollisionIndex(*indexed[length], k, settings).search, query_ids, queries))
+            index = BandedIndex(*indexed[length], k, settings)
+            ids, scores, _ = zip(*map(index.search, query_ids, queries, map(floors.get, query_ids)))
             askers = np.repeat(query_ids, [len(found) for found in ids])
             yield pa.record_batch([askers, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
