@@ -63,6 +63,15 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(mix):
     assert Counter(in_blocks.values()) == {1: 3150, 2: 3150}
 
 
+def test_each_slot_holds_the_block_that_plainly_cutting_its_source_gives(mix):
+    texts, streams = {doc_id: text for doc_id, text, *_ in ROWS}, {source: [] for source in SOURCE_SIZES}
+    for source, _, doc_id in rows_of(mix.rows, "source", "first_word", "doc_id"):
+        streams[source] += words(texts[doc_id])
+    slots = rows_of(mix.slots, "slot", "source", "block", "block_words")
+    expected = [(slot, streams[source][7 * block :][:size]) for slot, source, block, size in slots]
+    assert [(slot, words(text)) for slot, text in rows_of(mix.blocks(), "slot", "text")] == expected
+
+
 def test_a_shards_source_counts_vary_like_multinomial_draws(mix):
     slots = mix.slots.toPandas().sort_values("slot")
     is_first = (slots.source == "a").to_numpy()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,6 +35,21 @@ def test_the_plan_meets_the_lower_bounds_on_moved_and_crossing_bytes(sizes, capa
     assert crossing == max(sum(surplus[::2]), 0) + max(sum(surplus[1::2]), 0)
 
 
+@settings(max_examples=60)
+@given(st.dictionaries(st.integers(0, 3), st.integers(0, 2)), st.dictionaries(st.integers(1, 4), st.integers(0, 4)))
+def test_no_placement_of_the_single_bytes_is_cheaper_than_the_plan(sizes, capacities):
+    assume(sum(sizes.values()) <= min(6, sum(capacities.values())))
+    sites, homes = {shard: "ab"[shard % 2] for shard in range(5)}, list(Counter(sizes).elements())
+
+    def cost(moves: list[tuple[int, int, int]]) -> tuple[int, int]:
+        crossing = sum(size for old, new, size in moves if sites[old] != sites[new])
+        return sum(size for old, new, size in moves if old != new), crossing
+
+    placements = (own for own in product(capacities, repeat=len(homes)) if not Counter(own) - Counter(capacities))
+    cheapest = min(cost([(old, new, 1) for old, new in zip(homes, own)]) for own in placements)
+    assert cost(plan_transfers(sizes, capacities, sites)) == cheapest
+
+
 def test_thousands_of_shards_are_planned_and_too_little_room_is_refused():
     transfers = plan_transfers(dict.fromkeys(range(3000), 3001), dict.fromkeys(range(3001), 3000))
     assert transfers == [Transfer(shard, 3000, 1) for shard in range(3000)]

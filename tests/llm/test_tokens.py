@@ -14,10 +14,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from tests.builders import session_settings
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import documents, odd_documents
+from tritally.llm.arrays import mix
 from tritally.llm.queries import TOKENIZER_FILE
 from tritally.llm.text import Texts
 from tritally.llm.token_shards import feistel_permutation, read_sequences, write_token_shards
@@ -68,6 +70,17 @@ def test_the_feistel_network_permutes_any_size(size):
     assert sorted(feistel_permutation(np.arange(size), size, "key")) == list(range(size))
 
 
+def test_the_slots_equal_walking_each_cycle_by_itself():
+    def walk(value: int) -> int:
+        left, right = divmod(value, 16)
+        for number in range(6):
+            keyed = (right + xxh3_64_intdigest("key", seed=number)) % 2**64
+            left, right = right, left ^ int(mix(np.array([keyed], np.uint64))[0]) % 16
+        return 16 * left + right if 16 * left + right < 70 else walk(16 * left + right)
+
+    assert feistel_permutation(np.arange(70), 70, "key").tolist() == list(map(walk, range(70)))
+
+
 def test_the_order_is_scrambled_keyed_and_computable_piecemeal():
     indexes = np.arange(5000)
     one, other = (feistel_permutation(indexes, 5000, key) for key in ("one", "other"))
