@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import analytics_fact, arrow_table, frame, write_tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.hostile import hostile_rows
-from tritally import Tables
+from tritally import Store, Tables
 from tritally.sinks.folder import Folder
 from tritally.specs import sql_spec
 from tritally.streaming.facts import start_data_values_upsert, start_master_append, streamed_values
@@ -96,7 +96,9 @@ def test_shuffled_batches_and_a_replayed_one(spark, store, tmp_path, monkeypatch
         assert rows_of(set_aside, "response_id") == rows_of(run_sql(unusable, whole))
 
 
-def test_a_one_row_batch_moves_a_total_without_rewriting_any_facts(spark, store, tmp_path):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_a_one_row_batch_moves_a_total_without_rewriting_any_facts(spark, tmp_path, buckets):
+    store = Store(spark, tmp_path / "store", buckets=buckets)
     landing, current = tmp_path / "analytics_facts.parquet", store.table("current_analytics_facts")
     landing.mkdir()
 

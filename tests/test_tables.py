@@ -108,6 +108,15 @@ def test_inputs_come_from_the_first_folder_that_has_them(spark, store, tmp_path)
         Tables(spark, store.root)["ndw_facts"]
 
 
+def test_reopened_tables_show_later_writes_but_keep_the_given_frames(spark, store):
+    store.table("data_values").replace(frame(spark, "data_values", [fact(1)]))
+    tables = Tables(spark, store.root)
+    tables = tables.replacing(ndw_facts=tables["data_values"])
+    store.table("data_values").replace(frame(spark, "data_values", [fact(2)]))
+    found = tables["data_values"], tables.reopened()["data_values"], tables.reopened()["ndw_facts"]
+    assert [rows_of(rows, "data_id") for rows in found] == [[(1,)], [(2,)], [(1,)]]
+
+
 def test_a_lookup_that_is_published_for_one_system_keeps_the_others_stored_rows(spark, store, tmp_path):
     inputs = write_tables(tmp_path / "inputs", data_elements=[("old", "KHIS"), ("old", "DATIM")])
     store.lookup_list("data_elements", "KHIS").replace(frame(spark, "data_elements", [("new", "KHIS")]))

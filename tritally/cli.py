@@ -27,7 +27,7 @@ from tritally.jobs.compaction import compact_analytics
 from tritally.jobs.data_values import load_data_values, load_on_short_key, rebucket_facts
 from tritally.jobs.database_analytics import load_analytics_into_database
 from tritally.jobs.database_facts import upsert_into_database
-from tritally.jobs.database_in_place import read_masters, refresh_in_place
+from tritally.jobs.database_in_place import publish_report_in_place, refresh_in_place, replace_warehouse_in_place
 from tritally.jobs.database_refresh import refresh_database
 from tritally.jobs.dimensions import refresh_dimensions
 from tritally.jobs.export import export_indicator_rows
@@ -37,7 +37,7 @@ from tritally.jobs.history import write_value_history
 from tritally.jobs.landings import load_landings
 from tritally.jobs.masters import build_master, build_wide_master, refresh_masters, relabel_masters
 from tritally.jobs.publication import publish_by_rules
-from tritally.jobs.report import publish_report, publish_report_from_masters, report_table
+from tritally.jobs.report import publish_report, report_table
 from tritally.jobs.site_codes import publish_repaired_report
 from tritally.jobs.transfer import UPSERT_KEYS, configured_database, keys_of, read_stored_table
 from tritally.jobs.warehouse import load_warehouse
@@ -367,21 +367,27 @@ def _load_database_analytics(tables: Tables, store: Store, arguments: Arguments)
     units.groupBy("outcome").count().show()
 
 
-@_command(
-    "refresh-in-place",
-    _OWN_NAMES,
-    _FISCAL_YEAR,
-    _option("--report", "then publish the report of those masters and ndw_facts", action="store_true"),
-    *_RULES,
-)
+@_command("refresh-in-place", _OWN_NAMES, _FISCAL_YEAR)
 def _refresh_in_place(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Load lookups and facts and rebuild the masters inside an existing installation's own tables."""
     database, layouts = configured_database(store.spark), read_installation(arguments.names)
     refresh_in_place(tables, database, store, layouts, _fiscal_quarters(arguments))
-    if arguments.report:
-        masters = read_masters(store.spark, database, layouts)
-        publish_report_from_masters(tables["ndw_facts"], store, _rules(tables, arguments), masters)
-        print(*report_table(store).folders())
+
+
+@_command("load-database-warehouse", _OWN_NAMES, *_EXTRACT_SCOPE)
+def _load_database_warehouse(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Rebuild the warehouse facts from landed extract pages, inside an installation's own table."""
+    database, layouts = configured_database(store.spark), read_installation(arguments.names)
+    loaded = load_warehouse(tables, store, _filled_from(ExtractScope, arguments))
+    replace_warehouse_in_place(loaded, database, store, layouts)
+
+
+@_command("report-in-place", _OWN_NAMES, *_RULES)
+def _report_in_place(tables: Tables, store: Store, arguments: Arguments) -> None:
+    """Publish the report of an installation's own masters and warehouse table, and print where it is."""
+    database, layouts = configured_database(store.spark), read_installation(arguments.names)
+    publish_report_in_place(database, store, layouts, _rules(tables, arguments))
+    print(*report_table(store).folders())
 
 
 @_command(

@@ -32,7 +32,7 @@ _TESTED = (*_ELEMENT_LABELS, "hiv_status", "period_code")
 class RuleTable:
     """Rows like those of `indicator_rules`, in any number, as the definitions of a report or an export.
 
-    They never pass through the driver. `digest` stands for their contents, so that sums made by them can be kept.
+    They are never collected. `digest` stands for their contents, so that sums made by them can be kept.
     """
 
     rows: DataFrame = field(repr=False)

@@ -42,6 +42,7 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
     names = [f"cell_{number}" for number in range(len(headers))]
     schema = ", ".join(f"{name} string" for name in (*names, _UNFIT))
     sheet = spark.read.options(**options).csv(path, schema, header=True, columnNameOfCorruptRecord=_UNFIT)
+    # Where lines end in a carriage return too, the reader leaves that on the last cell.
     if spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
         sheet = sheet.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
     # A file with cells of several lines is never split, so the ids rise with its lines.

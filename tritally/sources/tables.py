@@ -48,7 +48,9 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, but for the ones given."""
-        return Tables(self.spark, *self._folders, **{**self._frames, **frames})
+        others = Tables(self.spark, *self._folders, **self._given | frames)
+        others._frames = self._frames | frames
+        return others
 
     def reopened(self) -> Tables:
         """The same tables, with those from folders as they stand now rather than as when they were first opened."""
