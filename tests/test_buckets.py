@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -20,6 +23,7 @@ from tritally.operators.concordance import concordance
 from tritally.operators.master import master_rows
 from tritally.sinks.buckets import Buckets
 from tritally.sinks.partitioning import period_and_bucket
+from tritally.sinks.table import Table
 from tritally.specs import sql_spec
 from tritally.streaming.corrections import start_corrections
 from tritally.streaming.runner import read_stream
@@ -47,6 +51,19 @@ def assert_master_equals_a_rebuild(tables: Tables, store: Store) -> None:
     assert rows_of(store.master("KHIS").read()) == rows_of(rebuilt)
 
 
+@contextmanager
+def unreadable_but_for(table: Table, partitions: Collection[str]) -> Iterator[None]:
+    """For a while, the files of all other partitions are corrupted on purpose."""
+    others = set(table.folders()) - set(table.folders(partitions))
+    contents = {file: file.read_bytes() for folder in others for file in Path(folder).glob("*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def test_buckets_are_sized_by_the_largest_period_and_spread_a_hub(spark):
     unit, period = "if(id % 3 = 0, 'hub', string(id % 997)) AS org_unit", "if(id < 8000, 'a', 'b') AS period_code"
     facts = spark.range(9000).selectExpr(unit, period, "string(id % 101) AS data_element")
@@ -85,6 +102,22 @@ def test_a_one_row_batch_rewrites_one_bucket_on_its_way_to_the_report(spark, tab
     assert ("10003", 8) in rows_of(report_table(store).read(), "site_code", "khis")
 
 
+def test_a_one_row_landing_reads_one_bucket_and_still_logs_the_totals_of_its_period(spark, tables, store):
+    responses = [
+        value_set(day, entry("7", orgUnit=f"unit{day}"), fetched_at=datetime(2025, 1, day)) for day in (1, 2)
+    ]
+    load_landings(tables.replacing(api_responses=frame(spark, "api_responses", responses[:1])), store)
+    facts, history, master = store.table("data_values"), store.table("value_history"), store.master("KHIS")
+    row = frame(spark, "data_values", [fact(0, org_unit="unit2")])
+    with (
+        unreadable_but_for(facts, facts.partitions_of(row)),
+        unreadable_but_for(history, history.partitions_of(row)),
+        unreadable_but_for(master, master.partitions_of(row)),
+    ):
+        log = load_landings(tables.replacing(api_responses=frame(spark, "api_responses", responses)), store)
+    assert rows_of(log, "changed", "facts_after", "versions_after") == [(1, 56, 57), (1, 56, 58)]
+
+
 def test_buckets_do_not_change_what_the_loaders_give(spark, store, tmp_path):
     folder = write_tables(tmp_path / "hostile", **hostile_rows(seed=3))
     tables = Tables(spark, folder)
@@ -102,17 +135,11 @@ def test_a_recoded_unit_relabels_only_its_facts_and_reads_only_its_buckets(spark
     own = master.partitions_of(master.read().where("org_unit = 'unit0'"))
     assert len({period_and_bucket(name)[1] for name in own}) == 1
 
-    # For the time of the run, the files of all other buckets are corrupted on purpose.
-    others = set(master.folders()) - set(master.folders(own))
-    contents = {file: file.read_bytes() for folder in others for file in Path(folder).glob("*.parquet")}
-    for file in contents:
-        file.write_bytes(b"not Parquet")
-    with stopped_before_publishing("khis_master"):
-        relabel_master(recoded, store, "KHIS")
-    relabelled = relabel_master(recoded, store, "KHIS")
-    changes = rows_of(relabelled, "data_id", "changed_lookups", "old_site_code", "site_code")
-    for file, content in contents.items():
-        file.write_bytes(content)
+    with unreadable_but_for(master, own):
+        with stopped_before_publishing("khis_master"):
+            relabel_master(recoded, store, "KHIS")
+        relabelled = relabel_master(recoded, store, "KHIS")
+        changes = rows_of(relabelled, "data_id", "changed_lookups", "old_site_code", "site_code")
 
     assert changes == [(data_id, "unit", "10000", "20000") for data_id in (0, 1)]
     assert master.partitions_changed_since(1) == own

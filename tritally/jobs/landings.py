@@ -1,8 +1,9 @@
 """The recurring load: each day's landing goes into the facts, the masters and the value history, and is then logged.
 
 A run takes all outstanding landings in one pass, in date order, so a bucket is rewritten once however many days
-touch it. The log is worked out from the written history and is written last. Every step before it can be repeated
-without effect, so a stopped run is simply started again.
+touch it, and no other bucket is even read: the log takes its totals from counts that are kept for each bucket of the
+history. The log is written last. Every step before it can be repeated without effect, so a stopped run is simply
+started again.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from tritally.jobs.bookkeeping import record_failures
 from tritally.jobs.data_values import last_fact_id, upsert_arrivals, value_calls
 from tritally.jobs.history import extend_history
 from tritally.jobs.masters import keep_masters_current
-from tritally.operators.relations import group_wide_rows
+from tritally.operators.relations import group_wide_rows, split_by_keys, union_all
 from tritally.presets import FISCAL_QUARTERS
 from tritally.schemas import FACT_KEY
 from tritally.sinks.folder import Folder
-from tritally.sinks.partitioning import period_and_bucket
 from tritally.sinks.store import Store
 from tritally.sources.data_values import data_value_entries, number_data_values
 from tritally.sources.responses import PAGE, ParsedCalls, landing_date
@@ -33,6 +33,7 @@ _LOG = """
 _PERIOD = ("source_system", "period_code")
 _LOG_KEY = ("landing_date", *_PERIOD)
 _COUNTS = ("arrivals", "keys", "inserted", "changed", "versions")
+_COUNTED_VERSION = "history_version"
 
 
 def load_landings(
@@ -71,9 +72,8 @@ def load_landings(
     extend_history(arrivals.rows, tables, store, order="data_id")
     upsert_arrivals(arrivals, tables, store)
     keep_masters_current(tables, store, fiscal_quarters)
-    periods = {period_and_bucket(name)[0] for name in history.partitions_of(arrivals.rows)}
-    versions = history.read([name for name in history.pieces() if period_and_bucket(name)[0] in periods])
-    log.append(_log_rows(arrivals.rows, versions, days))
+    _, versions = split_by_keys(history.read(history.partitions_of(arrivals.rows)), arrivals.rows, FACT_KEY)
+    log.append(_log_rows(arrivals.rows, _changes(versions, days), _dated(_history_counts(store), days)))
     return log.read()
 
 
@@ -93,28 +93,47 @@ def _days_of(rows: DataFrame) -> list[date]:
     return [row.landing_date for row in rows.select("landing_date").distinct().collect()]
 
 
-def _effects(versions: DataFrame, days: list[date]) -> DataFrame:
-    """What each of `days` did to each key of which it opened a version. All that came before has a null date."""
-    opened_on = landing_date("known_from")
-    by_day = group_wide_rows(
-        versions.withColumn("landing_date", F.when(opened_on.isin(days), opened_on)),
-        [*FACT_KEY, "landing_date"],
-        F.expr("count(*) AS versions"),
-        F.expr("max_by(struct(value_text), version_no) AS after"),
+def _history_counts(store: Store) -> DataFrame:
+    """How many keys and versions each day opened in each bucket of the history. Only changed buckets are recounted."""
+    history, counts = store.table("value_history"), store.table("value_history_counts")
+    changed = history.partitions_changed_since(counts.note(_COUNTED_VERSION, 0))
+    recounted = (
+        history.read(changed)
+        .groupBy(history.partition_of_row().alias("bucket"), *_PERIOD, landing_date("known_from").alias("opened_on"))
+        .agg(F.expr("count_if(version_no = 1) AS inserted"), F.expr("count(*) AS versions"))
     )
+    kept = [counts.read().where(~F.col("bucket").isin(changed))] if counts.exists() else []
+    counts.replace(union_all([*kept, recounted]), {_COUNTED_VERSION: history.version()})
+    return counts.read()
+
+
+def _dated(rows: DataFrame, days: list[date]) -> DataFrame:
+    """The rows with the one of `days` that they were `opened_on` as `landing_date`, which is null for earlier ones.
+
+    Later ones, which a stopped run may have written already, are left out.
+    """
+    opened_on = F.col("opened_on")
+    in_time = rows.where(opened_on.isNull() | (opened_on <= F.lit(max(days))))
+    return in_time.withColumn("landing_date", F.when(opened_on.isin(days), opened_on))
+
+
+def _changes(versions: DataFrame, days: list[date]) -> DataFrame:
+    """For each of `days` and each key of which it opened a version, whether it left a `changed` value."""
+    dated = _dated(versions.withColumn("opened_on", landing_date("known_from")), days)
+    last_value = F.expr("max_by(struct(value_text), version_no) AS after")
+    by_day = group_wide_rows(dated, [*FACT_KEY, "landing_date"], last_value)
     before = F.lag("after").over(Window.partitionBy(*FACT_KEY).orderBy("landing_date"))
-    return by_day.withColumn("before", before).selectExpr(
-        *_LOG_KEY, "versions", "bigint(before IS NULL) AS inserted", "bigint(before != after) AS changed"
-    )
+    return by_day.withColumn("before", before).selectExpr(*_LOG_KEY, "bigint(before != after) AS changed")
 
 
-def _log_rows(arrivals: DataFrame, versions: DataFrame, days: list[date]) -> DataFrame:
-    """The log of `days`, from their arrivals and all `versions` of the periods that these touch."""
+def _log_rows(arrivals: DataFrame, changes: DataFrame, opened: DataFrame) -> DataFrame:
+    """The log of the arrivals' days, from their `changes` and the counts of the keys and versions `opened`."""
     arrived = arrivals.groupBy(*FACT_KEY, landing_date().alias("landing_date")).agg(F.expr("count(*) AS arrivals"))
     so_far = Window.partitionBy(*_PERIOD).orderBy("landing_date")
     return (
         arrived.selectExpr(*_LOG_KEY, "arrivals", "1L AS keys")
-        .unionByName(_effects(versions, days), allowMissingColumns=True)
+        .unionByName(changes, allowMissingColumns=True)
+        .unionByName(opened.select(*_LOG_KEY, "inserted", "versions"), allowMissingColumns=True)
         .groupBy(*_LOG_KEY)
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS))
         .select(
