@@ -25,6 +25,7 @@ from tritally.plans.options import LoadOptions
 from tritally.plans.requests import FeedSettings, covered_periods, data_value_requests, halve_ranges
 from tritally.sources.data_values import read_data_values
 from tritally.sources.fetch import Answer, CallPolicy, Pacer, call_with_retries, fetch_responses
+from tritally.sources.pauses import PauseBoard
 from tritally.sources.transport import Endpoint, HttpTransport
 
 
@@ -123,6 +124,35 @@ def test_a_throttled_caller_waits_as_asked_even_before_its_next_request():
         replace(policy, calls_per_second=0)
 
 
+def test_a_pause_holds_back_all_tasks_but_only_from_the_system_that_asked(spark, tmp_path):
+    clock = FakeClock(1000)
+    policy = clock.policy(concurrent_calls=4, retries=0, pause_folder=str(tmp_path / "shared pauses"))
+
+    def start_times(system: str, requests: int, asking_for: float = 0) -> set[float]:
+        def transport(request, call_no):
+            return Answer(429 if asking_for else 200, str(clock()), retry_after_seconds=asking_for)
+
+        calls = spark.range(requests, numPartitions=1).selectExpr(f"'{system}' AS source_system")
+        return {float(body) for (body,) in rows_of(fetch_responses(calls, transport, policy), "body")}
+
+    # Each task gets its own copy of the clock, so all of them begin at the same moment.
+    assert start_times("KHIS", 1, asking_for=30) == {1000}
+    assert start_times("KHIS", 12) == {1030} and start_times("DATIM", 12) == {1000}
+
+
+def test_a_pause_can_be_lengthened_while_it_lasts_but_not_shortened(tmp_path):
+    clock, board = FakeClock(0), PauseBoard(tmp_path.as_uri())
+
+    def sleep_while_another_is_throttled(seconds: float) -> None:
+        board.post("KHIS", 50)
+        board.post("KHIS", 40)
+        clock.sleep(seconds)
+
+    board.post("KHIS", 30)
+    Pacer(CallPolicy(sleep=sleep_while_another_is_throttled, clock=clock), board=board).wait("KHIS")
+    assert clock() == 50
+
+
 def test_retry_after_is_read_as_seconds_or_as_a_date():
     # The host and the credentials are made up, and nothing connects to them.
     endpoints = {"KHIS": Endpoint("https://feed.invalid", lambda: ("made-up-name", "made-up-secret"))}

@@ -142,6 +142,7 @@ _CALL_OPTIONS = (
     _option("--settings", "TOML file of endpoints and what to ask them", type=Path, required=True),
     _option("--concurrent-calls", "the most calls to have open at once", type=int),
     _option("--calls-per-second", "the most calls to start in a second, over all callers", type=float),
+    _option("--pause-folder", "shared folder through which a Retry-After holds back every caller of that system"),
     *_LOAD_OPTIONS,
 )
 _OWN_NAMES = _option("--names", "TOML file of what the database calls its tables and columns", type=Path)

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tritally.functions.bodies import is_json_object
 from tritally.session import ship_library
+from tritally.sinks.folder import Folder
+from tritally.sources.pauses import PauseBoard
 from tritally.sources.responses import HALVED
 
 ANSWER_SCHEMA = """
@@ -66,8 +68,9 @@ class CallPolicy:
     """How hard the remote systems are pressed.
 
     `calls_per_second` limits all callers together, retries included. The wait doubles with each retry, unless the
-    other side asks for a longer one. Answers are landed after about `pages_per_task` pages per caller, which is
-    therefore the most that a lost executor has to call again.
+    other side asks for a longer one. That holds back the caller who was asked, and with a `pause_folder` that all
+    executors share, every caller of that system. Answers are landed after about `pages_per_task` pages per caller,
+    which is therefore the most that a lost executor has to call again.
     """
 
     concurrent_calls: int = 8
@@ -75,6 +78,7 @@ class CallPolicy:
     retries: int = 5
     first_wait_seconds: float = 1.0
     calls_per_second: float | None = None
+    pause_folder: str | None = None
     sleep: Callable[[float], None] = time.sleep
     clock: Callable[[], float] = time.time
 
@@ -91,8 +95,8 @@ class Pacer:
     and repeated tasks, as far as the executors' clocks agree.
     """
 
-    def __init__(self, policy: CallPolicy, caller: int = 0):
-        self._policy, self._caller = policy, caller
+    def __init__(self, policy: CallPolicy, caller: int = 0, board: PauseBoard | None = None):
+        self._policy, self._caller, self._board = policy, caller, board
         self._last_slot = -1
         self._owed_seconds = 0.0
 
@@ -100,12 +104,21 @@ class Pacer:
         """Let the next call, whichever request it is for, wait at least this long."""
         self._owed_seconds = seconds
 
-    def wait(self) -> None:
-        """Sleep until the next call is due."""
-        policy = self._policy
+    def pause_all(self, system: str | None, seconds: float) -> None:
+        """Keep every caller on the same board from calling a system for this long."""
+        if self._board and seconds:
+            self._board.post(system, self._policy.clock() + seconds)
+
+    def wait(self, system: str | None = None) -> None:
+        """Sleep until the next call to a system is due."""
+        policy, slept_until = self._policy, 0.0
         if self._owed_seconds:
             policy.sleep(self._owed_seconds)
             self._owed_seconds = 0.0
+        # Another caller may lengthen the pause meanwhile.
+        while self._board and (until := self._board.paused_until(system)) > max(now := policy.clock(), slept_until):
+            policy.sleep(until - now)
+            slept_until = until
         if policy.calls_per_second:
             now = policy.clock()
             slot = max(math.ceil(now * policy.calls_per_second), self._last_slot + 1)
@@ -122,13 +135,14 @@ def call_with_retries(
     """
     pacer, retried, waited = pacer or Pacer(policy), [], 0.0
     while True:
-        pacer.wait()
+        pacer.wait(request.get("source_system"))
         started = time.monotonic()
         try:
             answer = transport(request, len(retried) + 1)
         except OSError as error:
             # Only the kind of error is kept: its text may quote an address or a header.
             answer = Answer(None, error_text=type(error).__name__)
+        pacer.pause_all(request.get("source_system"), answer.retry_after_seconds)
         if answer.timed_out and request.get(CAN_BE_HALVED):
             answer = replace(answer, error_text=HALVED, final=True)
         retryable = answer.http_status is None or answer.http_status in RETRYABLE_STATUSES
@@ -162,9 +176,11 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
     kept = [column for column in requests.schema if not column.name.startswith("_")]
     schema = StructType([*kept, *StructType.fromDDL(ANSWER_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
+    board_uri = policy.pause_folder and Folder(requests.sparkSession, policy.pause_folder).uri()
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answered, characters, pacer = [], 0, Pacer(policy, TaskContext.get().partitionId())
+        pacer = Pacer(policy, TaskContext.get().partitionId(), PauseBoard(board_uri) if board_uri else None)
+        answered, characters = [], 0
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
             answered.append(request | call_with_retries(request, transport, policy, pacer))
             characters += len(answered[-1]["body"] or "")
