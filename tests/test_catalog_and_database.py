@@ -30,6 +30,14 @@ def test_a_sheet_saved_by_a_spreadsheet_program_is_imported(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_lines_may_end_in_any_of_the_three_ways(spark, tmp_path, line_end):
+    lines = [HEADER.rstrip(), '2,b,"two\nlines",,,new', "1,a,,,,old", ""]
+    (tmp_path / "sheet.csv").write_bytes(line_end.join(lines).encode())
+    imported = read_catalog(spark, str(tmp_path))
+    assert rows_of(imported, "ordinal", "element_name", "dataset") == [(1, None, "old"), (2, "two\nlines", "new")]
+
+
 def test_a_sheet_without_row_numbers_can_be_taken_in_line_order(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text(HEADER.removeprefix("Row,") + 'z,"two\nlines",,,\n,Heading,,,\na,,,,\n')
     imported = read_catalog(spark, str(tmp_path), in_line_order=True)

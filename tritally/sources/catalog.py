@@ -19,8 +19,8 @@ SHEET_HEADERS = {
 ORDER_HEADER = "Row"
 _UNFIT = "_unfit_line"
 
-# RFC 4180 quoting. Told of any other line end, the reader would rewrite the line ends inside cells.
-_SHEET_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
+# RFC 4180 quoting.
+_SHEET_DIALECT = {"multiLine": True, "escape": '"'}
 
 
 def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_order: bool = False) -> DataFrame:
@@ -28,11 +28,14 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
 
     Headers may come in any order and with stray white space; other columns are ignored. Empty cells become
     null and all others stay as typed. `ordinal` counts the rows in sheet order. That is given by the column
-    `Row`, or with `in_line_order` by the order of the lines, for a sheet that has no such column.
+    `Row`, or with `in_line_order` by the order of the lines, for a sheet that has no such column. Where lines end in a
+    bare carriage return, one inside a cell is read as a line feed.
 
     Raises `ValueError` unless each required header occurs once. A line that does not fit fails the import.
     """
-    options = _SHEET_DIALECT | {"sep": separator}
+    line_end = _line_end(spark, path)
+    # Told of a line end of two characters, the reader would rewrite those inside cells.
+    options = _SHEET_DIALECT | {"sep": separator, "lineSep": line_end[-1]}
     header_line = spark.read.options(**options).csv(path).first() or ()
     headers = [(cell or "").strip() for cell in header_line]
     required = SHEET_HEADERS if in_line_order else {ORDER_HEADER: "row_no"} | SHEET_HEADERS
@@ -43,7 +46,7 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
     schema = ", ".join(f"{name} string" for name in (*names, _UNFIT))
     sheet = spark.read.options(**options).csv(path, schema, header=True, columnNameOfCorruptRecord=_UNFIT)
     # Where lines end in a carriage return too, the reader leaves that on the last cell.
-    if spark.read.text(path, lineSep="\n").first().value.endswith("\r"):
+    if line_end == "\r\n":
         sheet = sheet.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
     # A file with cells of several lines is never split, so the ids rise with its lines.
     place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
@@ -61,3 +64,10 @@ def read_catalog(spark: SparkSession, path: str, separator: str = ",", in_line_o
     numbered = number_rows(rows, ["place"], "ordinal").rows
     row_no = F.col("ordinal" if in_line_order else "place").alias("row_no")
     return numbered.select(row_no, "ordinal", *SHEET_HEADERS.values())
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """What ends the header line: a line feed, a carriage return or both."""
+    unquoted = F.regexp_replace("value", '"[^"]*"?', "")
+    line_end = F.when(unquoted.rlike(r"(?s)\r."), "\r").when(F.col("value").endswith("\r"), "\r\n").otherwise("\n")
+    return (spark.read.text(path, lineSep="\n").select(line_end).first() or "\n")[0]
