@@ -86,10 +86,23 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
 
     A null role or text is written as an empty one, and a long one whole. Rows with the same ids all appear, as turns
     in the order of their roles and texts. Other columns are ignored, and an empty table gives no rows. A tree may be
-    of any size, but a single path has to fit in one row.
+    of any size, but a single path has to fit in one row; `format_in_parts` takes paths that do not.
     """
-    contents = _contents(messages).withColumn("node", node_of())
-    return _format_paths(best_paths(messages, branches).join(contents, "node"), template)
+    return _format_paths(_placed(messages, branches), template).drop("part")
+
+
+def format_in_parts(
+    messages: DataFrame, messages_per_part: int, template: ChatTemplate = ChatTemplate(), branches: int = 1
+) -> DataFrame:
+    """`format_reply_trees` with a row for every so many messages of a path, numbered by `part` from 0.
+
+    The parts of a path, one after the other, are its conversation; `loss_spans` count from the start of their part. The
+    self-joins tell each message its place, so the parts are formatted by different tasks, and a single thread may
+    hold a large share of all messages. Odd rows fare as in `format_reply_trees`.
+    """
+    if messages_per_part < 1:
+        raise ValueError("A part has at least one message.")
+    return _format_paths(_placed(messages, branches), template, F.expr(f"position DIV {messages_per_part}"))
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -114,23 +127,29 @@ def _contents(messages: DataFrame) -> DataFrame:
     return messages.select("tree_id", "message_id", role, text)
 
 
-def _format_paths(placed: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per path, from the rows of `best_paths` with their `_contents`."""
+def _placed(messages: DataFrame, branches: int) -> DataFrame:
+    return best_paths(messages, branches).join(_contents(messages).withColumn("node", node_of()), "node")
+
+
+def _format_paths(placed: DataFrame, template: ChatTemplate, part: Column | int = 0) -> DataFrame:
+    """One row per path and `part`, from the rows of `best_paths` with their `_contents`."""
+    placed = placed.withColumn("part", F.lit(part))
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
     header = F.concat(F.lit(template.role_start), template.escape("role"), F.lit(template.role_end))
     body = F.concat(template.escape("text"), F.lit(template.turn_end))
-    in_order = Window.partitionBy("tree_id", "branch").orderBy("position", "role", "text")
+    in_order = Window.partitionBy("tree_id", "branch", "part").orderBy("position", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turn_end = len(template.begin.encode()) + F.sum(F.octet_length(header) + F.octet_length(body)).over(so_far)
+    turn_end = F.octet_length(begin) + F.sum(F.octet_length(header) + F.octet_length(body)).over(so_far)
     written = placed.withColumn("turn_end", turn_end).withColumns({"header": header, "body": body})
 
     unlearnt_bytes = 0 if template.learn_turn_end else len(template.turn_end.encode())
     span = F.expr(f"struct(turn_end - octet_length(body) AS start, turn_end - {unlearnt_bytes} AS end)")
     turns = F.expr("sort_array(collect_list(struct(turn_end, header || body AS turn))).turn")
     return (
-        written.groupBy("tree_id", "branch", "leaf", "score")
+        written.groupBy("tree_id", "branch", "part", "leaf", "score")
         .agg(
-            F.concat(F.lit(template.begin), F.array_join(turns, "")).alias("text"),
+            F.concat(begin, F.array_join(turns, "")).alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.learnt_roles), span))).alias("loss_spans"),
         )
-        .selectExpr("tree_id", "branch", "leaf.message_id AS leaf_id", "score", "text", "loss_spans")
+        .selectExpr("tree_id", "branch", "part", "leaf.message_id AS leaf_id", "score", "text", "loss_spans")
     )
