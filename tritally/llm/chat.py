@@ -47,9 +47,11 @@ class ChatTemplate:
         return self.begin, self.role_start, self.role_end, self.turn_end, *self.reserved
 
     def escape(self, text: ColumnOrName) -> Column:
-        """The text with its control strings broken up."""
-        first_characters = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.control_strings)
-        return F.regexp_replace(text, "|".join([r"\\", *first_characters]), r"$0\\")
+        """The text with its control strings broken up. They cannot overlap, so plain replacements do, in any order."""
+        escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+        for control in self.control_strings:
+            escaped = F.replace(escaped, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
+        return escaped
 
     @staticmethod
     def unescape(text: ColumnOrName) -> Column:
