@@ -15,17 +15,21 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_rows
 from tritally import Store, Tables
 from tritally.jobs.data_values import load_data_values, load_on_short_key, rebucket_facts, start_facts
+from tritally.jobs.history import write_value_history
 from tritally.jobs.landings import load_landings
 from tritally.jobs.masters import keep_masters_current, refresh_master
 from tritally.jobs.relabel import LABELS, relabel_master
 from tritally.jobs.report import report_table
 from tritally.operators.concordance import concordance
 from tritally.operators.master import master_rows
+from tritally.schemas import FACT_KEY
 from tritally.sinks.buckets import Buckets
 from tritally.sinks.partitioning import period_and_bucket
 from tritally.sinks.table import Table
+from tritally.sources.responses import ARRIVAL_ORDER
 from tritally.specs import sql_spec
 from tritally.streaming.corrections import start_corrections
+from tritally.streaming.facts import streamed_values
 from tritally.streaming.runner import read_stream
 
 UNITS = [(f"unit{n}", "KHIS", f"Clinic {n}", None, str(10_000 + n)) for n in range(24)] + [("hub", "KHIS", "Hub")]
@@ -118,6 +122,27 @@ def test_a_one_row_landing_reads_one_bucket_and_still_logs_the_totals_of_its_per
     assert rows_of(log, "changed", "facts_after", "versions_after") == [(1, 56, 57), (1, 56, 58)]
 
 
+def test_new_buckets_do_not_bring_back_superseded_streamed_values(spark, tables, store):
+    start_facts(tables, store)
+    for batch_id, value in enumerate(("mistyped", "corrected")):
+        order = (f"{batch_id} AS {name}" for name in ARRIVAL_ORDER)
+        arrival = frame(spark, "data_values", [fact(0, value)]).selectExpr(*FACT_KEY, "value_text", *order)
+        streamed_values(store).add(arrival, batch_id)
+    rebucket_facts(Store(spark, store.root, buckets=6))
+    assert rows_of(streamed_values(store).read(), "value_text") == [("corrected",)]
+
+
+def test_new_buckets_do_not_pass_for_the_write_of_a_stopped_history(spark, tables, store):
+    write_value_history(tables, store)
+    start_facts(tables, store)
+    landed = tables.replacing(api_responses=frame(spark, "api_responses", [value_set(1, entry("7", orgUnit="unit0"))]))
+    with stopped_before_publishing("value_history"):
+        write_value_history(landed, store)
+    rebucket_facts(Store(spark, store.root, buckets=6))
+    for _ in range(2):
+        assert rows_of(write_value_history(landed, store).where("value_text = '7'"), "deliveries") == [(1,)]
+
+
 def test_buckets_do_not_change_what_the_loaders_give(spark, store, tmp_path):
     folder = write_tables(tmp_path / "hostile", **hostile_rows(seed=3))
     tables = Tables(spark, folder)

@@ -11,11 +11,14 @@ from tritally.operators.versions import value_versions
 from tritally.schemas import FACT_KEY
 from tritally.session import checkpoint
 from tritally.sinks.store import Store
+from tritally.sinks.table import Table
 from tritally.sources.data_values import read_data_values
 from tritally.sources.tables import Tables
 
 # Ids start again in each landing folder, so a response is known by its id and its time together.
 _RESPONSE = ["response_id", "fetched_at"]
+# The note on the history that gives its last version to take in responses. Later ones have only moved rows.
+EXTENDED_VERSION = "extended_version"
 
 
 def _as_deliveries(versions: DataFrame) -> DataFrame:
@@ -23,17 +26,22 @@ def _as_deliveries(versions: DataFrame) -> DataFrame:
     return versions.selectExpr(*FACT_KEY, *order, "value_text", "known_from AS fetched_at", "deliveries AS copies")
 
 
-def _claim_new_arrivals(arrivals: DataFrame, store: Store, history_version: int) -> DataFrame:
+def extended_version(history: Table) -> int:
+    """The value of the note `EXTENDED_VERSION`."""
+    return history.note(EXTENDED_VERSION, history.version())
+
+
+def _claim_new_arrivals(arrivals: DataFrame, store: Store, history: Table) -> DataFrame:
     """The arrivals that the history does not hold yet, whose responses are now recorded for its next version.
 
     A record counts only once that version is published, so a stopped run's claims lapse by themselves.
     """
     recorded, kept = store.table("value_history_responses"), []
     if recorded.exists():
-        kept = [recorded.read().where(F.col("history_version") <= history_version)]
+        kept = [recorded.read().where(F.col("history_version") <= extended_version(history))]
         arrivals = arrivals.join(kept[0], _RESPONSE, "anti")
     arrivals = checkpoint(arrivals)
-    claims = arrivals.select(*_RESPONSE).distinct().withColumn("history_version", F.lit(history_version + 1))
+    claims = arrivals.select(*_RESPONSE).distinct().withColumn("history_version", F.lit(history.version() + 1))
     recorded.replace(union_all([*kept, claims]))
     return arrivals
 
@@ -50,16 +58,16 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
 def extend_history(arrivals: DataFrame, tables: Tables, store: Store, order: str = "response_id") -> DataFrame:
     """`write_value_history` for facts that are flattened already. They count by `order`, then by position."""
     history = store.table("value_history")
-    arrivals = _claim_new_arrivals(arrivals, store, history.version())
+    arrivals, notes = _claim_new_arrivals(arrivals, store, history), {EXTENDED_VERSION: history.version() + 1}
     if history.exists():
         touched = history.partitions_of(arrivals)
         unaffected, affected = split_by_keys(history.read(touched), arrivals, FACT_KEY)
         known, arriving = _as_deliveries(affected), arriving_deliveries(arrivals, order)
         delivered = known.union(arriving.withColumn("copies", F.lit(1)).select(*known.columns))
-        history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched)
+        history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched, notes)
     else:
         delivered = deliveries(tables.or_empty("data_values"), arrivals, order).withColumn("copies", F.lit(1))
-        history.replace(value_versions(delivered), buckets=store.buckets_for(delivered))
+        history.replace(value_versions(delivered), notes, store.buckets_for(delivered))
     return history.read()
 
 
