@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -122,6 +122,36 @@ def test_a_one_row_landing_reads_one_bucket_and_still_logs_the_totals_of_its_per
     assert rows_of(log, "changed", "facts_after", "versions_after") == [(1, 56, 57), (1, 56, 58)]
 
 
+def test_a_store_that_starts_small_gets_more_buckets_as_landings_fill_it(spark, tables, store):
+    def landing(day: int, units: int) -> dict:
+        entries = (entry(str(day), orgUnit=f"unit{n}") for n in range(units))
+        return value_set(day, *entries, fetched_at=datetime(2025, 1, day))
+
+    growing = Store(spark, store.root, rows_per_bucket=10)
+    responses = frame(spark, "api_responses", [landing(1, 2), landing(2, 40), landing(3, 1)])
+    landed = tables.replacing(data_values=tables["data_values"].limit(0), api_responses=responses)
+    bucketed = growing.table("data_values"), growing.table("value_history"), growing.master("KHIS")
+    for day, buckets in ((1, 1), (2, 4), (3, 4)):
+        versions = [table.version() for table in bucketed]
+        log = load_landings(landed, growing, through=date(2025, 1, day))
+        assert {table.buckets().count for table in bucketed} == {buckets}
+
+    assert [len(table.partitions_changed_since(version)) for table, version in zip(bucketed, versions)] == [1, 1, 1]
+    assert rows_of(log, "versions_after", "facts_after", "changed") == [(2, 2, 0), (42, 40, 2), (43, 40, 1)]
+    assert_master_equals_a_rebuild(tables, growing)
+
+
+def test_the_streamed_report_stays_right_when_a_batch_outgrows_the_buckets(spark, tables, store, tmp_path):
+    growing = Store(spark, store.root, rows_per_bucket=8)
+    few = tables.replacing(data_values=tables["data_values"].where("data_id < 4"))
+    responses = [value_set(1, *(entry("7", orgUnit=unit) for unit, *_ in UNITS))]
+    landing = write_tables(tmp_path / "landing", api_responses=responses)
+    start_corrections(read_stream(spark, landing, "api_responses"), few, growing).awaitTermination()
+    facts = growing.table("data_values")
+    assert facts.buckets().count == growing.master("KHIS").buckets().count == 4
+    assert rows_of(report_table(growing).read()) == rows_of(concordance(tables.replacing(data_values=facts.read())))
+
+
 def test_new_buckets_do_not_bring_back_superseded_streamed_values(spark, tables, store):
     start_facts(tables, store)
     for batch_id, value in enumerate(("mistyped", "corrected")):

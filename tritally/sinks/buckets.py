@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tritally.functions.columns import ColumnOrName
 from tritally.operators.relations import estimated_bytes
 
 # About 100 MB of raw facts.
@@ -34,10 +35,9 @@ class Buckets:
 
         A hub holds more than one bucket's share of all rows, so there are fewer hubs than buckets.
         """
-        if count is None and estimated_bytes(facts) > rows_per_bucket:
-            largest = facts.groupBy("period_code").count().selectExpr("coalesce(max(count), 1)").first()[0]
-            count = min(-(-largest // rows_per_bucket), _MOST_BUCKETS)
-        if count in (None, 1):
+        if count is None:
+            count = buckets_needed(facts, "period_code", rows_per_bucket)
+        if count == 1:
             return cls()
         crowded = facts.groupBy(_unit()).count().where(F.col("count") > facts.count() / count)
         return cls(count, tuple(sorted(row[0] for row in crowded.collect())))
@@ -51,5 +51,13 @@ class Buckets:
         return F.pmod(F.xxhash64("org_unit", F.when(self.is_hub(), F.col("data_element"))), F.lit(self.count))
 
 
+def buckets_needed(rows: DataFrame, group: ColumnOrName, rows_per_bucket: int) -> int:
+    """How many buckets the largest `group` would fill. A table of under a byte for each row of one is not counted."""
+    if estimated_bytes(rows) <= rows_per_bucket:
+        return 1
+    largest = rows.groupBy(group).count().selectExpr("coalesce(max(count), 1)").first()[0]
+    return min(-(-largest // rows_per_bucket), _MOST_BUCKETS)
+
+
 def _unit() -> Column:
     return F.coalesce("org_unit", F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.session import scratch_folder
-from tritally.sinks.buckets import Buckets
+from tritally.sinks.buckets import ROWS_PER_BUCKET, Buckets
 from tritally.sinks.formats import PARQUET, FileFormat
 from tritally.sinks.partitioning import BY_PERIOD, BY_SYSTEM_AND_PERIOD
 from tritally.sinks.table import Table
@@ -34,15 +34,23 @@ _PARTITIONING = _BUCKETED | {
 class Store:
     """A root folder of published tables. `Tables` can read it, so one job's output feeds the next.
 
-    Raw facts and the tables that follow them are cut into `Buckets` when they are first written: as many as their
-    size needs, unless `buckets` gives the number. Their writes gather each bucket's rows; other writes add no shuffle.
+    Raw facts and the tables that follow them are cut into `Buckets` of about `rows_per_bucket`, and get more as they
+    grow, unless `buckets` gives the number. Their writes gather each bucket's rows; other writes add no shuffle.
     Set `rebalance` where such a write covers so many periods that its files would be small.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rebalance: bool = False, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rebalance: bool = False,
+        buckets: int | None = None,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
         self._rebalance = rebalance
 
     @classmethod
@@ -58,7 +66,11 @@ class Store:
     def buckets_for(self, facts: DataFrame) -> Buckets:
         """The buckets of a table that follows these raw facts: those of the store's own, if it has any yet."""
         stored = self.table("data_values")
-        return stored.buckets() if stored.exists() else Buckets.fitting(facts, self.buckets)
+        return stored.buckets() if stored.exists() else self.fresh_buckets(facts)
+
+    def fresh_buckets(self, facts: DataFrame) -> Buckets:
+        """The buckets that a new table of these facts would get."""
+        return Buckets.fitting(facts, self.buckets, self.rows_per_bucket)
 
     def master(self, source_system: str) -> Table:
         """The master table of KHIS or DATIM."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,6 @@ from tritally.operators.relations import latest_rows, union_all
 from tritally.presets import NDW, REPORT_RULES
 from tritally.schemas import FACILITY_UNIT, UNIT
 from tritally.session import materialize, run_together
-from tritally.sinks.buckets import Buckets
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
 from tritally.streaming.runner import LAST_BATCH, LatestRows, is_written, read_stream, start_batches
@@ -75,8 +72,8 @@ def start_county_totals(analytics_facts: DataFrame, store: Store, interval: str
     own facilities in their buckets, applies the differences to the sums, and only then adds its rows; so a batch that
     is handed over again still finds the rows that it replaces.
     """
-    buckets_for = partial(Buckets.fitting, count=store.buckets)
-    current = LatestRows(store.table("current_analytics_facts"), FACILITY_UNIT, ["fact_id"], buckets_for=buckets_for)
+    facts = store.table("current_analytics_facts")
+    current = LatestRows(facts, FACILITY_UNIT, ["fact_id"], buckets_for=store.fresh_buckets)
     sums, totals = store.table("county_sums"), store.table("county_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
