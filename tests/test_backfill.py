@@ -153,6 +153,27 @@ def test_a_pause_can_be_lengthened_while_it_lasts_but_not_shortened(tmp_path):
     assert clock() == 50
 
 
+def test_a_pause_that_is_posted_while_a_caller_waits_for_its_slot_holds_that_caller_too(tmp_path):
+    clock, board = FakeClock(0), PauseBoard(tmp_path.as_uri())
+
+    def sleep_while_another_is_throttled(seconds: float) -> None:
+        board.post("KHIS", 30)
+        clock.sleep(seconds)
+
+    policy = CallPolicy(concurrent_calls=8, calls_per_second=1, sleep=sleep_while_another_is_throttled, clock=clock)
+    Pacer(policy, caller=5, board=board).wait("KHIS")
+    assert clock() == 37
+
+
+def test_a_task_waits_out_its_last_answer_before_the_next_wave_can_call(spark, tmp_path):
+    def note_sleep(seconds: float) -> None:
+        (tmp_path / str(seconds)).touch()
+
+    policy = CallPolicy(retries=0, sleep=note_sleep)
+    fetch_responses(spark.range(1), lambda request, call_no: Answer(429, retry_after_seconds=45), policy).collect()
+    assert [path.name for path in tmp_path.iterdir()] == ["45"]
+
+
 def test_retry_after_is_read_as_seconds_or_as_a_date():
     # The host and the credentials are made up, and nothing connects to them.
     endpoints = {"KHIS": Endpoint("https://feed.invalid", lambda: ("made-up-name", "made-up-secret"))}
@@ -164,3 +185,14 @@ def test_retry_after_is_read_as_seconds_or_as_a_date():
 
         answer = HttpTransport(endpoints, throttle)({"source_system": "KHIS", "feed": "x", "request_path": "/"}, 1)
         assert answer.retry_after_seconds == pytest.approx(seconds, abs=5)
+
+
+def test_a_sign_in_that_times_out_halves_no_range_and_passes_its_pause_on():
+    # The hosts and the credentials are made up, and nothing connects to them.
+    endpoint = Endpoint("https://feed.invalid", lambda: ("made-up-id", "made-up-secret"), token_url="https://id.invalid")
+
+    def overloaded(request, timeout):
+        raise HTTPError(request.full_url, 504, "busy", {"Retry-After": "20"}, io.BytesIO())
+
+    answer = HttpTransport({"KHIS": endpoint}, overloaded)({"source_system": "KHIS", "feed": "", "request_path": ""}, 1)
+    assert (answer.timed_out, answer.http_status, answer.retry_after_seconds) == (False, 503, 20)

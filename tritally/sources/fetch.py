@@ -110,15 +110,23 @@ class Pacer:
             self._board.post(system, self._policy.clock() + seconds)
 
     def wait(self, system: str | None = None) -> None:
-        """Sleep until the next call to a system is due."""
+        """Sleep until the next call to a system is due. Another caller may post or lengthen a pause meanwhile."""
         policy, slept_until = self._policy, 0.0
-        if self._owed_seconds:
-            policy.sleep(self._owed_seconds)
-            self._owed_seconds = 0.0
-        # Another caller may lengthen the pause meanwhile.
+        self.settle()
+        self._await_slot()
         while self._board and (until := self._board.paused_until(system)) > max(now := policy.clock(), slept_until):
             policy.sleep(until - now)
             slept_until = until
+            self._await_slot()
+
+    def settle(self) -> None:
+        """Sleep for as long as `hold` asked. A task does so before it ends, for the next one would not know."""
+        if self._owed_seconds:
+            self._policy.sleep(self._owed_seconds)
+            self._owed_seconds = 0.0
+
+    def _await_slot(self) -> None:
+        policy = self._policy
         if policy.calls_per_second:
             now = policy.clock()
             slot = max(math.ceil(now * policy.calls_per_second), self._last_slot + 1)
@@ -187,6 +195,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
             if len(answered) == _BATCH_ANSWERS or characters >= _BATCH_CHARACTERS:
                 yield pa.RecordBatch.from_pylist(answered, arrow_schema)
                 answered, characters = [], 0
+        pacer.settle()
         if answered:
             yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 

@@ -27,6 +27,7 @@ Credentials = Callable[[], tuple[str, str]]
 _URL_PUNCTUATION = "/?&=;:,%"
 _TOKEN_MARGIN_SECONDS = 30
 _UNAUTHORIZED = 401
+_UNAVAILABLE = 503
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ class HttpTransport:
         form = {"grant_type": "client_credentials", **({"scope": endpoint.scope} if endpoint.scope else {})}
         reply = self._send(endpoint, endpoint.token_url, _basic(endpoint), urlencode(form).encode())
         if reply.http_status is None or reply.http_status in RETRYABLE_STATUSES:
-            return Answer(reply.http_status, error_text="sign-in unavailable")
+            # A sign-in that times out says nothing about the size of the request.
+            status = _UNAVAILABLE if reply.timed_out else reply.http_status
+            return Answer(status, error_text="sign-in unavailable", retry_after_seconds=reply.retry_after_seconds)
         try:
             grant = json.loads(reply.body) if reply.http_status == 200 else {}
             lifetime = float(grant.get("expires_in") or "inf") - _TOKEN_MARGIN_SECONDS
