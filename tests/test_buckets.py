@@ -212,3 +212,11 @@ def test_masters_notice_added_removed_and_renamed_entries_by_themselves(spark, t
     changed = tables.replacing(org_units=units, data_elements=tables["data_elements"].limit(int(has_label_copy)))
     keep_masters_current(changed, store)
     assert_master_equals_a_rebuild(changed, store)
+
+
+def test_rows_that_were_appended_before_their_entry_existed_are_labelled_like_the_later_ones(spark, tables, store):
+    master, unlisted = store.master("KHIS"), tables.replacing(org_units=frame(spark, "org_units", UNITS[1:]))
+    for data_id, lookups in enumerate((unlisted, tables)):
+        master.append(master_rows(tables["data_values"].where(f"data_id = {data_id}"), lookups, "KHIS"), {LABELS: None})
+    assert rows_of(relabel_master(tables, store, "KHIS"), "data_id", "old_site_code") == [(0, None)]
+    assert rows_of(master.read(), "data_id", "site_code") == [(0, "10000"), (1, "10000")]

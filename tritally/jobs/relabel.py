@@ -48,7 +48,8 @@ def new_label_copy(source_system: str) -> str:
 def current_labels(tables: Tables, source_system: str) -> DataFrame:
     """`lookup`, `entry_id` and `labels` of each of the system's entries that shows in a master."""
     lists = {"combo": tables["category_combos"], "element": tables["data_elements"], "unit": labelled_org_units(tables)}
-    return union_all(_labels_in(facts_of(rows, source_system), lookup) for lookup, rows in lists.items())
+    entries = union_all(_labels_in(facts_of(rows, source_system), lookup) for lookup, rows in lists.items())
+    return entries.where("size(array_compact(labels)) > 0")
 
 
 def relabel_master(tables: Tables, store: Store, source_system: str) -> DataFrame:
@@ -77,12 +78,11 @@ def relabel_master(tables: Tables, store: Store, source_system: str) -> DataFram
 
 def _labels_in(rows: DataFrame, lookup: str) -> DataFrame:
     id_column, labels = _SHOWN[lookup]
-    shown = rows.dropna(how="all", subset=list(labels))
-    return shown.select(F.lit(lookup), id_column, F.array(*labels)).toDF("lookup", "entry_id", "labels")
+    return rows.select(F.lit(lookup), id_column, F.array(*labels)).toDF("lookup", "entry_id", "labels")
 
 
 def _earlier_labels(master: Table, store: Store) -> DataFrame:
-    """The copy that the master names; without one, what a scan of its rows shows."""
+    """The copy that the master names; without one, what a scan of its rows shows, missing labels included."""
     if (name := master.note(LABELS)) and (copy := store.table(name)).exists():
         return copy.read()
     return union_all(_labels_in(master.read(), lookup) for lookup in _SHOWN)
