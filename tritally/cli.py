@@ -338,8 +338,8 @@ def _refresh_all(tables: Tables, store: Store, arguments: Arguments) -> None:
 def _to_database(tables: Tables, store: Store, arguments: Arguments) -> None:
     """Write facts, a lookup or a master to the session's database, all or nothing."""
     name, database = arguments.table, configured_database(store.spark)
-    upsert = partial(database.upsert, key=UPSERT_KEYS[name])
-    write = {"replace": database.replace, "append": database.append, "upsert": upsert}[arguments.mode]
+    revise, upsert = partial(database.replace, revise=True), partial(database.upsert, key=UPSERT_KEYS[name])
+    write = {"replace": revise, "append": database.append, "upsert": upsert}[arguments.mode]
     write(name, tables[name] if name in SCHEMAS else store.table(name).read(), constraints=keys_of(name))
 
 
