@@ -16,7 +16,7 @@ from tritally.operators.relations import latest_rows, replace_rows, split_by_key
 from tritally.operators.upsert import upsert_facts
 from tritally.presets import DATIM, FISCAL_QUARTERS, KHIS, RAW_SOURCES
 from tritally.schemas import FACT_KEY
-from tritally.session import checkpoint, run_together
+from tritally.session import materialize, run_together
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
 
@@ -73,7 +73,7 @@ def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFram
 
     logged = facts_of(logged_changes(store, pending), source_system)
     _, held = split_by_keys(master.read(master.partitions_of(logged)), logged, ["data_id"])
-    changed = checkpoint(
+    changed = materialize(
         (latest_rows(logged, ["data_id"], "version") if len(pending) > 1 else logged)
         .join(held.selectExpr("data_id", "value_text AS old_value_text", "true AS is_held"), "data_id", "left")
         .withColumn("change_kind", F.expr(_CHANGE_KIND))
@@ -82,10 +82,11 @@ def refresh_master(tables: Tables, store: Store, source_system: str) -> DataFram
     )
     change_set.replace(label_facts(changed, tables, master.note(_FISCAL_QUARTERS, FISCAL_QUARTERS)))
 
-    changes, is_deleted = change_set.read(), F.col("change_kind") == "delete"
+    changes = change_set.read()
+    inserts, updates, deletes = (changes.where(changes.change_kind == kind) for kind in ("insert", "update", "delete"))
     rewritten = master.partitions_of(changes)
-    merged = replace_rows(master.read(rewritten), changes.where(~is_deleted), "data_id", changes.where(is_deleted))
-    master.replace_partitions(merged, rewritten, {_FACTS_VERSION: facts_version})
+    kept = replace_rows(master.read(rewritten), updates, "data_id", deletes)
+    master.replace_partitions(kept.union(inserts.select(*kept.columns)), rewritten, {_FACTS_VERSION: facts_version})
     return changes
 
 

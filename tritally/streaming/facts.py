@@ -73,7 +73,7 @@ def start_master_append(
     facts: DataFrame, lookups: Tables, store: Store, source_system: str, interval: str | None = None
 ) -> StreamingQuery:
     """Label one system's arriving facts and append each to its master exactly once."""
-    master = store.master(source_system)
+    master = store.master(source_system).rebalancing()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(master, master_rows(batch, lookups, source_system), batch_id, store.buckets_for, {LABELS: None})
