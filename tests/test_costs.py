@@ -14,6 +14,7 @@ from tritally.operators import relations
 from tritally.operators.upsert import upsert_facts
 from tritally.session import default_setting
 from tritally.specs import sql_spec
+from tritally.streaming.corrections import stream_corrections_to_report
 
 FACTS = 4000
 DIGEST_BYTES = 128
@@ -69,3 +70,10 @@ def test_a_default_setting_lasts_until_its_last_use_ends_and_yields_to_the_sessi
         with default_setting(spark, name, "lent"):
             assert spark.conf.get(name) == "own"
         assert spark.conf.get(name) == "own"
+
+
+def test_streamed_corrections_shuffle_only_the_facts_that_change(spark, few_changes, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        report = stream_corrections_to_report(spark, few_changes)
+    assert_matches_sql(report, sql_spec("stream_corrections_to_report"), few_changes)
+    assert cost.shuffled < HALF_THE_VALUES

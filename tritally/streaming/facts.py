@@ -15,7 +15,7 @@ from tritally.operators.numbering import number_rows
 from tritally.operators.relations import union_all
 from tritally.presets import RAW_SOURCES
 from tritally.schemas import FACT_KEY, FACT_PAYLOAD
-from tritally.session import checkpoint, run_together
+from tritally.session import materialize, run_together
 from tritally.sinks.store import Store
 from tritally.sources.data_values import data_value_entries, flatten_data_values
 from tritally.sources.responses import ARRIVAL_ORDER, DATA_VALUES, ParsedCalls, of_feed
@@ -64,7 +64,7 @@ def absorb_streamed_values(tables: Tables, store: Store) -> None:
         return
     written = streamed.table.read(since=facts.note(_ABSORBED_VERSION, 0)).where(F.col("batch_id") >= first)
     current = streamed.read_for(written, streamed.table.partitions_of(written))
-    fresh = checkpoint(current.where(F.col("batch_id") >= first))
+    fresh = materialize(current.where(F.col("batch_id") >= first))
     arrivals = number_rows(fresh, ARRIVAL_ORDER, "data_id", last_fact_id(tables, facts))
     upsert_arrivals(arrivals, tables, store, notes={_ABSORBED_BATCH: last, _ABSORBED_VERSION: version})
 

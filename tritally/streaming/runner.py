@@ -99,8 +99,14 @@ class LatestRows:
         return self.table.read(pieces.keys() - split).unionByName(self._latest(self.table.read(split)))
 
     def read_for(self, keys: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The current rows of the given keys, and perhaps of a few more. Hardly any others are shuffled."""
-        return self._latest(split_by_keys(self.table.read(partitions), keys, self.key)[1])
+        """The current rows of the given keys, and perhaps of a few more. Those in one piece need no shuffle."""
+
+        def rows_in(names: Collection[str]) -> DataFrame:
+            return split_by_keys(self.table.read(names), keys, self.key)[1]
+
+        pieces = self.table.pieces()
+        split = {name for name in partitions if pieces.get(name, 0) > 1}
+        return rows_in(set(partitions) - split).unionByName(self._latest(rows_in(split)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, F.struct(*self.order)).select(*rows.columns)
