@@ -9,6 +9,7 @@ import pytest
 from tests.builders import entry, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
+from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import master_incremental_refresh
 from tritally.operators import relations
 from tritally.operators.upsert import upsert_facts
@@ -77,3 +78,10 @@ def test_streamed_corrections_shuffle_only_the_facts_that_change(spark, few_chan
         report = stream_corrections_to_report(spark, few_changes)
     assert_matches_sql(report, sql_spec("stream_corrections_to_report"), few_changes)
     assert cost.shuffled < HALF_THE_VALUES
+
+
+def test_a_landing_shuffles_only_the_facts_that_have_several_deliveries(spark, few_changes, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        log = scheduled_landing_loads(spark, few_changes)
+    assert_matches_sql(log, sql_spec("scheduled_landing_loads"), few_changes)
+    assert cost.shuffled < HALF_THE_VALUES

@@ -9,7 +9,7 @@ from tritally.operators.relations import split_by_keys, union_all
 from tritally.operators.upsert import arriving_deliveries, deliveries
 from tritally.operators.versions import value_versions
 from tritally.schemas import FACT_KEY
-from tritally.session import checkpoint
+from tritally.session import materialize
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 from tritally.sources.data_values import read_data_values
@@ -40,7 +40,7 @@ def _claim_new_arrivals(arrivals: DataFrame, store: Store, history: Table) -> Da
     if recorded.exists():
         kept = [recorded.read().where(F.col("history_version") <= extended_version(history))]
         arrivals = arrivals.join(kept[0], _RESPONSE, "anti")
-    arrivals = checkpoint(arrivals)
+    arrivals = materialize(arrivals)
     claims = arrivals.select(*_RESPONSE).distinct().withColumn("history_version", F.lit(history.version() + 1))
     recorded.replace(union_all([*kept, claims]))
     return arrivals

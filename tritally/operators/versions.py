@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tritally.operators.numbering import BLOCK, in_ordered_blocks
-from tritally.operators.relations import broadcast_if_small, join_null_safe, union_all
+from tritally.operators.relations import broadcast_if_small, join_null_safe, repeated_hashes, split_repeats, union_all
 from tritally.operators.upsert import DELIVERY_ORDER
 from tritally.schemas import FACT_KEY
-from tritally.session import checkpoint
+from tritally.session import checkpoint, materialize
 
 # A key with more deliveries than this is spread over several tasks.
 HOT_KEY_DELIVERIES = 100_000
@@ -22,6 +22,19 @@ VERSION_COLUMNS = (*FACT_KEY, "version_no", "value_text", "deliveries", "known_f
 _HASHED_KEY = ("key_hash", *FACT_KEY)
 
 
+def _only_versions(deliveries: DataFrame) -> DataFrame:
+    """The versions of keys that have a single row, which need no shuffle."""
+    return deliveries.selectExpr(
+        *FACT_KEY,
+        "1 AS version_no",
+        "value_text",
+        "bigint(copies) AS deliveries",
+        "fetched_at AS known_from",
+        "NULL AS known_until",
+        "true AS is_current",
+    )
+
+
 def _versions_within(deliveries: DataFrame, group: Sequence[str]) -> DataFrame:
     """The versions of each group, taken by itself. One shuffle serves all three steps."""
     in_order = Window.partitionBy(*group).orderBy(*DELIVERY_ORDER)
@@ -103,10 +116,11 @@ def value_versions(deliveries: DataFrame, hot_key_deliveries: int = HOT_KEY_DELI
     hashed = deliveries.select(
         F.xxhash64(*FACT_KEY).alias("key_hash"), *FACT_KEY, *DELIVERY_ORDER, "value_text", "fetched_at", "copies"
     )
-    counted = hashed.groupBy("key_hash").count()
-    hot = checkpoint(counted.where(F.col("count") > hot_key_deliveries).select("key_hash"))
-    if hot.isEmpty():
-        return _versions_within(hashed, _HASHED_KEY).select(*VERSION_COLUMNS)
-    hot = broadcast_if_small(hot)
-    ordinary = _versions_within(hashed.join(hot, "key_hash", "anti"), _HASHED_KEY).select(*VERSION_COLUMNS)
-    return ordinary.unionByName(_versions_across_blocks(hashed.join(hot, "key_hash", "semi")))
+    counted = materialize(repeated_hashes(deliveries, FACT_KEY))
+    single, repeated = split_repeats(hashed, FACT_KEY, counted)
+    parts, hot = [_only_versions(single)], counted.where(F.col("count") > hot_key_deliveries).select("key_hash")
+    if not hot.isEmpty():
+        hot = broadcast_if_small(hot)
+        parts.append(_versions_across_blocks(repeated.join(hot, "key_hash", "semi")))
+        repeated = repeated.join(hot, "key_hash", "anti")
+    return union_all([*parts, _versions_within(repeated, _HASHED_KEY).select(*VERSION_COLUMNS)])
