@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from hashlib import sha512
 
 import pytest
@@ -14,6 +15,7 @@ from tritally.jobs.masters import master_incremental_refresh
 from tritally.operators import relations
 from tritally.operators.upsert import upsert_facts
 from tritally.session import default_setting
+from tritally.sources.fetch import Answer, CallPolicy, fetch_responses
 from tritally.specs import sql_spec
 from tritally.streaming.corrections import stream_corrections_to_report
 
@@ -85,3 +87,15 @@ def test_a_landing_shuffles_only_the_facts_that_have_several_deliveries(spark, f
         log = scheduled_landing_loads(spark, few_changes)
     assert_matches_sql(log, sql_spec("scheduled_landing_loads"), few_changes)
     assert cost.shuffled < HALF_THE_VALUES
+
+
+def test_a_caller_holds_only_a_few_large_requests_at_a_time(spark):
+    def count_held_requests(request, call_no) -> Answer:
+        objects = gc.get_objects() if request["id"] % 50 == 49 else ()
+        held = sum(type(candidate) is dict and "_attached" in candidate for candidate in objects)
+        return Answer(200, str(sum(request["_attached"])), trace_id=str(held))
+
+    requests = spark.range(200).selectExpr("id", "array_repeat(id, 10000) AS _attached")
+    answers = rows_of(fetch_responses(requests, count_held_requests, CallPolicy(1)), "id", "body", "trace_id")
+    assert {number: int(body) for number, body, _ in answers} == {number: number * 10_000 for number in range(200)}
+    assert len(answers) == 200 and 0 < max(int(held) for *_, held in answers) < 10

@@ -37,6 +37,8 @@ CAN_BE_HALVED = "_can_be_halved"
 # Bodies can run to megabytes, so answers are handed back to Spark by size as well as by count.
 _BATCH_ANSWERS = 1000
 _BATCH_CHARACTERS = 16 * 1024 * 1024
+# Requests are many times larger as Python objects than in Arrow, so only this many of their bytes are unpacked at once.
+_UNPACKED_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -174,6 +176,14 @@ def call_with_retries(
     }
 
 
+def _requests_in(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    if batch.num_rows <= 1 or batch.nbytes <= _UNPACKED_BYTES:
+        yield from batch.to_pylist()
+    else:
+        yield from _requests_in(batch.slice(0, batch.num_rows // 2))
+        yield from _requests_in(batch.slice(batch.num_rows // 2))
+
+
 def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolicy = CallPolicy()) -> DataFrame:
     """Each request row with its final answer. A call that fails becomes a row like any other.
 
@@ -189,8 +199,9 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: CallPolic
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = Pacer(policy, TaskContext.get().partitionId(), PauseBoard(board_uri) if board_uri else None)
         answered, characters = [], 0
-        for request in chain.from_iterable(batch.to_pylist() for batch in batches):
-            answered.append(request | call_with_retries(request, transport, policy, pacer))
+        for request in chain.from_iterable(map(_requests_in, batches)):
+            described = {column.name: request[column.name] for column in kept}
+            answered.append(described | call_with_retries(request, transport, policy, pacer))
             characters += len(answered[-1]["body"] or "")
             if len(answered) == _BATCH_ANSWERS or characters >= _BATCH_CHARACTERS:
                 yield pa.RecordBatch.from_pylist(answered, arrow_schema)
