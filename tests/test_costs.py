@@ -10,6 +10,7 @@ import pytest
 from tests.builders import entry, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
+from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import master_incremental_refresh
 from tritally.operators import relations
@@ -99,3 +100,10 @@ def test_a_caller_holds_only_a_few_large_requests_at_a_time(spark):
     answers = rows_of(fetch_responses(requests, count_held_requests, CallPolicy(1)), "id", "body", "trace_id")
     assert {number: int(body) for number, body, _ in answers} == {number: number * 10_000 for number in range(200)}
     assert len(answers) == 200 and 0 < max(int(held) for *_, held in answers) < 10
+
+
+def test_a_full_refresh_shuffles_neither_the_stored_facts_nor_their_master_rows(spark, few_changes, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        report = full_refresh_to_report(spark, few_changes)
+    assert_matches_sql(report, sql_spec("full_refresh_to_report"), few_changes)
+    assert cost.shuffled < HALF_THE_VALUES
