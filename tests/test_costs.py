@@ -10,7 +10,7 @@ import pytest
 from tests.builders import entry, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
-from tritally.jobs.data_values import data_values_load_short_key
+from tritally.jobs.data_values import data_values_load, data_values_load_short_key
 from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import master_incremental_refresh
@@ -115,3 +115,10 @@ def test_the_short_key_load_shuffles_only_facts_that_share_their_key(spark, few_
         facts = data_values_load_short_key(spark, few_changes)
     assert_matches_sql(facts, sql_spec("data_values_load_short_key"), few_changes)
     assert cost.shuffled < HALF_THE_VALUES
+
+
+def test_a_first_load_shuffles_only_facts_that_share_their_key(spark, few_changes, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        facts = data_values_load(spark, few_changes)
+    assert_matches_sql(facts, sql_spec("data_values_load"), few_changes)
+    assert cost.shuffled < HALF_THE_VALUES
