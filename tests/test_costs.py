@@ -10,6 +10,7 @@ import pytest
 from tests.builders import entry, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
+from tritally.audits.constraints import stored_constraint_audit
 from tritally.jobs.data_values import data_values_load, data_values_load_short_key
 from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
@@ -122,3 +123,12 @@ def test_a_first_load_shuffles_only_facts_that_share_their_key(spark, few_change
         facts = data_values_load(spark, few_changes)
     assert_matches_sql(facts, sql_spec("data_values_load"), few_changes)
     assert cost.shuffled < HALF_THE_VALUES
+
+
+def test_the_constraint_audit_holds_only_the_keys_that_may_repeat(spark, tmp_path):
+    keys, parts = 40_000, ("data_element", "org_unit", "category_combo", "attribute_combo")
+    facts = [fact(number, **dict.fromkeys(parts, digest(number % keys))) for number in range(keys + 3)]
+    folder = write_tables(tmp_path / "tables", data_values=facts)
+    with measured(spark, tmp_path) as cost:
+        assert rows_of(stored_constraint_audit(spark, folder)) == [("data_values", "repeated_key", 3, keys + 2)]
+    assert cost.task_memory < keys * len(parts) * DIGEST_BYTES / 2

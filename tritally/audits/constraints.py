@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tritally.operators.constraints import any_null, any_too_long, not_among
 from tritally.operators.ledger import COMPLETED, FAILED
-from tritally.operators.relations import union_all
+from tritally.operators.relations import split_repeats, union_all
 from tritally.schemas import FACILITY_UNIT, FACT_KEY, FACT_LENGTH_LIMITS, SHORT_FACT_KEY, UNIT
 from tritally.sources.analytics import LENGTH_LIMITS, REQUIRED_COLUMNS
 from tritally.sources.tables import DataDir, Tables
@@ -40,8 +40,9 @@ def _broken(rows: DataFrame, id_column: str, breaches: Mapping[str, Column]) ->
 
 
 def _repeated(rows: DataFrame, id_column: str, key: Sequence[str]) -> DataFrame:
+    _, candidates = split_repeats(rows, key)
     return (
-        rows.groupBy(*key)
+        candidates.groupBy(*key)
         .agg(F.expr("count(*) - 1 AS surplus"), F.max(id_column).alias("latest_id"))
         .where("surplus > 0")
         .groupBy(F.lit("repeated_key").alias("violation"))
