@@ -7,10 +7,11 @@ from hashlib import sha512
 
 import pytest
 
-from tests.builders import entry, fact, frame, session_settings, value_set, write_tables
+from tests.builders import analytics_fact, analytics_table, entry, facility_row, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
 from tritally.audits.constraints import stored_constraint_audit
+from tritally.jobs.analytics import analytics_load
 from tritally.jobs.data_values import data_values_load, data_values_load_short_key
 from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
@@ -23,6 +24,7 @@ from tritally.specs import sql_spec
 from tritally.streaming.corrections import stream_corrections_to_report
 
 FACTS = 4000
+ANALYTICS_FACTS = 100_000
 DIGEST_BYTES = 128
 HALF_THE_VALUES = FACTS * DIGEST_BYTES // 2
 
@@ -132,3 +134,21 @@ def test_the_constraint_audit_holds_only_the_keys_that_may_repeat(spark, tmp_pat
     with measured(spark, tmp_path) as cost:
         assert rows_of(stored_constraint_audit(spark, folder)) == [("data_values", "repeated_key", 3, keys + 2)]
     assert cost.task_memory < keys * len(parts) * DIGEST_BYTES / 2
+
+
+@pytest.fixture(scope="module")
+def many_analytics_facts(tmp_path_factory) -> str:
+    """Stored facts of three months in one file, and one landed cell."""
+    stored = (analytics_fact(n, "a", f"20240{n % 3 + 1}", facility_name=digest(n)) for n in range(ANALYTICS_FACTS))
+    return write_tables(
+        tmp_path_factory.mktemp("many_analytics_facts"),
+        analytics_facts=stored,
+        api_responses=[analytics_table(1, "a", "202406", facility_row("hill", "7"))],
+        element_catalog=[(1, "a")],
+    )
+
+
+def test_the_analytics_load_does_not_hold_the_stored_facts_in_memory(spark, many_analytics_facts, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        assert rows_of(analytics_load(spark, many_analytics_facts), "org_unit", "reported") == [("hill", 7)]
+    assert cost.task_memory < ANALYTICS_FACTS * DIGEST_BYTES
