@@ -16,6 +16,7 @@ from tritally.jobs.data_values import data_values_load, data_values_load_short_k
 from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import master_incremental_refresh
+from tritally.jobs.row_counts import load_violation_counts
 from tritally.operators import relations
 from tritally.operators.upsert import upsert_facts
 from tritally.session import default_setting
@@ -152,3 +153,9 @@ def test_the_analytics_load_does_not_hold_the_stored_facts_in_memory(spark, many
     with measured(spark, tmp_path) as cost:
         assert rows_of(analytics_load(spark, many_analytics_facts), "org_unit", "reported") == [("hill", 7)]
     assert cost.task_memory < ANALYTICS_FACTS * DIGEST_BYTES
+
+
+def test_counting_violations_does_not_hold_the_stored_facts_in_memory(spark, many_analytics_facts, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        assert rows_of(load_violation_counts(spark, many_analytics_facts)) == [("analytics", "accepted", 1)]
+    assert cost.task_memory < ANALYTICS_FACTS * DIGEST_BYTES
