@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import gc
+import json
 from hashlib import sha512
 
 import pytest
 
-from tests.builders import analytics_fact, analytics_table, entry, facility_row, fact, frame, session_settings, value_set, write_tables
+from tests.builders import NO_BROADCASTS, analytics_fact, analytics_table, entry, facility_row, fact, frame, session_settings, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
 from tritally.audits.constraints import stored_constraint_audit
 from tritally.jobs.analytics import analytics_load
 from tritally.jobs.data_values import data_values_load, data_values_load_short_key
+from tritally.jobs.fetch import fetch_feeds
 from tritally.jobs.full_refresh import full_refresh_to_report
 from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import master_incremental_refresh
 from tritally.jobs.row_counts import load_violation_counts
 from tritally.operators import relations
 from tritally.operators.upsert import upsert_facts
+from tritally.plans.requests import REQUEST_COLUMNS
 from tritally.session import default_setting
 from tritally.sources.fetch import Answer, CallPolicy, fetch_responses
+from tritally.sources.responses import PAGE
 from tritally.specs import sql_spec
 from tritally.streaming.corrections import stream_corrections_to_report
 
@@ -159,3 +163,18 @@ def test_counting_violations_does_not_hold_the_stored_facts_in_memory(spark, man
     with measured(spark, tmp_path) as cost:
         assert rows_of(load_violation_counts(spark, many_analytics_facts)) == [("analytics", "accepted", 1)]
     assert cost.task_memory < ANALYTICS_FACTS * DIGEST_BYTES
+
+
+def test_further_pages_do_not_shuffle_the_finished_requests_again(spark, store, tmp_path):
+    def one_long_extract(request, call_no) -> Answer:
+        is_full = request["request_id"] == 0 and request["page_no"] < 3
+        return Answer(200, json.dumps({"extract": [{"page": request["page_no"]}] * is_full}))
+
+    first_page = {"feed": "extract", "subject": "TXNEW", "period_code": "202406", "page_no": 1, "page_size": 1}
+    texts = ["".join(digest(40 * number + part) for part in range(40)) for number in range(100)]
+    rows = [first_page | {"request_id": number, "body": text} for number, text in enumerate(texts)]
+    requests = frame(spark, "api_responses", rows).selectExpr("*", "'/' AS request_path", "body AS _attached")
+    with session_settings(spark, NO_BROADCASTS), measured(spark, tmp_path) as cost:
+        landed = fetch_feeds(requests.select("request_id", *REQUEST_COLUMNS, "_attached"), store, one_long_extract)
+    assert sorted(rows_of(landed, *PAGE)) == sorted([(0, 2), (0, 3), *((number, 1) for number in range(100))])
+    assert cost.shuffled < 3 * sum(map(len, texts))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tritally.jobs.bookkeeping import LAST_ID, last_id
 from tritally.operators.numbering import greatest_id, number_rows
-from tritally.operators.relations import union_all
+from tritally.operators.relations import split_by_keys, union_all
 from tritally.plans.requests import (
     EXTRACT_PATH,
     REQUEST_COLUMNS,
@@ -24,7 +24,7 @@ from tritally.plans.requests import (
     request_path,
 )
 from tritally.presets import KHIS
-from tritally.session import checkpoint
+from tritally.session import checkpoint, materialize
 from tritally.sinks.store import Store
 from tritally.sinks.table import Table
 from tritally.sources.extracts import page_entries
@@ -98,17 +98,22 @@ def _refuse_repeats(answers: DataFrame) -> DataFrame:
     return marked.withColumns({name: F.expr(value) for name, value in failed.items()}).drop("repeats")
 
 
+def _with_their_requests(pages: DataFrame, first_pages: DataFrame) -> DataFrame:
+    """Further pages with all the other columns of their request. Hardly any request without such a page is shuffled."""
+    _, continued = split_by_keys(first_pages, pages, ["request_id"])
+    return continued.drop(*pages.drop("request_id").columns).join(pages, "request_id")
+
+
 def _next_pages(landed: DataFrame, first_pages: DataFrame) -> DataFrame:
     """For the requests in `first_pages`, the page after each full extract page, and the halves of each halved range."""
-    ranges = ["page_no", "start_date", "end_date"]
-    too_long = landed.where(F.col("error_text") == HALVED).select("request_id", *ranges)
-    halves = halve_ranges(first_pages.drop(*ranges).join(too_long, "request_id"))
-    due = (
+    too_long = landed.where(F.col("error_text") == HALVED).select(*PAGE, "start_date", "end_date")
+    halves = halve_ranges(_with_their_requests(too_long, first_pages))
+    due = materialize(
         of_feed(landed, EXTRACT)
         .where(page_entries() >= F.col("page_size"))
         .select("request_id", F.expr("page_no + 1 AS page_no"), _page_digest().alias("previous_page"))
     )
-    pages = first_pages.drop("page_no", "previous_page").join(due, "request_id")
+    pages = _with_their_requests(due, first_pages)
     return pages.withColumn("request_path", request_path(EXTRACT_PATH)).unionByName(halves).select(*first_pages.columns)
 
 
