@@ -118,6 +118,15 @@ def test_a_full_refresh_shuffles_neither_the_stored_facts_nor_their_master_rows(
     assert cost.shuffled < HALF_THE_VALUES
 
 
+def test_a_full_refresh_leaves_the_facts_in_place_though_spark_takes_the_org_units_for_large(
+    spark, few_changes, tmp_path
+):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), measured(spark, tmp_path) as cost:
+        report = full_refresh_to_report(spark, few_changes)
+    assert_matches_sql(report, sql_spec("full_refresh_to_report"), few_changes)
+    assert cost.shuffled < HALF_THE_VALUES
+
+
 def test_the_short_key_load_shuffles_only_facts_that_share_their_key(spark, few_changes, tmp_path):
     with measured(spark, tmp_path) as cost:
         facts = data_values_load_short_key(spark, few_changes)

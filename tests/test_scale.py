@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import NO_BROADCASTS, frame, session_settings
+from tests.builders import NO_BROADCASTS, fact, frame, session_settings
 from tests.compare import assert_same_rows, rows_of
 from tritally import Tables
 from tritally.operators.concordance import concordance
 from tritally.operators.constraints import ViolationTally, check_constraints
-from tritally.operators.master import master_rows
+from tritally.operators.master import master_rows, wide_master_rows
 from tritally.operators.relations import (
     BROADCAST_LIMIT_SETTING,
     broadcast_if_small,
@@ -65,6 +65,21 @@ def test_a_master_needs_no_shuffle_while_the_lookups_are_small(tables):
     assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("build", [master_rows, wide_master_rows])
+def test_only_the_org_units_of_its_own_system_decide_whether_a_master_shuffles(tables, build):
+    spark, names = tables.spark, ("hill", "lake", None)
+    own = [("hill", "KHIS", "Hill"), ("hill", "KHIS", "Hill again"), (None, "KHIS", "No id")]
+    others = [(unit, "DATIM", "Elsewhere") for unit in (*names, *map(str, range(100)))]
+    units = tables.replacing(org_units=frame(spark, "org_units", [*own, *others, ("lake", None, "No system")]))
+    facts = frame(spark, "data_values", [fact(number, org_unit=unit) for number, unit in enumerate(names)])
+    expected = [(0, "Hill"), (0, "Hill again"), (1, None), (2, None)]
+    for limit, is_shuffled in (("1000", False), ("10", True)):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_LIMIT_SETTING: limit}):
+            rows = build(facts, units, "KHIS")
+            assert bool(re.search(r"hashpartitioning\([^)]*org_unit", final_plan(rows))) == is_shuffled
+            assert sorted(rows_of(rows, "data_id", "unit_name")) == expected
+
+
 def test_a_hub_is_split_once_the_org_units_are_too_large_to_broadcast(tables):
     facts = tables["data_values"].repartition(16)
     hubbed = facts.selectExpr("* EXCEPT (org_unit)", "if(hash(data_id) % 2 = 0, 'hub', org_unit) AS org_unit")

@@ -4,8 +4,8 @@ Labels are parsed on the lookups, once per entry rather than once per fact. A fa
 stays, with null labels.
 
 Most facts share a few elements and one combo, so those two lists are broadcast whenever their files are small.
-The org units grow with the sites and get no hint. Spark broadcasts them while they are under its threshold;
-beyond it the join shuffles, and the hub is salted over many tasks.
+The org units grow with the sites. A master takes only those of its own system, and broadcasts them while they fit;
+beyond that the join shuffles, and the hub is salted over many tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tritally.functions.labels import combo_fields, element_fields, site_code
 from tritally.functions.periods import listed_fiscal_quarter
-from tritally.operators.relations import broadcast_if_small_on_disk, join_salting_hot_keys
+from tritally.operators.relations import broadcast_if_small_on_disk, can_broadcast, join_salting_hot_keys
 from tritally.presets import FISCAL_QUARTERS
 from tritally.sources.tables import Tables
 
@@ -57,23 +58,35 @@ def facts_of(facts: DataFrame, source_system: str) -> DataFrame:
     return facts.where(facts.source_system == source_system)
 
 
-def label_facts(
-    facts: DataFrame, tables: Tables, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
-) -> DataFrame:
-    """Add every name and parsed label to `facts`, which may be of either system."""
+def _own_facts_and_units(facts: DataFrame, org_units: DataFrame, source_system: str) -> DataFrame:
+    facts, own_units = facts_of(facts, source_system), facts_of(org_units, source_system).drop("source_system")
+    if can_broadcast(own_units):
+        return facts.join(F.broadcast(own_units), "org_unit", "left")
+    return join_salting_hot_keys(facts, org_units, ORG_UNIT_KEY, "data_id")
+
+
+def _with_other_labels(located: DataFrame, tables: Tables, fiscal_quarters: Mapping[str, str]) -> DataFrame:
     return (
-        join_salting_hot_keys(facts, labelled_org_units(tables), ORG_UNIT_KEY, "data_id")
-        .join(labelled_elements(tables), ELEMENT_KEY, "left")
+        located.join(labelled_elements(tables), ELEMENT_KEY, "left")
         .join(labelled_combos(tables), COMBO_KEY, "left")
         .withColumn("fiscal_quarter", listed_fiscal_quarter("period_code", fiscal_quarters))
     )
 
 
+def label_facts(
+    facts: DataFrame, tables: Tables, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
+) -> DataFrame:
+    """Add every name and parsed label to `facts`, which may be of either system."""
+    located = join_salting_hot_keys(facts, labelled_org_units(tables), ORG_UNIT_KEY, "data_id")
+    return _with_other_labels(located, tables, fiscal_quarters)
+
+
 def master_rows(
     facts: DataFrame, tables: Tables, source_system: str, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
 ) -> DataFrame:
     """One master row for each of the system's facts."""
-    return label_facts(facts_of(facts, source_system), tables, fiscal_quarters).select(*MASTER_COLUMNS)
+    located = _own_facts_and_units(facts, labelled_org_units(tables), source_system)
+    return _with_other_labels(located, tables, fiscal_quarters).select(*MASTER_COLUMNS)
 
 
 def wide_master_rows(facts: DataFrame, tables: Tables, source_system: str) -> DataFrame:
@@ -82,9 +95,8 @@ def wide_master_rows(facts: DataFrame, tables: Tables, source_system: str) -> Da
     def named(lookup: DataFrame, prefix: str) -> DataFrame:
         return lookup.withColumnRenamed("short_name", f"{prefix}_short_name")
 
-    org_units = named(tables["org_units"], "unit")
     return (
-        join_salting_hot_keys(facts_of(facts, source_system), org_units, ORG_UNIT_KEY, "data_id")
+        _own_facts_and_units(facts, named(tables["org_units"], "unit"), source_system)
         .join(named(broadcast_if_small_on_disk(tables["data_elements"]), "element"), ELEMENT_KEY, "left")
         .join(named(broadcast_if_small_on_disk(tables["category_combos"]), "combo"), COMBO_KEY, "left")
         .select(*WIDE_MASTER_COLUMNS)

@@ -42,12 +42,25 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def _auto_broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` measure no more than the limit."""
     size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return size <= _broadcast_limit(rows.sparkSession)
 
 
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether a lookup is small by Spark's guess or else by measure. Never in a session that turns broadcasts off.
+
+    The guess goes by whole files, however few of their rows a filter leaves.
+    """
+    threshold = _auto_broadcast_threshold(lookup.sparkSession)
+    return threshold >= 0 and (estimated_bytes(lookup) <= threshold or fits_broadcast(lookup))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it fits.
 
@@ -81,7 +94,7 @@ def join_salting_hot_keys(
     is slow to do as much, because it goes by compressed bytes and such rows compress very well. Which keys are
     salted is only an estimate; the result does not depend on it.
     """
-    if estimated_bytes(lookup) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if estimated_bytes(lookup) <= _auto_broadcast_threshold(rows.sparkSession):
         return rows.join(lookup, list(key), "left")
     key_hash = f"xxhash64({', '.join(key)})"
     frequent = rows.agg(F.expr(f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS}) AS counts")).selectExpr("inline(counts)")
