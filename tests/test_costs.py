@@ -65,6 +65,17 @@ def test_a_crowded_key_filter_changes_no_row_of_a_refresh(spark, few_changes, mo
     assert_matches_sql(changes, sql_spec("master_incremental_refresh"), few_changes)
 
 
+def test_many_repeated_keys_draw_few_other_rows_into_the_merge(spark, monkeypatch):
+    # The filter is scaled down, to be as full as it is with 15 million repeated keys.
+    monkeypatch.setattr(relations, "_FILTER_WORDS", 128)
+    keys, repeats = 30_000, 1830
+    rows = spark.range(keys + repeats).selectExpr(f"id % {keys} AS unit")
+    single, repeated = relations.split_repeats(rows, ["unit"])
+    assert rows_of(single.union(repeated)) == rows_of(rows)
+    assert single.where(f"unit < {repeats}").isEmpty()
+    assert repeated.where(f"unit >= {repeats}").count() < keys / 100
+
+
 def test_keys_that_share_a_hash_are_not_merged(spark):
     # Spark's hash skips nulls, so it cannot tell these two keys apart.
     rows = [fact(1, category_combo=None, attribute_combo="x"), fact(2, category_combo="x", attribute_combo=None)]

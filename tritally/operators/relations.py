@@ -24,8 +24,10 @@ _MOST_SALTED_KEYS = 1000
 _MEMBERS_PER_SALT = 256
 _MOST_SALTED_GROUPS = 10_000
 
-# A bit filter has at most this many 64-bit words, whatever is put into it.
+# A bit filter has at most this many 64-bit words in each of its lanes, whatever is put into it.
 _FILTER_WORDS = 1 << 20
+# A key sets one bit in each lane. With 15 million keys, one lane lets a fifth of all other keys through; four, 0.2%.
+_REPEAT_FILTER_LANES = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -151,23 +153,28 @@ def split_repeats(rows: DataFrame, key: Sequence[str], hashes: DataFrame | None
     Only the latter need grouping. `rows` are read once more for their `repeated_hashes`, unless these are given.
     """
     hashes = repeated_hashes(rows, key) if hashes is None else hashes
-    return _split_by_filter(rows, materialize(_bit_filter(hashes, "key_hash")), f"xxhash64({', '.join(key)})")
+    words = materialize(_bit_filter(hashes, "key_hash", _REPEAT_FILTER_LANES))
+    return _split_by_filter(rows, words, f"xxhash64({', '.join(key)})")
 
 
-def _word_and_bit(key_hash: str) -> tuple[Column, Column]:
+def _word_and_bits(key_hash: str, lanes: int) -> tuple[Column, dict[str, Column]]:
+    """The low end of a hash picks the word. Each lane takes its bit from six further bits of the high end."""
     word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
-    return word, F.expr(f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))")
+    places = (f"shiftrightunsigned({key_hash}, {58 - 6 * lane}) & 63" for lane in range(lanes))
+    return word, {f"_lane{lane}": F.expr(f"shiftleft(1L, int({place}))") for lane, place in enumerate(places)}
 
 
-def _bit_filter(keys: DataFrame, key_hash: str) -> DataFrame:
-    word, bit = _word_and_bit(key_hash)
-    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+def _bit_filter(keys: DataFrame, key_hash: str, lanes: int = 1) -> DataFrame:
+    word, bits = _word_and_bits(key_hash, lanes)
+    return keys.groupBy(word.alias("_word")).agg(*(F.bit_or(bit).alias(lane) for lane, bit in bits.items()))
 
 
-def _split_by_filter(rows: DataFrame, bits: DataFrame, key_hash: str) -> tuple[DataFrame, DataFrame]:
-    word, bit = _word_and_bit(key_hash)
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bits), is_set, "anti"), rows.join(F.broadcast(bits), is_set, "semi")
+def _split_by_filter(rows: DataFrame, words: DataFrame, key_hash: str) -> tuple[DataFrame, DataFrame]:
+    word, bits = _word_and_bits(key_hash, lanes=len(words.columns) - 1)
+    is_set = word == F.col("_word")
+    for lane, bit in bits.items():
+        is_set &= F.col(lane).bitwiseAND(bit) != 0
+    return rows.join(F.broadcast(words), is_set, "anti"), rows.join(F.broadcast(words), is_set, "semi")
 
 
 def group_wide_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
