@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
-    """The bytes that all tasks shuffled, and the most that one of them held to sort, group or join."""
+    """The rows that all tasks read, the bytes they shuffled, and the most that one held to sort, group or join."""
 
+    rows_read: int = 0
     shuffled: int = 0
     task_memory: int = 0
 
@@ -38,5 +39,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Cost]:
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    cost.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     cost.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     cost.task_memory = max(task["Peak Execution Memory"] for task in tasks)
