@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import entry, fact, frame, value_set, write_tables
+from tests.builders import entry, fact, frame, tables_of, value_set, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
-from tritally import Tables
+from tritally import Store, Tables
 from tritally.jobs.data_values import load_data_values, start_facts
-from tritally.jobs.masters import keep_masters_current
+from tritally.jobs.masters import build_master, keep_masters_current, master_incremental_refresh, refresh_master
 from tritally.operators import relations
 from tritally.operators.master import master_rows
+from tritally.presets import RAW_SOURCES
 from tritally.specs import sql_spec
 
 FACTS = 4000
@@ -19,7 +20,7 @@ FACTS = 4000
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    """Many plain facts, and a few odd ones that arrivals correct, empty, send again and add to."""
+    """Many plain facts and a few odd ones, and arrivals that correct, empty, send again and add to them."""
     plain = [fact(number, str(number), org_unit=f"unit{number}") for number in range(FACTS)]
     odd = [
         fact(FACTS, "5", org_unit="unit0"),
@@ -69,3 +70,31 @@ def test_null_and_repeated_ids_are_replaced_alike_however_many_ids_there_are(spa
     assert rows_of(relations.replace_rows(stored, newer, "id", removed)) == expected
     assert rows_of(relations.replace_rows(stored, newer.limit(0), "id")) == rows_of(stored)
     assert rows_of(relations.replace_rows(stored.limit(0), newer, "id")) == rows_of(newer)
+
+
+@pytest.fixture
+def counting_store(spark, store, monkeypatch) -> Store:
+    """The scratch store of trial runs. Its buckets are so small that the facts have to be counted for them."""
+    counting = Store(spark, store.root, rows_per_bucket=2 * FACTS)
+    monkeypatch.setattr(Store, "scratch", lambda spark: counting)
+    return counting
+
+
+def test_a_first_refresh_sizes_both_masters_and_picks_out_the_repeats_once(spark, folder, counting_store, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        changes = master_incremental_refresh(spark, folder)
+    assert_matches_sql(changes, sql_spec("master_incremental_refresh"), folder)
+    facts, master = counting_store.table("data_values"), counting_store.master("KHIS")
+    assert rows_of(master.read()) == rows_of(master_rows(facts.read(), Tables(spark, folder), "KHIS"))
+    assert {counting_store.master(system).buckets() for system in RAW_SOURCES} == {facts.buckets()}
+    assert cost.rows_read < 13 * FACTS
+
+
+def test_a_first_load_under_a_master_logs_copied_rows_and_null_ids_like_any_others(spark, store):
+    stored = [fact(1, "5"), fact(1, "5"), fact(2, "6"), fact(3, None, org_unit=None), fact(None, "7", org_unit="lake")]
+    tables = tables_of(spark, data_values=stored, api_responses=[value_set(1, entry("8", orgUnit="new"))])
+    build_master(tables, store, "KHIS")
+    facts = rows_of(load_data_values(tables, store), "data_id", "value_text")
+    assert facts == [(None, "7"), (1, "6"), (3, None), (4, "8")]
+    changes = rows_of(refresh_master(tables, store, "KHIS"), "data_id", "change_kind")
+    assert changes == [(None, "insert"), (1, "update"), (1, "update"), (2, "delete"), (4, "insert")]

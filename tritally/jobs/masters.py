@@ -17,6 +17,7 @@ from tritally.operators.upsert import upsert_facts
 from tritally.presets import DATIM, FISCAL_QUARTERS, KHIS, RAW_SOURCES
 from tritally.schemas import FACT_KEY
 from tritally.session import materialize, run_together
+from tritally.sinks.buckets import Buckets
 from tritally.sinks.store import Store
 from tritally.sources.tables import Tables
 
@@ -32,11 +33,16 @@ _CHANGE_KIND = """
 
 
 def build_master(
-    tables: Tables, store: Store, source_system: str, fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS
+    tables: Tables,
+    store: Store,
+    source_system: str,
+    fiscal_quarters: Mapping[str, str] = FISCAL_QUARTERS,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Replace the system's master and read it back. The previous one stays readable until then.
 
     Once the store has facts of its own, `tables` has to give those, for a later refresh goes on from them.
+    Until then a build counts the facts to choose its `buckets`, unless these are given.
     """
     master, facts_version = store.master(source_system), store.table("data_values").version()
     rows = master_rows(tables["data_values"], tables, source_system, fiscal_quarters)
@@ -44,7 +50,7 @@ def build_master(
     notes = {_FACTS_VERSION: facts_version, _FISCAL_QUARTERS: dict(fiscal_quarters), LABELS: label_copy}
     run_together(
         store.spark,
-        lambda: master.replace(rows, notes, store.buckets_for(tables["data_values"])),
+        lambda: master.replace(rows, notes, buckets or store.buckets_for(tables["data_values"])),
         lambda: store.table(label_copy).replace(current_labels(tables, source_system)),
     )
     return master.read()
@@ -142,7 +148,9 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build masters of the stored keys, load the landed data values, and give what a refresh then changes."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
     one_row_per_key = tables.replacing(data_values=upsert_facts(tables["data_values"]))
-    builds = [partial(build_master, one_row_per_key, store, system) for system in RAW_SOURCES]
+    # Both masters are sized as the load sizes the fact table: by the stored rows, repeats included.
+    buckets = store.buckets_for(tables["data_values"])
+    builds = [partial(build_master, one_row_per_key, store, system, buckets=buckets) for system in RAW_SOURCES]
     run_together(spark, *builds)
     load_data_values(tables, store)
     return refresh_masters(tables, store)
