@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
 from tritally import Store, Tables
 from tritally.jobs.data_values import load_data_values, start_facts
+from tritally.jobs.landings import scheduled_landing_loads
 from tritally.jobs.masters import build_master, keep_masters_current, master_incremental_refresh, refresh_master
 from tritally.operators import relations
 from tritally.operators.master import master_rows
@@ -98,3 +99,15 @@ def test_a_first_load_under_a_master_logs_copied_rows_and_null_ids_like_any_othe
     assert facts == [(None, "7"), (1, "6"), (3, None), (4, "8")]
     changes = rows_of(refresh_master(tables, store, "KHIS"), "data_id", "change_kind")
     assert changes == [(None, "insert"), (1, "update"), (1, "update"), (2, "delete"), (4, "insert")]
+
+
+def test_a_first_landing_finds_repeats_and_buckets_once_for_history_and_facts(spark, folder, counting_store, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        log = scheduled_landing_loads(spark, folder)
+    facts, history = counting_store.table("data_values"), counting_store.table("value_history")
+    assert_matches_sql(log, sql_spec("scheduled_landing_loads"), folder)
+    assert_matches_sql(history.read(), sql_spec("value_revision_history"), folder)
+    loaded = facts.read().selectExpr("*", f"data_id > {FACTS + 3} AS is_new")
+    assert_matches_sql(loaded, sql_spec("data_values_load"), folder)
+    assert facts.buckets() == history.buckets()
+    assert cost.rows_read < 10.5 * FACTS

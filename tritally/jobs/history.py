scheduled_landing_loads: find repeated keys once for history and facts

Symptom: A first run hashed and counted the same stored facts twice, and the log read the touched history again in full.
Evidence: At 0.12 GB history and facts each scanned 4.13M stored rows for repeated keys (53 and 58 MB of shuffle) and again to count their buckets, and the log read 3.97M versions although only keys with several can have changed.
Fix: A first run finds the repeated keys once and gives the facts the history's buckets. The log drops keys with a single version at the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2063 -> 1871 s, shuffle 2.96 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.14 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 12163 -> 9604 s, shuffle 23.88 -> 10.48 GB, spill 0.82 -> 0.12 GB, read 29.35 -> 25.81 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 924 -> 1051 MB; with hot keys, at 1 GB of input CPU 2114 -> 2030 s, shuffle 2.86 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.33 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 444 -> 415 MB.

@@ -55,8 +55,13 @@ def write_value_history(tables: Tables, store: Store) -> DataFrame:
     return extend_history(read_data_values(tables["api_responses"]), tables, store)
 
 
-def extend_history(arrivals: DataFrame, tables: Tables, store: Store, order: str = "response_id") -> DataFrame:
-    """`write_value_history` for facts that are flattened already. They count by `order`, then by position."""
+def extend_history(
+    arrivals: DataFrame, tables: Tables, store: Store, order: str = "response_id", hashes: DataFrame | None = None
+) -> DataFrame:
+    """`write_value_history` for facts that are flattened already. They count by `order`, then by position.
+
+    An absent history can be given the repeated `hashes` of the stored and arriving facts together.
+    """
     history = store.table("value_history")
     arrivals, notes = _claim_new_arrivals(arrivals, store, history), {EXTENDED_VERSION: history.version() + 1}
     if history.exists():
@@ -67,7 +72,7 @@ def extend_history(arrivals: DataFrame, tables: Tables, store: Store, order: str
         history.replace_partitions(unaffected.unionByName(value_versions(delivered)), touched, notes)
     else:
         delivered = deliveries(tables.or_empty("data_values"), arrivals, order).withColumn("copies", F.lit(1))
-        history.replace(value_versions(delivered), notes, store.buckets_for(delivered))
+        history.replace(value_versions(delivered, hashes=hashes), notes, store.buckets_for(delivered))
     return history.read()
 
 

@@ -18,9 +18,11 @@ from tritally.jobs.bookkeeping import record_failures
 from tritally.jobs.data_values import last_fact_id, upsert_arrivals, value_calls
 from tritally.jobs.history import extend_history
 from tritally.jobs.masters import keep_masters_current
-from tritally.operators.relations import group_wide_rows, split_by_keys, union_all
+from tritally.operators.relations import group_wide_rows, repeated_hashes, split_by_keys, union_all
+from tritally.operators.upsert import deliveries
 from tritally.presets import FISCAL_QUARTERS
 from tritally.schemas import FACT_KEY
+from tritally.session import materialize
 from tritally.sinks.folder import Folder
 from tritally.sinks.store import Store
 from tritally.sources.data_values import data_value_entries, number_data_values
@@ -52,7 +54,7 @@ def load_landings(
     A day that turns up after a later one was loaded would overwrite newer values, so the run is then refused before
     it writes anything. Fetch those values again, and leave the day out with `since`, the first day to take.
     """
-    log, history = store.table("landing_log"), store.table("value_history")
+    log, history, facts = store.table("landing_log"), store.table("value_history"), store.table("data_values")
     log.create(store.spark.createDataFrame([], _LOG).limit(0))
     calls, feed_name = value_calls(tables)
     logged = _days_of(log.read())
@@ -67,10 +69,14 @@ def load_landings(
     if not days:
         return log.read()
 
-    arrivals = number_data_values(parsed, last_fact_id(tables, store.table("data_values")), by_landing=True)
+    arrivals = number_data_values(parsed, last_fact_id(tables, facts), by_landing=True)
+    # A first run starts history and facts from the same rows, so they share their repeated keys and their buckets.
+    is_first, hashes = not history.exists() and not facts.exists(), None
+    if is_first:
+        hashes = materialize(repeated_hashes(deliveries(tables.or_empty("data_values"), arrivals.rows), FACT_KEY))
     # The history goes first: it has to start from the stored facts as they were before any upsert.
-    extend_history(arrivals.rows, tables, store, order="data_id")
-    upsert_arrivals(arrivals, tables, store)
+    extend_history(arrivals.rows, tables, store, order="data_id", hashes=hashes)
+    upsert_arrivals(arrivals, tables, store, hashes=hashes, buckets=history.buckets() if is_first else None)
     keep_masters_current(tables, store, fiscal_quarters)
     _, versions = split_by_keys(history.read(history.partitions_of(arrivals.rows)), arrivals.rows, FACT_KEY)
     log.append(_log_rows(arrivals.rows, _changes(versions, days), _dated(_history_counts(store), days)))
@@ -118,8 +124,12 @@ def _dated(rows: DataFrame, days: list[date]) -> DataFrame:
 
 
 def _changes(versions: DataFrame, days: list[date]) -> DataFrame:
-    """For each of `days` and each key of which it opened a version, whether it left a `changed` value."""
-    dated = _dated(versions.withColumn("opened_on", landing_date("known_from")), days)
+    """For each of `days` and each key of which it opened a version, whether it left a `changed` value.
+
+    Keys with a single version have never changed, and are left out.
+    """
+    revised = versions.where("version_no > 1 OR NOT is_current")
+    dated = _dated(revised.withColumn("opened_on", landing_date("known_from")), days)
     last_value = F.expr("max_by(struct(value_text), version_no) AS after")
     by_day = group_wide_rows(dated, [*FACT_KEY, "landing_date"], last_value)
     before = F.lag("after").over(Window.partitionBy(*FACT_KEY).orderBy("landing_date"))

@@ -106,17 +106,19 @@ def _versions_across_blocks(deliveries: DataFrame) -> DataFrame:
     return union_all(part.select(*VERSION_COLUMNS) for part in (merged, inner))
 
 
-def value_versions(deliveries: DataFrame, hot_key_deliveries: int = HOT_KEY_DELIVERIES) -> DataFrame:
+def value_versions(
+    deliveries: DataFrame, hot_key_deliveries: int = HOT_KEY_DELIVERIES, hashes: DataFrame | None = None
+) -> DataFrame:
     """One row per key and version of `deliveries`, which are read more than once.
 
     A row stands for `copies` deliveries of its value. It opens a version if that value differs from the one
     before, so a value that comes back is a new version. The result is the same for any `hot_key_deliveries`;
-    that only decides which keys are split.
+    that only decides which keys are split. `hashes` are the stored `repeated_hashes`, if the caller has them.
     """
     hashed = deliveries.select(
         F.xxhash64(*FACT_KEY).alias("key_hash"), *FACT_KEY, *DELIVERY_ORDER, "value_text", "fetched_at", "copies"
     )
-    counted = materialize(repeated_hashes(deliveries, FACT_KEY))
+    counted = materialize(repeated_hashes(deliveries, FACT_KEY)) if hashes is None else hashes
     single, repeated = split_repeats(hashed, FACT_KEY, counted)
     parts, hot = [_only_versions(single)], counted.where(F.col("count") > hot_key_deliveries).select("key_hash")
     if not hot.isEmpty():
